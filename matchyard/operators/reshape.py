@@ -15,6 +15,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def stack_tables(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+    """`union_all` with a first column, `label`, that names the table each row came from."""
+    return union_all(rows.selectExpr(f"'{name}' AS {label}", "*") for name, rows in tables.items())
+
+
 def _slot_rows_sql(slots: Sequence[Slot]) -> str:
     structs = [
         f"struct({', '.join(f'{value} AS `{name}`' for name, value in slot.items())})"

@@ -9,10 +9,10 @@ few rows per block and broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchyard.operators.joins import having_keys, lacking_keys, lookup
@@ -21,25 +21,28 @@ from matchyard.operators.reshape import union_all
 from matchyard.runtime import checkpoint, shuffle_partitions, small_frame
 
 HOT_KEY_SETTING = "spark.matchyard.hotKeyRows"
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS = 100_000
 BLOCKS_PER_TASK = 4
 
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+def _window(keys: Sequence[str], order: Sequence[str], direction: str = "ASC NULLS LAST") -> str:
+    partition = ", ".join(f"`{key}`" for key in keys)
+    return f"PARTITION BY {partition} ORDER BY {', '.join(f'`{c}` {direction}' for c in order)}"
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-
-def _ascending(columns: Sequence[str]) -> list[Column]:
-    return [F.asc_nulls_last(column) for column in columns]
+def _with_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in ascending order, nulls last. Methods return a new timeline."""
+    """The rows of each key in ascending order, nulls last.
+
+    Methods take SQL expressions and return a new timeline.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -47,22 +50,29 @@ class Timeline:
     hot: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Order `rows`, which are read more than once and should be a table or a checkpoint.
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sized_by: DataFrame | None = None,
+    ) -> Timeline:
+        """Order `rows`, which are read more than once and so had best be stored.
 
-        Only as many keys as there are shuffle tasks can exceed a task's fair share of the rows,
-        so no more than that are ever treated as hot.
+        Keys are counted in `sized_by` instead, if that is cheaper to read and has about the same
+        rows per key. Only as many keys as there are shuffle tasks can exceed a task's fair share
+        of the rows, so no more than that are ever treated as hot.
         """
         spark = rows.sparkSession
         threshold = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
         tasks = shuffle_partitions(spark)
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        largest = sizes.where(F.col("_rows") > threshold).orderBy(F.desc("_rows")).take(tasks)
+        sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
+        largest = sizes.where(f"count > {threshold}").orderBy(F.desc("count")).take(tasks)
         if not largest:
             return cls(keys, order, rows, None)
         hot_keys = F.broadcast(small_frame(spark, largest, sizes.schema))
-        blocks = min(sum(key["_rows"] for key in largest) // threshold + 1, tasks * BLOCKS_PER_TASK)
-        hot = sorted_blocks(having_keys(rows, hot_keys, keys), _ascending([*keys, *order]), blocks)
+        ascending = [F.asc_nulls_last(column) for column in (*keys, *order)]
+        hot = sorted_blocks(having_keys(rows, hot_keys, keys), ascending, tasks * BLOCKS_PER_TASK)
         return cls(keys, order, lacking_keys(rows, hot_keys, keys), hot)
 
     def rows(self) -> DataFrame:
@@ -70,111 +80,117 @@ class Timeline:
             return self.ordinary
         return self.ordinary.unionByName(self.hot.drop(BLOCK, PLACE))
 
-    def where(self, condition: Column) -> Timeline:
-        hot = None if self.hot is None else self.hot.where(condition)
-        return replace(self, ordinary=self.ordinary.where(condition), hot=hot)
+    def map(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
+        """Filter rows, or add or drop columns other than the keys and the order."""
+        hot = None if self.hot is None else change(self.hot)
+        return replace(self, ordinary=change(self.ordinary), hot=hot)
 
-    def running_totals(self, **steps: Column) -> Timeline:
+    def running_totals(self, **steps: str) -> Timeline:
         """Add, under each name, the sum of its non-null step up to and including the row."""
 
-        def within(window: WindowSpec) -> dict[str, Column]:
-            return {name: F.sum(step).over(_so_far(window)) for name, step in steps.items()}
+        def within(window: str) -> dict[str, str]:
+            return {name: f"sum({step}) OVER ({window} {_SO_FAR})" for name, step in steps.items()}
 
         def across(hot: DataFrame) -> DataFrame:
-            sums = hot.groupBy(*self._block).agg(*[F.sum(steps[n]).alias(n) for n in steps])
-            earlier = [F.sum(n).over(_before(self._over_blocks)).alias(f"_{n}") for n in steps]
+            earlier = [
+                F.expr(f"sum(sum({step})) OVER ({self._over_blocks} {_BEFORE}) AS _before_{name}")
+                for name, step in steps.items()
+            ]
             totals = {
-                name: total + F.coalesce(f"_{name}", F.lit(0))
+                name: f"{total} + coalesce(_before_{name}, 0)"
                 for name, total in within(self._in_block).items()
             }
-            return self._with_carry(hot, sums.select(*self._block, *earlier), self._block, totals)
+            return _with_carry(hot, hot.groupBy(*self._block).agg(*earlier), self._block, totals)
 
         return self._extend(within, across)
 
-    def last_known(self, name: str, value: Column) -> Timeline:
+    def last_known(self, name: str, value: str) -> Timeline:
         """Add `name`, the latest non-null `value` up to and including the row."""
 
-        def within(window: WindowSpec) -> dict[str, Column]:
-            return {name: F.last(value, ignorenulls=True).over(_so_far(window))}
+        def within(window: str) -> dict[str, str]:
+            return {name: f"last({value}) IGNORE NULLS OVER ({window} {_SO_FAR})"}
 
         def across(hot: DataFrame) -> DataFrame:
-            final = F.max_by(value, F.when(value.isNotNull(), F.col(PLACE))).alias("_final")
-            earlier = F.last("_final", ignorenulls=True).over(_before(self._over_blocks))
-            carry = hot.groupBy(*self._block).agg(final).withColumn("_final", earlier)
-            known = F.coalesce(within(self._in_block)[name], "_final")
-            return self._with_carry(hot, carry, self._block, {name: known})
+            final = f"max_by({value}, IF({value} IS NULL, NULL, {PLACE}))"
+            earlier = f"last({final}) IGNORE NULLS OVER ({self._over_blocks} {_BEFORE}) AS _earlier"
+            carry = hot.groupBy(*self._block).agg(F.expr(earlier))
+            known = f"coalesce({within(self._in_block)[name]}, _earlier)"
+            return _with_carry(hot, carry, self._block, {name: known})
 
         return self._extend(within, across)
 
-    def lag(self, name: str, value: Column, offset: int = 1) -> Timeline:
+    def lag(self, name: str, value: str, offset: int = 1) -> Timeline:
         """Add `name`, the `value` of the row `offset` places earlier (later if negative)."""
 
-        def within(window: WindowSpec) -> dict[str, Column]:
-            return {name: F.lag(value, offset).over(window)}
+        def within(window: str) -> dict[str, str]:
+            return {name: f"lag({value}, {offset}) OVER ({window})"}
 
         def across(hot: DataFrame) -> DataFrame:
             # A row that reaches out of its block sits at one edge and reads from another edge.
-            values = hot.select(*self._block, PLACE, value.alias("_value"))
+            values = hot.selectExpr(*self._block, PLACE, f"{value} AS _value")
             edges = union_all(
-                values.withColumn("_rank", F.row_number().over(from_edge))
-                .where(F.col("_rank") <= abs(offset))
+                values.withColumn("_rank", F.expr(f"row_number() OVER ({from_edge})"))
+                .where(f"_rank <= {abs(offset)}")
                 .drop("_rank")
-                for from_edge in (self._in_block, self._in_block.orderBy(F.desc(PLACE)))
+                for from_edge in (self._in_block, _window(self._block, [PLACE], "DESC"))
             ).dropDuplicates([PLACE])
-            reached = F.lag("_value", offset).over(Window.partitionBy(*self.keys).orderBy(PLACE))
-            stays_inside = F.lag(PLACE, offset).over(self._in_block).isNotNull()
-            shifted = F.when(stays_inside, within(self._in_block)[name]).otherwise(F.col("_value"))
-            carry = edges.select(PLACE, reached.alias("_value"))
-            return self._with_carry(hot, carry, [PLACE], {name: shifted})
+            reached = f"lag(_value, {offset}) OVER ({_window(self.keys, [PLACE])}) AS _reached"
+            reaches_out = f"lag({PLACE}, {offset}) OVER ({self._in_block}) IS NULL"
+            shifted = f"IF({reaches_out}, _reached, {within(self._in_block)[name]})"
+            return _with_carry(hot, edges.selectExpr(PLACE, reached), [PLACE], {name: shifted})
 
         return self._extend(within, across)
 
     def number_runs(self, name: str, columns: Sequence[str]) -> Timeline:
-        """Add `name`, which counts from 1 and rises whenever `columns` differ from the row before.
-
-        `previous`, a struct of the row before's `columns`, is added as well.
-        """
-        return self.lag("previous", F.struct(*columns)).running_totals(
-            **{name: _starts_run(columns).cast("bigint")}
+        """Add `name`, which counts from 1 and rises when `columns` differ from the row before."""
+        starts = F.expr(f"int({_starts_run(columns)})")
+        marked = self._with_previous(columns).map(
+            lambda rows: rows.withColumn(name, starts).drop("previous")
         )
+        return marked.running_totals(**{name: name})
 
     def run_starts(self, name: str, columns: Sequence[str]) -> Timeline:
-        """Like `number_runs`, but keeping only the first row of each run."""
-        starts = self.lag("previous", F.struct(*columns)).where(_starts_run(columns))
-        return starts.running_totals(**{name: F.lit(1)})
+        """The first row of each of `number_runs`, with the `previous` run's `columns` as a struct."""
+        starts = self._with_previous(columns).map(lambda rows: rows.where(_starts_run(columns)))
+        return starts.running_totals(**{name: "1"})
+
+    def _with_previous(self, columns: Sequence[str]) -> Timeline:
+        return self.lag("previous", _struct(columns))
 
     @property
     def _block(self) -> list[str]:
         return [*self.keys, BLOCK]
 
     @property
-    def _in_block(self) -> WindowSpec:
-        return Window.partitionBy(*self._block).orderBy(PLACE)
+    def _in_block(self) -> str:
+        return _window(self._block, [PLACE])
 
     @property
-    def _over_blocks(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(BLOCK)
-
-    @staticmethod
-    def _with_carry(
-        hot: DataFrame, carry: DataFrame, on: Sequence[str], columns: dict[str, Column]
-    ) -> DataFrame:
-        """Add `columns`, which may read `carry`: a few rows per block, hence safe to broadcast."""
-        joined = lookup(hot, F.broadcast(carry), on, nulls_match=True).withColumns(columns)
-        return joined.drop(*(column for column in carry.columns if column not in on))
+    def _over_blocks(self) -> str:
+        return _window(self.keys, [BLOCK])
 
     def _extend(
-        self,
-        within: Callable[[WindowSpec], dict[str, Column]],
-        across: Callable[[DataFrame], DataFrame],
+        self, within: Callable[[str], dict[str, str]], across: Callable[[DataFrame], DataFrame]
     ) -> Timeline:
-        whole_key = Window.partitionBy(*self.keys).orderBy(*_ascending(self.order))
+        ordinary = _with_columns(self.ordinary, within(_window(self.keys, self.order)))
         hot = None if self.hot is None else across(checkpoint(self.hot))
-        return replace(self, ordinary=self.ordinary.withColumns(within(whole_key)), hot=hot)
+        return replace(self, ordinary=ordinary, hot=hot)
+
+
+def _with_carry(
+    hot: DataFrame, carry: DataFrame, on: Sequence[str], columns: Mapping[str, str]
+) -> DataFrame:
+    """Add `columns`, which may read `carry`: a few rows per block, hence safe to broadcast."""
+    joined = _with_columns(lookup(hot, F.broadcast(carry), on, nulls_match=True), columns)
+    return joined.drop(*(column for column in carry.columns if column not in on))
+
+
+def _struct(columns: Sequence[str]) -> str:
+    return f"struct({', '.join(f'`{column}`' for column in columns)})"
 
 
-def _starts_run(columns: Sequence[str]) -> Column:
-    return ~F.col("previous").eqNullSafe(F.struct(*columns))
+def _starts_run(columns: Sequence[str]) -> str:
+    return f"NOT previous <=> {_struct(columns)}"
 
 
 def as_of_join(
@@ -191,16 +207,16 @@ def as_of_join(
     into one timeline rather than joined, so the work is their sum and not their product.
     """
     stamp, *tie_breakers = order
-    versions = history.dropna(subset=[*keys, stamp]).select(
+    versions = history.dropna(subset=[*keys, stamp]).selectExpr(
         *keys,
-        F.col(stamp).alias("_at"),
-        F.lit(False).alias("_asks"),
-        *[F.col(column).alias(f"_by_{column}") for column in tie_breakers],
-        F.struct(*columns).alias("_version"),
+        f"`{stamp}` AS _at",
+        "false AS _asks",
+        *[f"`{column}` AS `_by_{column}`" for column in tie_breakers],
+        f"{_struct(columns)} AS _version",
     )
-    questions = rows.withColumns({"_at": F.col(at), "_asks": F.lit(True)})
+    questions = rows.selectExpr("*", f"`{at}` AS _at", "true AS _asks")
     merged_order = ["_at", "_asks", *(f"_by_{column}" for column in tie_breakers)]
     merged = Timeline.of(union_all([questions, versions]), keys, merged_order)
-    answered = merged.last_known("_version", F.col("_version")).rows().where("_asks")
-    version = F.when(F.col(at).isNotNull(), F.col("_version"))
-    return answered.select(*rows.columns, *[version[name].alias(name) for name in columns])
+    answered = merged.last_known("_version", "_version").rows().where("_asks")
+    known = [f"IF(_at IS NULL, NULL, _version.`{name}`) AS `{name}`" for name in columns]
+    return answered.selectExpr(*rows.columns, *known)

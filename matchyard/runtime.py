@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import batched
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -13,6 +15,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from matchyard.sinks.folders import Folder
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -66,10 +70,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: readers can prune it and Spark knows its true size."""
-    path = scratch_path(rows.sparkSession, "spool")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Like `checkpoint`, but as Parquet: readers can prune it and Spark knows its true size.
+
+    The files are removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, shared_folder(spark)).temporary("spool")
+    rows.write.parquet(folder.path, mode="append", partitionBy=list(partition_by) or None)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def iterate(
+    state: DataFrame,
+    step: Callable[[DataFrame, T], DataFrame],
+    inputs: Iterable[T],
+    steps_per_job: int = 5,
+) -> DataFrame:
+    """Apply `step` to `state` once per input, writing the state out after every few steps.
+
+    A step must use the state only once, or the plan doubles each time. Steps of one job share the
+    shuffle of whatever they all join with, and a lost executor costs no more than that job.
+    """
+    for batch in batched(inputs, steps_per_job):
+        state = spool(reduce(step, batch, state))
+    return state
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -82,5 +82,12 @@ class Folder:
         finally:
             draft._files.delete(draft._path, True)
 
+    def temporary(self, label: str) -> Folder:
+        """A new child folder that is removed when the application ends."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder.make()
+        folder._files.deleteOnExit(folder._path)
+        return folder
+
     def _matching(self, pattern: str) -> Any:
         return self._files.globStatus((self / pattern)._path) or []
