@@ -1,4 +1,4 @@
-"""Strict conversion of text to column types.
+"""Strict conversion of text to column types, as SQL that can be nested in larger expressions.
 
 Spark's own casts are more forgiving than a load should be: they trim padding, and they read
 "2025" as a time. These functions accept only the documented spellings.
@@ -6,8 +6,6 @@ Spark's own casts are more forgiving than a load should be: they trim padding, a
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, TimestampNTZType
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
@@ -19,17 +17,17 @@ ISO_TIME = (
 )
 
 
-def from_text(text: Column, data_type: DataType) -> Column:
-    """`text` as `data_type`, or null if it is not one. Times keep their wall clock."""
+def from_text(text: str, data_type: DataType) -> str:
+    """The expression `text` as `data_type`, or null if it is none. Times keep their wall clock."""
     if isinstance(data_type, StringType):
         return text
     if isinstance(data_type, LongType):
-        return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint"))
-    if isinstance(data_type, TimestampNTZType):
-        return F.regexp_extract(text, ISO_TIME, 1).try_cast("timestamp_ntz")
-    return text.try_cast(data_type)
+        text = f"IF({text} RLIKE r'{WHOLE_NUMBER}', {text}, NULL)"
+    elif isinstance(data_type, TimestampNTZType):
+        text = f"regexp_extract({text}, r'{ISO_TIME}', 1)"
+    return f"try_cast({text} AS {data_type.simpleString()})"
 
 
-def fails_to_convert(text: Column, data_type: DataType) -> Column:
-    """Whether `text` holds a value that `from_text` would lose."""
-    return text.isNotNull() & from_text(text, data_type).isNull()
+def fails_to_convert(text: str, data_type: DataType) -> str:
+    """Whether the expression `text` holds a value that `from_text` would lose."""
+    return f"({text} IS NOT NULL AND {from_text(text, data_type)} IS NULL)"

@@ -33,11 +33,6 @@ def member(value: Column, *path: str) -> Column:
     return F.try_variant_get(value, "$" + "".join(f"['{key}']" for key in path), "variant")
 
 
-def entries(value: Column) -> Column:
-    """The entries of a JSON array; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
 def members(value: Column) -> Column:
     """The keys and values of a JSON object as a map; null for any other value."""
     return F.try_variant_get(value, "$", "map<string, variant>")
@@ -47,27 +42,27 @@ def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<_: boolean>").isNotNull()
 
 
-def is_set(value: Column) -> Column:
-    """Whether `value` is neither absent nor JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def as_text(value: Column) -> Column:
-    """A string decoded, JSON null as null, and any other value as compact JSON."""
-    return value.cast("string")
+def is_array(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "array<struct<_: boolean>>").isNotNull()
 
 
 def json_type(value: Column) -> Column:
-    """One of 'object', 'array', 'string', 'boolean', 'null' and 'number'."""
-    openings = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean"}
-    names = F.create_map(*[F.lit(item) for pair in openings.items() for item in pair])
-    opening = F.substring(F.to_json(value), 1, 1)
-    return F.when(F.is_variant_null(value), "null").when(
-        value.isNotNull(), F.coalesce(F.try_element_at(names, opening), F.lit("number"))
+    """One of 'object', 'array', 'string', 'boolean', 'null' and 'number'; null if absent."""
+    # Containers come first because working out their schema is costly.
+    return (
+        F.when(is_object(value), "object")
+        .when(is_array(value), "array")
+        .when(F.is_variant_null(value), "null")
+        .when(F.schema_of_variant(value) == "STRING", "string")
+        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
+        .when(value.isNotNull(), "number")
     )
 
 
 def text_or_default(value: Column, path: Sequence[str], default: str | None) -> Column:
-    """The text under `path`, or `default` if the path leads nowhere. An explicit null stays null."""
+    """The text under `path`, or `default` if the path leads nowhere.
+
+    An explicit null stays null, and any other value that is no string is given as compact JSON.
+    """
     found = member(value, *path)
-    return F.when(found.isNull(), F.lit(default)).otherwise(as_text(found))
+    return F.when(found.isNull(), F.lit(default)).otherwise(found.cast("string"))

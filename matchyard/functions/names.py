@@ -1,13 +1,21 @@
-"""Keys under which differently written names compare equal."""
+"""Keys under which differently written names compare equal, from strict to loose."""
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accented Latin letters in lower case, and the plain letters that stand for them.
-ACCENTED = "àáâãäåāąçćčďèéêëēęěğìíîïīıłñńňòóôõöøōőřśşšťùúûüūůűýÿźżž"
-UNACCENTED = "aaaaaaaacccdeeeeeeegiiiiiilnnnoooooooorssstuuuuuuuyyzzz"
+# Words that clubs add to or drop from a name without meaning another club.
+FILLER_WORDS = ("the", "team", "club", "clan", "gaming", "esport", "esports", "e-sports")
+
+_LATIN_LETTERS = map(chr, range(0x00E0, 0x0250))
+_WITHOUT_ACCENT = {
+    letter: plain
+    for letter in _LATIN_LETTERS
+    if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]).isascii()
+}
 
 
 def name_key(name: Column) -> Column:
@@ -15,6 +23,14 @@ def name_key(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(name), r"[ \t\r\n]+", " "))
 
 
-def loose_name_key(name: Column) -> Column:
+def spelling_key(name: Column) -> Column:
     """Only the letters and digits of a name, in lower case and without Latin accents."""
-    return F.regexp_replace(F.translate(F.lower(name), ACCENTED, UNACCENTED), r"[^\p{L}\p{N}]", "")
+    accented, plain = "".join(_WITHOUT_ACCENT), "".join(_WITHOUT_ACCENT.values())
+    others = r"[^\p{L}\p{M}\p{N}]|[\p{InCombiningDiacriticalMarks}\p{InVariationSelectors}]"
+    return F.regexp_replace(F.translate(F.lower(name), accented, plain), others, "")
+
+
+def stem_key(name: Column) -> Column:
+    """The `spelling_key` of a name without its `FILLER_WORDS`."""
+    filler = rf"(?<!\S)({'|'.join(FILLER_WORDS)})(?!\S)"
+    return spelling_key(F.regexp_replace(F.lower(name), filler, ""))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -15,12 +15,10 @@ def _text_to_convert(rows: DataFrame, schema: StructType) -> list[StructField]:
     return [f for f in schema if f.name in text and not isinstance(f.dataType, StringType)]
 
 
-def _converted(field: StructField) -> Column:
-    text = F.col(field.name)
-    refusal = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), text)
-    return F.coalesce(
-        from_text(text, field.dataType), F.when(text.isNotNull(), F.raise_error(refusal))
-    )
+def _converted(field: StructField) -> str:
+    text = f"`{field.name}`"
+    refusal = f"raise_error('{field.name} is not a {field.dataType.simpleString()}: ' || {text})"
+    return f"coalesce({from_text(text, field.dataType)}, IF({text} IS NULL, NULL, {refusal}))"
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -28,25 +26,22 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
     Text that does not convert fails the job; it never turns into null.
     """
-    given = {field.name: field.dataType for field in rows.schema}
     from_strings = _text_to_convert(rows, schema)
 
-    def column(field: StructField) -> Column | str:
-        if given.get(field.name) == field.dataType:
-            return field.name
+    def value(field: StructField) -> str:
         if field in from_strings:
-            return _converted(field).alias(field.name)
-        value = F.col(field.name) if field.name in given else F.lit(None)
-        return value.cast(field.dataType).alias(field.name)
+            return _converted(field)
+        given = f"`{field.name}`" if field.name in rows.columns else "NULL"
+        return f"CAST({given} AS {field.dataType.simpleString()})"
 
-    return rows.select(*map(column, schema))
+    return rows.selectExpr(*(f"{value(field)} AS `{field.name}`" for field in schema))
 
 
 def faulty_batches(rows: DataFrame, schema: StructType, batch: str) -> DataFrame:
     """One row per batch with text that does not convert, naming a `column_name` and its `value`."""
     faults = [
         F.when(
-            fails_to_convert(F.col(field.name), field.dataType),
+            F.expr(fails_to_convert(f"`{field.name}`", field.dataType)),
             F.struct(F.lit(field.name).alias("column_name"), F.col(field.name).alias("value")),
         )
         for field in _text_to_convert(rows, schema)

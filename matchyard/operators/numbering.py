@@ -17,6 +17,11 @@ PLACE = "_place"
 TOP_K_ROWS = 10_000
 
 
+def ascending(*columns: str) -> list[Column]:
+    """The order of `columns` in which, as everywhere in the warehouse, null ranks highest."""
+    return [F.asc_nulls_last(column) for column in columns]
+
+
 def sorted_blocks(rows: DataFrame, order: Sequence[Column], blocks: int | None = None) -> DataFrame:
     """Sort `rows` into consecutive blocks of similar size.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchyard.operators.joins import having_keys, lacking_keys, lookup
-from matchyard.operators.numbering import BLOCK, PLACE, sorted_blocks
+from matchyard.operators.numbering import BLOCK, PLACE, ascending, sorted_blocks
 from matchyard.operators.reshape import union_all
 from matchyard.runtime import checkpoint, shuffle_partitions, small_frame
 
@@ -71,8 +71,8 @@ class Timeline:
         if not largest:
             return cls(keys, order, rows, None)
         hot_keys = F.broadcast(small_frame(spark, largest, sizes.schema))
-        ascending = [F.asc_nulls_last(column) for column in (*keys, *order)]
-        hot = sorted_blocks(having_keys(rows, hot_keys, keys), ascending, tasks * BLOCKS_PER_TASK)
+        hot_rows = having_keys(rows, hot_keys, keys)
+        hot = sorted_blocks(hot_rows, ascending(*keys, *order), tasks * BLOCKS_PER_TASK)
         return cls(keys, order, lacking_keys(rows, hot_keys, keys), hot)
 
     def rows(self) -> DataFrame:

@@ -38,6 +38,8 @@ def current_rows(
     history: DataFrame, table: RawTable, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """The current row of each record of a raw table: its key and `columns`, or all columns."""
+    if columns is not None and set(columns) <= set(table.key):
+        return history.select(*table.key).distinct()
     latest = latest_per_key(history, table.key, table.version_order(columns))
     return latest if columns is None else latest.select(*dict.fromkeys([*table.key, *columns]))
 

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from matchyard.operators.joins import lookup
 from matchyard.operators.versions import latest_per_key, version_sort_key
@@ -41,7 +40,8 @@ class CurrentTable:
     ):
         self.key = list(table.key)
         self.order = table.version_order(columns)
-        schema = StructType([f for f in table.schema if f.name in (*self.key, *self.order)])
+        schema = table.schema_of([*self.key, *self.order])
+        self.columns = schema.names
         self.stored = KeyedTable(folder, schema, self.key, partition or id_ranges(self.key[0]))
 
     def read(self) -> DataFrame:

@@ -93,12 +93,16 @@ def _published(name: str, table: RawTable) -> Table:
     )
 
 
-_CORE = (
+_STAGING = (
     _staging(LEAGUES, "league_name"),
     _staging(TOURNAMENTS, "tournament_name"),
     _staging(TEAMS, "team_name"),
     _staging(MATCHES),
     _staging(ROSTERS),
+)
+
+_CORE = (
+    *_STAGING,
     _published("dim_leagues", LEAGUES),
     _published("dim_tournaments", TOURNAMENTS),
     _published("dim_teams", TEAMS),
@@ -129,6 +133,9 @@ _DERIVED = (
 
 MODELS: dict[str, Model] = {model.name: model for model in (*_CORE, *_DERIVED)}
 
+STAGING_MODELS = tuple(model.name for model in _STAGING)
+DERIVED_MODELS = tuple(model.name for model in _DERIVED)
+
 # Staging, dimensions and facts.
 CORE_MODELS = tuple(model.name for model in _CORE)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchyard.operators.numbering import ascending, number_chunks
 from matchyard.operators.versions import label_changes, latest_per_key
 from matchyard.plans import marts
 from matchyard.plans.build import build_models, report_build
@@ -69,6 +70,12 @@ def teams_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(TEAMS.name)
 
 
+def load_chunk_numbering(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
+    """The raw match history in load order, cut into consecutive chunks of `size` rows."""
+    history = read_table(spark, data_dir, MATCHES.name).select("match_id", "ingested_at")
+    return number_chunks(history, ascending("ingested_at", "match_id"), size)
+
+
 def stg_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of the most recently ingested version of each league."""
     return _built(spark, data_dir, "stg_leagues")

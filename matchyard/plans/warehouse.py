@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchyard.functions.times import wall_clock
-from matchyard.runtime import scratch_path
+from matchyard.runtime import scratch_folder, side_by_side
 from matchyard.schemas import RAW_TABLES
 from matchyard.sinks.folders import Folder
 from matchyard.sinks.tables import AppendOnlyTable, SnapshotTable, sql_string
@@ -45,9 +47,9 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, history_dir: str | None = None) -> Warehouse:
-        """A new warehouse of its own in the shared folder."""
+        """A new warehouse in the shared folder that lasts as long as the application."""
         name = f"scratch_{uuid.uuid4().hex[:12]}"
-        return cls(spark, scratch_path(spark, "warehouse"), name, history_dir)
+        return cls(spark, scratch_folder(spark, "warehouse").path, name, history_dir)
 
     def qualified(self, name: str) -> str:
         """The catalog name of a raw table or model."""
@@ -83,6 +85,15 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """`publish` several tables side by side."""
+        jobs = {name: partial(self.publish, name, rows) for name, rows in tables.items()}
+        return side_by_side(self.spark, jobs)
+
+    def stream_folder(self, name: str) -> Folder:
+        """Where a stream keeps its checkpoint and working tables."""
+        return self.root / "streams" / name
+
     def folder(self, name: str) -> Folder:
         """Where an analytics table keeps its files."""
         return self.root / ANALYTICS / name

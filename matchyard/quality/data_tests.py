@@ -89,13 +89,12 @@ def staging_null_failures(warehouse: Warehouse) -> DataFrame:
     failures = []
     for table in RAW_TABLES.values():
         model = MODELS[staging_name(table)]
-        record_id, roster_team_id = (*table.key, "bigint(NULL)")[:2]
         failures.append(
             null_rows(warehouse.read(model.name), model.not_null).selectExpr(
                 f"'{model.name}' AS model",
                 "column_name",
-                f"{record_id} AS record_id",
-                f"{roster_team_id} AS roster_team_id",
+                f"{table.key[0]} AS record_id",
+                f"{table.second_id} AS roster_team_id",
                 "ingested_at",
             )
         )

@@ -27,6 +27,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -58,9 +62,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
+    """A new folder in the shared folder, removed when the application ends."""
+    return Folder(spark, shared_folder(spark)).temporary(label)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -70,12 +74,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: readers can prune it and Spark knows its true size.
-
-    The files are removed when the application ends.
-    """
+    """Like `checkpoint`, but as Parquet: readers can prune it and Spark knows its true size."""
     spark = rows.sparkSession
-    folder = Folder(spark, shared_folder(spark)).temporary("spool")
+    folder = scratch_folder(spark, "spool")
     rows.write.parquet(folder.path, mode="append", partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -101,6 +102,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out a scan by `key` before costly work per row, if it has too few splits for the cores.
+
+    A large input has splits enough and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def small_frame(
     spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:

@@ -43,6 +43,15 @@ class RawTable:
         """The columns that the source delivers, that is all but the load stamp."""
         return [column for column in self.columns if column != "ingested_at"]
 
+    @property
+    def second_id(self) -> str:
+        """SQL for the second part of the key, null if there is none, for reports across tables."""
+        return self.key[1] if len(self.key) > 1 else "CAST(NULL AS bigint)"
+
+    def schema_of(self, columns: Collection[str]) -> StructType:
+        """The schema of some of the columns, in table order."""
+        return StructType([field for field in self.schema if field.name in columns])
+
     def version_order(self, wanted: Collection[str] | None = None) -> list[str]:
         """The columns that rank the rows of one record, most significant first.
 
@@ -151,6 +160,7 @@ RAW_TABLES = {table.name: table for table in (LEAGUES, TOURNAMENTS, TEAMS, MATCH
 # Match statuses that the models count, exactly as the source spells them.
 FINISHED = "finished"
 UPCOMING = "not_started"
+CANCELED = "canceled"
 
 RESPONSES = fields(
     response_id=WHOLE,

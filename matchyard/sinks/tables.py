@@ -175,6 +175,11 @@ def id_ranges(column: str, span: int = 65_536, partitions: int = 1_024) -> str:
     return f"coalesce(pmod(`{column}` div {span}, {partitions}), -1)"
 
 
+def by_quarter(column: str) -> str:
+    """A partitioning for `KeyedTable` by the calendar quarter of a time that is never null."""
+    return f"year(`{column}`) * 10 + quarter(`{column}`)"
+
+
 class KeyedTable(_VersionedTable):
     """A table updated by key, rewriting only the partitions in which a key changes.
 

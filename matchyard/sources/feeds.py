@@ -167,8 +167,8 @@ def unsupported(responses: DataFrame) -> DataFrame:
 
 def decode(responses: DataFrame, feed: Feed) -> DataFrame:
     """One row per response of the feed: its `records`, or its `body` and the `reason` it fails."""
-    elements = F.col("parsed.elements")
-    fault = first_fault(F.col("records"), elements, feed.record, feed.leading_entries)
+    elements = "parsed.elements"
+    fault = first_fault("records", elements, feed.record, feed.leading_entries)
     reason = F.when(F.col("verdict") == OK, fault).otherwise(F.col("verdict"))
     accepted = F.col("reason").isNull()
     return (

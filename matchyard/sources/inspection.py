@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchyard.functions.json_values import json_type, member, members, text_or_default
+from matchyard.functions.json_values import is_object, json_type, member, members, text_or_default
 from matchyard.operators.reshape import union_all
-from matchyard.runtime import small_frame
+from matchyard.runtime import checkpoint, small_frame
 from matchyard.sources.feeds import FEEDS, REJECTED, decode, outcomes, unsupported
 from matchyard.sources.responses import ENTITIES, OK, judge_responses, list_elements, successful
 
@@ -71,27 +71,30 @@ def look_up_values(
 
 def field_drift(responses: DataFrame) -> DataFrame:
     """Per entity, top-level field and JSON type: how often and over which span it was delivered."""
-    # Each record adds one nameless field as well, so that the same pass counts the records.
-    no_field = F.array(F.expr("struct(string(NULL) AS field_name, string(NULL) AS json_type)"))
-    record_fields = F.transform(
-        F.map_entries(members(F.col("element"))),
-        lambda pair: F.struct(
-            pair["key"].alias("field_name"), json_type(pair["value"]).alias("json_type")
-        ),
-    )
-    seen = (
-        list_elements(successful(responses, *ENTITIES), "entity", "fetched_at")
-        .select("entity", "fetched_at", F.inline(F.concat(no_field, record_fields)))
-        .groupBy("entity", "field_name", "json_type")
+    elements = list_elements(successful(responses, *ENTITIES), "entity", "fetched_at")
+    each_field = F.posexplode_outer(members(F.col("element"))).alias("place", "field_name", "value")
+    seen = checkpoint(
+        elements.where(is_object(F.col("element")))
+        .select("entity", "fetched_at", each_field)
+        .groupBy("entity", "field_name", json_type(F.col("value")).alias("json_type"))
         .agg(
-            F.count("*").alias("records"),
-            F.min("fetched_at").alias("first_seen_at"),
-            F.max("fetched_at").alias("last_seen_at"),
+            F.expr("count(*) AS records"),
+            F.expr("min(fetched_at) AS first_seen_at"),
+            F.expr("max(fetched_at) AS last_seen_at"),
+            F.expr("count_if(coalesce(place, 0) = 0) AS records_opened"),
         )
     )
-    all_records = F.max("records").over(Window.partitionBy("entity"))
+    one_per_entity = seen.groupBy("entity").agg(F.expr("sum(records_opened) AS all_records"))
     return (
-        seen.withColumn("share", F.col("records") / all_records)
-        .where(F.col("field_name").isNotNull())
-        .select("entity", "field_name", "json_type", "records", "share", "first_seen_at", "last_seen_at")
+        seen.where("field_name IS NOT NULL")
+        .join(F.broadcast(one_per_entity), "entity")
+        .selectExpr(
+            "entity",
+            "field_name",
+            "json_type",
+            "records",
+            "records / all_records AS share",
+            "first_seen_at",
+            "last_seen_at",
+        )
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -13,29 +11,25 @@ from matchyard.schemas import TEXT, fields
 from matchyard.sources.records import decode_records
 from matchyard.sources.responses import OK, list_verdict, with_parsed_body
 
-log = logging.getLogger(__name__)
-
-# A file is named after its response, as in `response-1234.json`.
-RESPONSE_ID_IN_PATH = r"(\d+)\.json$"
+# A file or its folder is named after the response: `response-12.json` or `response_id=12/page`.
+RESPONSE_ID_IN_PATH = r"^.*/response(?:-|_id=)(\d+)"
 
 _TOURNAMENT_OUTLINE = fields(name=TEXT, slug=TEXT, teams=ArrayType(fields(id=TEXT)))
 
 
 def read_landed_files(spark: SparkSession, folder: str, record: StructType) -> DataFrame:
-    """One row per non-blank JSON file under `folder`, however many lines it spans.
+    """One row per non-blank file under `folder`, however many lines it spans.
 
-    Columns: `source_file`, `response_id` (null if the name holds none), `verdict`, and for a
+    Columns: `source_file`, `response_id` (null if the path holds none), `verdict`, and for a
     list of objects its `records`, shaped like `record` with text leaves.
     """
-    files = spark.read.text(
-        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
-    ).select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body"))
-    judged = with_parsed_body(files.where(F.col("body").rlike(r"\S"))).withColumn(
-        "verdict", list_verdict()
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body")
     )
+    parsed = with_parsed_body(files.where(F.col("body").rlike(r"\S")))
     response_id = F.regexp_extract("source_file", RESPONSE_ID_IN_PATH, 1).try_cast("bigint")
-    records = F.when(F.col("verdict") == OK, decode_records(F.col("parsed.elements"), record))
-    return judged.select(
+    records = F.when(F.col("verdict") == OK, decode_records("parsed.elements", record))
+    return parsed.withColumn("verdict", list_verdict()).select(
         "source_file", response_id.alias("response_id"), "verdict", records.alias("records")
     )
 
@@ -47,9 +41,7 @@ def scan_landed_tournaments(spark: SparkSession, folder: str) -> tuple[DataFrame
     once for both results.
     """
     files = checkpoint(read_landed_files(spark, folder, _TOURNAMENT_OUTLINE))
-    unreadable = files.where(F.col("verdict") != OK).select("source_file", "response_id", "verdict")
-    for verdict, count in unreadable.groupBy("verdict").count().collect():
-        log.warning("%d files under %s are skipped: %s", count, folder, verdict)
+    unreadable = files.where(F.col("verdict") != OK).drop("records")
     tournaments = files.select("response_id", F.posexplode("records").alias("position", "record"))
     outline = tournaments.select(
         "response_id",

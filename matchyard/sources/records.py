@@ -8,13 +8,13 @@ lenient reading lost. The JSON itself is consulted again only where that reading
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from matchyard.functions.conversion import fails_to_convert
-from matchyard.functions.json_values import entries, is_set, json_type, member
 
 
 def _with_text_leaves(shape: DataType) -> DataType:
@@ -25,66 +25,78 @@ def _with_text_leaves(shape: DataType) -> DataType:
     return StringType()
 
 
-def decode_records(elements: Column, record: StructType) -> Column:
+def decode_records(elements: str, record: StructType) -> Column:
     """`elements` as structs shaped like `record`, with text leaves and null for a wrong shape."""
-    return elements.try_cast(ArrayType(_with_text_leaves(record)))
+    return F.col(elements).try_cast(ArrayType(_with_text_leaves(record)))
 
 
-def _first(faults: Column) -> Column:
-    return F.get(F.filter(faults, lambda fault: fault.isNotNull()), 0)
+def first_fault(
+    records: str, elements: str, record: StructType, leading: Mapping[str, int]
+) -> Column:
+    """The first way in which `elements`, decoded as `records`, break the schema; null if none.
+
+    Of the lists named in `leading`, only that many entries are checked.
+    """
+    fault = _fault(_Value("record", "element"), record, leading)
+    faults = f"zip_with({records}, {elements}, (record, element) -> {fault})"
+    placed = f"transform({faults}, (fault, place) -> 'record ' || place || ': ' || fault)"
+    return F.expr(_first(placed))
 
 
-def _fault(
-    decoded: Column, value: Column, shape: DataType, path: str, leading: Mapping[str, int]
-) -> Column:
-    """What is wrong with one JSON `value`, or null."""
+@dataclass(frozen=True)
+class _Value:
+    """The value under `path` in a decoded `struct`, and in the `variant` it was decoded from."""
+
+    struct: str
+    variant: str
+    path: str = ""
+    label: str = ""
+
+    def member(self, name: str) -> _Value:
+        label = f"{self.label}.{name}".lstrip(".")
+        return _Value(self.struct, self.variant, f"{self.path}.{name}", label)
+
+    @property
+    def decoded(self) -> str:
+        return self.struct + self.path
+
+    def original(self, as_type: str = "variant") -> str:
+        return f"try_variant_get({self.variant}, '${self.path}', '{as_type}')"
+
+    def complain_if(self, condition: str, complaint: str) -> str:
+        return f"IF({condition}, '{self.label} {complaint}', NULL)"
+
+
+def _fault(value: _Value, shape: DataType, leading: Mapping[str, int]) -> str:
+    """SQL for what is wrong with one value, or null."""
     if isinstance(shape, StructType):
-        inner = [
-            _fault(
-                decoded[field.name],
-                member(value, field.name),
-                field.dataType,
-                f"{path}.{field.name}" if path else field.name,
-                leading,
-            )
-            for field in shape
-        ]
-        lost = F.when(is_set(value), f"{path} is not an object")
-        return F.when(decoded.isNull(), lost).otherwise(F.coalesce(*inner))
+        faults = [_fault(value.member(field.name), field.dataType, leading) for field in shape]
+        return _container_fault(value, "an object", f"coalesce({', '.join(faults)})")
     if isinstance(shape, ArrayType):
-        return _list_fault(decoded, value, shape, path, leading)
+        return _container_fault(value, "a list", _first(_entry_faults(value, shape, leading)))
     if isinstance(shape, StringType):
-        nested = F.substring(decoded, 1, 1).isin("{", "[") & (json_type(value) != "string")
-        return F.when(nested, f"{path} is not a scalar")
-    return F.when(fails_to_convert(decoded, shape), f"{path} is not a {shape.simpleString()}")
+        looks_nested = f"left({value.decoded}, 1) IN ('{{', '[')"
+        is_nested = f"{looks_nested} AND schema_of_variant({value.original()}) != 'STRING'"
+        return value.complain_if(is_nested, "is not a scalar")
+    fails = fails_to_convert(value.decoded, shape)
+    return value.complain_if(fails, f"is not a {shape.simpleString()}")
 
 
-def _list_fault(
-    decoded: Column, value: Column, shape: ArrayType, path: str, leading: Mapping[str, int]
-) -> Column:
-    def entry_fault(decoded_entry: Column, entry: Column) -> Column:
-        fault = _fault(decoded_entry, entry, shape.elementType, f"{path}[]", leading)
-        if shape.containsNull:
-            return fault
-        return F.coalesce(fault, F.when(decoded_entry.isNull(), f"{path}[] is null"))
+def _container_fault(value: _Value, kind: str, inner_fault: str) -> str:
+    was_set = f"{value.original('string')} IS NOT NULL"
+    lost = value.complain_if(was_set, f"is not {kind}")
+    return f"IF({value.decoded} IS NULL, {lost}, {inner_fault})"
 
-    faults = F.zip_with(decoded, entries(value), entry_fault)
-    if path in leading:
-        faults = F.slice(faults, 1, leading[path])
-    lost = F.when(is_set(value), f"{path} is not a list")
-    return F.when(decoded.isNull(), lost).otherwise(_first(faults))
 
+def _entry_faults(value: _Value, shape: ArrayType, leading: Mapping[str, int]) -> str:
+    entry = _Value(f"{value.struct}_entry", f"{value.variant}_entry", label=f"{value.label}[]")
+    fault = _fault(entry, shape.elementType, leading)
+    if not shape.containsNull:
+        fault = f"coalesce({fault}, {entry.complain_if(f'{entry.decoded} IS NULL', 'is null')})"
+    entries = f"{value.decoded}, {value.original('array<variant>')}"
+    faults = f"zip_with({entries}, ({entry.struct}, {entry.variant}) -> {fault})"
+    return f"slice({faults}, 1, {leading[value.label]})" if value.label in leading else faults
 
-def first_fault(
-    records: Column, elements: Column, record: StructType, leading: Mapping[str, int]
-) -> Column:
-    """The first way in which `elements`, decoded as `records`, break the schema; null if none.
 
-    Of the lists named in `leading`, only that many entries are checked.
-    """
-    faults = F.zip_with(
-        records, elements, lambda decoded, element: _fault(decoded, element, record, "", leading)
-    )
-    return _first(
-        F.transform(faults, lambda fault, place: F.concat(F.lit("record "), place, F.lit(": "), fault))
-    )
+def _first(faults: str) -> str:
+    return f"get(filter({faults}, fault -> fault IS NOT NULL), 0)"

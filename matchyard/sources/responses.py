@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchyard.functions.json_values import is_object, parse_list
+from matchyard.runtime import spread
 
 ENTITIES = ("leagues", "tournaments", "teams", "matches")
 FIRST_ERROR_STATUS = 400
@@ -38,7 +39,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     refusal = F.when(~F.col("entity").isin(*ENTITIES), "unsupported_entity").when(
         F.col("http_status") >= FIRST_ERROR_STATUS, "http_error"
     )
-    parsed = with_parsed_body(responses, F.when(refusal.isNull(), F.col("body")))
+    parsed = with_parsed_body(_dealt_out(responses), F.when(refusal.isNull(), F.col("body")))
     return parsed.withColumn("verdict", F.coalesce(refusal, list_verdict()))
 
 
@@ -52,4 +53,8 @@ def successful(responses: DataFrame, *entities: str) -> DataFrame:
 def list_elements(responses: DataFrame, *keep: str) -> DataFrame:
     """One row per `element` of each body that is a JSON array, with its `position` from 0."""
     elements = F.posexplode("parsed.elements").alias("position", "element")
-    return with_parsed_body(responses).select(*keep, elements)
+    return with_parsed_body(_dealt_out(responses)).select(*keep, elements)
+
+
+def _dealt_out(responses: DataFrame) -> DataFrame:
+    return spread(responses, "response_id")
