@@ -1 +1 @@
-"""Reports on teams, tournaments and the match schedule, as functions of the dimensions and facts."""
+"""Reports on teams, tournaments and the match schedule, as functions of dimensions and facts."""

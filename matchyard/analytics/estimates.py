@@ -42,8 +42,9 @@ def league_team_counts(matches: DataFrame) -> DataFrame:
 
 def ingest_lag_quantiles(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw table and month, about how many seconds old records are when they are loaded."""
-    stamps = stack_tables({name: rows.select("modified_at", "ingested_at") for name, rows in raw.items()})
-    lags = stamps.dropna().select(
+    stamps = {name: rows.select("modified_at", "ingested_at") for name, rows in raw.items()}
+    dated = stack_tables(stamps).dropna()
+    lags = dated.select(
         "table_name",
         month_of("ingested_at").alias("month"),
         seconds_between("modified_at", "ingested_at").alias("lag"),
@@ -54,7 +55,9 @@ def ingest_lag_quantiles(raw: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("count(*) AS row_count"),
             F.expr(f"percentile_approx(lag, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS lags"),
         )
-        .selectExpr("* EXCEPT (lags)", "lags[0] AS lag_p50", "lags[1] AS lag_p90", "lags[2] AS lag_p99")
+        .selectExpr(
+            "* EXCEPT (lags)", "lags[0] AS lag_p50", "lags[1] AS lag_p90", "lags[2] AS lag_p99"
+        )
     )
 
 
@@ -79,12 +82,13 @@ def frequent_teams(matches: DataFrame, share: float = 0.005, error: float = 0.00
             F.expr(f"approx_top_k_accumulate(team_id, {tracked}) AS sketch"),
         )
     )
-    merged = sketches.selectExpr(
-        "sum(slots) AS total_appearances", f"approx_top_k_combine(sketch, {tracked}) AS sketch"
+    # Grouping by a constant yields no row without input, where combining no sketches would fail.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr("sum(slots) AS total_appearances"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
     )
     return (
-        merged.where("total_appearances > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))", "total_appearances")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))", "total_appearances")
         .where(f"count >= total_appearances * {cutoff}D")
         .toDF("team_id", "approx_appearances", "total_appearances")
     )

@@ -42,7 +42,8 @@ TEAM_MONTHLY_PERFORMANCE = f"""
         FROM ({TEAM_RESULTS}) WHERE scheduled_at IS NOT NULL GROUP BY ALL
     )
     SELECT m.*, m.wins / m.played AS win_rate,
-           max(e.wins / e.played) FILTER (e.month = m.month - INTERVAL 1 MONTH) AS previous_win_rate,
+           max(e.wins / e.played) FILTER (e.month = m.month - INTERVAL 1 MONTH)
+               AS previous_win_rate,
            sum(e.wins) / sum(e.played) AS rolling_win_rate
     FROM months m JOIN months e
       ON e.team_id = m.team_id AND e.month BETWEEN m.month - INTERVAL 2 MONTH AND m.month

@@ -105,7 +105,8 @@ def match_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_timing_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of match length and start delay, per game and best-of format."""
-    return schedule.timing_percentiles(read_current(spark, data_dir, MATCHES, schedule.TIMING_COLUMNS))
+    matches = read_current(spark, data_dir, MATCHES, schedule.TIMING_COLUMNS)
+    return schedule.timing_percentiles(matches)
 
 
 def peak_concurrent_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchyard.analytics.results import OPPONENTS, as_pairs, decided
+from matchyard.analytics.results import OPPONENTS, decided, sides
 from matchyard.functions.times import month_of
 from matchyard.operators.graph import connected_components, page_rank
-from matchyard.operators.reshape import unpivot_slots
+from matchyard.operators.joins import lookup
+from matchyard.operators.reshape import union_all, unpivot_slots
 from matchyard.runtime import iterate, spool
 
 ELO_START = 1500
@@ -19,52 +20,50 @@ ELO_STEP = 64
 
 
 def pair_records(matches: DataFrame, *periods: str) -> DataFrame:
-    """Per period, team and `opponent_id` the decided matches `played` and the team's `wins`."""
-    pairs = (
-        as_pairs(decided(matches))
-        .groupBy(*periods, "team_a_id", "team_b_id")
-        .agg(F.expr("count(*) AS played"), F.expr("count_if(winner_id = team_a_id) AS wins_a"))
+    """Per period and pair of opponents: decided matches `played`, and the `wins` of the first."""
+    return (
+        decided(matches)
+        .groupBy(*periods, *OPPONENTS)
+        .agg(F.expr("count(*) AS played"), F.expr("count_if(winner_id = opponent_1_id) AS wins"))
     )
-    both_sides = [
-        {"team_id": "team_a_id", "opponent_id": "team_b_id", "wins": "wins_a"},
-        {"team_id": "team_b_id", "opponent_id": "team_a_id", "wins": "played - wins_a"},
+
+
+def with_ratings(matches: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add `rating_1` and `rating_2` from `ratings(team_id, rating)`; null for an unknown team."""
+    for slot, opponent in enumerate(OPPONENTS, start=1):
+        matches = lookup(matches, ratings.toDF(opponent, f"rating_{slot}"), [opponent])
+    return matches
+
+
+def surpluses(records: DataFrame, odds: str) -> DataFrame:
+    """Both teams of each of the `pair_records`, with the `surplus` of wins over expected wins.
+
+    `odds` is SQL for the odds that the first opponent wins.
+    """
+    compared = records.withColumn("gain", F.expr(f"wins - played + played / (1 + {odds})"))
+    both_teams = [
+        {"team_id": "opponent_1_id", "surplus": "gain"},
+        {"team_id": "opponent_2_id", "surplus": "-gain"},
     ]
-    return unpivot_slots(pairs, [*periods, "played"], both_sides)
+    return unpivot_slots(compared, ["played"], both_teams)
 
 
 def adjust_ratings(ratings: DataFrame, records: DataFrame, odds: str, change: str) -> DataFrame:
-    """Move every team's `rating` by how its `pair_records` compare with what was expected.
+    """Move the `rating` of every team in `records` by `change`; idle teams keep theirs.
 
-    `odds` is SQL for the odds of winning with a rating `lead`. `change` is SQL over the team's
-    `rating`, the matches `played` and the `surplus` of wins over expected wins. The two ratings
-    of a pair meet in an aggregation, not a second join, so `ratings` is used once. A team without
-    records passes through as a pair of its own.
+    `odds` is SQL over `rating_1` and `rating_2`. `change` is SQL over a team's `rating`, the
+    matches it `played` and its `surplus` in them.
     """
-    return ratings.sparkSession.sql(
-        f"""
-        WITH seated AS (
-            SELECT r.team_id, rating, opponent_id, played, wins,
-                   coalesce(r.team_id < opponent_id, true) AS is_a
-            FROM {{ratings}} r LEFT JOIN {{records}} p ON r.team_id = p.team_id
-        ), pairs AS (
-            SELECT least(team_id, opponent_id) AS a, greatest(team_id, opponent_id) AS b,
-                   max(IF(is_a, rating, NULL)) AS rating_a, max(IF(is_a, NULL, rating)) AS rating_b,
-                   max(played) AS played, max(IF(is_a, wins, NULL)) AS wins_a
-            FROM seated GROUP BY a, b
-        ), compared AS (
-            SELECT *, rating_a - rating_b AS lead, wins_a - played + played / (1 + {odds}) AS gain
-            FROM pairs
-        ), teams AS (
-            SELECT team_id, max(rating) AS rating, sum(played) AS played, sum(surplus) AS surplus
-            FROM compared
-            LATERAL VIEW stack(2, a, rating_a, gain, b, rating_b, -gain) AS team_id, rating, surplus
-            GROUP BY team_id
+    totals = (
+        union_all([ratings, surpluses(with_ratings(records, ratings), odds)])
+        .groupBy("team_id")
+        .agg(
+            F.expr("max(rating) AS rating"),
+            F.expr("sum(played) AS played"),
+            F.expr("sum(surplus) AS surplus"),
         )
-        SELECT team_id, rating + coalesce({change}, 0) AS rating FROM teams
-        """,
-        ratings=ratings,
-        records=records,
     )
+    return totals.selectExpr("team_id", f"rating + coalesce({change}, 0) AS rating")
 
 
 def elo_ratings(matches: DataFrame) -> DataFrame:
@@ -76,16 +75,16 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     records = spool(pair_records(dated, "month"), partition_by=["month"])
     months = sorted(month for (month,) in records.select("month").distinct().collect())
     careers = spool(
-        records.groupBy("team_id").agg(
-            F.expr("sum(played) AS matches"), F.expr("count(DISTINCT month) AS active_months")
-        )
+        sides(records, "month", "played")
+        .groupBy("team_id")
+        .agg(F.expr("sum(played) AS matches"), F.expr("count(DISTINCT month) AS active_months"))
     )
 
     def rate(ratings: DataFrame, month: date) -> DataFrame:
         return adjust_ratings(
             ratings,
             records.where(f"month = DATE '{month}'"),
-            odds=f"pow(10, lead / {ELO_SCALE})",
+            odds=f"pow(10, (rating_1 - rating_2) / {ELO_SCALE})",
             change=f"{ELO_STEP} * surplus / played",
         )
 

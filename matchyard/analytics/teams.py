@@ -57,6 +57,7 @@ def match_history(matches: DataFrame, recent: int = 10) -> DataFrame:
         .lag("previous_at", "scheduled_at")
         .lag("earlier_wins", "wins_to_date", recent)
     )
+    recent_wins = "(wins_to_date - coalesce(earlier_wins, 0))"
     return careers.rows().selectExpr(
         "team_id",
         "match_no",
@@ -65,7 +66,7 @@ def match_history(matches: DataFrame, recent: int = 10) -> DataFrame:
         "opponent_id",
         "is_winner",
         "wins_to_date",
-        f"(wins_to_date - coalesce(earlier_wins, 0)) / least(match_no, {recent}) AS recent_win_rate",
+        f"{recent_wins} / least(match_no, {recent}) AS recent_win_rate",
         "previous_at",
     )
 
@@ -76,11 +77,10 @@ def win_streaks(matches: DataFrame) -> DataFrame:
     Throughout a run the count of results of the other kind stands still, and so names the run.
     """
     run = F.expr("IF(is_winner, match_no - wins_to_date, wins_to_date)")
-    runs = (
-        _careers(matches)
-        .rows()
-        .groupBy("team_id", "is_winner", run)
-        .agg(F.expr("count(*) AS length"), F.expr("max(match_no) AS ends_with"))
+    runs = _careers(matches).aggregate(
+        ["team_id", "is_winner", run],
+        F.expr("count(*) AS length"),
+        F.expr("max(match_no) AS ends_with"),
     )
     return runs.groupBy("team_id").agg(
         F.expr("max(IF(is_winner, length, 0)) AS longest_win_streak"),

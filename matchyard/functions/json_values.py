@@ -1,11 +1,36 @@
-"""Access to parsed JSON (Spark's VARIANT) that tells absent, null and ill-shaped values apart."""
+"""Strict JSON parsing, and access to values that tells absent, null and ill-shaped ones apart."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_unread",
+}
+
+
+def read_plain_list(text: Column, record: StructType) -> Column:
+    """`text` as an array of `record`, whose first field is a string; null unless it fits exactly.
+
+    This streams over the text and skips undeclared fields, which makes it several times cheaper
+    than `parse_list`, but it cannot say what is wrong. It is sealed in the same way.
+    """
+    seal, first = F.xxhash64(text).cast("string"), record.names[0]
+    sealed = F.concat(F.lit('{"_lists":['), text, F.lit(f',[{{"{first}":'), seal, F.lit("}]]}"))
+    schema = StructType().add("_lists", ArrayType(ArrayType(record))).add("_unread", "string")
+
+    def unseal(parsed: Column) -> Column:
+        records, last = F.get(parsed["_lists"], 0), F.get(parsed["_lists"], 1)
+        is_whole = parsed["_unread"].isNull() & (F.get(last, 0)[first] == seal)
+        return F.when(is_whole & F.forall(records, F.isnotnull), records)
+
+    return _evaluated_once(F.from_json(sealed, schema, _STRICT_JSON), unseal)
 
 
 def parse_list(text: Column) -> Column:
@@ -24,8 +49,12 @@ def parse_list(text: Column) -> Column:
         elements = F.when(is_json, F.try_variant_get(parsed, "$[0]", "array<variant>"))
         return F.struct(is_json.alias("is_json"), elements.alias("elements"))
 
-    # Passing the parsed value through a lambda keeps Spark from parsing once per use.
-    return F.transform(F.array(sealed), unseal)[0]
+    return _evaluated_once(sealed, unseal)
+
+
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. Passing it through a lambda keeps Spark from computing it once per use."""
+    return F.transform(F.array(value), use)[0]
 
 
 def member(value: Column, *path: str) -> Column:

@@ -21,15 +21,11 @@ def fold_repeats(history: DataFrame, table: RawTable) -> DataFrame:
     have no place in any history and are left to `unplaced_rows`.
     """
     in_order = Timeline.of(history.where(_has_place(table)), table.key, table.version_order())
-    return (
-        in_order.number_runs("version_no", table.content)
-        .rows()
-        .groupBy(*table.content, "version_no")
-        .agg(
-            F.min("ingested_at").alias("first_ingested_at"),
-            F.max("ingested_at").alias("last_ingested_at"),
-            F.count("*").alias("sightings"),
-        )
+    return in_order.number_runs("version_no", table.content).aggregate(
+        [*table.content, "version_no"],
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+        F.count("*").alias("sightings"),
     )
 
 

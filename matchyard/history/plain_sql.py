@@ -37,7 +37,8 @@ _CHANGED_NAMES = ", ".join(
 
 MATCH_CHANGE_FEED = f"""
     SELECT n.match_id, if(o.match_id IS NULL, 'inserted', 'updated') AS change,
-           CASE WHEN change = 'updated' THEN concat_ws(',', {_CHANGED_NAMES}) END AS changed_columns,
+           CASE WHEN change = 'updated' THEN concat_ws(',', {_CHANGED_NAMES}) END
+               AS changed_columns,
            o.match_status AS old_status, n.match_status AS new_status,
            o.winner_id AS old_winner_id, n.winner_id AS new_winner_id
     FROM ({_matches_before("2025-07-01")}) n
@@ -54,7 +55,8 @@ RAW_MATCHES_COMPACTION = f"""
                   lag(row({_CONTENT})) OVER (PARTITION BY match_id ORDER BY place) AS differs
         FROM placed
     ), numbered AS (
-        SELECT *, count(*) FILTER (differs) OVER (PARTITION BY match_id ORDER BY place) AS version_no
+        SELECT *,
+               count(*) FILTER (differs) OVER (PARTITION BY match_id ORDER BY place) AS version_no
         FROM marked
     )
     SELECT {_CONTENT}, version_no, min(ingested_at) AS first_ingested_at,

@@ -17,12 +17,10 @@ from matchyard.functions.times import wall_clock
 from matchyard.learning import durations, segments, volume, winners
 from matchyard.runtime import spool
 from matchyard.schemas import MATCHES
-from matchyard.sources.tables import read_current
+from matchyard.sources.tables import read_current, read_table
 
 CUTOFF = datetime(2025, 7, 1)
 
-_CALENDAR_COLUMNS = ("match_status", "scheduled_at", "videogame_name")
-
 
 def _split(matches: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     matches, is_earlier = spool(matches), F.col("scheduled_at") < wall_clock(cutoff)
@@ -58,9 +56,9 @@ def team_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_volume_forecast(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """The matches to expect per game on each of the next `days`, with an 80% interval."""
-    return volume.forecast(read_current(spark, data_dir, MATCHES, _CALENDAR_COLUMNS), days)
+    return volume.forecast(read_table(spark, data_dir, MATCHES.name), days)
 
 
 def match_volume_backtest(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """Per game, the error of the volume forecast on the last `days`, beside a naive one's."""
-    return volume.backtest(read_current(spark, data_dir, MATCHES, _CALENDAR_COLUMNS), days)
+    return volume.backtest(read_table(spark, data_dir, MATCHES.name), days)

@@ -1,8 +1,9 @@
 """Forecasts of the daily number of matches per game.
 
-A forecast is the game's level, an exponentially weighted mean of its daily counts, times a factor
-for the weekday. All of it is weighted sums, so every game is fitted in the same aggregation, and
-days without a match count as zeros without being stored.
+A forecast is the matches already on the calendar plus those still to be announced. The latter are
+the game's level, an exponentially weighted mean of its daily counts, times a factor for the
+weekday, times the share of matches that used to be announced at shorter notice. All of it is
+weighted sums, so every game is fitted in the same aggregation.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from matchyard.functions.times import day_of
 from matchyard.operators.joins import lookup
+from matchyard.operators.versions import current_rows
 from matchyard.runtime import spool
-from matchyard.schemas import CANCELED, FINISHED
+from matchyard.schemas import CANCELED, FINISHED, MATCHES
 
 HALF_LIFE_DAYS = 28
 
@@ -28,63 +30,99 @@ INTERVAL_WIDTH = 1.28
 _GAME_AND_DAY = ["videogame_name", "match_date"]
 
 
-def daily_counts(matches: DataFrame) -> DataFrame:
-    """Per game and scheduled day: the `matches` not canceled, and whether any is `played`."""
-    held = matches.where(f"scheduled_at IS NOT NULL AND NOT match_status <=> '{CANCELED}'")
-    return held.groupBy("videogame_name", day_of("scheduled_at").alias("match_date")).agg(
-        F.expr("count(*) AS matches"), F.expr(f"bool_or(match_status <=> '{FINISHED}') AS played")
+def daily_counts(history: DataFrame) -> DataFrame:
+    """From raw matches, the current ones that are not canceled per game, day and days of `notice`.
+
+    Besides the number of `matches`, `played` says whether any of them is finished.
+    """
+    day = day_of("scheduled_at").alias("match_date")
+    announced = history.groupBy("match_id", day).agg(F.min("ingested_at").alias("announced_at"))
+    held = (
+        current_rows(history, MATCHES, ["match_status", "scheduled_at", "videogame_name"])
+        .where(f"scheduled_at IS NOT NULL AND NOT match_status <=> '{CANCELED}'")
+        .select("*", day)
+    )
+    notice = F.expr("greatest(datediff(match_date, date(announced_at)), 0) AS notice")
+    return (
+        lookup(held, announced, ["match_id", "match_date"], nulls_match=True)
+        .groupBy(*_GAME_AND_DAY, notice)
+        .agg(F.expr("count(*) AS matches"), F.expr(f"any(match_status <=> '{FINISHED}') AS played"))
     )
 
 
 def forecast_from(counts: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Per game and day from `first_day` on: `forecast_matches`, with an 80% interval.
+    """Per game and day from `first_day` on: matches announced and forecast, with an 80% interval.
 
-    Only the `daily_counts` before `first_day` are used.
+    Only what the `daily_counts` say was known before `first_day` is used.
     """
     if days < 1:
         raise ValueError(f"a forecast needs at least one day, not {days}")
+    counts = counts.withColumn("lead", F.datediff("match_date", F.lit(first_day)))
+    past, ahead = counts.where("lead < 0"), counts.where("lead BETWEEN 0 AND notice - 1")
+    leads = F.posexplode(F.lit(_unannounced_shares(past, days))).alias("lead", "open_share")
+    grid = _fit(past).select("*", leads).withColumn("match_date", F.lit(first_day) + F.col("lead"))
+    factor = f"(by_weekday[weekday(match_date)] + {WEEKDAY_PRIOR}) / (even_share + {WEEKDAY_PRIOR})"
+    parts = lookup(grid, _per_day(ahead), _GAME_AND_DAY, nulls_match=True).selectExpr(
+        *_GAME_AND_DAY,
+        "coalesce(matches, 0) AS announced_matches",
+        f"open_share * level * {factor} AS more",
+        f"{INTERVAL_WIDTH}D * sqrt(open_share * greatest(square - level * level, 0)) AS margin",
+    )
+    return parts.selectExpr(
+        *_GAME_AND_DAY,
+        "announced_matches",
+        "round(announced_matches + more, 3) AS forecast_matches",
+        "round(announced_matches + greatest(more - margin, 0), 3) AS low_matches",
+        "round(announced_matches + more + margin, 3) AS high_matches",
+    )
+
+
+def _per_day(counts: DataFrame, *also: str) -> DataFrame:
+    return counts.groupBy(*_GAME_AND_DAY, *also).agg(F.expr("sum(matches) AS matches"))
+
+
+def _fit(past: DataFrame) -> DataFrame:
+    """Per game the weighted mean and mean square of its days; those without a row count as 0."""
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)
-    aged = counts.selectExpr("*", f"datediff(DATE '{first_day}', match_date) - 1 AS age")
-    all_weights = f"(1 - pow({decay}D, max(age) + 1)) / (1 - {decay}D)"
+    weight = f"pow({decay}D, -lead - 1)"
+    all_weights = f"((1 - pow({decay}D, -min(lead))) / (1 - {decay}D))"
     by_weekday = ", ".join(f"sum(IF(weekday(match_date) = {day}, matches, 0))" for day in range(7))
-    fitted = (
-        aged.where("age >= 0")
+    return (
+        _per_day(past, "lead")
         .groupBy("videogame_name")
         .agg(
-            F.expr(f"sum(pow({decay}D, age) * matches) / ({all_weights}) AS level"),
-            F.expr(f"sum(pow({decay}D, age) * matches * matches) / ({all_weights}) AS square"),
+            F.expr(f"sum({weight} * matches) / {all_weights} AS level"),
+            F.expr(f"sum({weight} * matches * matches) / {all_weights} AS square"),
             F.expr(f"array({by_weekday}) AS by_weekday"),
             F.expr("sum(matches) / 7 AS even_share"),
         )
     )
-    last_day = first_day + timedelta(days - 1)
-    ahead = f"explode(sequence(DATE '{first_day}', DATE '{last_day}')) AS match_date"
-    factor = f"(by_weekday[weekday(match_date)] + {WEEKDAY_PRIOR}) / (even_share + {WEEKDAY_PRIOR})"
-    margin = f"{INTERVAL_WIDTH}D * sqrt(greatest(square - level * level, 0))"
-    return fitted.selectExpr("*", ahead).selectExpr(
-        *_GAME_AND_DAY,
-        f"round(level * {factor}, 3) AS forecast_matches",
-        f"round(greatest(level * {factor} - {margin}, 0), 3) AS low_matches",
-        f"round(level * {factor} + {margin}, 3) AS high_matches",
-    )
 
 
-def forecast(matches: DataFrame, days: int = 28) -> DataFrame:
+def _unannounced_shares(past: DataFrame, days: int) -> list[float]:
+    """For 0, 1, ... days ahead: the share of matches that were not on the calendar yet."""
+    notices = dict(past.groupBy(F.least("notice", F.lit(days))).sum("matches").collect())
+    total = sum(notices.values()) or 1
+    return [sum(notices.get(given, 0) for given in range(lead + 1)) / total for lead in range(days)]
+
+
+def forecast(history: DataFrame, days: int = 28) -> DataFrame:
     """`forecast_from` the day after the last one on which a match was played."""
-    counts = spool(daily_counts(matches))
+    counts = spool(daily_counts(history))
     return forecast_from(counts, _first_open_day(counts), days)
 
 
-def backtest(matches: DataFrame, days: int = 28) -> DataFrame:
+def backtest(history: DataFrame, days: int = 28) -> DataFrame:
     """Per game, how a forecast of the last `days` played would have fared.
 
     `forecast_error` is its mean absolute error, `naive_error` that of repeating the `days` before,
-    and `coverage` the share of days that fell within the interval.
+    and `coverage` the share of days that fell within the interval. Matches that were later moved
+    or canceled are missing from its calendar, which flatters it a little.
     """
-    counts = spool(daily_counts(matches))
+    counts = spool(daily_counts(history))
     forecasts = forecast_from(counts, _first_open_day(counts) - timedelta(days), days)
-    actual = counts.select(*_GAME_AND_DAY, "matches")
-    earlier = counts.selectExpr(
+    actual = _per_day(counts)
+    earlier = actual.selectExpr(
         "videogame_name", f"match_date + {days} AS match_date", "matches AS repeated"
     )
     for known in (actual, earlier):

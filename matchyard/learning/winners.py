@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchyard.analytics.ratings import adjust_ratings, pair_records
-from matchyard.analytics.results import OPPONENTS
-from matchyard.operators.joins import lookup
+from matchyard.analytics.ratings import adjust_ratings, pair_records, surpluses, with_ratings
 from matchyard.runtime import iterate, spool
 
 # The precision of a normal prior, which keeps the strength of a team with few matches near zero.
@@ -26,25 +24,22 @@ def fit_strengths(matches: DataFrame, refinements: int = 2) -> DataFrame:
     """
     records = spool(pair_records(matches))
     step = f"(surplus - {PRIOR}D * rating) / ({CURVATURE}D * played + {PRIOR}D)"
-    against_average = records.groupBy("team_id").agg(
-        F.expr("0D AS rating"),
-        F.expr("sum(played) AS played"),
-        F.expr("sum(wins - played / 2) AS surplus"),
+    against_average = (
+        surpluses(records, odds="1")
+        .groupBy("team_id", F.expr("0D AS rating"))
+        .agg(F.expr("sum(played) AS played"), F.expr("sum(surplus) AS surplus"))
     )
 
     def refine(ratings: DataFrame, _: int) -> DataFrame:
-        return adjust_ratings(ratings, records, odds="exp(lead)", change=step)
+        return adjust_ratings(ratings, records, odds="exp(rating_1 - rating_2)", change=step)
 
-    first = against_average.selectExpr("team_id", f"{step} AS rating")
+    first = spool(against_average.selectExpr("team_id", f"{step} AS rating"))
     return iterate(first, refine, range(refinements))
 
 
 def win_probabilities(matches: DataFrame, strengths: DataFrame) -> DataFrame:
     """Add `win_probability`, that of the first opponent. An unknown team counts as average."""
-    rated = matches
-    for slot, opponent in enumerate(OPPONENTS, start=1):
-        rated = lookup(rated, strengths.toDF(opponent, f"rating_{slot}"), [opponent])
     deficit = "coalesce(rating_2, 0) - coalesce(rating_1, 0)"
     # Rounding hides the last bits, which vary with the order in which tasks are summed.
     probability = f"round(1 / (1 + exp({deficit})), 9) AS win_probability"
-    return rated.selectExpr(*matches.columns, probability)
+    return with_ratings(matches, strengths).selectExpr(*matches.columns, probability)

@@ -1,4 +1,4 @@
-"""The building blocks of data tests: unique, not null, not empty and known."""
+"""The building blocks of data tests: unique, not null and not empty."""
 
 from __future__ import annotations
 
@@ -7,14 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchyard.operators.reshape import union_all
+from matchyard.operators.reshape import stack_tables, unpivot_slots
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, also for an empty one: its `name` and `row_count`."""
-    return union_all(
-        rows.selectExpr(f"'{name}' AS name", "count(*) AS row_count") for name, rows in tables.items()
-    )
+    counts = {name: rows.selectExpr("count(*) AS row_count") for name, rows in tables.items()}
+    return stack_tables(counts, "name")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -25,8 +24,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once per one of `columns` that is null in it, named in `column_name`."""
-    failed = [f"IF(`{column}` IS NULL, '{column}', NULL)" for column in columns]
-    return rows.selectExpr(f"explode(array_compact(array({', '.join(failed)}))) AS column_name", "*")
+    tests = [{"column_name": f"IF(`{column}` IS NULL, '{column}', NULL)"} for column in columns]
+    return unpivot_slots(rows, rows.columns, tests, required="column_name")
 
 
 def key_health(rows: DataFrame, key: Sequence[str], not_null: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,8 @@ No step gathers the neighbours of a node, so a node with a large share of all ed
 
 from __future__ import annotations
 
+from collections.abc import Hashable, Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +15,23 @@ from matchyard.operators.reshape import union_all, unpivot_slots
 from matchyard.runtime import iterate, small_frame, spool
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, small_remainder: int = 50_000) -> DataFrame:
     """For `links(a, b)`: each `node`, the smallest node of its `component`, and that one's `size`.
 
     A link with a null end, or from a node to itself, only says that the node exists. The graph is
-    contracted at random until no edge is left (Bögeholz, Brand and Todor, 2020), which takes a
-    logarithmic number of passes however long its chains are.
+    contracted at random (Bögeholz, Brand and Todor, 2020), which takes a logarithmic number of
+    passes however long its chains are. The last passes would each run jobs over a handful of rows,
+    so once at most `small_remainder` edges are counted, those are joined up directly.
     """
-    links = spool(_undirected(links))
-    edges = links.where("a != b")
+    edges = spool(_undirected(links))
     contractions = []
-    while not edges.isEmpty():
-        # The first pass looks at all links, so that nodes without a neighbour lead themselves.
-        leaders = spool(_leaders(edges if contractions else links, seed=len(contractions)))
+    while not contractions or edges.count() > small_remainder:
+        leaders = spool(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
-        edges = spool(_undirected(_follow(_follow(edges, leaders, "a"), leaders, "b")).where("a != b"))
+        contracted = _follow(_follow(edges, leaders, "a"), leaders, "b")
+        edges = spool(_undirected(contracted.where("a != b")))
 
-    labels = contractions.pop() if contractions else links.selectExpr("a AS node", "a AS leader")
+    labels = small_frame(links.sparkSession, _union_find(edges.collect()), leaders.schema)
     for earlier in reversed(contractions):
         labels = _follow(earlier, labels, "leader")
     labels = spool(labels)
@@ -53,6 +55,19 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
 
 
+def _union_find(edges: Iterable[tuple[Hashable, Hashable]]) -> list[tuple[Hashable, Hashable]]:
+    parents: dict[Hashable, Hashable] = {}
+
+    def root(node: Hashable) -> Hashable:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = node = parents[parent]
+        return node
+
+    for a, b in edges:
+        parents[root(a)] = root(b)
+    return [(node, root(node)) for node in parents]
+
+
 def _follow(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
     led = lookup(rows, leaders.toDF(column, "_next"), [column])
@@ -93,7 +108,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         sent = lookup(flows, scores.toDF("source", "score"), ["source"], "inner", nulls_match=True)
         return sent.groupBy("node").agg(new_score)
 
-    scores = iterate(spread.toDF("node", "score"), pass_on, range(iterations))
+    scores = iterate(spread.toDF("node", "score"), pass_on, range(iterations), steps_per_job=5)
     return scores.join(nodes, "node")
 
 

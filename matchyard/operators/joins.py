@@ -23,7 +23,11 @@ def _join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> Dat
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Add the other columns of `table`, which has at most one row per key, to `rows`."""
     return _join(rows, table if nulls_match else table.dropna(subset=list(on)), on, how)

@@ -32,7 +32,7 @@ def sorted_blocks(rows: DataFrame, order: Sequence[Column], blocks: int | None =
     """
     marked = rows.withColumn(BLOCK, F.spark_partition_id())
     cuts = [*order, F.col(BLOCK)]
-    ranged = marked.repartitionByRange(blocks, *cuts) if blocks else marked.repartitionByRange(*cuts)
+    ranged = marked.repartitionByRange(*([blocks, *cuts] if blocks else cuts))
     return ranged.sortWithinPartitions(*order).withColumns(
         {BLOCK: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
     )
@@ -61,7 +61,9 @@ def number_chunks(rows: DataFrame, order: Sequence[Column], size: int) -> DataFr
     )
 
 
-def page_of(rows: DataFrame, order: Sequence[Column], page: int = 1, per_page: int = 50) -> DataFrame:
+def page_of(
+    rows: DataFrame, order: Sequence[Column], page: int = 1, per_page: int = 50
+) -> DataFrame:
     """One page of a total `order`, with each row's `position` in the whole. Both count from 1."""
     if page < 1 or per_page < 1:
         raise ValueError(f"page and per_page count from 1, got {page} and {per_page}")

@@ -25,7 +25,7 @@ def exact_percentiles(
     totals = histogram.groupBy(*keys).agg(F.expr("sum(_times) AS row_count"))
     reached = Timeline.of(histogram, keys, [value]).running_totals(_reached="_times").rows()
     picks = [
-        F.expr(f"min(`{value}`) FILTER (WHERE _reached * 100 >= row_count * {percent}) AS p{percent}")
+        F.expr(f"min(IF(_reached * 100 >= row_count * {percent}, `{value}`, NULL)) AS p{percent}")
         for percent in percents
     ]
     with_totals = lookup(reached, totals, keys, "inner", nulls_match=True)

@@ -1,4 +1,4 @@
-"""Stacking tables, and turning repeated column groups into rows."""
+"""Stacking tables, and turning arrays and repeated column groups into rows."""
 
 from __future__ import annotations
 
@@ -20,6 +20,16 @@ def stack_tables(tables: Mapping[str, DataFrame], label: str = "table_name") ->
     return union_all(rows.selectExpr(f"'{name}' AS {label}", "*") for name, rows in tables.items())
 
 
+def fan_out(rows: DataFrame, keep: Sequence[str], array: str, name: str) -> DataFrame:
+    """One row per entry of `array`, as `name` with its `position` from 0; none if it is null.
+
+    For a plain explode Spark adds a filter for empty arrays and pushes it down, which would compute
+    a costly array a second time.
+    """
+    entries = rows.selectExpr(*keep, f"posexplode_outer({array}) AS (position, {name})")
+    return entries.where("position IS NOT NULL")
+
+
 def _slot_rows_sql(slots: Sequence[Slot]) -> str:
     structs = [
         f"struct({', '.join(f'{value} AS `{name}`' for name, value in slot.items())})"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchyard.operators.joins import having_keys, lacking_keys, lookup
@@ -80,6 +80,11 @@ class Timeline:
             return self.ordinary
         return self.ordinary.unionByName(self.hot.drop(BLOCK, PLACE))
 
+    def aggregate(self, groups: Sequence[str | Column], *totals: Column) -> DataFrame:
+        """Aggregate by `groups` that include the keys. Ordinary keys need no further shuffle."""
+        parts = [self.ordinary] if self.hot is None else [self.ordinary, self.hot]
+        return union_all(part.groupBy(*groups).agg(*totals) for part in parts)
+
     def map(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Filter rows, or add or drop columns other than the keys and the order."""
         hot = None if self.hot is None else change(self.hot)
@@ -121,9 +126,11 @@ class Timeline:
 
     def lag(self, name: str, value: str, offset: int = 1) -> Timeline:
         """Add `name`, the `value` of the row `offset` places earlier (later if negative)."""
+        return self._shift(name, value, offset, lambda at: f"lag({value}, {offset}) OVER ({at})")
 
+    def _shift(self, name: str, value: str, offset: int, over: Callable[[str], str]) -> Timeline:
         def within(window: str) -> dict[str, str]:
-            return {name: f"lag({value}, {offset}) OVER ({window})"}
+            return {name: over(window)}
 
         def across(hot: DataFrame) -> DataFrame:
             # A row that reaches out of its block sits at one edge and reads from another edge.
@@ -150,12 +157,17 @@ class Timeline:
         return marked.running_totals(**{name: name})
 
     def run_starts(self, name: str, columns: Sequence[str]) -> Timeline:
-        """The first row of each of `number_runs`, with the `previous` run's `columns` as a struct."""
+        """The first row of each of `number_runs`, with the `columns` of the `previous` run."""
         starts = self._with_previous(columns).map(lambda rows: rows.where(_starts_run(columns)))
         return starts.running_totals(**{name: "1"})
 
     def _with_previous(self, columns: Sequence[str]) -> Timeline:
-        return self.lag("previous", _struct(columns))
+        # Lagging the struct itself would build it before the shuffle and double the rows' width.
+        def over(window: str) -> str:
+            lagged = ", ".join(f"lag(`{name}`) OVER ({window}) AS `{name}`" for name in columns)
+            return f"IF(lag(true) OVER ({window}), struct({lagged}), NULL)"
+
+        return self._shift("previous", _struct(columns), 1, over)
 
     @property
     def _block(self) -> list[str]:

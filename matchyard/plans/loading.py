@@ -12,13 +12,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchyard.operators.conform import conform_whole_batches, faulty_batches
-from matchyard.operators.reshape import union_all
+from matchyard.operators.reshape import stack_tables, union_all
 from matchyard.plans.warehouse import Warehouse
-from matchyard.runtime import checkpoint, side_by_side
+from matchyard.runtime import checkpoint, side_by_side, spread
 from matchyard.schemas import RAW_TABLES, TEXT, WHOLE, fields
 from matchyard.sinks.tables import AppendOnlyTable
 from matchyard.sources import feeds
@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 RECEIPTS = fields(response_id=WHOLE, outcome=TEXT, rows_loaded=WHOLE, reason=TEXT, body=TEXT)
 QUARANTINE = fields(response_id=WHOLE, entity=TEXT, verdict=TEXT, body=TEXT)
 
+_ID = "response_id"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -44,23 +46,27 @@ class Load:
         return self.table.read_appended(last - 1 if self.rows else last, last)
 
 
-def _unseen(responses: DataFrame, seen: DataFrame | None) -> DataFrame | None:
-    """The responses whose id is not in `seen`, or None if there are none.
+def _id_range(rows: DataFrame) -> Column | None:
+    first, last = rows.agg(F.min(_ID), F.max(_ID)).first()
+    return None if first is None else F.col(_ID).between(first, last)
+
+
+def _narrow_down(responses: DataFrame, seen: DataFrame | None) -> Column | None:
+    """The range of ids that holds all responses not yet `seen`, or None if there are none.
 
-    The ids alone are compared first. Ids rise as responses land, so their range usually excludes
-    all older files from the scan of the bodies and leaves nothing to join those with.
+    Only ids are compared. They rise as responses land, so the range keeps old files out of the
+    scans of both bodies and receipts, and usually leaves no receipt to join the bodies with.
     """
-    if seen is None:
-        return None if responses.isEmpty() else responses
-    seen = seen.select("response_id")
-    new_ids = responses.select("response_id").join(seen, "response_id", "left_anti")
-    first, last = new_ids.agg(F.min("response_id"), F.max("response_id")).first()
-    if first is None:
-        return None
-    in_range = F.col("response_id").between(first, last)
-    overlap = seen.where(in_range)
-    candidates = responses.where(in_range)
-    return candidates if overlap.isEmpty() else candidates.join(overlap, "response_id", "left_anti")
+    offered = _id_range(responses)
+    if offered is None or seen is None:
+        return offered
+    return _id_range(responses.join(seen.where(offered), _ID, "left_anti"))
+
+
+def _without(responses: DataFrame, seen: DataFrame | None, in_range: Column) -> DataFrame:
+    if seen is None or seen.where(in_range).isEmpty():
+        return responses
+    return responses.join(seen.where(in_range), _ID, "left_anti")
 
 
 def load_responses(warehouse: Warehouse, table_name: str, responses: DataFrame) -> Load:
@@ -69,18 +75,17 @@ def load_responses(warehouse: Warehouse, table_name: str, responses: DataFrame)
     table = warehouse.raw(table_name)
     version = table.version
     seen = table.read_receipts(RECEIPTS) if version else None
-    new = _unseen(feeds.responses_for(responses, feed), seen)
-    if new is None:
+    responses = feeds.responses_for(responses, feed)
+    in_range = _narrow_down(responses, seen)
+    if in_range is None:
         log.info("%s: no new responses", table_name)
         return Load(table)
 
-    decoded = feeds.decode(new, feed).persist()
-    try:
-        tally = Observation()
-        receipts = feeds.outcomes(decoded, feed).observe(tally, F.count("reason").alias("rejected"))
-        rows = table.append(feeds.flatten(decoded, feed), receipts, after=version)
-    finally:
-        decoded.unpersist()
+    new = _without(spread(responses.where(in_range), _ID), seen, in_range)
+    decoded = checkpoint(feeds.decode(new, feed))
+    tally = Observation()
+    receipts = feeds.outcomes(decoded, feed).observe(tally, F.count("reason").alias("rejected"))
+    rows = table.append(feeds.flatten(decoded, feed), receipts, after=version)
     return _reported(Load(table, rows, tally.get["rejected"], version + 1), "responses")
 
 
@@ -88,9 +93,8 @@ def quarantine(warehouse: Warehouse, judged: DataFrame) -> int:
     """Keep responses, with their `verdict` and body, in the audit table `quarantine`, each once."""
     table = warehouse.audit("quarantine", QUARANTINE)
     version = table.version
-    new = _unseen(judged, table.read() if version else None)
-    count = 0 if new is None else table.append(new, after=version)
-    if count:
+    new = judged.join(table.read(), _ID, "left_anti") if version else judged
+    if count := table.append(new, after=version):
         log.warning("%d responses were put in %s", count, table.name)
     return count
 
@@ -134,14 +138,13 @@ def load_flat_batches(
     version = table.version
     faulty = checkpoint(faulty_batches(batches, table.schema, batch))
     rows = table.append(conform_whole_batches(batches, table.schema, batch, faulty), after=version)
-    report = faulty.select(
-        F.lit(table_name).alias("table_name"), F.col(batch).alias("batch_id"), "column_name", "value"
-    )
+    report = stack_tables({table_name: faulty.withColumnRenamed(batch, "batch_id")})
     rejected = warehouse.audit("rejected_batches", report.schema.toNullable()).append(report)
     return _reported(Load(table, rows, rejected, version + 1), "batches")
 
 
 def _reported(load: Load, unit: str) -> Load:
     level = logging.WARNING if load.rejected else logging.INFO
-    log.log(level, "%s: %d rows loaded, %d %s rejected", load.table.name, load.rows, load.rejected, unit)
+    message = "%s: %d rows loaded, %d %s rejected"
+    log.log(level, message, load.table.name, load.rows, load.rejected, unit)
     return load

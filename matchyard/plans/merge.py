@@ -3,28 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from matchyard.operators.joins import lookup
-from matchyard.operators.versions import latest_per_key, version_sort_key
-from matchyard.runtime import checkpoint
+from matchyard.operators.versions import latest_per_key
 from matchyard.schemas import RawTable
 from matchyard.sinks.folders import Folder
 from matchyard.sinks.tables import KeyedTable, id_ranges
 
 
-@dataclass(frozen=True)
-class Changes:
-    """The rows of a delivery that become current, and the stored rows they replace."""
-
-    replacing: DataFrame
-    replaced: DataFrame
-
-
-class CurrentTable:
+class CurrentTable(KeyedTable):
     """One row per record of a raw table: the greatest seen so far in version order.
 
     A late or replayed delivery never undoes newer data. With `columns`, only what is needed to
@@ -38,36 +26,12 @@ class CurrentTable:
         columns: Sequence[str] | None = None,
         partition: str | None = None,
     ):
-        self.key = list(table.key)
         self.order = table.version_order(columns)
-        schema = table.schema_of([*self.key, *self.order])
-        self.columns = schema.names
-        self.stored = KeyedTable(folder, schema, self.key, partition or id_ranges(self.key[0]))
-
-    def read(self) -> DataFrame:
-        return self.stored.read()
-
-    def changes_from(self, delivery: DataFrame) -> Changes:
-        """What merging `delivery` would change. Only partitions that it touches are read."""
-        columns = self.stored.schema.names
-        rank = version_sort_key(self.order)
-        offered = latest_per_key(delivery.select(*columns), self.key, self.order)
-        stored = self.stored.read_near(delivery).select(
-            *self.key, F.struct(*columns).alias("_stored"), rank.alias("_stored_rank")
-        )
-        newer = lookup(offered, stored, self.key, nulls_match=True).where(
-            F.col("_stored").isNull() | (rank > F.col("_stored_rank"))
-        )
-        winners = checkpoint(newer.select(*columns, "_stored"))
-        replaced = winners.where(F.col("_stored").isNotNull()).select("_stored.*")
-        return Changes(winners.drop("_stored"), replaced)
-
-    def apply(self, changes: Changes) -> None:
-        self.stored.upsert(changes.replacing)
+        schema = table.schema_of([*table.key, *self.order])
+        super().__init__(folder, schema, table.key, partition or id_ranges(table.key[0]))
 
     def merge(self, delivery: DataFrame) -> None:
-        """Merge `delivery` in one step; if it brings nothing newer, nothing is written."""
-        if self.stored.version:
-            self.apply(self.changes_from(delivery))
-        else:
-            self.stored.append(latest_per_key(delivery, self.key, self.order))
+        """Merge `delivery` in one step, reading and writing only the partitions it touches."""
+        if touched := self.partitions_of(delivery):
+            together = self.read(touched).unionByName(delivery.select(*self.schema.names))
+            self.replace(touched, latest_per_key(together, self.key, self.order))

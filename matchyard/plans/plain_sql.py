@@ -235,7 +235,7 @@ WAREHOUSE_REBUILD = " UNION ALL ".join(
     )
 )
 
-# Each tested model, the raw table whose current rows it holds, and its columns that may not be null.
+# Each tested model, the raw table whose current rows it holds, and its not-null columns.
 TESTED_MODELS = (
     ("stg_leagues", "raw_leagues", ("league_id", "league_name")),
     ("stg_tournaments", "raw_tournaments", ("tournament_id", "tournament_name")),

@@ -13,7 +13,7 @@ from matchyard.operators.versions import label_changes, latest_per_key
 from matchyard.plans import marts
 from matchyard.plans.build import build_models, report_build
 from matchyard.plans.daily import run_daily
-from matchyard.plans.loading import load_all, load_flat_batches, load_responses
+from matchyard.plans.loading import load_all, load_flat_batches, load_responses, rejected_responses
 from matchyard.plans.models import CORE_MODELS
 from matchyard.plans.refresh import SOURCES, ActivityMart
 from matchyard.plans.warehouse import Warehouse
@@ -70,6 +70,13 @@ def teams_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(TEAMS.name)
 
 
+def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that the five loads turn down, each with the table and the exact reason."""
+    warehouse = Warehouse.scratch(spark)
+    load_all(warehouse, read_responses(spark, data_dir))
+    return rejected_responses(warehouse).drop("body")
+
+
 def load_chunk_numbering(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
     """The raw match history in load order, cut into consecutive chunks of `size` rows."""
     history = read_table(spark, data_dir, MATCHES.name).select("match_id", "ingested_at")

@@ -67,8 +67,8 @@ class ActivityMart:
         fetched = checkpoint(fetched.select(*marts.TOURNAMENT_COLUMNS))
         newcomers = checkpoint(lacking_keys(fetched, stored, _KEY).select(*_KEY))
 
-        moves = union_all([*_moves(old, new), *_earlier_counts(old, newcomers), fetched.select(*_KEY)])
-        moved = checkpoint(_sum_counts(moves))
+        moves = [*_moves(old, new), *_earlier_counts(old, newcomers), fetched.select(*_KEY)]
+        moved = checkpoint(_sum_counts(union_all(moves)))
         before = checkpoint(having_keys(stored, moved, _KEY))
         counts = _sum_counts(union_all([before.select(*_KEY, *marts.ACTIVITY_COUNTS), moved]))
         unfetched = lacking_keys(before, fetched, _KEY).select(*marts.TOURNAMENT_COLUMNS)

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,7 +34,11 @@ class Warehouse:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, name: str = "matchyard", history_dir: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str = "matchyard",
+        history_dir: str | None = None,
     ):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"a warehouse name is a lower-case identifier, not {name!r}")
@@ -70,6 +75,8 @@ class Warehouse:
 
     def record(self, name: str, report: DataFrame) -> DataFrame:
         """Append a report to an audit table, stamped in UTC, and read these rows back."""
+        if report.isLocal():
+            report = report.coalesce(1)
         stamped = report.withColumn("recorded_at", wall_clock(datetime.now(UTC)))
         table = self.audit(name, stamped.schema.toNullable())
         version = table.version
@@ -128,5 +135,7 @@ class Warehouse:
         schema, location = f"{self.name}_{layer}", (self.root / layer).uri
         if not self.spark.catalog.databaseExists(schema):
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {sql_string(location)}")
-        elif Folder(self.spark, self.spark.catalog.getDatabase(schema).locationUri).uri != location:
+            return
+        registered = unquote(self.spark.catalog.getDatabase(schema).locationUri)
+        if Folder(self.spark, registered).uri != location:
             raise ValueError(f"schema {schema} belongs to a warehouse in another place")

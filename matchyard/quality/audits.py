@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -41,7 +42,8 @@ def daily_loads(raw: Mapping[str, DataFrame]) -> DataFrame:
     ids = ["id", "second_id"]
     sightings = stack_tables({name: _ids_by_day(rows, name) for name, rows in raw.items()})
     first_day = F.min("ingest_date").over(Window.partitionBy("table_name", *ids))
-    previous_day = F.lag("ingest_date").over(Window.partitionBy("table_name").orderBy("ingest_date"))
+    days = Window.partitionBy("table_name").orderBy("ingest_date")
+    previous_day = F.lag("ingest_date").over(days)
     return (
         sightings.groupBy("table_name", *ids, "ingest_date")
         .count()
@@ -70,40 +72,33 @@ def _ids_by_day(rows: DataFrame, name: str) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of each table: rows, nulls, exact distinct values and the longest text.
 
-    All cells go through one aggregation, in which equal values collapse before the shuffle.
+    The cells of one type go through one aggregation, in which equal values collapse before the
+    shuffle. No column is read twice.
     """
-    columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
-    types = sorted({"string", *(kind for rows in tables.values() for _, kind in rows.dtypes)})
-    values = [f"value_{place}" for place in range(len(types))]
-
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        """A row per cell, with the value in the one of `values` that has its type."""
-        stacked = [
-            f"{columns.index((name, column))}, "
-            + ", ".join(f"`{column}`" if t == kind else f"CAST(NULL AS {t})" for t in types)
-            for column, kind in rows.dtypes
-        ]
-        return rows.selectExpr(
-            f"stack({len(stacked)}, {', '.join(stacked)}) AS (column_no, {', '.join(values)})"
-        )
+    columns = [(name, *column) for name, rows in tables.items() for column in rows.dtypes]
+    cells = defaultdict(list)
+    for number, (name, column, kind) in enumerate(columns):
+        cells[kind].append(tables[name].selectExpr(f"{number} AS number", f"`{column}` AS value"))
+    measured = union_all(_measure(union_all(parts), kind) for kind, parts in cells.items())
+    named = small_frame(
+        measured.sparkSession,
+        [(number, name, column) for number, (name, column, _) in enumerate(columns)],
+        "number int, table_name string, column_name string",
+    )
+    profile = named.join(measured, "number", "left").drop("number")
+    return profile.fillna(0, subset=["row_count", "null_count", "distinct_count"])
+
 
-    is_null = " AND ".join(f"{value} IS NULL" for value in values)
-    measured = (
-        union_all(cells(name, rows) for name, rows in tables.items())
-        .groupBy("column_no", *values)
+def _measure(cells: DataFrame, kind: str) -> DataFrame:
+    longest = "max(length(value))" if kind == "string" else "int(NULL)"
+    return (
+        cells.groupBy("number", "value")
         .count()
-        .groupBy("column_no")
+        .groupBy("number")
         .agg(
             F.expr("sum(count) AS row_count"),
-            F.expr(f"sum(IF({is_null}, count, 0)) AS null_count"),
-            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
-            F.expr(f"max(length({values[types.index('string')]})) AS max_length"),
+            F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr(f"{longest} AS max_length"),
         )
     )
-    named = small_frame(
-        measured.sparkSession,
-        [(number, *column) for number, column in enumerate(columns)],
-        "column_no int, table_name string, column_name string",
-    )
-    profile = named.join(measured, "column_no", "left").drop("column_no")
-    return profile.fillna(0, subset=["row_count", "null_count", "distinct_count"])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -31,6 +30,7 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -85,12 +85,12 @@ def iterate(
     state: DataFrame,
     step: Callable[[DataFrame, T], DataFrame],
     inputs: Iterable[T],
-    steps_per_job: int = 5,
+    steps_per_job: int = 1,
 ) -> DataFrame:
-    """Apply `step` to `state` once per input, writing the state out after every few steps.
+    """Apply `step` to `state` once per input, writing the state out after every job.
 
-    A step must use the state only once, or the plan doubles each time. Steps of one job share the
-    shuffle of whatever they all join with, and a lost executor costs no more than that job.
+    A lost executor therefore costs no more than one job. Steps of one job share the shuffle of
+    whatever they all join with, but must use the state only once, or the plan doubles each time.
     """
     for batch in batched(inputs, steps_per_job):
         state = spool(reduce(step, batch, state))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchyard.operators.conform import conform
-from matchyard.operators.joins import having_keys, lacking_keys
+from matchyard.operators.joins import lacking_keys
 from matchyard.runtime import small_frame
 from matchyard.sinks.folders import Folder
 
@@ -73,7 +73,9 @@ class AppendOnlyTable(_VersionedTable):
     `history` names Parquet files that count as the table's first rows and stay where they are.
     """
 
-    def __init__(self, name: str, folder: Folder, schema: StructType, history: Folder | None = None):
+    def __init__(
+        self, name: str, folder: Folder, schema: StructType, history: Folder | None = None
+    ):
         super().__init__(folder)
         self.name = name
         self.schema = schema
@@ -166,7 +168,7 @@ class SnapshotTable(_VersionedTable):
         _register(self.spark, self.name, schema, uri)
 
 
-def id_ranges(column: str, span: int = 65_536, partitions: int = 1_024) -> str:
+def id_ranges(column: str, span: int = 1_000_000, partitions: int = 4_096) -> str:
     """A partitioning for `KeyedTable` that keeps runs of `span` consecutive ids together.
 
     The source hands out ids in rising order, so a delivery touches few partitions. Choose a span
@@ -187,83 +189,82 @@ class KeyedTable(_VersionedTable):
     notes which folders make up each partition, along with any `notes` of the writer.
     """
 
-    _PARTITION = "part"
     _INDEX = "_index.json"
 
+    # Beyond this many partitions, rows are regrouped so that not every task writes to all of them.
+    _FEW_PARTITIONS = 8
+
     def __init__(self, folder: Folder, schema: StructType, key: Sequence[str], partition: str):
         super().__init__(folder)
         self.schema = schema
         self.key = list(key)
-        self._empty_index = {"version": 0, "partition": partition, "folders": {}, "notes": {}}
+        self.partition = partition
+        self._latest = self._index(super().version)
+        if (stored := self._latest["partition"]) != partition:
+            raise ValueError(f"{folder.path} is partitioned by {stored}, not by {partition}")
+
+    @property
+    def version(self) -> int:
+        """The version that is read and built on. Writing fails if there is a newer one."""
+        return self._latest["version"]
 
     @property
     def notes(self) -> dict[str, Any]:
-        return self._index()["notes"]
+        return self._latest["notes"]
 
-    def read(self) -> DataFrame:
-        index = self._index()
-        return self._read_partitions(index, index["folders"])
+    def read(
+        self, partitions: Iterable[str] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The rows of some partitions or of all, now or in an earlier version."""
+        made_of = (self._latest if version is None else self._index(version))["folders"]
+        folders = [
+            self._folder_of(written_in) / partition
+            for partition in (made_of if partitions is None else partitions)
+            for written_in in made_of.get(partition, [])
+        ]
+        return _read(self.spark, self.schema, folders)
 
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """The rows of just those partitions in which any of `keys` would be."""
-        index = self._index()
-        return self._read_partitions(index, self._partitions_of(index, keys))
+    def partitions_of(self, keys: DataFrame) -> list[str]:
+        numbers = keys.selectExpr(self.partition).distinct().collect()
+        return [f"part={number}" for (number,) in numbers]
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows stored under `keys`, which should be distinct."""
-        return having_keys(self.read_near(keys), keys, self.key)
+    def changed_since(self, version: int) -> list[str]:
+        """The partitions that have been written since an earlier version."""
+        then, now = self._index(version)["folders"], self._latest["folders"]
+        return [name for name in then | now if then.get(name) != now.get(name)]
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Add `rows` beside those already stored."""
-        self._write(self._index(), rows, [], notes)
-
-    def replace_keys(
-        self, keys: DataFrame, rows: DataFrame, notes: Mapping[str, Any] | None = None
-    ) -> None:
-        """Swap whatever is stored under `keys` for `rows`; a key without new rows is removed."""
-        index = self._index()
-        touched = self._partitions_of(index, keys)
-        if touched or notes:
-            kept = lacking_keys(self._read_partitions(index, touched), keys, self.key)
-            self._write(index, kept.unionByName(conform(rows, self.schema)), touched, notes)
+        self.replace([], rows, notes)
 
     def upsert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Store `rows`, one per key, in place of any with the same key."""
-        self.replace_keys(rows, rows, notes)
-
-    def _index(self) -> dict[str, Any]:
-        version = self.version
-        return self._folder_of(version).read_json(self._INDEX) if version else self._empty_index
+        """Store `rows` in place of those with the same keys. They are read more than once."""
+        touched = self.partitions_of(rows)
+        kept = lacking_keys(self.read(touched), rows, self.key)
+        self.replace(touched, kept.unionByName(conform(rows, self.schema)), notes)
 
-    def _partitions_of(self, index: Mapping[str, Any], keys: DataFrame) -> list[str]:
-        numbers = keys.selectExpr(index["partition"]).distinct().collect()
-        return [f"{self._PARTITION}={number}" for (number,) in numbers]
-
-    def _read_partitions(self, index: Mapping[str, Any], partitions: Iterable[str]) -> DataFrame:
-        folders = [
-            self._folder_of(version) / partition
-            for partition in partitions
-            for version in index["folders"].get(partition, [])
-        ]
-        return _read(self.spark, self.schema, folders)
-
-    def _write(
-        self,
-        index: Mapping[str, Any],
-        rows: DataFrame,
-        replaced: Sequence[str],
-        notes: Mapping[str, Any] | None,
+    def replace(
+        self, partitions: Sequence[str], rows: DataFrame, notes: Mapping[str, Any] | None = None
     ) -> None:
-        version = index["version"] + 1
-        placed = conform(rows, self.schema).withColumn(self._PARTITION, F.expr(index["partition"]))
-        folders = {name: parts for name, parts in index["folders"].items() if name not in replaced}
+        """Swap all rows of some partitions for `rows`, in one step."""
+        placed = conform(rows, self.schema).withColumn("part", F.expr(self.partition))
+        if not 0 < len(partitions) <= self._FEW_PARTITIONS:
+            placed = placed.hint("rebalance", "part")
+        version = self.version + 1
+        kept = {name: at for name, at in self._latest["folders"].items() if name not in partitions}
         with self.folder.draft() as draft:
-            evened = placed.hint("rebalance", self._PARTITION)
-            evened.write.partitionBy(self._PARTITION).parquet(draft.path)
-            written = draft.names(f"{self._PARTITION}=*")
-            if not (written or replaced or notes):
-                return
-            folders |= {name: [*folders.get(name, []), version] for name in written}
-            notes = {**index["notes"], **(notes or {})}
-            draft.write_json(self._INDEX, {**index, "version": version, "folders": folders, "notes": notes})
-            self._publish(draft, version)
+            placed.write.partitionBy("part").parquet(draft.path)
+            written = {name: [*kept.get(name, []), version] for name in draft.names("part=*")}
+            if written or partitions or notes:
+                index = self._new_index(version, kept | written, {**self.notes, **(notes or {})})
+                draft.write_json(self._INDEX, index)
+                self._publish(draft, version)
+                self._latest = index
+
+    def _index(self, version: int) -> dict[str, Any]:
+        if not version:
+            return self._new_index(0, {}, {})
+        return self._folder_of(version).read_json(self._INDEX)
+
+    def _new_index(self, version: int, folders: dict, notes: dict) -> dict[str, Any]:
+        return {"version": version, "partition": self.partition, "folders": folders, "notes": notes}

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from matchyard.functions.times import plus_microseconds
 from matchyard.operators.conform import conform
+from matchyard.operators.reshape import fan_out
 from matchyard.schemas import (
     LEAGUES,
     MATCHES,
@@ -27,8 +28,8 @@ from matchyard.schemas import (
     RawTable,
     fields,
 )
-from matchyard.sources.records import decode_records, first_fault
-from matchyard.sources.responses import ENTITIES, OK, judge_responses
+from matchyard.sources.records import OK
+from matchyard.sources.responses import ENTITIES, judge_responses
 
 LOADED, EMPTY, REJECTED = "loaded", "empty", "rejected"
 
@@ -167,21 +168,14 @@ def unsupported(responses: DataFrame) -> DataFrame:
 
 def decode(responses: DataFrame, feed: Feed) -> DataFrame:
     """One row per response of the feed: its `records`, or its `body` and the `reason` it fails."""
-    elements = "parsed.elements"
-    fault = first_fault("records", elements, feed.record, feed.leading_entries)
-    reason = F.when(F.col("verdict") == OK, fault).otherwise(F.col("verdict"))
-    accepted = F.col("reason").isNull()
-    return (
-        judge_responses(responses_for(responses, feed))
-        .withColumn("records", decode_records(elements, feed.record))
-        .withColumn("reason", reason)
-        .select(
-            "response_id",
-            "fetched_at",
-            "reason",
-            F.when(accepted, F.col("records")).alias("records"),
-            F.when(~accepted, F.col("body")).alias("body"),
-        )
+    judged = judge_responses(responses_for(responses, feed), feed.record, feed.leading_entries)
+    reason = F.when(F.col("verdict") == OK, F.col("fault")).otherwise(F.col("verdict"))
+    return judged.withColumn("reason", reason).selectExpr(
+        "response_id",
+        "fetched_at",
+        "reason",
+        "IF(reason IS NULL, records, NULL) AS records",
+        "IF(reason IS NULL, NULL, body) AS body",
     )
 
 
@@ -196,7 +190,7 @@ def _rows_yielded(feed: Feed) -> Column:
 
 
 def outcomes(decoded: DataFrame, feed: Feed) -> DataFrame:
-    """Per decoded response its `outcome` and `rows_loaded`, with `reason` and `body` if rejected."""
+    """Per response its `outcome` and `rows_loaded`, with `reason` and `body` if rejected."""
     counted = decoded.withColumn(
         "rows_loaded", F.coalesce(_rows_yielded(feed), F.lit(0)).cast("bigint")
     )
@@ -214,9 +208,8 @@ def flatten(decoded: DataFrame, feed: Feed) -> DataFrame:
     Each record is stamped one microsecond after the one before it, so that of two versions in
     one response the later wins in staging.
     """
-    listed = decoded.select("fetched_at", F.posexplode_outer("records").alias("position", "record"))
     stamp = plus_microseconds(F.col("fetched_at"), F.col("position")).alias("ingested_at")
-    records = listed.where(F.col("position").isNotNull()).select("record.*", stamp)
+    records = fan_out(decoded, ["fetched_at"], "records", "record").select("record.*", stamp)
     if feed.row_per:
         records = records.withColumn("entry", F.explode(feed.row_per))
     columns = {name: F.expr(source) for name, source in feed.renamed.items()}

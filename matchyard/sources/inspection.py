@@ -11,18 +11,18 @@ from matchyard.functions.json_values import is_object, json_type, member, member
 from matchyard.operators.reshape import union_all
 from matchyard.runtime import checkpoint, small_frame
 from matchyard.sources.feeds import FEEDS, REJECTED, decode, outcomes, unsupported
-from matchyard.sources.responses import ENTITIES, OK, judge_responses, list_elements, successful
+from matchyard.sources.records import OK
+from matchyard.sources.responses import ENTITIES, judge_responses, list_elements, successful
 
 
 def verdicts(responses: DataFrame) -> DataFrame:
     """Per response its `verdict`, with `record_count` if it is ok and its `body` if it is not."""
-    is_ok = F.col("verdict") == OK
     return judge_responses(responses).select(
         "response_id",
         "entity",
         "verdict",
-        F.when(is_ok, F.array_size("parsed.elements")).cast("bigint").alias("record_count"),
-        F.when(~is_ok, F.col("body")).alias("body"),
+        F.array_size("records").cast("bigint").alias("record_count"),
+        F.when(F.col("verdict") != OK, F.col("body")).alias("body"),
     )
 
 
@@ -48,7 +48,10 @@ def record_shapes(responses: DataFrame, required: Sequence[str] = ("id", "name")
     elements = list_elements(successful(responses, *ENTITIES), "entity")
     counts = elements.groupBy("entity").agg(
         F.count("*").alias("records"),
-        *[F.count_if(member(F.col("element"), key).isNull()).alias(f"missing_{key}") for key in required],
+        *[
+            F.count_if(member(F.col("element"), key).isNull()).alias(f"missing_{key}")
+            for key in required
+        ],
     )
     entities = small_frame(responses.sparkSession, [(name,) for name in ENTITIES], "entity string")
     passed = F.col("records") > 0

@@ -2,21 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
+from matchyard.functions.times import plus_microseconds, wall_clock
+from matchyard.operators.conform import conform
 from matchyard.runtime import checkpoint
-from matchyard.schemas import TEXT, fields
-from matchyard.sources.records import decode_records
-from matchyard.sources.responses import OK, list_verdict, with_parsed_body
+from matchyard.schemas import RESPONSES, TEXT, fields
+from matchyard.sources.records import OK, read_records
 
-# A file or its folder is named after the response: `response-12.json` or `response_id=12/page`.
-RESPONSE_ID_IN_PATH = r"^.*/response(?:-|_id=)(\d+)"
+# A file is named after its entity and response, as in `matches-1234.json`.
+_FILE_NAME = r"([^/]*)-(\d+)\.json$"
 
 _TOURNAMENT_OUTLINE = fields(name=TEXT, slug=TEXT, teams=ArrayType(fields(id=TEXT)))
 
 
+def landed_responses(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The files `<entity>-<response id>.json` under `folder`, as responses that can be loaded.
+
+    Pass `spark.read`, or a stream reader to follow the folder. A response counts as successful,
+    and as fetched when its file was last changed.
+    """
+    options = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*-[0-9]*.json"}
+    since_epoch = F.unix_micros("_metadata.file_modification_time")
+    entity = F.regexp_extract("_metadata.file_path", _FILE_NAME, 1)
+    responses = reader.text(folder, **options).select(
+        _response_id("_metadata.file_path"),
+        entity.alias("entity"),
+        plus_microseconds(wall_clock(datetime(1970, 1, 1)), since_epoch).alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+    return conform(responses, RESPONSES)
+
+
+def _response_id(path: str) -> Column:
+    return F.regexp_extract(path, _FILE_NAME, 2).try_cast("bigint").alias("response_id")
+
+
 def read_landed_files(spark: SparkSession, folder: str, record: StructType) -> DataFrame:
     """One row per non-blank file under `folder`, however many lines it spans.
 
@@ -26,11 +53,8 @@ def read_landed_files(spark: SparkSession, folder: str, record: StructType) -> D
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body")
     )
-    parsed = with_parsed_body(files.where(F.col("body").rlike(r"\S")))
-    response_id = F.regexp_extract("source_file", RESPONSE_ID_IN_PATH, 1).try_cast("bigint")
-    records = F.when(F.col("verdict") == OK, decode_records("parsed.elements", record))
-    return parsed.withColumn("verdict", list_verdict()).select(
-        "source_file", response_id.alias("response_id"), "verdict", records.alias("records")
+    return read_records(files.where(F.col("body").rlike(r"\S")), F.col("body"), record).select(
+        "source_file", _response_id("source_file"), "verdict", "records"
     )
 
 

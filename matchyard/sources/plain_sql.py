@@ -67,9 +67,11 @@ def _is(path: str, kind: str) -> str:
     return f"coalesce(json_type(element, '$.{path}'), 'NULL') IN ('NULL', '{kind}')"
 
 
-def _accepted(entity: str, objects: str = "", ids: str = "", times: str = "", also: str = "") -> str:
+def _accepted(
+    entity: str, objects: str = "", ids: str = "", times: str = "", also: str = "true"
+) -> str:
     """The list responses of `entity` in which each named path has its shape or is null."""
-    checks = ["json_type(element) = 'OBJECT'", also or "true"]
+    checks = ["json_type(element) = 'OBJECT'", also]
     checks += [_is(path, "OBJECT") for path in objects.split()]
     for paths, kind in ((f"id {ids}", "BIGINT"), (f"modified_at {times}", "TIMESTAMP")):
         texts = [f"(element ->> '$.{path}')" for path in paths.split()]
@@ -95,7 +97,8 @@ ACCEPTED_RESPONSES = {
     ),
     "raw_tournament_rosters": _accepted(
         "tournaments",
-        also=f"{_is('teams', 'ARRAY')} AND list_has_all(['OBJECT'], json_type(element, '$.teams[*]'))",
+        also=_is("teams", "ARRAY")
+        + " AND list_has_all(['OBJECT'], json_type(element, '$.teams[*]'))",
     ),
 }
 

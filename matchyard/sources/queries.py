@@ -7,35 +7,39 @@ from pyspark.sql import functions as F
 
 from matchyard.plans.loading import quarantine
 from matchyard.plans.warehouse import Warehouse
-from matchyard.runtime import checkpoint
+from matchyard.runtime import checkpoint, spread
 from matchyard.sources import inspection
-from matchyard.sources.responses import OK
+from matchyard.sources.records import OK
 from matchyard.sources.tables import read_responses
 
 
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_responses(spark, data_dir), "response_id")
+
+
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for every response; those that are not ok are quarantined with their body."""
-    judged = checkpoint(inspection.verdicts(read_responses(spark, data_dir)))
+    judged = checkpoint(inspection.verdicts(_landed(spark, data_dir)))
     quarantine(Warehouse.scratch(spark), judged.where(F.col("verdict") != OK))
     return judged.drop("body")
 
 
 def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per response and raw table it feeds: whether it would load, and how many rows it adds."""
-    return inspection.routed_outcomes(read_responses(spark, data_dir)).drop("reason")
+    return inspection.routed_outcomes(_landed(spark, data_dir)).drop("reason")
 
 
 def record_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smoke check per entity: it delivers records, and each has an id and a name."""
-    return inspection.record_shapes(read_responses(spark, data_dir))
+    return inspection.record_shapes(_landed(spark, data_dir))
 
 
 def nested_lookup_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """League and game of every match record: 'unknown' if absent, null if explicitly null."""
     paths = {"league_name": ("league", "name"), "videogame_name": ("videogame", "name")}
-    return inspection.look_up_values(read_responses(spark, data_dir), "matches", paths, "unknown")
+    return inspection.look_up_values(_landed(spark, data_dir), "matches", paths, "unknown")
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types each entity delivers, how often, and from when to when."""
-    return inspection.field_drift(read_responses(spark, data_dir))
+    return inspection.field_drift(_landed(spark, data_dir))

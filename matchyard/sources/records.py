@@ -1,8 +1,8 @@
-"""Reading JSON records by a declared schema, and finding where they break it.
+"""Reading JSON lists of records by a declared schema, and finding where they break it.
 
-`from_json` would turn a malformed value into null, or an object into text, without a word. Here
-records are first read leniently with every leaf as text, and then checked for anything that the
-lenient reading lost. The JSON itself is consulted again only where that reading looks suspicious.
+On its own `from_json` would turn a malformed value into null, or an object into text, without a
+word. So every leaf is read as text and then checked. Most bodies pass at once. Only those that
+leave any doubt are parsed again as VARIANT, which keeps enough to say what is wrong, if anything.
 """
 
 from __future__ import annotations
@@ -10,11 +10,54 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from matchyard.functions.conversion import fails_to_convert
+from matchyard.functions.json_values import is_object, parse_list, read_plain_list
+
+OK = "ok"
+
+
+def with_parsed(landed: DataFrame, body: Column) -> DataFrame:
+    """Add `parsed`, the `body` as `parse_list` returns it."""
+    # JSON allows a key twice and lets the last one count; by default Spark refuses the document.
+    landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return landed.withColumn("parsed", parse_list(body))
+
+
+def read_records(
+    landed: DataFrame, body: Column, record: StructType, leading: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Add a `verdict` on the list shape of `body`, and if that is ok its `records` and `fault`.
+
+    The records are shaped like `record`, with text leaves and null for a wrong shape. The fault is
+    the first way in which they break the schema, or null. Of the lists named in `leading`, only
+    that many entries are checked.
+
+    Store the result before filtering on it: Spark would push the filter down and parse again.
+    """
+    as_text = _with_text_leaves(record)
+    plain, elements = F.col("plain"), F.col("parsed.elements")
+    is_sound = F.expr(_is_sound("read", ArrayType(record)))
+    verdict = (
+        F.when(plain.isNotNull(), OK)
+        .when(~F.col("parsed.is_json"), "invalid_json")
+        .when(elements.isNull(), "not_a_list")
+        .when(F.forall(elements, is_object), OK)
+        .otherwise("non_object_record")
+    )
+    records = F.coalesce(plain, elements.try_cast(ArrayType(as_text)))
+    return (
+        landed.withColumn("read", read_plain_list(body, as_text))
+        .withColumn("plain", F.when(is_sound, F.col("read")))
+        .transform(with_parsed, F.when(plain.isNull(), body))
+        .withColumn("verdict", verdict)
+        .withColumn("records", F.when(F.col("verdict") == OK, records))
+        .withColumn("fault", F.expr(_first_fault(record, leading or {})))
+        .drop("read", "plain", "parsed")
+    )
 
 
 def _with_text_leaves(shape: DataType) -> DataType:
@@ -25,22 +68,27 @@ def _with_text_leaves(shape: DataType) -> DataType:
     return StringType()
 
 
-def decode_records(elements: str, record: StructType) -> Column:
-    """`elements` as structs shaped like `record`, with text leaves and null for a wrong shape."""
-    return F.col(elements).try_cast(ArrayType(_with_text_leaves(record)))
+def _looks_nested(text: str) -> str:
+    return f"(startswith({text}, '{{') OR startswith({text}, '['))"
+
 
+def _is_sound(decoded: str, shape: DataType) -> str:
+    """SQL for whether a value that was read without error is beyond doubt."""
+    if isinstance(shape, StructType):
+        return " AND ".join(_is_sound(f"{decoded}.{f.name}", f.dataType) for f in shape)
+    if isinstance(shape, ArrayType):
+        is_present = "true" if shape.containsNull else "entry IS NOT NULL"
+        each = f"entry -> {is_present} AND {_is_sound('entry', shape.elementType)}"
+        return f"forall({decoded}, {each}) IS NOT FALSE"
+    if isinstance(shape, StringType):
+        return f"{_looks_nested(decoded)} IS NOT TRUE"
+    return f"NOT {fails_to_convert(decoded, shape)}"
 
-def first_fault(
-    records: str, elements: str, record: StructType, leading: Mapping[str, int]
-) -> Column:
-    """The first way in which `elements`, decoded as `records`, break the schema; null if none.
 
-    Of the lists named in `leading`, only that many entries are checked.
-    """
+def _first_fault(record: StructType, leading: Mapping[str, int]) -> str:
     fault = _fault(_Value("record", "element"), record, leading)
-    faults = f"zip_with({records}, {elements}, (record, element) -> {fault})"
-    placed = f"transform({faults}, (fault, place) -> 'record ' || place || ': ' || fault)"
-    return F.expr(_first(placed))
+    faults = f"zip_with(records, parsed.elements, (record, element) -> {fault})"
+    return _first(f"transform({faults}, (fault, place) -> 'record ' || place || ': ' || fault)")
 
 
 @dataclass(frozen=True)
@@ -75,9 +123,8 @@ def _fault(value: _Value, shape: DataType, leading: Mapping[str, int]) -> str:
     if isinstance(shape, ArrayType):
         return _container_fault(value, "a list", _first(_entry_faults(value, shape, leading)))
     if isinstance(shape, StringType):
-        looks_nested = f"left({value.decoded}, 1) IN ('{{', '[')"
-        is_nested = f"{looks_nested} AND schema_of_variant({value.original()}) != 'STRING'"
-        return value.complain_if(is_nested, "is not a scalar")
+        no_text = f"schema_of_variant({value.original()}) != 'STRING'"
+        return value.complain_if(f"{_looks_nested(value.decoded)} AND {no_text}", "is not a scalar")
     fails = fails_to_convert(value.decoded, shape)
     return value.complain_if(fails, f"is not a {shape.simpleString()}")
 

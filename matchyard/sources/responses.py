@@ -1,46 +1,33 @@
-"""Judging landed responses by entity, status and list shape, before any record is looked at."""
+"""Judging landed responses by entity, status and list shape."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from matchyard.functions.json_values import is_object, parse_list
-from matchyard.runtime import spread
+from matchyard.operators.reshape import fan_out
+from matchyard.schemas import TEXT, fields
+from matchyard.sources.records import read_records, with_parsed
 
 ENTITIES = ("leagues", "tournaments", "teams", "matches")
 FIRST_ERROR_STATUS = 400
-OK = "ok"
-
-
-def with_parsed_body(landed: DataFrame, body: Column | None = None) -> DataFrame:
-    """Add `parsed`, the body as `parse_list` returns it.
-
-    Do not filter on the result: Spark would push the filter down and parse the body again.
-    """
-    # JSON allows a key twice and lets the last one count; by default Spark refuses the document.
-    landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return landed.withColumn("parsed", parse_list(F.col("body") if body is None else body))
 
-
-def list_verdict() -> Column:
-    """'ok' if the parsed body is a JSON array of objects, otherwise what it is instead."""
-    elements = F.col("parsed.elements")
-    return (
-        F.when(~F.col("parsed.is_json"), "invalid_json")
-        .when(elements.isNull(), "not_a_list")
-        .when(F.forall(elements, is_object), OK)
-        .otherwise("non_object_record")
-    )
+_ANY_RECORD = fields(id=TEXT)
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
-    """Add `parsed` and `verdict`. Bodies that cannot count anyway are not parsed."""
+def judge_responses(
+    responses: DataFrame, record: StructType = _ANY_RECORD, leading: Mapping[str, int] | None = None
+) -> DataFrame:
+    """`read_records`, except that a wrong entity or an error status decides the verdict unread."""
     refusal = F.when(~F.col("entity").isin(*ENTITIES), "unsupported_entity").when(
         F.col("http_status") >= FIRST_ERROR_STATUS, "http_error"
     )
-    parsed = with_parsed_body(_dealt_out(responses), F.when(refusal.isNull(), F.col("body")))
-    return parsed.withColumn("verdict", F.coalesce(refusal, list_verdict()))
+    body = F.when(refusal.isNull(), F.col("body"))
+    read = read_records(responses, body, record, leading)
+    return read.withColumn("verdict", F.coalesce(refusal, "verdict"))
 
 
 def successful(responses: DataFrame, *entities: str) -> DataFrame:
@@ -52,9 +39,4 @@ def successful(responses: DataFrame, *entities: str) -> DataFrame:
 
 def list_elements(responses: DataFrame, *keep: str) -> DataFrame:
     """One row per `element` of each body that is a JSON array, with its `position` from 0."""
-    elements = F.posexplode("parsed.elements").alias("position", "element")
-    return with_parsed_body(_dealt_out(responses)).select(*keep, elements)
-
-
-def _dealt_out(responses: DataFrame) -> DataFrame:
-    return spread(responses, "response_id")
+    return fan_out(with_parsed(responses, F.col("body")), keep, "parsed.elements", "element")

@@ -6,24 +6,25 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from matchyard.plans.warehouse import Warehouse
 
 
+def file_stream(spark: SparkSession, max_batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes each new file once; `max_batch_bytes` cuts a backlog into pieces."""
+    # By default Spark skips a file that was last changed a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
+
+
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that appear under `folder`, each file once.
-
-    `max_batch_bytes` cuts a backlog into micro-batches of about that size.
-    """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    # By default Spark skips a file that was last changed a week before the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    """The rows of the Parquet files that appear under `folder`, such as that of a raw table."""
+    reader = file_stream(spark, max_batch_bytes).schema(schema)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 class StreamJob(ABC):

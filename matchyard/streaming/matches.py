@@ -1,7 +1,7 @@
 """Tables kept up to date from a stream of raw match rows.
 
-Jobs that keep two tables write the one for readers first. If they stop in between, the repeated
-micro-batch finds the same changes again and completes the work.
+A job that keeps two tables first takes the rows into its working table, where seeing them twice
+does no harm, and then brings the table for readers in line with that. It can stop at any point.
 """
 
 from __future__ import annotations
@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from matchyard.history.periods import status_changes
+from matchyard.operators.joins import having_keys, lacking_keys
 from matchyard.plans import marts
 from matchyard.plans.merge import CurrentTable
 from matchyard.plans.warehouse import Warehouse
-from matchyard.runtime import checkpoint, small_frame
+from matchyard.runtime import checkpoint, small_frame, spool
 from matchyard.schemas import MATCHES, TEXT, TIME, TOURNAMENTS, WHOLE, fields
 from matchyard.sinks.tables import KeyedTable, id_ranges
 from matchyard.streaming.jobs import StreamJob
 
 BY_MATCH = id_ranges("match_id")
 
+# A table for readers notes under this name which version of the working table it reflects.
+_FOLLOWS = "matches_version"
+
 
 class LatestMatches(StreamJob):
     """The current row of every match."""
@@ -57,9 +61,10 @@ class TeamMatchResults(StreamJob):
         return stream.writeStream.foreachBatch(self.take_in)
 
     def take_in(self, rows: DataFrame, batch_id: int) -> None:
-        changes = self.current.changes_from(rows)
-        self.results.replace_keys(changes.replacing, self._results(changes.replacing))
-        self.current.apply(changes)
+        self.current.merge(rows)
+        if changed := self.current.changed_since(self.results.notes.get(_FOLLOWS, 0)):
+            results = self._results(self.current.read(changed))
+            self.results.replace(changed, results, {_FOLLOWS: self.current.version})
 
     def read(self) -> DataFrame:
         return self.results.read()
@@ -71,8 +76,7 @@ class TeamMatchResults(StreamJob):
 class TournamentCounts(StreamJob):
     """Total, finished and upcoming matches per tournament.
 
-    Counts move by what each micro-batch changes, so a huge tournament is never counted again. They
-    are stored with the number of that micro-batch, so that a repeated one does not move them twice.
+    Counts move by what each micro-batch changes, so a huge tournament is never counted again.
     """
 
     name = "live_tournament_match_counts"
@@ -85,22 +89,26 @@ class TournamentCounts(StreamJob):
         self.counts = KeyedTable(self.folder, schema, TOURNAMENTS.key, id_ranges("tournament_id"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        needed = stream.where("match_id IS NOT NULL").select(*self.current.columns)
+        needed = stream.where("match_id IS NOT NULL").select(*self.current.schema.names)
         return needed.writeStream.foreachBatch(self.take_in)
 
     def take_in(self, rows: DataFrame, batch_id: int) -> None:
-        changes = self.current.changes_from(rows)
-        if self.counts.notes.get("batch_id") != batch_id:
-            moves = checkpoint(marts.match_count_changes(changes.replaced, changes.replacing))
-            moved = (
-                self.counts.read_keys(moves)
-                .unionByName(moves)
-                .groupBy(*TOURNAMENTS.key)
-                .agg(*[F.sum(name).alias(name) for name in marts.MATCH_COUNTS])
-                .where("total_matches > 0")
-            )
-            self.counts.replace_keys(moves, moved, {"batch_id": batch_id})
-        self.current.apply(changes)
+        self.current.merge(rows)
+        counted = self.counts.notes.get(_FOLLOWS, 0)
+        if changed := self.current.changed_since(counted):
+            before, after = self.current.read(changed, counted), self.current.read(changed)
+            self._move_counts(checkpoint(marts.match_count_changes(before, after)))
+
+    def _move_counts(self, moves: DataFrame) -> None:
+        touched = self.counts.partitions_of(moves)
+        moved = (
+            self.counts.read(touched)
+            .unionByName(moves)
+            .groupBy(*TOURNAMENTS.key)
+            .agg(*[F.sum(name).alias(name) for name in marts.MATCH_COUNTS])
+            .where("total_matches > 0")
+        )
+        self.counts.replace(touched, moved, {_FOLLOWS: self.current.version})
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -130,8 +138,11 @@ class StatusChanges(StreamJob):
 
     def take_in(self, rows: DataFrame, batch_id: int) -> None:
         self.seen.append(rows)
-        touched = checkpoint(rows.select(*MATCHES.key).distinct())
-        self.log.replace_keys(touched, status_changes(self.seen.read_keys(touched)))
+        ids = spool(rows.select(*MATCHES.key).distinct())
+        touched = self.log.partitions_of(ids)
+        revised = status_changes(having_keys(self.seen.read(touched), ids, MATCHES.key))
+        kept = lacking_keys(self.log.read(touched), ids, MATCHES.key)
+        self.log.replace(touched, kept.unionByName(revised))
 
     def read(self) -> DataFrame:
         return self.log.read()
