@@ -103,6 +103,12 @@ def _rejected(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(rejected_responses(_warehouse(spark, args)).orderBy("response_id", ascending=False))
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of replaced table versions, for a retention job to clear."""
+    for folder in _warehouse(spark, args).superseded(args.keep):
+        print(folder.path)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over a data folder."""
     result = named_queries()[args.query](spark, args.data_dir)
@@ -136,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_build, warehouse, models)
     command(_test, warehouse, models)
     command(_rejected, warehouse)
+    superseded = command(_superseded, warehouse)
+    superseded.add_argument("--keep", type=int, default=10, help="versions per table to keep")
     query = command(_query)
     query.add_argument("query", choices=named_queries(), metavar="query", help="%(choices)s")
     query.add_argument("data_dir", help="a folder with a <table>.parquet per table")

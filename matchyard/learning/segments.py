@@ -39,5 +39,5 @@ def segment_teams(profiles: DataFrame, segments: int = 5, seed: int = 1) -> Data
         for feature, (mean, deviation) in zip(_FEATURES, moments, strict=True)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=10, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

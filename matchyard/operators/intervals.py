@@ -34,25 +34,25 @@ def count_overlaps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def daily_peaks(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and `day`: intervals `begun`, the `peak` open at once at a begin, and its `peak_at`.
 
-    Each minute is swept on its own and leaves one row, and only those rows are swept per key. The
+    Each hour is swept on its own and leaves one row, and only those rows are swept per key. The
     clock therefore bounds both sweeps, whatever the number of intervals.
     """
     instants = (
         unpivot_slots(intervals.where("begin_at < end_at"), keys, _ENDS)
         .groupBy(*keys, "instant")
         .agg(F.expr("sum(begins) AS begun"), F.expr("sum(2 * begins - 1) AS change"))
-        .selectExpr("*", "date(instant) AS day", "hour(instant) * 60 + minute(instant) AS minute")
+        .selectExpr("*", "date(instant) AS day", "hour(instant) AS hour")
     )
-    in_minute = Window.partitionBy(*keys, "day", "minute").orderBy("instant")
-    minutes = (
-        instants.withColumn("open", F.sum("change").over(in_minute))
-        .groupBy(*keys, "day", "minute")
+    in_hour = Window.partitionBy(*keys, "day", "hour").orderBy("instant")
+    hours = (
+        instants.withColumn("open", F.sum("change").over(in_hour))
+        .groupBy(*keys, "day", "hour")
         .agg(F.expr("sum(change) AS change"), *_peak())
     )
-    over_minutes = Window.partitionBy(*keys).orderBy("day", "minute")
-    open_before = F.sum("change").over(over_minutes) - F.col("change")
+    over_hours = Window.partitionBy(*keys).orderBy("day", "hour")
+    open_before = F.sum("change").over(over_hours) - F.col("change")
     return (
-        minutes.withColumn("open_before", open_before)
+        hours.withColumn("open_before", open_before)
         .where("begun > 0")
         .selectExpr(*keys, "day", "begun", "open_before - best.fewer AS open", "best.instant")
         .groupBy(*keys, "day")

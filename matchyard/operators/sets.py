@@ -14,6 +14,9 @@ from matchyard.operators.joins import having_keys, lookup
 from matchyard.operators.timeline import Timeline
 from matchyard.runtime import spool
 
+# A group of equal sets is paired up in parts of about this many, each part by its own join key.
+COPIES_PER_PART = 100
+
 
 def common_members(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Each row of `pairs(small, large, ...)` once per `member` that both owners have.
@@ -27,19 +30,57 @@ def common_members(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def similar_sets(sets: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """Every pair of sets whose Jaccard `similarity` is at least `threshold`, with `shared` members.
 
-    `sets` has no repeated rows. The result is exact. Candidates come from prefix and position
-    filtering (Xiao, Wang, Lin and Yu, 2008): with members ordered from rare to common, two similar
-    sets must agree on one of their first few. A popular member comes last and pairs up nothing.
+    `sets` has no repeated rows. No pair is missed. Of equal sets only one takes part in the search,
+    and what is found for it is then handed to its copies.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    sets = spool(sets)
+    owners = spool(_with_originals(sets, min_size))
+    originals = owners.where("owner = original")
+    found = _search(spool(_rarest_first(sets, originals.select("owner", "size"))), threshold)
+    themselves = originals.where("copies > 1").selectExpr(
+        "owner AS small", "owner AS large", "size AS shared", "1D AS similarity"
+    )
+    return _for_all_copies(found.unionByName(themselves), owners)
+
+
+def _with_originals(sets: DataFrame, min_size: int) -> DataFrame:
+    """Per set its `size`, the number of its `copies`, and the first of them, its `original`."""
+    sizes = sets.groupBy("owner").agg(
+        F.expr("count(*) AS size"),
+        F.expr("bit_xor(xxhash64(1, member)) AS hash_1"),
+        F.expr("bit_xor(xxhash64(2, member)) AS hash_2"),
+    )
+    fingerprint = ["size", "hash_1", "hash_2"]
+    large_enough = sizes.where(f"size >= {min_size}")
+    groups = large_enough.groupBy(*fingerprint).agg(
+        F.expr("min(owner) AS original"), F.expr("count(*) AS copies")
+    )
+    return lookup(large_enough, groups, fingerprint, "inner").drop("hash_1", "hash_2")
+
+
+def _rarest_first(sets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The sets in `sizes`, with how many of its members are `remaining` from each one on."""
+    popularity = sets.groupBy("member").agg(F.expr("count(*) AS popularity"))
+    described = lookup(lookup(sets, sizes, ["owner"], "inner"), popularity, ["member"], "inner")
+    in_order = Timeline.of(described, ["owner"], ["popularity", "member"], sized_by=sets)
+    numbered = in_order.running_totals(place="1").rows()
+    return numbered.selectExpr("owner", "member", "size", "size - place + 1 AS remaining")
+
+
+def _search(ranked: DataFrame, threshold: float) -> DataFrame:
+    """Prefix and position filtering (Xiao, Wang, Lin and Yu, 2008), then an exact count.
+
+    With members ordered from rare to common, two similar sets must agree on one of their first few.
+    A popular member comes last and pairs up nothing.
+    """
     # Whole numbers keep a pair that lies exactly on the threshold.
     part, whole = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
 
     def enough(shared: str) -> str:
         return f"{shared} * {whole + part} >= (small_size + large_size) * {part}"
 
-    ranked = spool(_rarest_first(sets, min_size))
     small = ranked.where(f"remaining * {whole + part} >= size * {2 * part}").selectExpr(
         "member", "owner AS small", "size AS small_size", "remaining AS small_remaining"
     )
@@ -56,19 +97,20 @@ def similar_sets(sets: DataFrame, threshold: float, min_size: int = 1) -> DataFr
     )
     counted = common_members(candidates, ranked).groupBy(*pair).agg(F.expr("count(*) AS shared"))
     return counted.where(enough("shared")).selectExpr(
-        "least(small, large) AS owner_a",
-        "greatest(small, large) AS owner_b",
-        "shared",
-        "shared / (small_size + large_size - shared) AS similarity",
+        "small", "large", "shared", "shared / (small_size + large_size - shared) AS similarity"
     )
 
 
-def _rarest_first(sets: DataFrame, min_size: int) -> DataFrame:
-    """Add the set's `size` and how many of its members are `remaining` from this one on."""
-    sets = spool(sets)
-    sizes = sets.groupBy("owner").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}")
-    popularity = sets.groupBy("member").agg(F.expr("count(*) AS popularity"))
-    described = lookup(lookup(sets, sizes, ["owner"], "inner"), popularity, ["member"], "inner")
-    in_order = Timeline.of(described, ["owner"], ["popularity", "member"], sized_by=sets)
-    numbered = in_order.running_totals(place="1").rows()
-    return numbered.selectExpr("owner", "member", "size", "size - place + 1 AS remaining")
+def _for_all_copies(pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    parts = f"ceil(copies / {COPIES_PER_PART})"
+    firsts = owners.selectExpr("original AS small", "owner AS a")
+    seconds = owners.selectExpr(
+        "original AS large", "owner AS b", f"pmod(xxhash64(owner), {parts}) AS part"
+    )
+    return (
+        pairs.join(seconds.select("large", "part").distinct(), "large")
+        .join(firsts, "small")
+        .join(seconds, ["large", "part"])
+        .where("small != large OR a < b")
+        .selectExpr("least(a, b) AS owner_a", "greatest(a, b) AS owner_b", "shared", "similarity")
+    )

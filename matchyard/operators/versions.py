@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchyard.operators.joins import lookup
+from matchyard.operators.reshape import stack_tables
 from matchyard.schemas import RawTable
 
 _RANK = "_version_rank"
@@ -62,6 +63,13 @@ def differing_columns(old: str, new: str, columns: Sequence[str]) -> Column:
     return F.expr(f"array_compact(array({', '.join(names)}))")
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each distinct row that `seen` lacks. Unlike in EXCEPT, copies collapse before the shuffle."""
+    both = stack_tables({"new": rows, "seen": seen}, "_from")
+    found = both.groupBy(*rows.columns).agg(F.expr("any(_from = 'seen') AS _is_seen"))
+    return found.where("NOT _is_seen").drop("_is_seen")
+
+
 def label_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `after` with `change`: 'inserted', 'updated' or 'kept' compared with `before`."""
     earlier = before.select(*keys, F.struct(*after.columns).alias("_before"))

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchyard.operators.joins import having_keys, lacking_keys, lookup
+from matchyard.operators.joins import lacking_keys, lookup
 from matchyard.operators.versions import latest_per_key
 from matchyard.plans.build import build_models
 from matchyard.plans.warehouse import Warehouse
@@ -31,11 +31,11 @@ def current_lineups(feed: DataFrame) -> DataFrame:
     A player who is missing from that fetch has left the line-up. Rows that lack an id or a stamp
     cannot be placed and are ignored.
     """
-    fetch = [*ROSTERS.key, "ingested_at"]
+    fetch, player = [*ROSTERS.key, "ingested_at"], [*ROSTERS.key, "player_id"]
     usable = feed.dropna(subset=[*fetch, "player_id"])
     newest = usable.groupBy(*ROSTERS.key).agg(F.max("ingested_at").alias("ingested_at"))
-    players = having_keys(usable, newest, fetch).select(*ROSTERS.key, *PLAYER_COLUMNS)
-    return latest_per_key(players, [*ROSTERS.key, "player_id"], ["player_name", "player_role"])
+    last_seen = latest_per_key(usable, player, ["ingested_at", "player_name", "player_role"])
+    return lookup(last_seen, newest, fetch, "inner").select(*ROSTERS.key, *PLAYER_COLUMNS)
 
 
 def player_participation(participation: DataFrame, lineups: DataFrame) -> DataFrame:

@@ -90,9 +90,9 @@ def _before_and_after(
 def _moves(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> list[DataFrame]:
     """What the new loads add to and take from the counts of each tournament."""
     before, after = _before_and_after(old, new, MATCHES, marts.COUNTED_MATCH_COLUMNS)
-    listed = new[ROSTERS.name].select(*ROSTERS.key).distinct()
-    listed_before = having_keys(old[ROSTERS.name], listed, ROSTERS.key).select(*ROSTERS.key)
-    first_listings = lacking_keys(listed, listed_before.distinct(), ROSTERS.key)
+    listed, ever_listed = (raw[ROSTERS.name].select(*ROSTERS.key).distinct() for raw in (new, old))
+    listed_again = having_keys(ever_listed, listed, ROSTERS.key)
+    first_listings = lacking_keys(listed, listed_again, ROSTERS.key)
     return [marts.match_count_changes(before, after), marts.team_counts(first_listings)]
 
 

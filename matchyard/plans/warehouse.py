@@ -16,12 +16,13 @@ from matchyard.functions.times import wall_clock
 from matchyard.runtime import scratch_folder, side_by_side
 from matchyard.schemas import RAW_TABLES
 from matchyard.sinks.folders import Folder
-from matchyard.sinks.tables import AppendOnlyTable, SnapshotTable, sql_string
+from matchyard.sinks.tables import AppendOnlyTable, SnapshotTable, sql_string, superseded_folders
 from matchyard.sources.tables import table_path
 
 RAW, ANALYTICS, AUDIT = "raw", "analytics", "audit"
 
 _SETTINGS = "warehouse.json"
+_STREAMS = "streams"
 
 
 class Warehouse:
@@ -99,12 +100,19 @@ class Warehouse:
 
     def stream_folder(self, name: str) -> Folder:
         """Where a stream keeps its checkpoint and working tables."""
-        return self.root / "streams" / name
+        return self.root / _STREAMS / name
 
     def folder(self, name: str) -> Folder:
         """Where an analytics table keeps its files."""
         return self.root / ANALYTICS / name
 
+    def superseded(self, keep: int) -> list[Folder]:
+        """The folders that can go if each replaced table keeps its last `keep` versions."""
+        tables = [self.folder(name) for name in (self.root / ANALYTICS).names("*")]
+        for stream in map(self.stream_folder, (self.root / _STREAMS).names("*")):
+            tables += [stream / name for name in stream.names("*")]
+        return [folder for table in tables for folder in superseded_folders(table, keep)]
+
     def _append_only(self, layer: str, name: str, schema: StructType) -> AppendOnlyTable:
         qualified = f"{self.name}_{layer}.{name}"
         if qualified not in self._growing:

@@ -73,10 +73,13 @@ class Folder:
         ):
             raise FileExistsError(f"cannot publish {target.path}: another writer may have done so")
 
+    def new_child(self, label: str) -> Folder:
+        return self / f"{label}-{uuid.uuid4().hex}"
+
     @contextmanager
     def draft(self) -> Iterator[Folder]:
         """A new child folder that Spark's readers skip. It is removed unless it gets moved away."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
+        draft = self.new_child("_draft")
         try:
             yield draft
         finally:
@@ -84,7 +87,7 @@ class Folder:
 
     def temporary(self, label: str) -> Folder:
         """A new child folder that is removed when the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder = self.new_child(label)
         folder.make()
         folder._files.deleteOnExit(folder._path)
         return folder

@@ -21,6 +21,7 @@ from matchyard.runtime import small_frame
 from matchyard.sinks.folders import Folder
 
 _VERSIONS = "v[0-9]*"
+_INDEX = "_index.json"
 
 
 def sql_string(text: str) -> str:
@@ -177,9 +178,9 @@ def id_ranges(column: str, span: int = 1_000_000, partitions: int = 4_096) -> st
     return f"coalesce(pmod(`{column}` div {span}, {partitions}), -1)"
 
 
-def by_quarter(column: str) -> str:
-    """A partitioning for `KeyedTable` by the calendar quarter of a time that is never null."""
-    return f"year(`{column}`) * 10 + quarter(`{column}`)"
+def by_year(column: str) -> str:
+    """A partitioning for `KeyedTable` by the calendar year of a time that is never null."""
+    return f"year(`{column}`)"
 
 
 class KeyedTable(_VersionedTable):
@@ -189,10 +190,11 @@ class KeyedTable(_VersionedTable):
     notes which folders make up each partition, along with any `notes` of the writer.
     """
 
-    _INDEX = "_index.json"
-
     # Beyond this many partitions, rows are regrouped so that not every task writes to all of them.
-    _FEW_PARTITIONS = 8
+    FEW_PARTITIONS = 8
+
+    # The most folders that one partition is made of.
+    MAX_FOLDERS = 32
 
     def __init__(self, folder: Folder, schema: StructType, key: Sequence[str], partition: str):
         super().__init__(folder)
@@ -234,8 +236,11 @@ class KeyedTable(_VersionedTable):
         return [name for name in then | now if then.get(name) != now.get(name)]
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Add `rows` beside those already stored."""
-        self.replace([], rows, notes)
+        """Add `rows`. A partition that many appends have scattered is gathered in the same step."""
+        made_of = self._latest["folders"]
+        scattered = [name for name in made_of if len(made_of[name]) >= self.MAX_FOLDERS]
+        together = self.read(scattered).unionByName(conform(rows, self.schema))
+        self._write(scattered, together, notes, regroup=True)
 
     def upsert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Store `rows` in place of those with the same keys. They are read more than once."""
@@ -247,8 +252,18 @@ class KeyedTable(_VersionedTable):
         self, partitions: Sequence[str], rows: DataFrame, notes: Mapping[str, Any] | None = None
     ) -> None:
         """Swap all rows of some partitions for `rows`, in one step."""
-        placed = conform(rows, self.schema).withColumn("part", F.expr(self.partition))
-        if not 0 < len(partitions) <= self._FEW_PARTITIONS:
+        regroup = len(partitions) > self.FEW_PARTITIONS
+        self._write(partitions, conform(rows, self.schema), notes, regroup)
+
+    def _write(
+        self,
+        partitions: Sequence[str],
+        rows: DataFrame,
+        notes: Mapping[str, Any] | None,
+        regroup: bool,
+    ) -> None:
+        placed = rows.withColumn("part", F.expr(self.partition))
+        if regroup:
             placed = placed.hint("rebalance", "part")
         version = self.version + 1
         kept = {name: at for name, at in self._latest["folders"].items() if name not in partitions}
@@ -257,14 +272,27 @@ class KeyedTable(_VersionedTable):
             written = {name: [*kept.get(name, []), version] for name in draft.names("part=*")}
             if written or partitions or notes:
                 index = self._new_index(version, kept | written, {**self.notes, **(notes or {})})
-                draft.write_json(self._INDEX, index)
+                draft.write_json(_INDEX, index)
                 self._publish(draft, version)
                 self._latest = index
 
     def _index(self, version: int) -> dict[str, Any]:
         if not version:
             return self._new_index(0, {}, {})
-        return self._folder_of(version).read_json(self._INDEX)
+        return self._folder_of(version).read_json(_INDEX)
 
     def _new_index(self, version: int, folders: dict, notes: dict) -> dict[str, Any]:
         return {"version": version, "partition": self.partition, "folders": folders, "notes": notes}
+
+
+def superseded_folders(table: Folder, keep: int) -> list[Folder]:
+    """The version folders of a snapshot or keyed table unused by its last `keep` versions."""
+    if keep < 1:
+        raise ValueError("the current version must be kept")
+    versions = table.names(_VERSIONS)
+    needed = set(versions[-keep:])
+    for name in versions[-keep:]:
+        if (table / name / _INDEX).exists():
+            for made_of in (table / name).read_json(_INDEX)["folders"].values():
+                needed.update(map(_version_name, made_of))
+    return [table / name for name in versions if name not in needed]

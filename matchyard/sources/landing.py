@@ -45,7 +45,7 @@ def _response_id(path: str) -> Column:
 
 
 def read_landed_files(spark: SparkSession, folder: str, record: StructType) -> DataFrame:
-    """One row per non-blank file under `folder`, however many lines it spans.
+    """One row per non-empty file under `folder`, however many lines it spans.
 
     Columns: `source_file`, `response_id` (null if the path holds none), `verdict`, and for a
     list of objects its `records`, shaped like `record` with text leaves.
@@ -53,7 +53,7 @@ def read_landed_files(spark: SparkSession, folder: str, record: StructType) -> D
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body")
     )
-    return read_records(files.where(F.col("body").rlike(r"\S")), F.col("body"), record).select(
+    return read_records(files, F.col("body"), record).select(
         "source_file", _response_id("source_file"), "verdict", "records"
     )
 

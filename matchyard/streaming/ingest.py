@@ -6,14 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from matchyard.operators.reshape import stack_tables
 from matchyard.plans.loading import load_all
 from matchyard.plans.warehouse import Warehouse
-from matchyard.runtime import checkpoint
+from matchyard.runtime import checkpoint, spool
 from matchyard.schemas import FINISHED, RAW_TABLES, TEXT, TIME, WHOLE, fields
-from matchyard.sinks.tables import KeyedTable, by_quarter
+from matchyard.sinks.tables import KeyedTable, by_year
 from matchyard.streaming.jobs import StreamJob
 
 
@@ -26,11 +25,9 @@ class RawLoad(StreamJob):
 
     name = "raw_load"
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.take_in)
-
-    def take_in(self, responses: DataFrame, batch_id: int) -> None:
-        load_all(self.warehouse, responses)
+    def take_in(self, rows: DataFrame) -> None:
+        # A micro-batch is always read whole, while the loads mostly need only its ids.
+        load_all(self.warehouse, spool(rows))
 
     def read(self) -> DataFrame:
         """The id, name and stamps of every row of every raw table."""
@@ -48,13 +45,6 @@ class RawLoad(StreamJob):
         )
 
 
-def _upserting(totals: DataFrame, stored: KeyedTable) -> DataStreamWriter:
-    """Store those groups of a streaming aggregation that each micro-batch changes."""
-    return totals.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: stored.upsert(checkpoint(changed))
-    )
-
-
 class LeagueWindows(StreamJob):
     """Counts raw match rows per league in seven-day windows, one starting at every midnight."""
 
@@ -70,16 +60,18 @@ class LeagueWindows(StreamJob):
             last_ingested_at=TIME,
         )
         key = ["window_start", "league_id"]
-        self.stored = KeyedTable(self.folder, schema, key, by_quarter("window_start"))
+        self.stored = KeyedTable(self.folder, schema, key, by_year("window_start"))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         windows = stream.groupBy(F.window("ingested_at", "7 days", "1 day"), "league_id").agg(
             F.expr("count(*) AS row_count"),
             F.expr(f"count_if(match_status = '{FINISHED}') AS finished_rows"),
             F.expr("max(ingested_at) AS last_ingested_at"),
         )
-        flat = windows.selectExpr("window.start AS window_start", "* EXCEPT (window)")
-        return _upserting(flat, self.stored)
+        return windows.selectExpr("window.start AS window_start", "* EXCEPT (window)")
+
+    def take_in(self, rows: DataFrame) -> None:
+        self.stored.upsert(checkpoint(rows))
 
     def read(self) -> DataFrame:
         return self.stored.read()
@@ -117,16 +109,19 @@ class LoadRuns(StreamJob):
             row_count=WHOLE,
             null_id_rows=WHOLE,
         )
-        self.spans = KeyedTable(self.folder, schema, ["table_name", "span"], by_quarter("span"))
+        self.spans = KeyedTable(self.folder, schema, ["table_name", "span"], by_year("span"))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         spans = stream.groupBy("table_name", F.window("ingested_at", self.GAP)).agg(
             F.expr("min(ingested_at) AS started_at"),
             F.expr("max(ingested_at) AS ended_at"),
             F.expr("count(*) AS row_count"),
             F.expr("count_if(lacks_id) AS null_id_rows"),
         )
-        return _upserting(spans.selectExpr("window.start AS span", "* EXCEPT (window)"), self.spans)
+        return spans.selectExpr("window.start AS span", "* EXCEPT (window)")
+
+    def take_in(self, rows: DataFrame) -> None:
+        self.spans.upsert(checkpoint(rows))
 
     def read(self) -> DataFrame:
         in_order = Window.partitionBy("table_name").orderBy("span")

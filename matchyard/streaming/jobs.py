@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from matchyard.plans.warehouse import Warehouse
+from matchyard.runtime import scratch_scope
+
+log = logging.getLogger(__name__)
 
 
 def file_stream(spark: SparkSession, max_batch_bytes: int | None = None) -> DataStreamReader:
@@ -40,9 +44,13 @@ class StreamJob(ABC):
         self.folder = warehouse.folder(self.name)
         self.state = warehouse.stream_folder(self.name)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """What to make of the stream first. An aggregation passes on the groups that change."""
+        return stream
+
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """What is done with `stream`. A micro-batch may come again after a failure."""
+    def take_in(self, rows: DataFrame) -> None:
+        """Store one micro-batch, which may come a second time after a failure."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -51,14 +59,20 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new rows at an interval such as '5 minutes', or else stop when none are left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        checkpoint = (self.state / "checkpoint").path
         return (
-            self.writer(stream)
-            .queryName(f"{self.warehouse.name}_{self.name}")
+            self.prepare(stream)
+            .writeStream.queryName(f"{self.warehouse.name}_{self.name}")
+            .outputMode("update")
+            .foreachBatch(self._run_batch)
             .trigger(**trigger)
-            .start(checkpointLocation=checkpoint)
+            .start(checkpointLocation=(self.state / "checkpoint").path)
         )
 
     def catch_up(self, stream: DataFrame) -> None:
         """Take in all that has arrived since the last run, and return."""
         self.start(stream).awaitTermination()
+
+    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.warehouse.spark):
+            self.take_in(rows)
+        log.info("%s: micro-batch %d is stored", self.name, batch_id)

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from matchyard.history.periods import status_changes
 from matchyard.operators.joins import having_keys, lacking_keys
+from matchyard.operators.versions import unseen_rows
 from matchyard.plans import marts
 from matchyard.plans.merge import CurrentTable
 from matchyard.plans.warehouse import Warehouse
-from matchyard.runtime import checkpoint, small_frame, spool
+from matchyard.runtime import checkpoint, spool
 from matchyard.schemas import MATCHES, TEXT, TIME, TOURNAMENTS, WHOLE, fields
 from matchyard.sinks.tables import KeyedTable, id_ranges
 from matchyard.streaming.jobs import StreamJob
@@ -35,10 +35,7 @@ class LatestMatches(StreamJob):
         super().__init__(warehouse)
         self.current = CurrentTable(self.folder, MATCHES, partition=partition)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.take_in)
-
-    def take_in(self, rows: DataFrame, batch_id: int) -> None:
+    def take_in(self, rows: DataFrame) -> None:
         self.current.merge(rows)
 
     def read(self) -> DataFrame:
@@ -57,10 +54,7 @@ class TeamMatchResults(StreamJob):
         schema = self._results(self.current.read()).schema.toNullable()
         self.results = KeyedTable(self.folder, schema, MATCHES.key, partition)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.take_in)
-
-    def take_in(self, rows: DataFrame, batch_id: int) -> None:
+    def take_in(self, rows: DataFrame) -> None:
         self.current.merge(rows)
         if changed := self.current.changed_since(self.results.notes.get(_FOLLOWS, 0)):
             results = self._results(self.current.read(changed))
@@ -88,11 +82,10 @@ class TournamentCounts(StreamJob):
         schema = fields(tournament_id=WHOLE, **dict.fromkeys(marts.MATCH_COUNTS, WHOLE))
         self.counts = KeyedTable(self.folder, schema, TOURNAMENTS.key, id_ranges("tournament_id"))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        needed = stream.where("match_id IS NOT NULL").select(*self.current.schema.names)
-        return needed.writeStream.foreachBatch(self.take_in)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where("match_id IS NOT NULL").select(*self.current.schema.names)
 
-    def take_in(self, rows: DataFrame, batch_id: int) -> None:
+    def take_in(self, rows: DataFrame) -> None:
         self.current.merge(rows)
         counted = self.counts.notes.get(_FOLLOWS, 0)
         if changed := self.current.changed_since(counted):
@@ -132,13 +125,12 @@ class StatusChanges(StreamJob):
         )
         self.log = KeyedTable(self.folder, log, MATCHES.key, partition)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        needed = stream.dropna(subset=["match_id", "ingested_at"]).select(*self.seen.schema.names)
-        return needed.writeStream.foreachBatch(self.take_in)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.dropna(subset=["match_id", "ingested_at"]).select(*self.seen.schema.names)
 
-    def take_in(self, rows: DataFrame, batch_id: int) -> None:
+    def take_in(self, rows: DataFrame) -> None:
         self.seen.append(rows)
-        ids = spool(rows.select(*MATCHES.key).distinct())
+        ids = _match_ids(rows)
         touched = self.log.partitions_of(ids)
         revised = status_changes(having_keys(self.seen.read(touched), ids, MATCHES.key))
         kept = lacking_keys(self.log.read(touched), ids, MATCHES.key)
@@ -151,18 +143,29 @@ class StatusChanges(StreamJob):
 class DistinctVersions(StreamJob):
     """Each distinct content of a match once, however often and however late it is fetched again.
 
-    Spark's state store remembers every version. It is spread by the whole content, so no match is
-    hot, but it grows with the output: run it on the RocksDB store, as `build_session` does.
+    The output table is also the memory of what has been passed on. A state store would have to hold
+    a second copy of all of it for ever, and would send all copies of one version to one task.
     """
 
     name = "distinct_match_versions"
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        versions = stream.select(*MATCHES.content).dropDuplicates()
-        return versions.writeStream.format("parquet").option("path", self.folder.path)
+    def __init__(self, warehouse: Warehouse, partition: str = BY_MATCH):
+        super().__init__(warehouse)
+        schema = MATCHES.schema_of(MATCHES.content)
+        self.versions = KeyedTable(self.folder, schema, MATCHES.key, partition)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*MATCHES.content)
+
+    def take_in(self, rows: DataFrame) -> None:
+        ids = _match_ids(rows)
+        nearby = self.versions.read(self.versions.partitions_of(ids))
+        self.versions.append(unseen_rows(rows, having_keys(nearby, ids, MATCHES.key)))
 
     def read(self) -> DataFrame:
-        spark, schema = self.warehouse.spark, MATCHES.schema_of(MATCHES.content)
-        if not self.folder.exists():
-            return small_frame(spark, [], schema)
-        return spark.read.schema(schema).parquet(self.folder.path)
+        return self.versions.read()
+
+
+def _match_ids(rows: DataFrame) -> DataFrame:
+    """The distinct ids of a micro-batch, stored so that Spark knows whether to broadcast them."""
+    return spool(rows.select(*MATCHES.key).distinct())

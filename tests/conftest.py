@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    return build_session("local[2]", settings)
+    return build_session("local[4]", settings)
 
 
 @pytest.fixture(scope="session")

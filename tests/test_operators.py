@@ -14,7 +14,7 @@ from matchyard.operators.percentiles import exact_percentiles
 from matchyard.operators.sets import similar_sets
 from matchyard.operators.timeline import Timeline
 from matchyard.operators.versions import current_rows, latest_per_key
-from matchyard.runtime import SHARED_FOLDER_SETTING, side_by_side, small_frame, spool
+from matchyard.runtime import small_frame
 from matchyard.schemas import LEAGUES, MATCHES
 from matchyard.sources.tables import read_current
 from tests.support import by_hand
@@ -121,7 +121,7 @@ def test_exact_percentiles_are_the_values_at_their_nearest_rank(spark):
 def test_similar_sets_are_all_found(spark, threshold):
     rng = random.Random(2)
     sets = [{0, *rng.sample(range(14), rng.randrange(1, 11))} for _ in range(70)]
-    sets += sets[:5]
+    sets += sets[:5] + [max(sets, key=len)] * 150
     rows = [(owner, member) for owner, members in enumerate(sets) for member in members]
     found = similar_sets(small_frame(spark, rows, "owner int, member int"), threshold, min_size=3)
     expected = [
@@ -146,16 +146,3 @@ def test_page_rank_spreads_the_score_of_dead_ends(spark):
     edges = small_frame(spark, votes, "source long, target long").withColumn("weight", F.lit(1))
     scores = dict(page_rank(edges, iterations=7).select("node", "score").collect())
     assert scores == pytest.approx(by_hand.page_rank(votes, 7), abs=1e-12)
-
-
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    files = spool(spark.range(3)).inputFiles()
-    assert files and all((folder or "matchyard-") in file for file in files)
-
-
-def test_a_failing_job_does_not_stop_those_beside_it(spark):
-    done = []
-    with pytest.raises(ExceptionGroup, match="failed: bad"):
-        side_by_side(spark, {"bad": lambda: 1 / 0, "good": lambda: done.append(True)})
-    assert done

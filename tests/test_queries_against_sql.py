@@ -1,10 +1,12 @@
 """Every query whose result SQL can state returns what DuckDB makes of that SQL."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from matchyard.cli import named_queries
+from matchyard.operators.timeline import HOT_KEY_SETTING
 from tests.support.compare import assert_same_as_sql
 
 # Estimates, iterations and judgements, each of which has tests of its own.
@@ -32,19 +34,26 @@ def check(spark, data_dir, name):
     assert_same_as_sql(QUERIES[name](spark, data_dir), data_dir, getattr(statements, name.upper()))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    check(spark, sample_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run several at a time because each mostly waits for small jobs."""
+    with_hot_keys = spark.newSession()
+    with_hot_keys.conf.set(HOT_KEY_SETTING, "5")
+    pool = ThreadPoolExecutor(max_workers=4)
 
+    def start(tables, name):
+        session = with_hot_keys if tables == "odd_dir" else spark
+        return (tables, name), pool.submit(check, session, request.getfixturevalue(tables), name)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_nulls_ties_copies_and_hot_keys(spark, odd_dir, hot_keys, name):
-    check(spark, odd_dir, name)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    yield dict(start(**item.callspec.params) for item in selected)
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_same_as_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))

@@ -100,10 +100,10 @@ def test_shuffled_deliveries_and_a_stop_in_mid_batch(spark, warehouse, inbox, na
 def test_a_newer_version_withdraws_rows_also_if_its_batch_comes_twice(spark, warehouse, name):
     job = JOBS_AND_BATCH_RESULTS[name][0](warehouse)
     announced = played(1, 2, match_id=1, tournament_id=5, ingested_at=day(1))
-    job.take_in(frame(spark, MATCHES, [announced]), 0)
+    job.take_in(frame(spark, MATCHES, [announced]))
     assert not job.read().isEmpty()
     for _ in range(2):
-        job.take_in(frame(spark, MATCHES, [{"match_id": 1, "ingested_at": day(2)}]), 1)
+        job.take_in(frame(spark, MATCHES, [{"match_id": 1, "ingested_at": day(2)}]))
         assert job.read().isEmpty()
 
 

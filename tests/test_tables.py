@@ -81,6 +81,29 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert before.count() == 5
 
 
+def test_many_appends_do_not_scatter_a_partition(spark, warehouse):
+    table = keyed(warehouse)
+    table.MAX_FOLDERS = 2
+    for start in range(3):
+        table.append(numbered(spark, start, start + 1))
+    assert_rows(table.read(), numbered(spark, 0, 3))
+    assert len(table.read().inputFiles()) == 1
+
+
+def test_only_versions_that_nothing_reads_any_more_are_superseded(spark, warehouse):
+    table = keyed(warehouse)
+    for start in (0, 10, 10):
+        table.upsert(numbered(spark, start, start + 1))
+        warehouse.publish("report", spark.range(1))
+        warehouse.audit("log", SCHEMA).append(spark.range(1))
+
+    def superseded(keep):
+        return [folder.path.split("/analytics/")[-1] for folder in warehouse.superseded(keep)]
+
+    assert superseded(1) == ["keyed/v000000002", "report/v000000001", "report/v000000002"]
+    assert superseded(2) == ["report/v000000001"]
+
+
 def test_a_keyed_table_refuses_a_stale_writer_and_another_partitioning(spark, warehouse):
     first, second = keyed(warehouse), keyed(warehouse)
     first.append(numbered(spark, 0, 1), {"by": "first"})
