@@ -145,7 +145,10 @@ def _parser() -> argparse.ArgumentParser:
     superseded = command(_superseded, warehouse)
     superseded.add_argument("--keep", type=int, default=10, help="versions per table to keep")
     query = command(_query)
-    query.add_argument("query", choices=named_queries(), metavar="query", help="%(choices)s")
+    queries = named_queries()
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {q.__doc__.splitlines()[0]}" for name, q in queries.items())
+    query.add_argument("query", choices=queries, metavar="query", help="one of those below")
     query.add_argument("data_dir", help="a folder with a <table>.parquet per table")
     query.add_argument("--output", help="a new folder for the result; default: show its first rows")
     return parser

@@ -5,13 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping
 from functools import partial
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, IntegerType
 
 from matchyard.operators.assertions import count_rows
-from matchyard.plans.models import MODELS, Table, depth, select_models
+from matchyard.plans.models import MODELS, Table, View, depth, select_models
 from matchyard.plans.warehouse import Warehouse
 from matchyard.runtime import side_by_side, small_frame
 from matchyard.schemas import TEXT, WHOLE, fields
@@ -26,12 +25,15 @@ BUILD_REPORT = fields(
 def build_models(warehouse: Warehouse, names: Iterable[str] | None = None) -> dict[str, int | None]:
     """Build the named models, or all, together with whatever they depend on.
 
-    Models of equal depth cannot read each other and are built side by side. Returns the models
-    built, each table with the number of rows written.
+    Models whose inputs are ready are built side by side, views first because they cost nothing and
+    make more tables ready. Returns the models built, each table with the number of rows written.
     """
     built: dict[str, int | None] = {}
-    for _, models in groupby(select_models(names), key=lambda model: depth(model.name)):
-        jobs = {model.name: partial(model.build, warehouse) for model in models}
+    selected = select_models(names)
+    while pending := {model.name: model for model in selected if model.name not in built}:
+        ready = [model for model in pending.values() if pending.keys().isdisjoint(model.reads)]
+        views = [model for model in ready if isinstance(model, View)]
+        jobs = {model.name: partial(model.build, warehouse) for model in views or ready}
         built |= side_by_side(warehouse.spark, jobs)
     log.info("built %s", ", ".join(built))
     return built

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matchyard.operators.conform import conform_whole_batches, faulty_batches
 from matchyard.operators.reshape import stack_tables, union_all
 from matchyard.plans.warehouse import Warehouse
-from matchyard.runtime import checkpoint, side_by_side, spread
+from matchyard.runtime import checkpoint, side_by_side, spool, spread
 from matchyard.schemas import RAW_TABLES, TEXT, WHOLE, fields
 from matchyard.sinks.tables import AppendOnlyTable
 from matchyard.sources import feeds
@@ -38,12 +38,12 @@ class Load:
     table: AppendOnlyTable
     rows: int = 0
     rejected: int = 0
-    version: int | None = None
+    version: int = 0
 
     def appended(self) -> DataFrame:
         """The rows of this load, read back from the table."""
-        last = self.version or 0
-        return self.table.read_appended(last - 1 if self.rows else last, last)
+        before = self.version - 1 if self.rows else self.version
+        return self.table.read_appended(before, self.version)
 
 
 def _id_range(rows: DataFrame) -> Column | None:
@@ -64,6 +64,7 @@ def _narrow_down(responses: DataFrame, seen: DataFrame | None) -> Column | None:
 
 
 def _without(responses: DataFrame, seen: DataFrame | None, in_range: Column) -> DataFrame:
+    """The responses not yet `seen`; their bodies are not shuffled unless some are."""
     if seen is None or seen.where(in_range).isEmpty():
         return responses
     return responses.join(seen.where(in_range), _ID, "left_anti")
@@ -136,10 +137,10 @@ def load_flat_batches(
     """
     table = warehouse.raw(table_name)
     version = table.version
-    faulty = checkpoint(faulty_batches(batches, table.schema, batch))
-    rows = table.append(conform_whole_batches(batches, table.schema, batch, faulty), after=version)
+    faulty = spool(faulty_batches(batches, table.schema, batch))
     report = stack_tables({table_name: faulty.withColumnRenamed(batch, "batch_id")})
     rejected = warehouse.audit("rejected_batches", report.schema.toNullable()).append(report)
+    rows = table.append(conform_whole_batches(batches, table.schema, batch, faulty), after=version)
     return _reported(Load(table, rows, rejected, version + 1), "batches")
 
 

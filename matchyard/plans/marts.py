@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchyard.operators.joins import lookup
-from matchyard.operators.reshape import unpivot_slots, unpivot_slots_sql
+from matchyard.operators.reshape import union_all, unpivot_slots, unpivot_slots_sql
 from matchyard.schemas import FINISHED, TOURNAMENTS, UPCOMING
 
 MATCH_CONTEXT = (
@@ -86,6 +86,12 @@ def match_count_changes(replaced: DataFrame, replacing: DataFrame) -> DataFrame:
     return match_counts(leaving.unionByName(entering), F.col("weight"))
 
 
+def add_counts(*counts: DataFrame) -> DataFrame:
+    """Per tournament the sums of several `match_counts` or `match_count_changes`."""
+    sums = [F.sum(name).alias(name) for name in MATCH_COUNTS]
+    return union_all(counts).groupBy("tournament_id").agg(*sums)
+
+
 def tournament_activity(
     tournaments: DataFrame, matches: DataFrame, participation: DataFrame
 ) -> DataFrame:

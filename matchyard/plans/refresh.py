@@ -2,36 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from matchyard.operators.joins import having_keys, lacking_keys, lookup
 from matchyard.operators.reshape import union_all
-from matchyard.operators.versions import current_rows, label_changes
+from matchyard.operators.versions import current_rows, unseen_rows
 from matchyard.plans import marts
 from matchyard.plans.warehouse import Warehouse
-from matchyard.runtime import checkpoint
+from matchyard.runtime import spool
 from matchyard.schemas import MATCHES, ROSTERS, TOURNAMENTS, WHOLE, RawTable
 from matchyard.sinks.tables import KeyedTable, id_ranges
 
 SOURCES = (TOURNAMENTS, MATCHES, ROSTERS)
+BY_TOURNAMENT = id_ranges("tournament_id")
 
-_KEY = ["tournament_id"]
+_KEY = TOURNAMENTS.key
 _SCHEMA = StructType(
     [TOURNAMENTS.schema[name] for name in marts.TOURNAMENT_COLUMNS]
     + [StructField(name, WHOLE) for name in marts.ACTIVITY_COUNTS]
 )
 
 
+@dataclass(frozen=True)
+class _Growth:
+    """The rows of a raw table that the mart has taken in, and those loaded since."""
+
+    table: RawTable
+    old: DataFrame
+    new: DataFrame
+
+    def before_and_after(
+        self, columns: Sequence[str], *also: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The current rows, without and with `new`, of the records in `new` or in `also`."""
+        key = self.table.key
+        kept = [*key, *self.table.version_order(columns)]
+        ids = spool(union_all(rows.select(*key) for rows in (self.new, *also)).distinct())
+        before = spool(current_rows(having_keys(self.old, ids, key), self.table, kept))
+        return before, current_rows(before.unionByName(self.new.select(*kept)), self.table, columns)
+
+
 class ActivityMart:
     """The tournament activity mart as a keyed table that notes which loads it has taken in.
 
-    A refresh moves the stored counts by what the new loads change, so even a tournament with a
-    large share of all matches is never counted again.
+    A refresh ranks the versions of only those matches that the new loads bring, and moves the
+    stored counts by what changes. Only tournaments that come out different are written.
     """
 
-    def __init__(self, warehouse: Warehouse, partition: str = id_ranges("tournament_id")):
+    def __init__(self, warehouse: Warehouse, partition: str = BY_TOURNAMENT):
         self.raw = {table.name: warehouse.raw(table.name) for table in SOURCES}
         folder = warehouse.folder("mart_tournament_activity_incremental")
         self.stored = KeyedTable(folder, _SCHEMA, _KEY, partition)
@@ -43,17 +65,11 @@ class ActivityMart:
         """Take in the loads committed since the last refresh; the first call builds the mart."""
         now = {name: table.version for name, table in self.raw.items()}
         taken_in = self.stored.notes.get("loads")
-        if taken_in is None:
-            self.stored.append(self._build(now), {"loads": now})
-        elif taken_in != now:
-            old = {name: table.read_as_of(taken_in[name]) for name, table in self.raw.items()}
-            new = {
-                name: table.read_appended(taken_in[name], now[name])
-                for name, table in self.raw.items()
-            }
-            self.stored.upsert(checkpoint(self._changed_rows(old, new)), {"loads": now})
-
-    def _build(self, versions: dict[str, int]) -> DataFrame:
+        if taken_in != now:
+            rows = self._build(now) if taken_in is None else self._changed_rows(taken_in, now)
+            self.stored.upsert(spool(rows), {"loads": now})
+
+    def _build(self, versions: Mapping[str, int]) -> DataFrame:
         raw = {name: table.read_as_of(versions[name]) for name, table in self.raw.items()}
         return marts.tournament_activity(
             current_rows(raw[TOURNAMENTS.name], TOURNAMENTS),
@@ -61,55 +77,29 @@ class ActivityMart:
             raw[ROSTERS.name],
         )
 
-    def _changed_rows(self, old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
-        stored = self.read()
-        _, fetched = _before_and_after(old, new, TOURNAMENTS, None)
-        fetched = checkpoint(fetched.select(*marts.TOURNAMENT_COLUMNS))
-        newcomers = checkpoint(lacking_keys(fetched, stored, _KEY).select(*_KEY))
+    def _growth(self, table: RawTable, since: int, until: int) -> _Growth:
+        raw = self.raw[table.name]
+        return _Growth(table, raw.read_as_of(since), raw.read_appended(since, until))
+
+    def _changed_rows(self, taken_in: Mapping[str, int], now: Mapping[str, int]) -> DataFrame:
+        tournaments, matches, rosters = (
+            self._growth(table, taken_in[table.name], now[table.name]) for table in SOURCES
+        )
+        fetched = spool(tournaments.before_and_after(marts.TOURNAMENT_COLUMNS)[1])
+        newcomers = lacking_keys(fetched, self.read(), _KEY)
+        mentioned = [rows.select(*_KEY) for rows in (fetched, rosters.new)]
+        moves = spool(marts.add_counts(_match_moves(matches, newcomers), *mentioned))
 
-        moves = [*_moves(old, new), *_earlier_counts(old, newcomers), fetched.select(*_KEY)]
-        moved = checkpoint(_sum_counts(union_all(moves)))
-        before = checkpoint(having_keys(stored, moved, _KEY))
-        counts = _sum_counts(union_all([before.select(*_KEY, *marts.ACTIVITY_COUNTS), moved]))
+        before = having_keys(self.read(), moves, _KEY)
         unfetched = lacking_keys(before, fetched, _KEY).select(*marts.TOURNAMENT_COLUMNS)
-        after = lookup(fetched.unionByName(unfetched), counts, _KEY, nulls_match=True)
-        return label_changes(before, after, _KEY).where("change != 'kept'").drop("change")
-
-
-def _before_and_after(
-    old: dict[str, DataFrame], new: dict[str, DataFrame], table: RawTable, columns: tuple | None
-) -> tuple[DataFrame, DataFrame]:
-    """The current rows of the records in the new loads, without and with those loads."""
-    kept = [*table.key, *table.version_order(columns)]
-    fresh = new[table.name].select(*kept)
-    touched = having_keys(old[table.name], fresh.select(*table.key).distinct(), table.key)
-    before = checkpoint(current_rows(touched, table, kept))
-    return before, current_rows(before.unionByName(fresh), table, columns)
-
-
-def _moves(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> list[DataFrame]:
-    """What the new loads add to and take from the counts of each tournament."""
-    before, after = _before_and_after(old, new, MATCHES, marts.COUNTED_MATCH_COLUMNS)
-    listed, ever_listed = (raw[ROSTERS.name].select(*ROSTERS.key).distinct() for raw in (new, old))
-    listed_again = having_keys(ever_listed, listed, ROSTERS.key)
-    first_listings = lacking_keys(listed, listed_again, ROSTERS.key)
-    return [marts.match_count_changes(before, after), marts.team_counts(first_listings)]
-
-
-def _earlier_counts(old: dict[str, DataFrame], newcomers: DataFrame) -> list[DataFrame]:
-    """The matches and teams that tournaments already had before they were known themselves."""
-    if newcomers.isEmpty():
-        return []
-    matches = old[MATCHES.name]
-    ever_theirs = having_keys(matches, newcomers, _KEY).select(*MATCHES.key).distinct()
-    versions = having_keys(matches, ever_theirs, MATCHES.key)
-    current = current_rows(versions, MATCHES, marts.COUNTED_MATCH_COLUMNS)
-    return [
-        marts.match_counts(having_keys(current, newcomers, _KEY)),
-        marts.team_counts(having_keys(old[ROSTERS.name], newcomers, _KEY)),
-    ]
-
-
-def _sum_counts(counts: DataFrame) -> DataFrame:
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in marts.ACTIVITY_COUNTS]
-    return counts.groupBy(*_KEY).agg(*sums)
+        listed = rosters.old.unionByName(rosters.new).select(*ROSTERS.key).distinct()
+        after = lookup(fetched.unionByName(unfetched), marts.add_counts(before, moves), _KEY)
+        after = lookup(after, marts.team_counts(having_keys(listed, moves, _KEY)), _KEY)
+        return unseen_rows(after.fillna(0, subset=list(marts.ACTIVITY_COUNTS)), before)
+
+
+def _match_moves(matches: _Growth, newcomers: DataFrame) -> DataFrame:
+    """How the match counts move. A tournament new to the mart also gets its earlier matches."""
+    ever_theirs = having_keys(matches.old, newcomers, _KEY)
+    before, after = matches.before_and_after(marts.COUNTED_MATCH_COLUMNS, ever_theirs)
+    return marts.match_count_changes(lacking_keys(before, newcomers, _KEY), after)

@@ -235,12 +235,16 @@ class KeyedTable(_VersionedTable):
         then, now = self._index(version)["folders"], self._latest["folders"]
         return [name for name in then | now if then.get(name) != now.get(name)]
 
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Add `rows`. A partition that many appends have scattered is gathered in the same step."""
+    def append(self, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
+        """Add `rows`, which fall into `partitions` if that is known.
+
+        A partition that many appends have scattered is gathered in the same step.
+        """
         made_of = self._latest["folders"]
         scattered = [name for name in made_of if len(made_of[name]) >= self.MAX_FOLDERS]
         together = self.read(scattered).unionByName(conform(rows, self.schema))
-        self._write(scattered, together, notes, regroup=True)
+        regroup = partitions is None or len({*partitions, *scattered}) > self.FEW_PARTITIONS
+        self._write(scattered, together, None, regroup)
 
     def upsert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Store `rows` in place of those with the same keys. They are read more than once."""

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from matchyard.operators.reshape import stack_tables
 from matchyard.plans.loading import load_all
 from matchyard.plans.warehouse import Warehouse
-from matchyard.runtime import checkpoint, spool
+from matchyard.runtime import spool
 from matchyard.schemas import FINISHED, RAW_TABLES, TEXT, TIME, WHOLE, fields
 from matchyard.sinks.tables import KeyedTable, by_year
-from matchyard.streaming.jobs import StreamJob
+from matchyard.streaming.jobs import StreamJob, TotalsJob
 
 
 class RawLoad(StreamJob):
@@ -45,8 +45,11 @@ class RawLoad(StreamJob):
         )
 
 
-class LeagueWindows(StreamJob):
-    """Counts raw match rows per league in seven-day windows, one starting at every midnight."""
+class LeagueWindows(TotalsJob):
+    """Counts raw match rows per league in seven-day windows, one starting at every midnight.
+
+    The state is one row per league and day, however many match rows arrive.
+    """
 
     name = "league_ingest_windows"
 
@@ -60,7 +63,7 @@ class LeagueWindows(StreamJob):
             last_ingested_at=TIME,
         )
         key = ["window_start", "league_id"]
-        self.stored = KeyedTable(self.folder, schema, key, by_year("window_start"))
+        self.totals = KeyedTable(self.folder, schema, key, by_year("window_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         windows = stream.groupBy(F.window("ingested_at", "7 days", "1 day"), "league_id").agg(
@@ -70,12 +73,6 @@ class LeagueWindows(StreamJob):
         )
         return windows.selectExpr("window.start AS window_start", "* EXCEPT (window)")
 
-    def take_in(self, rows: DataFrame) -> None:
-        self.stored.upsert(checkpoint(rows))
-
-    def read(self) -> DataFrame:
-        return self.stored.read()
-
 
 def load_stamps(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The input of `LoadRuns`: per raw row its table, its load stamp and whether it `lacks_id`."""
@@ -87,7 +84,7 @@ def load_stamps(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-class LoadRuns(StreamJob):
+class LoadRuns(TotalsJob):
     """Recognises load runs in `load_stamps`: a pause of more than `GAP` starts a new one.
 
     Rows within one span of that length always belong to the same run, so the stream only sums up
@@ -109,7 +106,7 @@ class LoadRuns(StreamJob):
             row_count=WHOLE,
             null_id_rows=WHOLE,
         )
-        self.spans = KeyedTable(self.folder, schema, ["table_name", "span"], by_year("span"))
+        self.totals = KeyedTable(self.folder, schema, ["table_name", "span"], by_year("span"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         spans = stream.groupBy("table_name", F.window("ingested_at", self.GAP)).agg(
@@ -120,14 +117,11 @@ class LoadRuns(StreamJob):
         )
         return spans.selectExpr("window.start AS span", "* EXCEPT (window)")
 
-    def take_in(self, rows: DataFrame) -> None:
-        self.spans.upsert(checkpoint(rows))
-
     def read(self) -> DataFrame:
         in_order = Window.partitionBy("table_name").orderBy("span")
         pause = F.col("started_at") - F.lag("ended_at").over(in_order)
         return (
-            self.spans.read()
+            self.totals.read()
             .withColumn("starts_run", pause > F.expr(f"INTERVAL {self.GAP}"))
             .withColumn("run", F.count_if("starts_run").over(in_order))
             .groupBy("table_name", "run")

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from matchyard.plans.warehouse import Warehouse
-from matchyard.runtime import scratch_scope
+from matchyard.runtime import PARTITIONS_SETTING, checkpoint, scratch_scope, shuffle_partitions
+from matchyard.sinks.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -76,3 +77,26 @@ class StreamJob(ABC):
         with scratch_scope(self.warehouse.spark):
             self.take_in(rows)
         log.info("%s: micro-batch %d is stored", self.name, batch_id)
+
+
+class TotalsJob(StreamJob):
+    """A job that prepares a streaming aggregation and keeps its groups in the table `totals`."""
+
+    totals: KeyedTable
+
+    def take_in(self, rows: DataFrame) -> None:
+        self.totals.upsert(checkpoint(rows))
+
+    def read(self) -> DataFrame:
+        return self.totals.read()
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # Each shuffle partition gets a state store that every micro-batch commits, however little
+        # it holds. A stream copies the session's settings when it starts.
+        spark = stream.sparkSession
+        usual = shuffle_partitions(spark)
+        spark.conf.set(PARTITIONS_SETTING, min(usual, spark.sparkContext.defaultParallelism))
+        try:
+            return super().start(stream, every)
+        finally:
+            spark.conf.set(PARTITIONS_SETTING, usual)

@@ -7,7 +7,6 @@ does no harm, and then brings the table for readers in line with that. It can st
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchyard.history.periods import status_changes
 from matchyard.operators.joins import having_keys, lacking_keys
@@ -94,13 +93,7 @@ class TournamentCounts(StreamJob):
 
     def _move_counts(self, moves: DataFrame) -> None:
         touched = self.counts.partitions_of(moves)
-        moved = (
-            self.counts.read(touched)
-            .unionByName(moves)
-            .groupBy(*TOURNAMENTS.key)
-            .agg(*[F.sum(name).alias(name) for name in marts.MATCH_COUNTS])
-            .where("total_matches > 0")
-        )
+        moved = marts.add_counts(self.counts.read(touched), moves).where("total_matches > 0")
         self.counts.replace(touched, moved, {_FOLLOWS: self.current.version})
 
     def read(self) -> DataFrame:
@@ -129,9 +122,9 @@ class StatusChanges(StreamJob):
         return stream.dropna(subset=["match_id", "ingested_at"]).select(*self.seen.schema.names)
 
     def take_in(self, rows: DataFrame) -> None:
-        self.seen.append(rows)
         ids = _match_ids(rows)
-        touched = self.log.partitions_of(ids)
+        touched = self.seen.partitions_of(ids)
+        self.seen.append(rows, touched)
         revised = status_changes(having_keys(self.seen.read(touched), ids, MATCHES.key))
         kept = lacking_keys(self.log.read(touched), ids, MATCHES.key)
         self.log.replace(touched, kept.unionByName(revised))
@@ -159,8 +152,9 @@ class DistinctVersions(StreamJob):
 
     def take_in(self, rows: DataFrame) -> None:
         ids = _match_ids(rows)
-        nearby = self.versions.read(self.versions.partitions_of(ids))
-        self.versions.append(unseen_rows(rows, having_keys(nearby, ids, MATCHES.key)))
+        touched = self.versions.partitions_of(ids)
+        passed_on = having_keys(self.versions.read(touched), ids, MATCHES.key)
+        self.versions.append(unseen_rows(rows, passed_on), touched)
 
     def read(self) -> DataFrame:
         return self.versions.read()

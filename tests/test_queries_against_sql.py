@@ -1,13 +1,14 @@
 """Every query whose result SQL can state returns what DuckDB makes of that SQL."""
 
 import importlib
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from matchyard.cli import named_queries
 from matchyard.operators.timeline import HOT_KEY_SETTING
-from tests.support.compare import assert_same_as_sql
+from tests.support.compare import assert_same_as_sql, plan_of
 
 # Estimates, iterations and judgements, each of which has tests of its own.
 WITHOUT_SQL = {
@@ -31,7 +32,9 @@ WITH_SQL = sorted(QUERIES.keys() - WITHOUT_SQL)
 
 def check(spark, data_dir, name):
     statements = importlib.import_module(QUERIES[name].__module__.replace("queries", "plain_sql"))
-    assert_same_as_sql(QUERIES[name](spark, data_dir), data_dir, getattr(statements, name.upper()))
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
+    assert_same_as_sql(result, data_dir, getattr(statements, name.upper()))
 
 
 @pytest.fixture(scope="module")

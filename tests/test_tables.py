@@ -106,7 +106,7 @@ def test_only_versions_that_nothing_reads_any_more_are_superseded(spark, warehou
 
 def test_a_keyed_table_refuses_a_stale_writer_and_another_partitioning(spark, warehouse):
     first, second = keyed(warehouse), keyed(warehouse)
-    first.append(numbered(spark, 0, 1), {"by": "first"})
+    first.upsert(numbered(spark, 0, 1), {"by": "first"})
     with pytest.raises(FileExistsError):
         second.upsert(numbered(spark, 0, 1, "b"), {"by": "second"})
     assert keyed(warehouse).notes == {"by": "first"}
