@@ -11,7 +11,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchyard.plans.build import attach_models, build_models, report_build
+from matchyard.plans.build import attach_stored, build_models, report_build
 from matchyard.plans.daily import run_daily
 from matchyard.plans.loading import load_all, rejected_responses
 from matchyard.plans.models import MODELS
@@ -20,7 +20,7 @@ from matchyard.quality.data_tests import run_data_tests
 from matchyard.runtime import build_session
 from matchyard.schemas import RESPONSES
 from matchyard.sources.landing import landed_responses
-from matchyard.streaming.ingest import RawLoad
+from matchyard.streaming import ingest, matches
 from matchyard.streaming.jobs import file_stream, read_arrivals
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -29,6 +29,18 @@ TESTS_FAILED = 3
 
 _QUERY_PACKAGES = ("sources", "plans", "history", "quality", "analytics", "learning")
 _ROWS_SHOWN = 50
+_STREAMS = {
+    job.name: job
+    for job in (
+        matches.LatestMatches,
+        matches.TeamMatchResults,
+        matches.TournamentCounts,
+        matches.StatusChanges,
+        matches.DistinctVersions,
+        ingest.LeagueWindows,
+        ingest.LoadRuns,
+    )
+}
 
 
 def named_queries() -> dict[str, Query]:
@@ -80,7 +92,14 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
         stream = landed_responses(file_stream(spark), args.responses)
     else:
         stream = read_arrivals(spark, args.responses, RESPONSES)
-    RawLoad(_warehouse(spark, args)).start(stream, args.every).awaitTermination()
+    ingest.RawLoad(_warehouse(spark, args)).start(stream, args.every).awaitTermination()
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a table that is fed from the raw tables up to date, or keep it so."""
+    job = _STREAMS[args.table](_warehouse(spark, args))
+    job.start(every=args.every).awaitTermination()
+    _show(job.read())
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,7 +111,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the data tests of models that have been built."""
     warehouse = _warehouse(spark, args)
-    built = attach_models(warehouse)
+    built = attach_stored(warehouse)
     verdict = run_data_tests(warehouse, args.select or built)
     _show(verdict.report)
     return 0 if verdict.passed else TESTS_FAILED
@@ -119,13 +138,15 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, responses, models = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
+    warehouse, responses, models, interval = shared
     warehouse.add_argument("warehouse", help="the root folder of the warehouse")
     warehouse.add_argument("--name", default="matchyard", help="the prefix of its schemas")
     warehouse.add_argument("--history", help="a data folder whose raw tables a new one starts from")
     responses.add_argument("responses", help="the folder of landed responses, as Parquet")
     responses.add_argument("--json", action="store_true", help="they are <entity>-<id>.json files")
     models.add_argument("--select", nargs="+", choices=MODELS, metavar="MODEL", help="default: all")
+    interval.add_argument("--every", help="such as '5 minutes'; default: stop when up to date")
 
     parser = argparse.ArgumentParser(prog="matchyard", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -137,8 +158,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_daily, warehouse, responses, models)
     command(_load, warehouse, responses)
-    follow = command(_follow, warehouse, responses)
-    follow.add_argument("--every", help="an interval such as '5 minutes'; default: stop when done")
+    command(_follow, warehouse, responses, interval)
+    command(_stream, warehouse, interval).add_argument("table", choices=_STREAMS)
     command(_build, warehouse, models)
     command(_test, warehouse, models)
     command(_rejected, warehouse)

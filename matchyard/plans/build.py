@@ -39,8 +39,9 @@ def build_models(warehouse: Warehouse, names: Iterable[str] | None = None) -> di
     return built
 
 
-def attach_models(warehouse: Warehouse) -> list[str]:
-    """Enter the models that earlier runs stored in this session's catalog, computing nothing."""
+def attach_stored(warehouse: Warehouse) -> list[str]:
+    """Enter all that earlier runs stored in this session's catalog, and return the models found."""
+    warehouse.attach_logs()
     attached: list[str] = []
     for model in select_models():
         if isinstance(model, Table):

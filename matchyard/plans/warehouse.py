@@ -16,7 +16,13 @@ from matchyard.functions.times import wall_clock
 from matchyard.runtime import scratch_folder, side_by_side
 from matchyard.schemas import RAW_TABLES
 from matchyard.sinks.folders import Folder
-from matchyard.sinks.tables import AppendOnlyTable, SnapshotTable, sql_string, superseded_folders
+from matchyard.sinks.tables import (
+    AppendOnlyTable,
+    SnapshotTable,
+    sql_string,
+    stored_schema,
+    superseded_folders,
+)
 from matchyard.sources.tables import table_path
 
 RAW, ANALYTICS, AUDIT = "raw", "analytics", "audit"
@@ -74,6 +80,14 @@ class Warehouse:
         """A log of the warehouse's own doings."""
         return self._append_only(AUDIT, name, schema)
 
+    def attach_logs(self) -> None:
+        """Enter the raw tables, and the audit tables of earlier runs, in this session's catalog."""
+        for name in RAW_TABLES:
+            self.raw(name)
+        for name in (self.root / AUDIT).names("*"):
+            if schema := stored_schema(self.root / AUDIT / name):
+                self.audit(name, schema)
+
     def record(self, name: str, report: DataFrame) -> DataFrame:
         """Append a report to an audit table, stamped in UTC, and read these rows back."""
         if report.isLocal():

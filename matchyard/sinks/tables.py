@@ -150,10 +150,9 @@ class SnapshotTable(_VersionedTable):
 
     def attach(self) -> bool:
         """Enter the newest version in a catalog that has not seen it; false if there is none."""
-        version = self.version
-        if version:
-            self._point_at(version, self.spark.read.parquet(self._folder_of(version).path).schema)
-        return bool(version)
+        if schema := stored_schema(self.folder):
+            self._point_at(self.version, schema)
+        return schema is not None
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -289,6 +288,12 @@ class KeyedTable(_VersionedTable):
         return {"version": version, "partition": self.partition, "folders": folders, "notes": notes}
 
 
+def stored_schema(table: Folder) -> StructType | None:
+    """The schema of the newest version of a table, or None if it has none."""
+    latest = table.last_name(_VERSIONS)
+    return table.spark.read.parquet((table / latest).path).schema if latest else None
+
+
 def superseded_folders(table: Folder, keep: int) -> list[Folder]:
     """The version folders of a snapshot or keyed table unused by its last `keep` versions."""
     if keep < 1:

@@ -13,7 +13,7 @@ from matchyard.plans.warehouse import Warehouse
 from matchyard.runtime import spool
 from matchyard.schemas import FINISHED, RAW_TABLES, TEXT, TIME, WHOLE, fields
 from matchyard.sinks.tables import KeyedTable, by_year
-from matchyard.streaming.jobs import StreamJob, TotalsJob
+from matchyard.streaming.jobs import StreamJob, TotalsJob, follow_raw
 
 
 class RawLoad(StreamJob):
@@ -25,6 +25,9 @@ class RawLoad(StreamJob):
 
     name = "raw_load"
 
+    def source(self) -> DataFrame:
+        raise ValueError("responses land outside the warehouse, so pass their stream")
+
     def take_in(self, rows: DataFrame) -> None:
         # A micro-batch is always read whole, while the loads mostly need only its ids.
         load_all(self.warehouse, spool(rows))
@@ -108,6 +111,9 @@ class LoadRuns(TotalsJob):
         )
         self.totals = KeyedTable(self.folder, schema, ["table_name", "span"], by_year("span"))
 
+    def source(self) -> DataFrame:
+        return load_stamps({name: follow_raw(self.warehouse, name) for name in RAW_TABLES})
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         spans = stream.groupBy("table_name", F.window("ingested_at", self.GAP)).agg(
             F.expr("min(ingested_at) AS started_at"),

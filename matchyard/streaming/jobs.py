@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from matchyard.operators.reshape import union_all
 from matchyard.plans.warehouse import Warehouse
 from matchyard.runtime import PARTITIONS_SETTING, checkpoint, scratch_scope, shuffle_partitions
+from matchyard.schemas import MATCHES
 from matchyard.sinks.tables import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -27,11 +29,24 @@ def file_stream(spark: SparkSession, max_batch_bytes: int | None = None) -> Data
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that appear under `folder`, such as that of a raw table."""
+    """The rows of the Parquet files that appear under `folder`."""
     reader = file_stream(spark, max_batch_bytes).schema(schema)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def follow_raw(warehouse: Warehouse, name: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """All rows of a raw table as a stream: its history, and then whatever is appended."""
+    table = warehouse.raw(name)
+    folders = [table.folder.path]
+    if table.history:
+        # The history may be a single file, which a stream accepts only as a pattern.
+        parent, _, file = table.history.path.rpartition("/")
+        folders.append(f"{parent}/{{{file}}}")
+    return union_all(
+        read_arrivals(warehouse.spark, folder, table.schema, max_batch_bytes) for folder in folders
+    )
+
+
 class StreamJob(ABC):
     """A stream and the table it maintains, both under `name` in a warehouse.
 
@@ -45,6 +60,10 @@ class StreamJob(ABC):
         self.folder = warehouse.folder(self.name)
         self.state = warehouse.stream_folder(self.name)
 
+    def source(self) -> DataFrame:
+        """The stream that the job follows unless it is given another."""
+        return follow_raw(self.warehouse, MATCHES.name)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """What to make of the stream first. An aggregation passes on the groups that change."""
         return stream
@@ -57,11 +76,11 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """What is stored so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
         """Look for new rows at an interval such as '5 minutes', or else stop when none are left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(stream)
+            self.prepare(self.source() if stream is None else stream)
             .writeStream.queryName(f"{self.warehouse.name}_{self.name}")
             .outputMode("update")
             .foreachBatch(self._run_batch)
@@ -69,7 +88,7 @@ class StreamJob(ABC):
             .start(checkpointLocation=(self.state / "checkpoint").path)
         )
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame | None = None) -> None:
         """Take in all that has arrived since the last run, and return."""
         self.start(stream).awaitTermination()
 
@@ -90,10 +109,10 @@ class TotalsJob(StreamJob):
     def read(self) -> DataFrame:
         return self.totals.read()
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
         # Each shuffle partition gets a state store that every micro-batch commits, however little
         # it holds. A stream copies the session's settings when it starts.
-        spark = stream.sparkSession
+        spark = self.warehouse.spark
         usual = shuffle_partitions(spark)
         spark.conf.set(PARTITIONS_SETTING, min(usual, spark.sparkContext.defaultParallelism))
         try:

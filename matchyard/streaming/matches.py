@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 
 from matchyard.history.periods import status_changes
 from matchyard.operators.joins import having_keys, lacking_keys
-from matchyard.operators.versions import unseen_rows
+from matchyard.operators.versions import current_rows, unseen_rows
 from matchyard.plans import marts
 from matchyard.plans.merge import CurrentTable
 from matchyard.plans.warehouse import Warehouse
 from matchyard.runtime import checkpoint, spool
-from matchyard.schemas import MATCHES, TEXT, TIME, TOURNAMENTS, WHOLE, fields
+from matchyard.schemas import MATCHES, TEAMS, TEXT, TIME, TOURNAMENTS, WHOLE, fields
 from matchyard.sinks.tables import KeyedTable, id_ranges
 from matchyard.streaming.jobs import StreamJob
 
@@ -42,11 +42,16 @@ class LatestMatches(StreamJob):
 
 
 class TeamMatchResults(StreamJob):
-    """The team results mart. `teams` is the team dimension, as the rows are written."""
+    """The team results mart.
+
+    Rows get their acronym and location as they are written, from `teams` or else the current teams.
+    """
 
     name = "live_team_match_results"
 
-    def __init__(self, warehouse: Warehouse, teams: DataFrame, partition: str = BY_MATCH):
+    def __init__(
+        self, warehouse: Warehouse, teams: DataFrame | None = None, partition: str = BY_MATCH
+    ):
         super().__init__(warehouse)
         self.teams = teams
         self.current = CurrentTable(self.state / "matches", MATCHES, partition=partition)
@@ -63,7 +68,10 @@ class TeamMatchResults(StreamJob):
         return self.results.read()
 
     def _results(self, matches: DataFrame) -> DataFrame:
-        return marts.team_match_results(marts.match_opponents(matches), self.teams)
+        teams = self.teams
+        if teams is None:
+            teams = current_rows(self.warehouse.read(TEAMS.name), TEAMS)
+        return marts.team_match_results(marts.match_opponents(matches), teams)
 
 
 class TournamentCounts(StreamJob):

@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from matchyard.history.periods import status_changes
 from matchyard.operators.versions import current_rows
 from matchyard.plans import marts
-from matchyard.plans.loading import rejected_responses
+from matchyard.plans.loading import load_responses, rejected_responses
+from matchyard.plans.warehouse import Warehouse
 from matchyard.schemas import LEAGUES, MATCHES, RESPONSES, TEAMS
 from matchyard.sinks.folders import Folder
 from matchyard.sinks.tables import id_ranges
@@ -19,7 +20,7 @@ from matchyard.streaming import matches as live
 from matchyard.streaming.jobs import read_arrivals
 from tests.support.compare import assert_rows
 from tests.support.folders import odd_history
-from tests.support.rows import day, frame, played, response
+from tests.support.rows import day, frame, played, response, responses
 
 SMALL_RANGES = id_ranges("match_id", span=200)
 
@@ -107,6 +108,16 @@ def test_a_newer_version_withdraws_rows_also_if_its_batch_comes_twice(spark, war
         assert job.read().isEmpty()
 
 
+@pytest.mark.parametrize("history_is_one_file", [True, False])
+def test_a_raw_table_is_followed_from_its_history_on(spark, odd_dir, tmp_path, history_is_one_file):
+    frame(spark, MATCHES, [{"match_id": 1}]).write.parquet(f"{tmp_path}/raw_matches.parquet")
+    warehouse = Warehouse.scratch(spark, odd_dir if history_is_one_file else str(tmp_path))
+    load_responses(warehouse, MATCHES.name, responses(spark, response(1, "matches", [{"id": 999}])))
+    job = live.LatestMatches(warehouse)
+    job.catch_up()
+    assert_rows(job.read(), current_rows(warehouse.read(MATCHES.name), MATCHES))
+
+
 def test_a_version_is_passed_on_once_however_late_it_returns(spark, warehouse, inbox):
     running, finished = {"match_status": "running"}, {"match_status": "finished"}
     assert live.DistinctVersions(warehouse).read().isEmpty()
@@ -128,11 +139,10 @@ def test_each_row_counts_in_seven_windows_however_late_it_is(warehouse, inbox):
 
 def test_a_late_row_joins_two_load_runs(spark, warehouse):
     raw = warehouse.raw(LEAGUES.name)
-    stream = ingest.load_stamps({LEAGUES.name: read_arrivals(spark, raw.folder.path, raw.schema)})
     last = day(minutes=90, microseconds=1)
     for stamps, runs in (([day(), day(minutes=60), last, None], 3), ([day(minutes=30)], 2)):
         raw.append(frame(spark, LEAGUES, [{"ingested_at": stamp} for stamp in stamps]))
-        ingest.LoadRuns(warehouse).catch_up(stream)
+        ingest.LoadRuns(warehouse).catch_up()
         assert ingest.LoadRuns(warehouse).read().count() == runs
     assert_rows(
         ingest.LoadRuns(warehouse).read(),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchyard import cli
 from matchyard.plans import loading
-from matchyard.plans.build import attach_models, build_models, report_build
+from matchyard.plans.build import attach_stored, build_models, report_build
 from matchyard.plans.daily import RUNS, run_daily
 from matchyard.plans.merge import CurrentTable
 from matchyard.plans.models import MODELS, select_models
@@ -20,7 +20,8 @@ from matchyard.schemas import LEAGUES, MATCHES, ROSTERS, TEAMS, TOURNAMENTS
 from matchyard.sources.plain_sql import LOAD_OUTCOMES
 from matchyard.sources.tables import read_table
 from tests.support.compare import assert_rows, run_sql
-from tests.support.rows import day, frame, response, responses
+from tests.support.folders import write_folder
+from tests.support.rows import day, frame, played, response, responses
 
 
 def test_each_response_loads_once_in_whatever_order_it_is_offered(spark, warehouse):
@@ -95,11 +96,12 @@ def test_a_view_follows_appends_and_a_table_waits_for_the_next_build(spark, ware
 
 def test_a_warehouse_is_reopened_from_its_files_alone(spark, odd_dir):
     first = Warehouse.scratch(spark, odd_dir)
-    build_models(first, ["dim_leagues"])
+    report_build(first, build_models(first, ["dim_leagues"]))
     reopened = Warehouse(spark, first.root.path, f"{first.name}_again")
-    assert "dim_teams" not in attach_models(reopened)
+    assert "dim_teams" not in attach_stored(reopened)
     for model in ("stg_leagues", "dim_leagues"):
         assert_rows(reopened.read(model), first.read(model))
+    assert spark.table(f"{reopened.name}_audit.builds").count() == 2
 
 
 def test_a_warehouse_refuses_another_history_or_place(spark, warehouse, odd_dir, tmp_path):
@@ -195,6 +197,13 @@ def test_the_command_line_takes_json_files_to_tested_models(spark, tmp_path, cap
     assert_rows(spark.table("by_command_raw.raw_teams").select("team_id"), [(1,), (2,)])
 
 
+def test_the_command_line_streams_a_table_from_the_raw_tables(spark, tmp_path, capsys):
+    tables = {"raw_matches": [played(1, 2)], "raw_teams": [{"team_id": 2, "team_acronym": "TWO"}]}
+    place = [f"{tmp_path}/root", "--name", "streamed", "--history", write_folder(tmp_path, tables)]
+    assert cli.main(["stream", *place, "live_team_match_results"]) == 0
+    assert "TWO" in capsys.readouterr().out
+
+
 def test_the_command_line_writes_a_query_result(spark, odd_dir, tmp_path):
     assert cli.main(["query", "raw_row_counts", odd_dir, "--output", f"{tmp_path}/counts"]) == 0
     assert spark.read.parquet(f"{tmp_path}/counts").count() == 5
