@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchyard.operators.joins import having_keys, lookup
 from matchyard.operators.timeline import Timeline
-from matchyard.runtime import spool
+from matchyard.runtime import shuffle_partitions, spool
 
 # A group of equal sets is paired up in parts of about this many, each part by its own join key.
 COPIES_PER_PART = 100
@@ -102,6 +102,7 @@ def _search(ranked: DataFrame, threshold: float) -> DataFrame:
 
 
 def _for_all_copies(pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    """Few rows can yield many here, which Spark cannot foresee, so they are spread by hand."""
     parts = f"ceil(copies / {COPIES_PER_PART})"
     firsts = owners.selectExpr("original AS small", "owner AS a")
     seconds = owners.selectExpr(
@@ -110,6 +111,7 @@ def _for_all_copies(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     return (
         pairs.join(seconds.select("large", "part").distinct(), "large")
         .join(firsts, "small")
+        .repartition(shuffle_partitions(pairs.sparkSession), "large", "part")
         .join(seconds, ["large", "part"])
         .where("small != large OR a < b")
         .selectExpr("least(a, b) AS owner_a", "greatest(a, b) AS owner_b", "shared", "similarity")

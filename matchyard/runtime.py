@@ -123,10 +123,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal out a scan by `key` before costly work per row, if it has too few splits for the cores.
 
-    A large input has splits enough and is not shuffled.
+    A large input has splits enough and is not shuffled. A small one is cut only a few times finer,
+    so that a large cluster does not turn it into thousands of tiny files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(min(cores, 4 * splits), key) if 0 < 2 * splits <= cores else scan
 
 
 def small_frame(

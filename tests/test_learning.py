@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matchyard.analytics.plain_sql import TEAM_RESULTS
 from matchyard.learning import durations, queries, segments, volume, winners
 from matchyard.plans.plain_sql import STG_MATCHES
 from matchyard.runtime import small_frame
@@ -71,6 +72,46 @@ def test_predictions_do_not_see_the_outcome_of_the_matches_they_are_for(
     assert predictions(1, 10) == predictions(2, 500) != []
 
 
+@pytest.mark.parametrize(
+    ("query", "expected", "is_valid"),
+    [
+        (
+            queries.match_winner_prediction,
+            f"""
+            SELECT match_id, team_id, opponent_id, is_winner FROM ({TEAM_RESULTS})
+            WHERE slot = 1 AND team_id <> opponent_id AND winner_id IN (team_id, opponent_id)
+              AND scheduled_at >= '{queries.CUTOFF}'
+            """,
+            lambda probability: 0 < probability < 1,
+        ),
+        (
+            queries.match_duration_prediction,
+            f"""
+            SELECT match_id, floor(epoch(end_at - begin_at))::BIGINT FROM ({STG_MATCHES})
+            WHERE match_status = 'finished' AND end_at > begin_at
+              AND scheduled_at >= '{queries.CUTOFF}'
+            """,
+            lambda seconds: seconds > 0,
+        ),
+        (
+            queries.team_segments,
+            f"""
+            SELECT team_id, count(*), avg(is_winner::INT), count(DISTINCT tournament_id)
+            FROM ({TEAM_RESULTS}) GROUP BY team_id HAVING count(*) >= 5
+            """,
+            lambda segment: segment in range(5),
+        ),
+    ],
+    ids=["winners", "durations", "segments"],
+)
+def test_odd_rows_get_a_valid_estimate_beside_exact_facts(
+    spark, odd_dir, query, expected, is_valid
+):
+    rows = query(spark, odd_dir).collect()
+    assert rows and all(is_valid(row[-1]) for row in rows)
+    assert_rows([row[:-1] for row in rows], run_sql(odd_dir, expected).fetchall())
+
+
 def test_segments_explain_most_of_the_spread(spark, sample_dir):
     teams = queries.team_segments(spark, sample_dir).toPandas().set_index("segment")
     points = teams.assign(played=np.log(teams.played), tournaments=np.log1p(teams.tournaments))
