@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +18,8 @@ TEAM_ATTRIBUTES = ("team_name", "team_acronym", "team_slug", "team_location")
 
 def _changes(history: DataFrame, table: RawTable, tracked: Sequence[str], number: str) -> Timeline:
     """Each record's first load, and every load that found its `tracked` columns changed."""
-    loads = last_row_per_stamp(history, table, tracked)
-    in_order = Timeline.of(loads, table.key, ["ingested_at"], sized_by=history)
-    return in_order.run_starts(number, tracked)
+    per_load = partial(last_row_per_stamp, table=table, columns=tracked)
+    return Timeline.of(history, table.key, ["ingested_at"], per_load).run_starts(number, tracked)
 
 
 def team_periods(teams: DataFrame) -> DataFrame:

@@ -63,8 +63,11 @@ def _with_originals(sets: DataFrame, min_size: int) -> DataFrame:
 def _rarest_first(sets: DataFrame, sizes: DataFrame) -> DataFrame:
     """The sets in `sizes`, with how many of its members are `remaining` from each one on."""
     popularity = sets.groupBy("member").agg(F.expr("count(*) AS popularity"))
-    described = lookup(lookup(sets, sizes, ["owner"], "inner"), popularity, ["member"], "inner")
-    in_order = Timeline.of(described, ["owner"], ["popularity", "member"], sized_by=sets)
+
+    def describe(rows: DataFrame) -> DataFrame:
+        return lookup(lookup(rows, sizes, ["owner"], "inner"), popularity, ["member"], "inner")
+
+    in_order = Timeline.of(sets, ["owner"], ["popularity", "member"], describe)
     numbered = in_order.running_totals(place="1").rows()
     return numbered.selectExpr("owner", "member", "size", "size - place + 1 AS remaining")
 

@@ -55,25 +55,25 @@ class Timeline:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        sized_by: DataFrame | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> Timeline:
         """Order `rows`, which are read more than once and so had best be stored.
 
-        Keys are counted in `sized_by` instead, if that is cheaper to read and has about the same
-        rows per key. Only as many keys as there are shuffle tasks can exceed a task's fair share
-        of the rows, so no more than that are ever treated as hot.
+        Only as many keys as there are shuffle tasks can exceed a task's fair share of the rows, so
+        no more than that are ever treated as hot. `prepare` may thin out or enrich the rows of each
+        key before they are ordered. It runs after the counting, and so only once on any row.
         """
         spark = rows.sparkSession
         threshold = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
         tasks = shuffle_partitions(spark)
-        sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
+        sizes = rows.groupBy(*keys).count()
         largest = sizes.where(f"count > {threshold}").orderBy(F.desc("count")).take(tasks)
         if not largest:
-            return cls(keys, order, rows, None)
+            return cls(keys, order, prepare(rows), None)
         hot_keys = F.broadcast(small_frame(spark, largest, sizes.schema))
-        hot_rows = having_keys(rows, hot_keys, keys)
+        hot_rows = prepare(having_keys(rows, hot_keys, keys))
         hot = sorted_blocks(hot_rows, ascending(*keys, *order), tasks * BLOCKS_PER_TASK)
-        return cls(keys, order, lacking_keys(rows, hot_keys, keys), hot)
+        return cls(keys, order, prepare(lacking_keys(rows, hot_keys, keys)), hot)
 
     def rows(self) -> DataFrame:
         if self.hot is None:

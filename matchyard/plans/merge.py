@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from matchyard.operators.joins import having_keys
 from matchyard.operators.versions import latest_per_key
+from matchyard.runtime import spool
 from matchyard.schemas import RawTable
 from matchyard.sinks.folders import Folder
 from matchyard.sinks.tables import KeyedTable, id_ranges
@@ -31,7 +33,19 @@ class CurrentTable(KeyedTable):
         super().__init__(folder, schema, table.key, partition or id_ranges(table.key[0]))
 
     def merge(self, delivery: DataFrame) -> None:
-        """Merge `delivery` in one step, reading and writing only the partitions it touches."""
-        if touched := self.partitions_of(delivery):
-            together = self.read(touched).unionByName(delivery.select(*self.schema.names))
-            self.replace(touched, latest_per_key(together, self.key, self.order))
+        """Merge `delivery` in one step. Only partitions to which it brings news are rewritten."""
+        delivery = delivery.select(*self.schema.names)
+        touched = self.partitions_of(delivery)
+        if self.version:
+            self.upsert(spool(self._news(delivery, self.read(touched))))
+        else:
+            self.append(latest_per_key(delivery, self.key, self.order), touched)
+
+    def _news(self, delivery: DataFrame, stored: DataFrame) -> DataFrame:
+        """The delivered rows that become current; on a tie the stored row stays."""
+        rivals = having_keys(stored, delivery.select(*self.key).distinct(), self.key)
+        both = rivals.selectExpr("*", "true AS _stored").unionByName(
+            delivery.selectExpr("*", "false AS _stored")
+        )
+        winners = latest_per_key(both, self.key, [*self.order, "_stored"])
+        return winners.where("NOT _stored").drop("_stored")

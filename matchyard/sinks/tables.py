@@ -254,9 +254,10 @@ class KeyedTable(_VersionedTable):
     def replace(
         self, partitions: Sequence[str], rows: DataFrame, notes: Mapping[str, Any] | None = None
     ) -> None:
-        """Swap all rows of some partitions for `rows`, in one step."""
-        regroup = len(partitions) > self.FEW_PARTITIONS
-        self._write(partitions, conform(rows, self.schema), notes, regroup)
+        """Swap all rows of some partitions for `rows`, which belong in them, in one step."""
+        if partitions or notes:
+            regroup = len(partitions) > self.FEW_PARTITIONS
+            self._write(partitions, conform(rows, self.schema), notes, regroup)
 
     def _write(
         self,

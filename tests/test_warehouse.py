@@ -146,9 +146,10 @@ def test_a_late_or_replayed_delivery_never_undoes_newer_data(spark, warehouse):
     table = CurrentTable(warehouse.folder("current"), TEAMS)
     newer = {"team_id": 1, "team_name": "New", "ingested_at": day(2)}
     older = {"team_id": 1, "team_name": "Old", "team_acronym": "O", "ingested_at": day(1)}
-    for delivery in ([newer], [older, {"team_name": "Nobody"}], [], [older]):
+    for delivery in ([newer], [older, {"team_name": "Nobody"}], [], [older, newer]):
         table.merge(frame(spark, TEAMS, delivery))
     assert_rows(table.read(), frame(spark, TEAMS, [newer, {"team_name": "Nobody"}]))
+    assert table.version == 2
 
 
 def test_refreshes_end_up_where_a_rebuild_does(spark, warehouse, odd_dir):
