@@ -12,7 +12,7 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 # An ISO 8601 date or date and time; the group captures everything before the zone suffix.
 ISO_TIME = (
-    r"^(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?))"
+    r"^(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?))"
     r"(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
 
@@ -24,7 +24,7 @@ def from_text(text: str, data_type: DataType) -> str:
     if isinstance(data_type, LongType):
         text = f"IF({text} RLIKE r'{WHOLE_NUMBER}', {text}, NULL)"
     elif isinstance(data_type, TimestampNTZType):
-        text = f"regexp_extract({text}, r'{ISO_TIME}', 1)"
+        text = f"replace(regexp_extract({text}, r'{ISO_TIME}', 1), ',', '.')"
     return f"try_cast({text} AS {data_type.simpleString()})"
 
 

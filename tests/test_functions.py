@@ -27,6 +27,7 @@ def applied(spark, function, texts):
             TIME,
             {
                 "2024-02-29T23:59:59-05:00": datetime(2024, 2, 29, 23, 59, 59),
+                "2025-01-01T00:00:00,5Z": datetime(2025, 1, 1, microsecond=500_000),
                 "2025-03-09 02:30": datetime(2025, 3, 9, 2, 30),
             },
             ["", "2025", "now", "2025-02-29T00:00:00Z", "2025-01-01T25:00:00Z"],
