@@ -192,8 +192,8 @@ class KeyedTable(_VersionedTable):
     # Beyond this many partitions, rows are regrouped so that not every task writes to all of them.
     FEW_PARTITIONS = 8
 
-    # The most folders that one partition is made of.
-    MAX_FOLDERS = 32
+    # A partition that has come to be in this many folders or files is gathered when next written.
+    MAX_PIECES = 32
 
     def __init__(self, folder: Folder, schema: StructType, key: Sequence[str], partition: str):
         super().__init__(folder)
@@ -240,7 +240,7 @@ class KeyedTable(_VersionedTable):
         A partition that many appends have scattered is gathered in the same step.
         """
         made_of = self._latest["folders"]
-        scattered = [name for name in made_of if len(made_of[name]) >= self.MAX_FOLDERS]
+        scattered = [name for name in made_of if len(made_of[name]) >= self.MAX_PIECES]
         together = self.read(scattered).unionByName(conform(rows, self.schema))
         regroup = partitions is None or len({*partitions, *scattered}) > self.FEW_PARTITIONS
         self._write(scattered, together, None, regroup)
@@ -256,7 +256,9 @@ class KeyedTable(_VersionedTable):
     ) -> None:
         """Swap all rows of some partitions for `rows`, which belong in them, in one step."""
         if partitions or notes:
-            regroup = len(partitions) > self.FEW_PARTITIONS
+            files = len(self.read(partitions).inputFiles())
+            is_scattered = files >= self.MAX_PIECES * len(partitions)
+            regroup = is_scattered or len(partitions) > self.FEW_PARTITIONS
             self._write(partitions, conform(rows, self.schema), notes, regroup)
 
     def _write(

@@ -118,6 +118,21 @@ def test_a_raw_table_is_followed_from_its_history_on(spark, odd_dir, tmp_path, h
     assert_rows(job.read(), current_rows(warehouse.read(MATCHES.name), MATCHES))
 
 
+def test_a_running_stream_works_off_a_backlog_in_several_batches(spark, warehouse, inbox):
+    for number, status in enumerate(["not_started", "finished"]):
+        version = {"match_status": status, "ingested_at": day(number)}
+        inbox.deliver([{"match_id": 1, "tournament_id": 5, **version}])
+    stream = read_arrivals(spark, str(inbox.folder), MATCHES.schema, max_batch_bytes=1)
+    job = live.TournamentCounts(warehouse)
+    running = job.start(stream, every="1 second")
+    try:
+        running.processAllAvailable()
+        assert running.lastProgress.batchId >= 1
+    finally:
+        running.stop()
+    assert_rows(job.read(), [(5, 1, 1, 0)])
+
+
 def test_a_version_is_passed_on_once_however_late_it_returns(spark, warehouse, inbox):
     running, finished = {"match_status": "running"}, {"match_status": "finished"}
     assert live.DistinctVersions(warehouse).read().isEmpty()

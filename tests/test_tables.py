@@ -81,11 +81,12 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert before.count() == 5
 
 
-def test_many_appends_do_not_scatter_a_partition(spark, warehouse):
+@pytest.mark.parametrize("write", [KeyedTable.append, KeyedTable.upsert])
+def test_many_writes_do_not_scatter_a_partition(spark, warehouse, write):
     table = keyed(warehouse)
-    table.MAX_FOLDERS = 2
+    table.MAX_PIECES = 2
     for start in range(3):
-        table.append(numbered(spark, start, start + 1))
+        write(table, numbered(spark, start, start + 1))
     assert_rows(table.read(), numbered(spark, 0, 3))
     assert len(table.read().inputFiles()) == 1
 
