@@ -4,7 +4,8 @@ Adaptive execution broadcasts the lookup side if its measured size allows, and o
 oversized shuffle partition into several tasks. It does the latter only if both sides come
 straight from a shuffle, which is not so when the lookup side has just been grouped or
 deduplicated by the join key, as ours nearly always have. Null-safe equality hashes the key
-differently and so gives the small side that shuffle.
+differently and so gives the small side that shuffle. A small side that itself comes from one of
+these joins on the same key has to be stored first.
 """
 
 from __future__ import annotations

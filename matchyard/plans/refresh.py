@@ -86,7 +86,7 @@ class ActivityMart:
             self._growth(table, taken_in[table.name], now[table.name]) for table in SOURCES
         )
         fetched = spool(tournaments.before_and_after(marts.TOURNAMENT_COLUMNS)[1])
-        newcomers = lacking_keys(fetched, self.read(), _KEY)
+        newcomers = spool(lacking_keys(fetched, self.read(), _KEY))
         mentioned = [rows.select(*_KEY) for rows in (fetched, rosters.new)]
         moves = spool(marts.add_counts(_match_moves(matches, newcomers), *mentioned))
 
