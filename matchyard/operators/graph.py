@@ -5,8 +5,6 @@ No step gathers the neighbours of a node, so a node with a large share of all ed
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,24 +12,26 @@ from matchyard.operators.joins import lookup
 from matchyard.operators.reshape import union_all, unpivot_slots
 from matchyard.runtime import iterate, small_frame, spool
 
+# Passes that keep one random order finish a hub off; a new order each time would only halve it.
+PASSES_PER_ORDER = 3
+
 
-def connected_components(links: DataFrame, small_remainder: int = 50_000) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For `links(a, b)`: each `node`, the smallest node of its `component`, and that one's `size`.
 
     A link with a null end, or from a node to itself, only says that the node exists. The graph is
-    contracted at random (Bögeholz, Brand and Todor, 2020), which takes a logarithmic number of
-    passes however long its chains are. The last passes would each run jobs over a handful of rows,
-    so once at most `small_remainder` edges are counted, those are joined up directly.
+    contracted at random (Bögeholz, Brand and Todor, 2020) until no edge is left, which takes a
+    logarithmic number of passes however long its chains are.
     """
     edges = spool(_undirected(links))
     contractions = []
-    while not contractions or edges.count() > small_remainder:
-        leaders = spool(_leaders(edges, seed=len(contractions)))
+    while not contractions or not edges.isEmpty():
+        leaders = spool(_leaders(edges, seed=len(contractions) // PASSES_PER_ORDER))
         contractions.append(leaders)
         contracted = _follow(_follow(edges, leaders, "a"), leaders, "b")
         edges = spool(_undirected(contracted.where("a != b")))
 
-    labels = small_frame(links.sparkSession, _union_find(edges.collect()), leaders.schema)
+    labels = contractions.pop()
     for earlier in reversed(contractions):
         labels = _follow(earlier, labels, "leader")
     labels = spool(labels)
@@ -55,19 +55,6 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
 
 
-def _union_find(edges: Iterable[tuple[Hashable, Hashable]]) -> list[tuple[Hashable, Hashable]]:
-    parents: dict[Hashable, Hashable] = {}
-
-    def root(node: Hashable) -> Hashable:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = node = parents[parent]
-        return node
-
-    for a, b in edges:
-        parents[root(a)] = root(b)
-    return [(node, root(node)) for node in parents]
-
-
 def _follow(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
     led = lookup(rows, leaders.toDF(column, "_next"), [column])

@@ -132,12 +132,11 @@ def test_similar_sets_are_all_found(spark, threshold):
     assert_rows(found, [pair for pair in expected if pair[-1] >= threshold])
 
 
-@pytest.mark.parametrize("small_remainder", [0, 30])
-def test_components_follow_long_chains_and_keep_lone_nodes(spark, small_remainder):
+def test_components_follow_long_chains_and_keep_lone_nodes(spark):
     chain = random.Random(4).sample(range(100), 100)
     star = [(500, node) for node in range(400, 440)]
     links = [*zip(chain, chain[1:]), *star, *star, (900, 900), (None, 901), (None, None)]
-    found = connected_components(small_frame(spark, links, "a long, b long"), small_remainder)
+    found = connected_components(small_frame(spark, links, "a long, b long"))
     assert_rows(found, by_hand.components(links))
 
 
