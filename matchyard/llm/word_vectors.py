@@ -71,22 +71,28 @@ def learn_vectors(
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """A row per text: the mean and the spread of its word vectors, and the log of their number."""
+    """A row per text, pooled from the vectors of all its words.
+
+    It holds their mean, their spread, how alike neighbouring ones are, and the log of their number.
+    """
     words, offsets = _slots(texts, len(vectors))
     sums, squares = np.zeros((2, len(texts), vectors.shape[1]))
+    likeness = np.zeros((len(texts), 1))
     for row, (first, end) in enumerate(pairwise(offsets.tolist())):
         for start in range(first, end, _WORDS_PER_STEP):
-            some = vectors.take(words[start : min(start + _WORDS_PER_STEP, end)], axis=0)
+            with_next = vectors.take(words[start : min(start + _WORDS_PER_STEP + 1, end)], axis=0)
+            some = with_next[:_WORDS_PER_STEP]
             sums[row] += np.einsum("ij->j", some)
             squares[row] += np.einsum("ij,ij->j", some, some)
+            likeness[row] += np.einsum("ij,ij", with_next[:-1], with_next[1:])
     counts = np.diff(offsets)[:, None]
-    means = sums / np.maximum(counts, 1)
-    spreads = np.sqrt(np.maximum(squares / np.maximum(counts, 1) - means**2, 0))
-    return np.hstack([means, spreads, np.log1p(counts)]).astype(np.float32)
+    means, squares, likeness = (part / np.maximum(counts, 1) for part in (sums, squares, likeness))
+    spreads = np.sqrt(np.maximum(squares - means**2, 0))
+    return np.hstack([means, spreads, likeness, np.log1p(counts)]).astype(np.float32)
 
 
 def pooled_width(vectors: np.ndarray) -> int:
-    return 2 * vectors.shape[1] + 1
+    return 2 * vectors.shape[1] + 2
 
 
 def _slots(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
