@@ -49,20 +49,29 @@ class TemplateTree:
         path = F.xxhash64(F.size(tokens), self.masked(tokens, self.leading_tokens))
         return F.when(F.size(tokens) > 0, path)
 
-    def template(self, fields: Column) -> Column:
-        """The template of a line, from the `token` and `support` of each `place` in order."""
-        rest = F.filter(fields, lambda field: field["place"] >= self.leading_tokens)
-        needed = F.ceil(F.size(rest) * self.similarity).cast("int")
-        cutoff = F.get(F.sort_array(rest["support"], asc=False), needed - 1)
+    def template(self, tokens: Column, agreed: Column) -> Column:
+        """The template of a line, given the `support` of each `place` where other lines agree.
 
-        def generalised(least: Column) -> Column:
-            def token(field: Column) -> Column:
-                constant = (field["place"] < self.leading_tokens) | (field["support"] >= least)
-                return F.when(constant, field["token"]).otherwise(WILDCARD)
+        If they agree in too few places, the line is its own template.
+        """
+        rest = F.size(tokens) - self.leading_tokens
+        needed = self.leading_tokens + F.ceil(rest * self.similarity).cast("int")
+        cutoff = F.get(F.sort_array(agreed["support"], asc=False), needed - 1)
+        best = bind(cutoff, lambda least: F.filter(agreed, lambda one: one["support"] >= least))
 
-            return F.array_join(F.transform(fields, token), " ")
+        def field(place: Column, token: Column) -> Column:
+            return F.struct(place.alias("place"), token.alias("token"))
 
-        return bind(cutoff, generalised)
+        def generalised(constant: Column) -> Column:
+            variable = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), constant)
+            fields = F.concat(
+                F.transform(constant, lambda place: field(place, F.get(tokens, place))),
+                F.transform(variable, lambda place: field(place, F.lit(WILDCARD))),
+            )
+            return F.sort_array(fields)["token"]
+
+        chosen = F.when(cutoff.isNull(), tokens).otherwise(bind(best["place"], generalised))
+        return F.array_join(chosen, " ")
 
 
 def recurring_templates(
@@ -153,24 +162,29 @@ def _templated_lines(keyed: DataFrame, min_documents: int, tree: TemplateTree) -
 
     their_texts = F.explode(bind(_lines(), lambda lines: _pick(lines, "numbers")))
     wanted = keyed.join(_numbers_by_document(candidates), "key").select(their_texts.alias("line"))
-    return lookup(candidates, _templates(wanted.distinct(), tree), ["leaf", "line_hash"], "inner")
+    return lookup(candidates, _templates(wanted, tree), ["leaf", "line_hash"], "inner")
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Generalise distinct lines. A token's `support` is how many lines of its leaf agree on it."""
     tokens = F.col("tokens")
-    fields = (
-        lines.select(F.xxhash64("line").alias("line_hash"), words("line").alias("tokens"))
+    parsed = (
+        lines.withColumn("line_hash", F.xxhash64("line"))
+        .dropDuplicates(["line_hash"])
+        .select("line_hash", words("line").alias("tokens"))
         .withColumns({"leaf": tree.leaf(tokens), "tokens": tree.masked(tokens, F.size(tokens))})
-        .select("leaf", "line_hash", F.posexplode_outer(tokens).alias("place", "token"))
-        .withColumn("field", F.xxhash64("leaf", "place", "token"))
     )
-    agreed = fields.groupBy("field").count().where("count > 1")
-    described = F.struct("place", "token", F.coalesce("count", F.lit(1)).alias("support"))
+    fields = parsed.select("*", F.posexplode_outer(tokens).alias("place", "token")).select(
+        "line_hash", "place", F.xxhash64("leaf", "place", "token").alias("field")
+    )
+    supports = fields.groupBy("field").agg(F.count("*").alias("support")).where("support > 1")
+    agreements = (
+        lookup(fields, supports, ["field"], "inner")
+        .groupBy("line_hash")
+        .agg(F.collect_list(F.struct("place", "support")).alias("agreed"))
+    )
     return (
-        lookup(fields, agreed, ["field"])
-        .groupBy("leaf", "line_hash")
-        .agg(F.sort_array(F.collect_list(described)).alias("fields"))
-        .select("leaf", "line_hash", tree.template(F.col("fields")).alias("template"))
+        parsed.join(agreements, "line_hash", "left")
+        .select("leaf", "line_hash", tree.template(tokens, F.col("agreed")).alias("template"))
         .withColumn("template_id", F.struct("leaf", F.xxhash64("template")))
     )
