@@ -17,6 +17,9 @@ from matchyard.runtime import shuffle_partitions, spool
 # A group of equal sets is paired up in parts of about this many, each part by its own join key.
 COPIES_PER_PART = 100
 
+# Likewise, the sets that have one member among their first few are joined in blocks of this many.
+OWNERS_PER_BLOCK = 100
+
 
 def common_members(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Each row of `pairs(small, large, ...)` once per `member` that both owners have.
@@ -76,7 +79,7 @@ def _search(ranked: DataFrame, threshold: float) -> DataFrame:
     """Prefix and position filtering (Xiao, Wang, Lin and Yu, 2008), then an exact count.
 
     With members ordered from rare to common, two similar sets must agree on one of their first few.
-    A popular member comes last and pairs up nothing.
+    A popular member comes last and mostly pairs up nothing.
     """
     # Whole numbers keep a pair that lies exactly on the threshold.
     part, whole = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
@@ -92,7 +95,7 @@ def _search(ranked: DataFrame, threshold: float) -> DataFrame:
     )
     pair = ["small", "large", "small_size", "large_size"]
     candidates = (
-        small.join(large, "member")
+        _join_by_member(small, large)
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(enough("least(small_remaining, large_remaining)"))
         .select(*pair)
@@ -104,6 +107,22 @@ def _search(ranked: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _join_by_member(small: DataFrame, large: DataFrame) -> DataFrame:
+    """Where sets are drawn from one small pool, even the rarest member is popular.
+
+    The `large` owners of each member are therefore cut into blocks, which go to different tasks.
+    """
+    tasks, key = shuffle_partitions(small.sparkSession), ["member", "block"]
+    blocks = large.groupBy("member").agg(F.expr(f"ceil(count(*) / {OWNERS_PER_BLOCK}) AS blocks"))
+
+    def dealt(side: DataFrame, block: str) -> DataFrame:
+        sized = lookup(side, blocks, ["member"], "inner")
+        return sized.withColumn("block", F.expr(block)).drop("blocks").repartition(tasks, *key)
+
+    to_every_block = dealt(small, "explode(sequence(0, blocks - 1))")
+    return to_every_block.join(dealt(large, "pmod(xxhash64(large), blocks)"), key)
+
+
 def _for_all_copies(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     """Few rows can yield many here, which Spark cannot foresee, so they are spread by hand."""
     parts = f"ceil(copies / {COPIES_PER_PART})"

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchyard.operators import numbering
+from matchyard.operators import sets as set_operators
 from matchyard.operators.graph import connected_components, page_rank
 from matchyard.operators.joins import lookup
 from matchyard.operators.percentiles import exact_percentiles
 from matchyard.operators.sets import similar_sets
 from matchyard.operators.timeline import Timeline
 from matchyard.operators.versions import current_rows, latest_per_key
-from matchyard.runtime import small_frame
+from matchyard.runtime import PARTITIONS_SETTING, small_frame
 from matchyard.schemas import LEAGUES, MATCHES
 from matchyard.sources.tables import read_current
 from tests.support import by_hand
@@ -132,6 +133,25 @@ def test_similar_sets_are_all_found(spark, threshold):
     assert_rows(found, [pair for pair in expected if pair[-1] >= threshold])
 
 
+def test_the_pairs_of_a_popular_member_are_made_by_several_tasks(spark, configure, monkeypatch):
+    joined, join = [], set_operators._join_by_member
+
+    def recorded(*sides):
+        joined.append(join(*sides))
+        return joined[-1]
+
+    configure(PARTITIONS_SETTING, "8")
+    monkeypatch.setattr(set_operators, "OWNERS_PER_BLOCK", 10)
+    monkeypatch.setattr(set_operators, "_join_by_member", recorded)
+    fields = [set(random.Random(seed).sample(range(30), 12)) for seed in range(200)]
+    rows = [(owner, member) for owner, field in enumerate(fields) for member in field]
+    found = similar_sets(small_frame(spark, rows, "owner long, member long"), 0.5)
+    overlaps = [(a, b, len(fields[a] & fields[b])) for a, b in combinations(range(200), 2)]
+    assert_rows(found.drop("similarity"), [pair for pair in overlaps if pair[-1] >= 8])
+    placed = joined[0].select("member", F.spark_partition_id().alias("task")).distinct()
+    assert placed.groupBy("member").count().agg(F.max("count")).first()[0] >= 3
+
+
 def test_components_follow_long_chains_and_keep_lone_nodes(spark):
     chain = random.Random(4).sample(range(100), 100)
     star = [(500, node) for node in range(400, 440)]
