@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchyard.analytics.results import sides
@@ -17,6 +17,8 @@ from matchyard.operators.versions import current_rows
 from matchyard.runtime import side_by_side, spool
 from matchyard.schemas import TEAMS
 
+_SECOND_SIGNALS = ("team_slug", "team_acronym", "team_location")
+
 
 def duplicate_names(teams: DataFrame) -> DataFrame:
     """The current teams that share their name, apart from case and spacing, with another."""
@@ -33,17 +35,22 @@ def _sharing(teams: DataFrame, key: str) -> DataFrame:
     return lookup(teams, groups.where("group_size > 1"), [key], "inner")
 
 
-def resolve_clubs(raw_teams: DataFrame, matches: DataFrame, rosters: DataFrame) -> DataFrame:
+def resolve_clubs(
+    raw_teams: DataFrame, matches: DataFrame, rosters: DataFrame, max_holders: int = 6
+) -> DataFrame:
     """Map every team id to a `club_id`, the smallest id of the same club.
 
-    Two ids are linked by a clue that both have:
+    A name alone links nobody. Two ids are linked by a clue that both have:
 
-    * a name that each has had at some time, in the team table or a roster, however spelled;
+    * a name that each has had at some time, in the team table or a roster, however spelled,
+      together with a slug, an acronym or a location that each has had;
     * current names that differ only in filler words, one location, and a common opponent.
 
-    Links chain, which follows a club across rebrands. A club does not play itself, so a clue that
-    two opponents share proves nothing, and a chain that joins two opponents is undone. Ids are
-    linked to the first holder of a clue, never pair by pair, so a very common name is harmless.
+    A name that more than `max_holders` ids have had is a placeholder or a commonplace and proves
+    nothing. Nor does a clue that two opponents share, since a club does not play itself.
+
+    Links chain, which follows a club across rebrands. Where a chain joins two opponents, those two
+    ids stand alone and the others keep their links.
     """
     known = raw_teams.where("team_id IS NOT NULL")
     meetings = sides(matches).where("team_id != opponent_id").select("team_id", "opponent_id")
@@ -54,13 +61,15 @@ def resolve_clubs(raw_teams: DataFrame, matches: DataFrame, rosters: DataFrame)
     jobs = {name: partial(spool, rows) for name, rows in inputs.items()}
     teams, meetings = side_by_side(raw_teams.sparkSession, jobs).values()
 
-    all_clues = union_all([_name_clues(known, rosters, teams), _history_clues(teams, meetings)])
+    by_name = _name_clues(known, rosters, max_holders)
+    all_clues = union_all([by_name, _history_clues(teams, meetings, max_holders)])
     clues = spool(_sharing(spool(all_clues), "clue"))
     rivals = spool(_among(meetings, clues))
-    telling = lacking_keys(clues, _shared_by_rivals(clues, rivals), ["clue"])
-    clubs = connected_components(telling.selectExpr("team_id AS a", "first_team_id AS b"))
-    clubs = spool(clubs.toDF("team_id", "club_id", "club_size"))
-    upheld = lacking_keys(clubs, _playing_themselves(clubs, rivals), ["club_id"])
+    telling = spool(lacking_keys(clues, _shared_by_rivals(clues, rivals), ["clue"]))
+    upheld = _clubs(telling)
+    doubtful = spool(_playing_their_club(upheld, rivals))
+    if not doubtful.isEmpty():
+        upheld = _clubs(lacking_keys(telling, doubtful, ["team_id"]))
     return teams.join(upheld, "team_id", "left").selectExpr(
         "team_id",
         "team_name",
@@ -69,22 +78,35 @@ def resolve_clubs(raw_teams: DataFrame, matches: DataFrame, rosters: DataFrame)
     )
 
 
-def _name_clues(raw_teams: DataFrame, rosters: DataFrame, teams: DataFrame) -> DataFrame:
-    names = union_all(rows.select("team_id", "team_name") for rows in (raw_teams, rosters))
-    spelled = having_keys(names.distinct(), teams, ["team_id"]).select(
-        "team_id", spelling_key(F.col("team_name")).alias("clue")
-    )
-    return spelled.where("clue != ''").distinct()
+def _clubs(clues: DataFrame) -> DataFrame:
+    """Ids are linked to the first holder of a clue, never pair by pair."""
+    linked = _sharing(clues.select("team_id", "clue"), "clue")
+    clubs = connected_components(linked.selectExpr("team_id AS a", "first_team_id AS b"))
+    return spool(clubs.toDF("team_id", "club_id", "club_size"))
 
 
-def _history_clues(teams: DataFrame, meetings: DataFrame) -> DataFrame:
-    stem = F.nullif(stem_key(F.col("team_name")), F.lit(""))
-    home = F.nullif(F.upper(F.trim("team_location")), F.lit(""))
-    # The spaces keep these clues apart from name clues, which have none.
-    stems = teams.select("team_id", F.concat(stem, F.lit(" "), home).alias("stem"))
-    lookalikes = _sharing(stems, "stem").select("team_id", "stem")
-    return lookup(meetings, lookalikes, ["team_id"], "inner").selectExpr(
-        "team_id", "stem || ' ' || opponent_id AS clue"
+def _name_clues(raw_teams: DataFrame, rosters: DataFrame, max_holders: int) -> DataFrame:
+    names = union_all(rows.select("team_id", "team_name") for rows in (raw_teams, rosters))
+    spelled = names.distinct().select("team_id", spelling_key(F.col("team_name")).alias("name"))
+    held = spool(spelled.where("team_id IS NOT NULL AND name != ''").distinct())
+    namesakes = _sharing(held, "name").where(F.col("group_size") <= max_holders)
+
+    def signal(column: str) -> Column:
+        return F.concat(F.lit(f" {column} "), F.nullif(spelling_key(F.col(column)), F.lit("")))
+
+    each = F.explode(F.array_compact(F.array(*map(signal, _SECOND_SIGNALS)))).alias("signal")
+    signals = raw_teams.select("team_id", *_SECOND_SIGNALS).distinct().select("team_id", each)
+    backed = namesakes.join(signals.distinct(), "team_id")
+    return backed.selectExpr("team_id", "name || signal AS clue")
+
+
+def _history_clues(teams: DataFrame, meetings: DataFrame, max_holders: int) -> DataFrame:
+    stem = F.nullif(stem_key(F.col("team_name")), F.lit("")).alias("stem")
+    home = F.nullif(F.upper(F.trim("team_location")), F.lit("")).alias("home")
+    lookalikes = _sharing(teams.select("team_id", stem, home), "stem")
+    telling = lookalikes.where(f"group_size <= {max_holders} AND home IS NOT NULL")
+    return lookup(meetings, telling, ["team_id"], "inner").selectExpr(
+        "team_id", "concat_ws(' ', stem, home, opponent_id) AS clue"
     )
 
 
@@ -102,6 +124,7 @@ def _shared_by_rivals(clues: DataFrame, rivals: DataFrame) -> DataFrame:
     return common_members(rivals, held).selectExpr("member AS clue").distinct()
 
 
-def _playing_themselves(clubs: DataFrame, rivals: DataFrame) -> DataFrame:
+def _playing_their_club(clubs: DataFrame, rivals: DataFrame) -> DataFrame:
     held = clubs.selectExpr("team_id AS owner", "club_id AS member")
-    return common_members(rivals, held).selectExpr("member AS club_id").distinct()
+    both = "explode(array(small, large)) AS team_id"
+    return common_members(rivals, held).selectExpr(both).distinct()

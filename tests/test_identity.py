@@ -1,5 +1,8 @@
 """Deciding which team ids are one club. All club names are made up for the tests."""
 
+import random
+from itertools import combinations
+
 import pytest
 
 from matchyard.quality import queries
@@ -24,17 +27,33 @@ HISTORY = {
     30: (["Left"], None),
     31: (["Left", "Right"], None),
     32: (["Right"], None),
+    34: (["Up"], None),
+    35: (["Up", "Down", "Middle"], None),
+    36: (["Down"], None),
+    37: (["Middle"], None),
     40: ([None, "?!"], None),
     41: ([None, "?!"], None),
+    50: (["Phoenix"], "DE"),
+    51: (["Phoenix"], "BR"),
+    **{n: (["T.B.A.", f"Squad {n}"], ["DE", "BR", "SE", "KR"][n % 4]) for n in range(100, 140)},
     None: (["Night Owls"], None),
 }
-MEETINGS = [(10, 99), (99, 11), (12, 98), (13, 99), (20, 21), (30, 32), (1, 1)]
+SLUGS = {
+    **dict.fromkeys([1, 2, 3, 4], "owls"),
+    **dict.fromkeys([20, 21, 22, 23], "moles"),
+    **dict.fromkeys(range(30, 38), "sides"),
+    **dict.fromkeys(range(100, 140), "tba"),
+    50: "phoenix-berlin",
+    51: "phoenix-rio",
+}
+MEETINGS = [(10, 99), (99, 11), (12, 98), (13, 99), (20, 21), (30, 32), (34, 36), (1, 1)]
 
 
 @pytest.fixture(scope="module")
 def club_of(spark):
     teams = [
         {"team_id": team, "team_name": name, "team_location": home, "ingested_at": day(number)}
+        | {"team_slug": SLUGS.get(team)}
         for team, (names, home) in HISTORY.items()
         for number, name in enumerate(names)
     ]
@@ -64,6 +83,39 @@ def test_opponents_and_nameless_teams_are_never_one_club(club_of):
     assert all(club_of[team] == (team, 1) for team in (30, 31, 32, 40, 41))
 
 
+def test_a_name_needs_a_second_signal_and_a_placeholder_links_nobody(club_of):
+    assert all(club_of[team] == (team, 1) for team in (50, 51, *range(100, 140)))
+
+
+def test_one_bad_link_does_not_dissolve_the_rest_of_a_club(club_of):
+    assert [club_of[team] for team in (34, 35, 36, 37)] == [(34, 1), (35, 2), (36, 1), (35, 2)]
+
+
+def test_planted_duplicates_are_found_among_unrelated_namesakes(spark):
+    chance = random.Random(11)
+
+    def registration(team, club):
+        name = f"Club {club // 2 if club < 60 else club}"
+        return {
+            "team_id": team,
+            "team_name": chance.choice([name, name.upper(), f" {name}"]),
+            "team_slug": chance.choice([f"club-{club}"] * 9 + [None]),
+            "team_acronym": chance.choice([f"C{club}"] * 3 + [None]),
+            "team_location": f"L{chance.randrange(40)}",
+        }
+
+    truth = [*range(300), *range(0, 300, 3)]
+    teams = frame(spark, TEAMS, [registration(*entry) for entry in enumerate(truth)])
+    clubs = resolve_clubs(teams, matches(spark, []), frame(spark, ROSTERS, []))
+    found = dict(clubs.select("team_id", "club_id").collect())
+    planted, merged = (
+        {(a, b) for a, b in combinations(range(len(truth)), 2) if club[a] == club[b]}
+        for club in (truth, found)
+    )
+    assert len(planted & merged) >= 0.9 * len(merged)
+    assert len(planted & merged) >= 0.85 * len(planted)
+
+
 def test_nearly_all_namesakes_of_the_sample_become_one_club(spark, sample_dir):
     clubs = queries.team_identity_resolution(spark, sample_dir).select("team_id", "club_id")
     club_of = dict(clubs.collect())
