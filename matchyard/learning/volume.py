@@ -28,25 +28,28 @@ WEEKDAY_PRIOR = 50
 INTERVAL_WIDTH = 1.28
 
 _GAME_AND_DAY = ["videogame_name", "match_date"]
+_READ = ["match_status", "scheduled_at", "videogame_name", "ingested_at"]
 
 
 def daily_counts(history: DataFrame) -> DataFrame:
     """From raw matches, the current ones that are not canceled per game, day and days of `notice`.
 
-    Besides the number of `matches`, `played` says whether any of them is finished.
+    Besides the number of `matches`, `played` says whether any of them is finished. A match that was
+    loaded as finished before its day came does not count, and without a stamp it is unknown.
     """
     day = day_of("scheduled_at").alias("match_date")
     announced = history.groupBy("match_id", day).agg(F.min("ingested_at").alias("announced_at"))
     held = (
-        current_rows(history, MATCHES, ["match_status", "scheduled_at", "videogame_name"])
+        current_rows(history, MATCHES, _READ)
         .where(f"scheduled_at IS NOT NULL AND NOT match_status <=> '{CANCELED}'")
         .select("*", day)
     )
     notice = F.expr("greatest(datediff(match_date, date(announced_at)), 0) AS notice")
+    played = f"any(match_status <=> '{FINISHED}' AND match_date <= date(ingested_at)) AS played"
     return (
         lookup(held, announced, ["match_id", "match_date"], nulls_match=True)
         .groupBy(*_GAME_AND_DAY, notice)
-        .agg(F.expr("count(*) AS matches"), F.expr(f"any(match_status <=> '{FINISHED}') AS played"))
+        .agg(F.expr("count(*) AS matches"), F.expr(played))
     )
 
 
@@ -106,21 +109,25 @@ def _unannounced_shares(past: DataFrame, days: int) -> list[float]:
     return [sum(notices.get(given, 0) for given in range(lead + 1)) / total for lead in range(days)]
 
 
-def forecast(history: DataFrame, days: int = 28) -> DataFrame:
-    """`forecast_from` the day after the last one on which a match was played."""
+def forecast(history: DataFrame, days: int = 28, first_day: date | None = None) -> DataFrame:
+    """`forecast_from` the `first_day`, by default the one after a match was last played."""
     counts = spool(daily_counts(history))
-    return forecast_from(counts, _first_open_day(counts), days)
+    return forecast_from(counts, first_day or _first_open_day(counts), days)
 
 
-def backtest(history: DataFrame, days: int = 28) -> DataFrame:
-    """Per game, how a forecast of the last `days` played would have fared.
+def past_forecast(history: DataFrame, first_day: date, days: int = 28) -> DataFrame:
+    """The forecast as it was made on the eve of `first_day`, from the rows loaded until then."""
+    return forecast(history.where(day_of("ingested_at") < F.lit(first_day)), days, first_day)
+
+
+def backtest(history: DataFrame, days: int = 28, first_day: date | None = None) -> DataFrame:
+    """Per game, how the `past_forecast` fared; by default that of the last `days` played.
 
     `forecast_error` is its mean absolute error, `naive_error` that of repeating the `days` before,
-    and `coverage` the share of days that fell within the interval. Matches that were later moved
-    or canceled are missing from its calendar, which flatters it a little.
+    and `coverage` the share of days that fell within the interval.
     """
     counts = spool(daily_counts(history))
-    forecasts = forecast_from(counts, _first_open_day(counts) - timedelta(days), days)
+    forecasts = past_forecast(history, first_day or _first_open_day(counts) - timedelta(days), days)
     actual = _per_day(counts)
     earlier = actual.selectExpr(
         "videogame_name", f"match_date + {days} AS match_date", "matches AS repeated"
@@ -140,5 +147,7 @@ def backtest(history: DataFrame, days: int = 28) -> DataFrame:
 
 
 def _first_open_day(counts: DataFrame) -> date:
-    played, any_day = "max(match_date) FILTER (WHERE played)", "max(match_date)"
-    return counts.selectExpr(f"coalesce({played}, {any_day}, current_date()) + 1").first()[0]
+    """The day after the last that was surely played, or failing that the last that may be."""
+    conditions = "played", "played IS NULL", "true"
+    lasts = ", ".join(f"max(match_date) FILTER (WHERE {condition})" for condition in conditions)
+    return counts.selectExpr(f"coalesce({lasts}, current_date()) + 1").first()[0]

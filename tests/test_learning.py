@@ -154,6 +154,30 @@ def test_a_forecast_builds_on_what_was_announced_before_it_and_nothing_later(spa
     assert_rows(forecast.select("announced_matches", "forecast_matches"), [(0, 0), (9, 9), (0, 1)])
 
 
+def one_a_day(days):
+    return [played(1, 2, scheduled_at=day(n), ingested_at=day(n, hours=5)) for n in range(days)]
+
+
+def test_a_finished_match_dated_years_ahead_does_not_move_a_forecast(spark):
+    misdated = [played(1, 2, scheduled_at=day(2000), ingested_at=at) for at in (day(30), None)]
+    forecast = volume.forecast(matches(spark, one_a_day(40) + misdated))
+    assert_rows(forecast, volume.forecast(matches(spark, one_a_day(40)), first_day=day(40).date()))
+
+
+def test_a_past_forecast_knows_nothing_that_was_loaded_from_its_first_day_on(spark):
+    announced = [{"match_id": 500, "scheduled_at": day(42), "ingested_at": day(38)}]
+    later = [
+        {**announced[0], "match_status": "canceled", "ingested_at": day(40)},
+        played(1, 2, scheduled_at=day(39), ingested_at=day(41)),
+    ]
+    then, now = (
+        volume.past_forecast(matches(spark, one_a_day(40) + announced + more), day(40).date(), 7)
+        for more in ([], later)
+    )
+    assert_rows(now, then)
+    assert now.where("announced_matches = 1").count() == 1
+
+
 def test_days_without_matches_lower_a_forecast(spark):
     counts = volume.daily_counts(matches(spark, [played(1, 2, scheduled_at=day())] * 10))
     for first_day, expected in ((date(2025, 1, 2), 10.0), (date(2027, 1, 2), 0.0)):
