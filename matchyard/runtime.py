@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from itertools import batched
 from typing import Any, TypeVar
@@ -33,6 +33,8 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # JSON allows a key twice and lets the last one count; by default Spark refuses the document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -76,7 +78,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Clear away what this thread spools in the block, as a job that runs for ever has to."""
+    """Clear away what is spooled in the block, as a job that runs for ever has to."""
     with Folder(spark, shared_folder(spark)).draft() as folder:
         outer = _scratch_scope.set(folder)
         try:
@@ -146,7 +148,8 @@ def side_by_side(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> di
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
         }
     errors = {name: error for name, future in futures.items() if (error := future.exception())}
     if errors:

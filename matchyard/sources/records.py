@@ -3,6 +3,10 @@
 On its own `from_json` would turn a malformed value into null, or an object into text, without a
 word. So every leaf is read as text and then checked. Most bodies pass at once. Only those that
 leave any doubt are parsed again as VARIANT, which keeps enough to say what is wrong, if anything.
+
+Either way the text of a scalar comes from `from_json`, which writes a number with a fraction or an
+exponent as a double: `10.0` stays and `1e2` becomes `100.0`. A whole number is digits with an
+optional sign, bare or quoted, so neither of those is one.
 """
 
 from __future__ import annotations
@@ -22,8 +26,6 @@ OK = "ok"
 
 def with_parsed(landed: DataFrame, body: Column) -> DataFrame:
     """Add `parsed`, the `body` as `parse_list` returns it."""
-    # JSON allows a key twice and lets the last one count; by default Spark refuses the document.
-    landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return landed.withColumn("parsed", parse_list(body))
 
 
@@ -48,15 +50,17 @@ def read_records(
         .when(F.forall(elements, is_object), OK)
         .otherwise("non_object_record")
     )
-    records = F.coalesce(plain, elements.try_cast(ArrayType(as_text)))
+    shaped = f"try_cast(parsed.elements AS {ArrayType(as_text).simpleString()})"
+    records = F.coalesce(plain, F.expr(_as_spelled("doubtful", shaped, ArrayType(record))))
     return (
         landed.withColumn("read", read_plain_list(body, as_text))
         .withColumn("plain", F.when(is_sound, F.col("read")))
-        .transform(with_parsed, F.when(plain.isNull(), body))
+        .withColumn("doubtful", F.when(plain.isNull(), body))
+        .transform(with_parsed, F.col("doubtful"))
         .withColumn("verdict", verdict)
         .withColumn("records", F.when(F.col("verdict") == OK, records))
         .withColumn("fault", F.expr(_first_fault(record, leading or {})))
-        .drop("read", "plain", "parsed")
+        .drop("read", "plain", "doubtful", "parsed")
     )
 
 
@@ -68,6 +72,24 @@ def _with_text_leaves(shape: DataType) -> DataType:
     return StringType()
 
 
+def _as_spelled(text: str, shaped: str, shape: DataType, depth: int = 0) -> str:
+    """SQL for `shaped` with its leaves read from `text`, as VARIANT spells numbers otherwise."""
+    spelled, value = f"spelled_{depth}", f"value_{depth}"
+    if isinstance(shape, StructType):
+        inner = {
+            f.name: _as_spelled(f"{spelled}.{f.name}", f"{shaped}.{f.name}", f.dataType, depth + 1)
+            for f in shape
+        }
+        members = f"from_json({text}, '{', '.join(f'{name} string' for name in inner)}')"
+        rebuilt = f"struct({', '.join(f'{member} AS {name}' for name, member in inner.items())})"
+        return f"IF({shaped} IS NULL, NULL, transform(array({members}), {spelled} -> {rebuilt})[0])"
+    if isinstance(shape, ArrayType):
+        entry = _as_spelled(spelled, value, shape.elementType, depth + 1)
+        entries = f"from_json({text}, 'array<string>')"
+        return f"zip_with({shaped}, {entries}, ({value}, {spelled}) -> {entry})"
+    return text
+
+
 def _looks_nested(text: str) -> str:
     return f"(startswith({text}, '{{') OR startswith({text}, '['))"
 
