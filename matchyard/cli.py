@@ -11,17 +11,18 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchyard.plans.build import attach_stored, build_models, report_build
+from matchyard.plans.build import attach_stored, build_models, data_dictionary, report_build
 from matchyard.plans.daily import run_daily
+from matchyard.plans.landed_files import admit_files, read_folder, refused_files
 from matchyard.plans.loading import load_all, rejected_responses
 from matchyard.plans.models import MODELS
+from matchyard.plans.refresh import ActivityMart
 from matchyard.plans.warehouse import Warehouse
 from matchyard.quality.data_tests import run_data_tests
 from matchyard.runtime import build_session
-from matchyard.schemas import RESPONSES
-from matchyard.sources.landing import landed_responses
+from matchyard.schemas import RAW_TABLES, RESPONSES
 from matchyard.streaming import ingest, matches
-from matchyard.streaming.jobs import file_stream, read_arrivals
+from matchyard.streaming.jobs import read_arrivals
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -29,6 +30,7 @@ TESTS_FAILED = 3
 
 _QUERY_PACKAGES = ("sources", "plans", "history", "quality", "analytics", "learning")
 _ROWS_SHOWN = 50
+_BATCH_BYTES = 1 << 30
 _STREAMS = {
     job.name: job
     for job in (
@@ -63,10 +65,10 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.name, args.history)
 
 
-def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _responses(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     if args.json:
-        return landed_responses(spark.read, args.responses)
-    return spark.read.schema(RESPONSES).parquet(args.responses, recursiveFileLookup=True)
+        return admit_files(warehouse, read_folder(warehouse.spark, args.responses))
+    return warehouse.spark.read.schema(RESPONSES).parquet(args.responses, recursiveFileLookup=True)
 
 
 def _show(rows: DataFrame) -> None:
@@ -75,30 +77,35 @@ def _show(rows: DataFrame) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load new responses, rebuild the models and run their tests."""
-    run = run_daily(_warehouse(spark, args), _responses(spark, args), args.select)
+    warehouse = _warehouse(spark, args)
+    run = run_daily(warehouse, _responses(warehouse, args), args.select)
     _show(run.summary)
     return 0 if run.passed else TESTS_FAILED
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append new responses to the raw tables."""
-    for name, load in load_all(_warehouse(spark, args), _responses(spark, args)).items():
+    warehouse = _warehouse(spark, args)
+    for name, load in load_all(warehouse, _responses(warehouse, args), args.table).items():
         print(f"{name}: {load.rows} rows loaded, {load.rejected} responses rejected")
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load responses as a stream, which looks only at files that it has not seen."""
+    warehouse = _warehouse(spark, args)
     if args.json:
-        stream = landed_responses(file_stream(spark), args.responses)
+        job = ingest.FolderLoad(warehouse, args.responses)
+        stream = job.source(args.batch_bytes)
     else:
-        stream = read_arrivals(spark, args.responses, RESPONSES)
-    ingest.RawLoad(_warehouse(spark, args)).start(stream, args.every).awaitTermination()
+        job = ingest.RawLoad(warehouse)
+        stream = read_arrivals(spark, args.responses, RESPONSES, args.batch_bytes)
+    job.start(stream, args.every).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a table that is fed from the raw tables up to date, or keep it so."""
     job = _STREAMS[args.table](_warehouse(spark, args))
-    job.start(every=args.every).awaitTermination()
+    job.start(every=args.every, max_batch_bytes=args.batch_bytes).awaitTermination()
     _show(job.read())
 
 
@@ -108,6 +115,19 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(report_build(warehouse, build_models(warehouse, args.select)))
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the tournament activity mart up to date from the new loads alone."""
+    ActivityMart(_warehouse(spark, args)).refresh()
+
+
+def _describe(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the columns of built models, with their types, tests and descriptions."""
+    warehouse = _warehouse(spark, args)
+    built = attach_stored(warehouse)
+    columns = data_dictionary(warehouse, args.select or built)
+    columns.show(columns.count(), truncate=False)
+
+
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the data tests of models that have been built."""
     warehouse = _warehouse(spark, args)
@@ -118,8 +138,10 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _rejected(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the latest rejected responses and why they were rejected."""
-    _show(rejected_responses(_warehouse(spark, args)).orderBy("response_id", ascending=False))
+    """Show the latest rejected responses and the refused files, with the reasons."""
+    warehouse = _warehouse(spark, args)
+    _show(rejected_responses(warehouse).orderBy("response_id", ascending=False))
+    _show(refused_files(warehouse))
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,9 +166,12 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--name", default="matchyard", help="the prefix of its schemas")
     warehouse.add_argument("--history", help="a data folder whose raw tables a new one starts from")
     responses.add_argument("responses", help="the folder of landed responses, as Parquet")
-    responses.add_argument("--json", action="store_true", help="they are <entity>-<id>.json files")
+    responses.add_argument("--json", action="store_true", help="they are a JSON file each")
     models.add_argument("--select", nargs="+", choices=MODELS, metavar="MODEL", help="default: all")
     interval.add_argument("--every", help="such as '5 minutes'; default: stop when up to date")
+    interval.add_argument(
+        "--batch-bytes", type=int, default=_BATCH_BYTES, help="the most input per micro-batch"
+    )
 
     parser = argparse.ArgumentParser(prog="matchyard", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -157,10 +182,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_daily, warehouse, responses, models)
-    command(_load, warehouse, responses)
+    command(_load, warehouse, responses).add_argument(
+        "--table", nargs="+", choices=RAW_TABLES, default=list(RAW_TABLES), help="default: all"
+    )
     command(_follow, warehouse, responses, interval)
     command(_stream, warehouse, interval).add_argument("table", choices=_STREAMS)
     command(_build, warehouse, models)
+    command(_refresh, warehouse)
+    command(_describe, warehouse, models)
     command(_test, warehouse, models)
     command(_rejected, warehouse)
     superseded = command(_superseded, warehouse)

@@ -96,3 +96,20 @@ WITHDRAWN_PARTICIPATIONS = """
       ON l.tournament_id = s.tournament_id AND ingested_at > last_listed_at
     GROUP BY ALL
 """
+
+PLAYER_TEAM_STINTS = """
+    WITH sightings AS (
+        SELECT *, lag(team_id) OVER (PARTITION BY player_id ORDER BY ingested_at, team_id) AS last
+        FROM (SELECT DISTINCT player_id, team_id, ingested_at FROM roster_players)
+        WHERE COLUMNS(*) IS NOT NULL
+    ), numbered AS (
+        SELECT *, count(*) FILTER (last IS DISTINCT FROM team_id)
+                  OVER (PARTITION BY player_id ORDER BY ingested_at, team_id)::INT AS stint_number
+        FROM sightings
+    )
+    SELECT player_id, stint_number, team_id, first(last ORDER BY ingested_at) AS previous_team_id,
+           min(ingested_at) AS first_seen_at, max(ingested_at) AS last_seen_at,
+           count(DISTINCT tournament_id) AS tournaments
+    FROM numbered JOIN roster_players USING (player_id, team_id, ingested_at)
+    GROUP BY player_id, stint_number, team_id
+"""

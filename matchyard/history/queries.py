@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from matchyard.analytics.results import OPPONENTS
-from matchyard.history import compaction, periods, rosters, snapshots
+from matchyard.history import careers, compaction, periods, rosters, snapshots
 from matchyard.plans.warehouse import Warehouse
 from matchyard.schemas import MATCHES, ROSTERS, TEAMS
 from matchyard.sources.tables import read_current, read_table
@@ -50,3 +50,8 @@ def team_as_of_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def withdrawn_participations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams still in the participation fact that their tournament no longer lists."""
     return rosters.withdrawals(read_table(spark, data_dir, ROSTERS.name))
+
+
+def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's career as consecutive stints with teams."""
+    return careers.team_stints(read_table(spark, data_dir, "roster_players"))

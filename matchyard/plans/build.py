@@ -20,6 +20,18 @@ log = logging.getLogger(__name__)
 BUILD_REPORT = fields(
     model=TEXT, materialization=TEXT, depth=IntegerType(), row_count=WHOLE, has_rows=BooleanType()
 )
+DICTIONARY = fields(
+    model=TEXT,
+    column_name=TEXT,
+    position=IntegerType(),
+    data_type=TEXT,
+    materialization=TEXT,
+    row_count=WHOLE,
+    in_grain=BooleanType(),
+    tests=TEXT,
+    model_description=TEXT,
+    column_description=TEXT,
+)
 
 
 def build_models(warehouse: Warehouse, names: Iterable[str] | None = None) -> dict[str, int | None]:
@@ -45,7 +57,7 @@ def attach_stored(warehouse: Warehouse) -> list[str]:
     attached: list[str] = []
     for model in select_models():
         if isinstance(model, Table):
-            present = warehouse.snapshot(model.name).attach()
+            present = model.table(warehouse).attach()
         elif present := all(name in attached for name in model.reads if name in MODELS):
             model.build(warehouse)
         if present:
@@ -63,3 +75,21 @@ def report_build(warehouse: Warehouse, built: Mapping[str, int | None]) -> DataF
         for name in built
     ]
     return warehouse.record("builds", small_frame(warehouse.spark, report, BUILD_REPORT))
+
+
+def data_dictionary(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
+    """A row per column of some built models: what the catalog says, with its grain and tests."""
+    stored = {name: warehouse.read(name) for name in names}
+    counts = dict(count_rows(stored).collect())
+    rows = []
+    for name, content in stored.items():
+        model, entry = MODELS[name], warehouse.spark.catalog.getTable(warehouse.qualified(name))
+        kind = "view" if entry.tableType == "VIEW" else "table"
+        tested = {"not_null": model.not_null, "unique": [model.unique]}
+        for position, field in enumerate(content.schema, start=1):
+            tests = ",".join(test for test in tested if field.name in tested[test]) or None
+            column = name, field.name, position, field.dataType.simpleString()
+            descriptions = entry.description, field.metadata.get("comment")
+            in_grain = field.name in model.grain
+            rows.append((*column, kind, counts[name], in_grain, tests, *descriptions))
+    return small_frame(warehouse.spark, rows, DICTIONARY)

@@ -105,26 +105,31 @@ def load_all(
 ) -> dict[str, Load]:
     """Load the raw tables independently of each other, and quarantine what feeds no table.
 
-    If a load fails, the others still commit; the failures are raised when all have ended.
+    An unknown name is refused before anything loads. Tables that are not named stay untouched and
+    can catch up later. If a load fails, the others still commit; the failures are raised when all
+    have ended.
     """
-    loads = {name: partial(load_responses, warehouse, name, responses) for name in table_names}
+    names = [feeds.feed_for(name).table.name for name in table_names]
+    loads = {name: partial(load_responses, warehouse, name, responses) for name in names}
     unrouted = feeds.unsupported(responses).withColumn("verdict", F.lit("unsupported_entity"))
     jobs = {**loads, "quarantine": partial(quarantine, warehouse, unrouted)}
     results = side_by_side(warehouse.spark, jobs)
     return {name: results[name] for name in loads}
 
 
+def response_receipts(warehouse: Warehouse) -> DataFrame:
+    """What each table made of each response so far; one that feeds none has no `table_name`."""
+    judged = {name: warehouse.raw(name).read_receipts(RECEIPTS) for name in RAW_TABLES}
+    quarantined = warehouse.audit("quarantine", QUARANTINE).read()
+    unrouted = quarantined.selectExpr(
+        _ID, f"'{feeds.REJECTED}' AS outcome", "0L AS rows_loaded", "verdict AS reason", "body"
+    )
+    return union_all([stack_tables(judged), unrouted])
+
+
 def rejected_responses(warehouse: Warehouse) -> DataFrame:
     """Every response rejected so far, with the table that refused it, the reason and the body."""
-    refused = [
-        warehouse.raw(name)
-        .read_receipts(RECEIPTS)
-        .where(F.col("outcome") == feeds.REJECTED)
-        .withColumn("table_name", F.lit(name))
-        for name in RAW_TABLES
-    ]
-    quarantined = warehouse.audit("quarantine", QUARANTINE).read()
-    rejected = union_all([*refused, quarantined.withColumnRenamed("verdict", "reason")])
+    rejected = response_receipts(warehouse).where(F.col("outcome") == feeds.REJECTED)
     return rejected.select("response_id", "table_name", "reason", "body")
 
 
@@ -134,6 +139,8 @@ def load_flat_batches(
     """Append flat text records, each batch whole or not at all.
 
     Rejected batches go to the audit table `rejected_batches` with an offending column and value.
+    Batch ids need not be unique between calls, so no receipts are kept: a call that has returned
+    must not be repeated. One that failed has appended nothing.
     """
     table = warehouse.raw(table_name)
     version = table.version

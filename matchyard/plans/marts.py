@@ -78,18 +78,12 @@ def match_counts(matches: DataFrame, weight: Column | None = None) -> DataFrame:
     )
 
 
-def match_count_changes(replaced: DataFrame, replacing: DataFrame) -> DataFrame:
-    """How `match_counts` moves when the `replaced` versions give way to the `replacing` ones."""
-    columns = ["match_id", *COUNTED_MATCH_COLUMNS]
-    leaving = replaced.select(*columns, F.lit(-1).alias("weight"))
-    entering = replacing.select(*columns, F.lit(1).alias("weight"))
-    return match_counts(leaving.unionByName(entering), F.col("weight"))
-
-
 def add_counts(*counts: DataFrame) -> DataFrame:
-    """Per tournament the sums of several `match_counts` or `match_count_changes`."""
-    sums = [F.sum(name).alias(name) for name in MATCH_COUNTS]
-    return union_all(counts).groupBy("tournament_id").agg(*sums)
+    """Per tournament the sum of each count; one that a table lacks is zero there."""
+    together = union_all(counts)
+    names = [name for name in together.columns if name != "tournament_id"]
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+    return together.groupBy("tournament_id").agg(*sums)
 
 
 def tournament_activity(

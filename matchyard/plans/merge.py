@@ -37,15 +37,41 @@ class CurrentTable(KeyedTable):
         delivery = delivery.select(*self.schema.names)
         touched = self.partitions_of(delivery)
         if self.version:
-            self.upsert(spool(self._news(delivery, self.read(touched))))
+            self._apply(self._contest(delivery, self.read(touched)))
         else:
             self.append(latest_per_key(delivery, self.key, self.order), touched)
 
-    def _news(self, delivery: DataFrame, stored: DataFrame) -> DataFrame:
-        """The delivered rows that become current; on a tie the stored row stays."""
+    def _contest(self, delivery: DataFrame, stored: DataFrame) -> DataFrame:
+        """The delivered rows, and marked as `_stored` the rows that they may replace."""
         rivals = having_keys(stored, delivery.select(*self.key).distinct(), self.key)
-        both = rivals.selectExpr("*", "true AS _stored").unionByName(
+        return rivals.selectExpr("*", "true AS _stored").unionByName(
             delivery.selectExpr("*", "false AS _stored")
         )
-        winners = latest_per_key(both, self.key, [*self.order, "_stored"])
-        return winners.where("NOT _stored").drop("_stored")
+
+    def _apply(self, contest: DataFrame) -> None:
+        """On a tie the stored row stays."""
+        winners = latest_per_key(contest, self.key, [*self.order, "_stored"])
+        self.upsert(spool(winners.where("NOT _stored")))
+
+
+class TrackedTable(CurrentTable):
+    """A `CurrentTable` that logs what each merge changes, so that other tables can follow it."""
+
+    def changes_since(self, version: int) -> DataFrame:
+        """The rows that became current since, with `weight` 1, and those they replaced, with -1."""
+        whole = self.read(None if not version else []).selectExpr("*", "1 AS weight")
+        return self.read_logs(version, whole.schema) if version else whole
+
+    def news_since(self, version: int) -> DataFrame:
+        """The current rows that were not current then."""
+        entered = self.changes_since(version).where("weight = 1").drop("weight")
+        several_merges = 0 < version < self.version - 1
+        return latest_per_key(entered, self.key, self.order) if several_merges else entered
+
+    def _apply(self, contest: DataFrame) -> None:
+        finalists = spool(latest_per_key(contest, [*self.key, "_stored"], self.order))
+        winners = latest_per_key(finalists, self.key, [*self.order, "_stored"])
+        news = spool(winners.where("NOT _stored"))
+        replaced = having_keys(finalists.where("_stored"), news, self.key)
+        log = news.union(replaced).selectExpr(*self.schema.names, "IF(_stored, -1, 1) AS weight")
+        self.upsert(news, log=log)

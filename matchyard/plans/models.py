@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import ClassVar
@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 
 from matchyard.operators.versions import latest_per_key_sql
 from matchyard.plans import marts
+from matchyard.plans.descriptions import COLUMN_DESCRIPTIONS
 from matchyard.plans.warehouse import Warehouse
 from matchyard.schemas import LEAGUES, MATCHES, RAW_TABLES, ROSTERS, TEAMS, TOURNAMENTS, RawTable
+from matchyard.sinks.tables import SnapshotTable, sql_string
 
 
 @dataclass(frozen=True, kw_only=True)
 class Model:
-    """`reads` names raw tables and models; `grain` is what one row should stand for.
+    """`reads` names raw tables and models; one row stands for `row`, and `grain` identifies it.
 
     `unique` and `not_null` declare the data tests: the column that may not repeat, and those
     that may not be null.
@@ -27,10 +29,15 @@ class Model:
 
     name: str
     reads: tuple[str, ...]
+    row: str
     grain: tuple[str, ...]
     unique: str | None = None
     not_null: tuple[str, ...] = ()
 
+    @property
+    def description(self) -> str:
+        return f"One row stands for {self.row}, identified by {' and '.join(self.grain)}."
+
     def build(self, warehouse: Warehouse) -> int | None:
         """Store the model, given its inputs, and return its row count if that is known by then."""
         raise NotImplementedError
@@ -43,12 +50,19 @@ class View(Model):
     materialization: ClassVar[str] = "view"
 
     query: Callable[..., str]
+    columns: Sequence[str]
 
     def build(self, warehouse: Warehouse) -> None:
         for name in RAW_TABLES.keys() & self.reads:
             warehouse.raw(name)
         text = self.query(*map(warehouse.qualified, self.reads))
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.qualified(self.name)} AS {text}")
+        columns = ", ".join(
+            f"{name} COMMENT {sql_string(COLUMN_DESCRIPTIONS[name])}" for name in self.columns
+        )
+        warehouse.spark.sql(
+            f"CREATE OR REPLACE VIEW {warehouse.qualified(self.name)} ({columns}) "
+            f"COMMENT {sql_string(self.description)} AS {text}"
+        )
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -61,7 +75,20 @@ class Table(Model):
 
     def build(self, warehouse: Warehouse) -> int:
         rows = self.transform(*map(warehouse.read, self.reads))
-        return warehouse.snapshot(self.name).replace(rows)
+        return self.table(warehouse).replace(rows)
+
+    def table(self, warehouse: Warehouse) -> SnapshotTable:
+        name, folder = warehouse.qualified(self.name), warehouse.folder(self.name)
+        return SnapshotTable(name, folder, self.description, COLUMN_DESCRIPTIONS)
+
+
+_RECORDS = {
+    LEAGUES.name: "a league",
+    TOURNAMENTS.name: "a tournament",
+    TEAMS.name: "a team",
+    MATCHES.name: "a match",
+    ROSTERS.name: "a team that was ever listed for a tournament",
+}
 
 
 def staging_name(table: RawTable) -> str:
@@ -78,6 +105,8 @@ def _staging(table: RawTable, *also_not_null: str) -> View:
     return View(
         name=staging_name(table),
         reads=(table.name,),
+        row=f"the latest fetch of {_RECORDS[table.name]}",
+        columns=table.columns,
         query=lambda raw: latest_per_key_sql(raw, table.key, table.version_order()),
         **_key_tests(table, *also_not_null),
     )
@@ -88,6 +117,7 @@ def _published(name: str, table: RawTable) -> Table:
     return Table(
         name=name,
         reads=(staging_name(table),),
+        row=f"{_RECORDS[table.name]}, as known at the last build",
         transform=lambda staged: staged.select(*table.content),
         **_key_tests(table),
     )
@@ -114,18 +144,22 @@ _DERIVED = (
     View(
         name="int_match_opponents",
         reads=("fact_matches",),
+        row="a filled opponent slot of a match",
+        columns=(*marts.MATCH_CONTEXT, "team_id", "team_name", "is_winner"),
         grain=("match_id", "team_id"),
         query=marts.match_opponents_sql,
     ),
     Table(
         name="mart_team_match_results",
         reads=("int_match_opponents", "dim_teams"),
+        row="a team's outcome in a match",
         grain=("match_id", "team_id"),
         transform=marts.team_match_results,
     ),
     Table(
         name="mart_tournament_activity",
         reads=("dim_tournaments", "fact_matches", "fact_tournament_team_participation"),
+        row="a tournament with its numbers of teams and matches",
         grain=("tournament_id",),
         transform=marts.tournament_activity,
     ),

@@ -1,7 +1,7 @@
 """What the queries of this package return, restated in DuckDB SQL for the tests to compare."""
 
 from matchyard.schemas import RAW_TABLES, TEXT, TIME, WHOLE
-from matchyard.sources.plain_sql import ACCEPTED_RESPONSES, LIST_ELEMENTS
+from matchyard.sources.plain_sql import ACCEPTED_RESPONSES, LIST_ELEMENTS, LOAD_OUTCOMES
 
 
 def newest_first(table: str) -> str:
@@ -269,3 +269,32 @@ DAILY_WAREHOUSE_RUN = " UNION ALL ".join(
         ),
     ]
 )
+
+SELECTIVE_LOAD_RUN = " UNION ALL ".join(
+    f"""
+    SELECT {run} AS run_number, '{table}' AS table_name, {run >= loaded_in} AS requested,
+           coalesce(sum(rows_loaded) FILTER ({run == loaded_in}), 0)::BIGINT AS rows_added,
+           count(*) FILTER (outcome = 'rejected' AND {run == loaded_in}) AS responses_rejected,
+           (SELECT count(*) FROM {table})
+           + coalesce(sum(rows_loaded) FILTER ({run >= loaded_in}), 0)::BIGINT AS row_count
+    FROM ({LOAD_OUTCOMES}) AS outcomes WHERE outcomes.table_name = '{table}'
+    """
+    for table, loaded_in in (dict.fromkeys(RAW_TABLES, 2) | {"raw_tournament_rosters": 1}).items()
+    for run in (1, 2)
+)
+
+ROSTER_PLAYER_BACKFILL = f"""
+    WITH newest AS (
+        SELECT * FROM roster_players
+        QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY tournament_id, team_id)
+    ), lineups AS (
+        SELECT * FROM newest WHERE player_id IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY tournament_id, team_id, player_id
+            ORDER BY player_name DESC NULLS FIRST, player_role DESC NULLS FIRST
+        ) = 1
+    )
+    SELECT tournament_id, tournament_name, team_id, team_name,
+           lineups.player_id, lineups.player_name, lineups.player_role, modified_at
+    FROM ({FACT_TOURNAMENT_TEAM_PARTICIPATION}) LEFT JOIN lineups USING (tournament_id, team_id)
+"""

@@ -28,13 +28,14 @@ PLAYER_COLUMNS = ("player_id", "player_name", "player_role")
 def current_lineups(feed: DataFrame) -> DataFrame:
     """The players in the latest fetch of each tournament and team, each once.
 
-    A player who is missing from that fetch has left the line-up. Rows that lack an id or a stamp
-    cannot be placed and are ignored.
+    A player who is missing from that fetch has left the line-up, also if the fetch came back as one
+    row without a player. Rows that lack a tournament, a team or a stamp are ignored.
     """
     fetch, player = [*ROSTERS.key, "ingested_at"], [*ROSTERS.key, "player_id"]
-    usable = feed.dropna(subset=[*fetch, "player_id"])
+    usable = feed.dropna(subset=fetch)
     newest = usable.groupBy(*ROSTERS.key).agg(F.max("ingested_at").alias("ingested_at"))
-    last_seen = latest_per_key(usable, player, ["ingested_at", "player_name", "player_role"])
+    players = usable.where("player_id IS NOT NULL")
+    last_seen = latest_per_key(players, player, ["ingested_at", "player_name", "player_role"])
     return lookup(last_seen, newest, fetch, "inner").select(*ROSTERS.key, *PLAYER_COLUMNS)
 
 

@@ -8,16 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchyard.operators.assertions import count_rows
 from matchyard.operators.numbering import ascending, number_chunks
 from matchyard.operators.versions import label_changes, latest_per_key
 from matchyard.plans import marts
-from matchyard.plans.build import build_models, report_build
+from matchyard.plans.build import build_models, data_dictionary, report_build
 from matchyard.plans.daily import run_daily
 from matchyard.plans.loading import load_all, load_flat_batches, load_responses, rejected_responses
 from matchyard.plans.models import CORE_MODELS
-from matchyard.plans.refresh import SOURCES, ActivityMart
+from matchyard.plans.players import backfill_players
+from matchyard.plans.refresh import MART, SOURCES, ActivityMart
 from matchyard.plans.warehouse import Warehouse
-from matchyard.schemas import LEAGUES, MATCHES, ROSTERS, TEAMS, TOURNAMENTS, RawTable
+from matchyard.runtime import small_frame
+from matchyard.schemas import LEAGUES, MATCHES, RAW_TABLES, ROSTERS, TEAMS, TOURNAMENTS, RawTable
 from matchyard.sources.tables import read_current, read_responses, read_table
 
 
@@ -202,5 +205,34 @@ def tournament_activity_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     mart.refresh()
     before = mart.read()
     load_all(warehouse, read_responses(spark, data_dir), [table.name for table in SOURCES])
-    mart.refresh()
-    return label_changes(before, mart.read(), TOURNAMENTS.key)
+    for _ in ("refresh", "repeat"):
+        ActivityMart(warehouse).refresh()
+    return label_changes(before, warehouse.read(MART), TOURNAMENTS.key)
+
+
+def selective_load_run(
+    spark: SparkSession, data_dir: str, first: tuple[str, ...] = (ROSTERS.name,)
+) -> DataFrame:
+    """Load only the tables `first`, then all five; a row per run and raw table."""
+    warehouse, report = Warehouse.scratch(spark, data_dir), []
+    for number, requested in enumerate((first, tuple(RAW_TABLES)), start=1):
+        loads = load_all(warehouse, read_responses(spark, data_dir), requested)
+        stored = count_rows({name: warehouse.read(name) for name in RAW_TABLES})
+        for name, row_count in stored.collect():
+            outcome = (loads[name].rows, loads[name].rejected) if name in loads else (0, 0)
+            report.append((number, name, name in loads, *outcome, row_count))
+    schema = """run_number int, table_name string, requested boolean, rows_added bigint,
+                responses_rejected bigint, row_count bigint"""
+    return small_frame(spark, report, schema)
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all models and list their columns with the descriptions that a SQL reader sees."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    return data_dictionary(warehouse, build_models(warehouse))
+
+
+def roster_player_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Participation at player grain, filled with each team's latest line-up in the player feed."""
+    feed = read_table(spark, data_dir, "roster_players")
+    return backfill_players(Warehouse.scratch(spark, data_dir), feed)

@@ -2,104 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
 
-from matchyard.operators.joins import having_keys, lacking_keys, lookup
-from matchyard.operators.reshape import union_all
-from matchyard.operators.versions import current_rows, unseen_rows
+from matchyard.operators.joins import having_keys, lookup
 from matchyard.plans import marts
+from matchyard.plans.merge import TrackedTable
+from matchyard.plans.models import MODELS
 from matchyard.plans.warehouse import Warehouse
-from matchyard.runtime import spool
-from matchyard.schemas import MATCHES, ROSTERS, TOURNAMENTS, WHOLE, RawTable
+from matchyard.runtime import scratch_scope, side_by_side, spool
+from matchyard.schemas import MATCHES, ROSTERS, TOURNAMENTS, WHOLE, RawTable, fields
 from matchyard.sinks.tables import KeyedTable, id_ranges
 
+MART = "mart_tournament_activity"
 SOURCES = (TOURNAMENTS, MATCHES, ROSTERS)
-BY_TOURNAMENT = id_ranges("tournament_id")
 
 _KEY = TOURNAMENTS.key
-_SCHEMA = StructType(
-    [TOURNAMENTS.schema[name] for name in marts.TOURNAMENT_COLUMNS]
-    + [StructField(name, WHOLE) for name in marts.ACTIVITY_COUNTS]
-)
-
-
-@dataclass(frozen=True)
-class _Growth:
-    """The rows of a raw table that the mart has taken in, and those loaded since."""
-
-    table: RawTable
-    old: DataFrame
-    new: DataFrame
-
-    def before_and_after(
-        self, columns: Sequence[str], *also: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """The current rows, without and with `new`, of the records in `new` or in `also`."""
-        key = self.table.key
-        kept = [*key, *self.table.version_order(columns)]
-        ids = spool(union_all(rows.select(*key) for rows in (self.new, *also)).distinct())
-        before = spool(current_rows(having_keys(self.old, ids, key), self.table, kept))
-        return before, current_rows(before.unionByName(self.new.select(*kept)), self.table, columns)
+_NEEDED = (marts.TOURNAMENT_COLUMNS, marts.COUNTED_MATCH_COLUMNS, ())
+_COUNTS = fields(tournament_id=WHOLE, **dict.fromkeys(marts.ACTIVITY_COUNTS, WHOLE))
 
 
 class ActivityMart:
-    """The tournament activity mart as a keyed table that notes which loads it has taken in.
+    """Refreshes the published mart from the loads that it has not yet taken in.
 
-    A refresh ranks the versions of only those matches that the new loads bring, and moves the
-    stored counts by what changes. Only tournaments that come out different are written.
+    Working tables hold each tournament's current row, each match's status and tournament, the
+    listed pairs, and the counts of all tournaments, known or not. No raw row is read twice.
+
+    The counts are written last and note what they reflect. Every step before that can be repeated,
+    so a refresh may stop anywhere, and a full build may come between two refreshes.
     """
 
-    def __init__(self, warehouse: Warehouse, partition: str = BY_TOURNAMENT):
-        self.raw = {table.name: warehouse.raw(table.name) for table in SOURCES}
-        folder = warehouse.folder("mart_tournament_activity_incremental")
-        self.stored = KeyedTable(folder, _SCHEMA, _KEY, partition)
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.stored = MODELS[MART].table(warehouse)
+        state = warehouse.stream_folder(MART)
+        self.counts = KeyedTable(state / "counts", _COUNTS, _KEY, id_ranges(*_KEY))
+        self.current = {
+            table.name: TrackedTable(state / table.name, table, columns)
+            for table, columns in zip(SOURCES, _NEEDED)
+        }
 
     def read(self) -> DataFrame:
-        return self.stored.read()
+        """The mart as it is now; a later refresh does not change this result."""
+        return self.stored.read_version(self.stored.version)
 
     def refresh(self) -> None:
-        """Take in the loads committed since the last refresh; the first call builds the mart."""
-        now = {name: table.version for name, table in self.raw.items()}
-        taken_in = self.stored.notes.get("loads")
-        if taken_in != now:
-            rows = self._build(now) if taken_in is None else self._changed_rows(taken_in, now)
-            self.stored.upsert(spool(rows), {"loads": now})
-
-    def _build(self, versions: Mapping[str, int]) -> DataFrame:
-        raw = {name: table.read_as_of(versions[name]) for name, table in self.raw.items()}
-        return marts.tournament_activity(
-            current_rows(raw[TOURNAMENTS.name], TOURNAMENTS),
-            current_rows(raw[MATCHES.name], MATCHES, marts.COUNTED_MATCH_COLUMNS),
-            raw[ROSTERS.name],
+        """Take in the loads committed since the last refresh; the first call takes in all."""
+        loads = {table.name: self.warehouse.raw(table.name).version for table in SOURCES}
+        if loads == self.counts.notes.get("loads"):
+            return
+        with scratch_scope(self.warehouse.spark):
+            merges = {table.name: partial(self._take_in, table, loads) for table in SOURCES}
+            side_by_side(self.warehouse.spark, merges)
+            moves = spool(self._moves())
+            touched = self.counts.partitions_of(moves)
+            before = having_keys(self.counts.read(touched), moves, _KEY)
+            counts = spool(marts.add_counts(before, moves))
+
+            tournaments = self.current[TOURNAMENTS.name].read(touched)
+            rows = lookup(tournaments, counts, _KEY, "inner", nulls_match=True)
+            self.stored.upsert(rows.select(*marts.TOURNAMENT_COLUMNS, *marts.ACTIVITY_COUNTS), _KEY)
+            follows = {name: table.version for name, table in self.current.items()}
+            self.counts.upsert(counts, {"loads": loads, "follows": follows})
+
+    def _take_in(self, table: RawTable, loads: Mapping[str, int]) -> None:
+        raw, through = self.warehouse.raw(table.name), loads[table.name]
+        taken = self.counts.notes.get("loads")
+        new = raw.read_appended(taken[table.name], through) if taken else raw.read_as_of(through)
+        self.current[table.name].merge(new)
+
+    def _moves(self) -> DataFrame:
+        """Every tournament that something has happened to, and how far its counts move."""
+        follows = self.counts.notes.get("follows", {})
+        tournaments, matches, pairs = (
+            table.changes_since(follows.get(name, 0)) for name, table in self.current.items()
         )
-
-    def _growth(self, table: RawTable, since: int, until: int) -> _Growth:
-        raw = self.raw[table.name]
-        return _Growth(table, raw.read_as_of(since), raw.read_appended(since, until))
-
-    def _changed_rows(self, taken_in: Mapping[str, int], now: Mapping[str, int]) -> DataFrame:
-        tournaments, matches, rosters = (
-            self._growth(table, taken_in[table.name], now[table.name]) for table in SOURCES
+        listed = pairs.dropna(subset=list(ROSTERS.key))
+        return marts.add_counts(
+            tournaments.select(*_KEY),
+            listed.selectExpr(*_KEY, "weight AS team_count"),
+            marts.match_counts(matches, F.col("weight")),
         )
-        fetched = spool(tournaments.before_and_after(marts.TOURNAMENT_COLUMNS)[1])
-        newcomers = spool(lacking_keys(fetched, self.read(), _KEY))
-        mentioned = [rows.select(*_KEY) for rows in (fetched, rosters.new)]
-        moves = spool(marts.add_counts(_match_moves(matches, newcomers), *mentioned))
-
-        before = having_keys(self.read(), moves, _KEY)
-        unfetched = lacking_keys(before, fetched, _KEY).select(*marts.TOURNAMENT_COLUMNS)
-        listed = rosters.old.unionByName(rosters.new).select(*ROSTERS.key).distinct()
-        after = lookup(fetched.unionByName(unfetched), marts.add_counts(before, moves), _KEY)
-        after = lookup(after, marts.team_counts(having_keys(listed, moves, _KEY)), _KEY)
-        return unseen_rows(after.fillna(0, subset=list(marts.ACTIVITY_COUNTS)), before)
-
-
-def _match_moves(matches: _Growth, newcomers: DataFrame) -> DataFrame:
-    """How the match counts move. A tournament new to the mart also gets its earlier matches."""
-    ever_theirs = having_keys(matches.old, newcomers, _KEY)
-    before, after = matches.before_and_after(marts.COUNTED_MATCH_COLUMNS, ever_theirs)
-    return marts.match_count_changes(lacking_keys(before, newcomers, _KEY), after)

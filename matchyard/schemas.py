@@ -183,6 +183,15 @@ FLAT_TEAM_BATCHES = fields(
     team_acronym=TEXT,
 )
 
+ROSTER_PLAYERS = fields(
+    tournament_id=WHOLE,
+    team_id=WHOLE,
+    player_id=WHOLE,
+    player_name=TEXT,
+    player_role=TEXT,
+    ingested_at=TIME,
+)
+
 EVENTS = fields(
     event_id=WHOLE, ts=TIME, user_id=WHOLE, event_type=TEXT, value=DoubleType(), props=TEXT
 )
@@ -191,5 +200,6 @@ INPUT_SCHEMAS = {
     **{name: table.schema for name, table in RAW_TABLES.items()},
     "api_responses": RESPONSES,
     "flat_team_batches": FLAT_TEAM_BATCHES,
+    "roster_players": ROSTER_PLAYERS,
     "events": EVENTS,
 }

@@ -8,7 +8,8 @@ not disturbed by a writer. The file system must rename folders atomically.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchyard.operators.conform import conform
-from matchyard.operators.joins import lacking_keys
+from matchyard.operators.joins import having_keys, lacking_keys
+from matchyard.operators.versions import unseen_rows
 from matchyard.runtime import small_frame
 from matchyard.sinks.folders import Folder
 
 _VERSIONS = "v[0-9]*"
 _INDEX = "_index.json"
+_LOG = "_notes/log"
+_RECEIPTS, _GATHERED_RECEIPTS = "_notes/receipts", "_notes/gathered_receipts"
 
 
 def sql_string(text: str) -> str:
@@ -43,10 +47,13 @@ def _read(spark: SparkSession, schema: StructType, folders: Iterable[Folder]) ->
     return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
 
 
-def _register(spark: SparkSession, name: str, schema: StructType, uri: str) -> None:
+def _register(
+    spark: SparkSession, name: str, schema: StructType, uri: str, description: str = ""
+) -> None:
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
-        f"OPTIONS (recursiveFileLookup 'true') LOCATION {sql_string(uri)}"
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION {sql_string(uri)} "
+        f"COMMENT {sql_string(description)}"
     )
 
 
@@ -74,6 +81,10 @@ class AppendOnlyTable(_VersionedTable):
     `history` names Parquet files that count as the table's first rows and stay where they are.
     """
 
+    # Every 16th version gathers the receipts of the last 16, every 256th those of the last 256, and
+    # so on. A million appends thus leave their receipts in fewer than 80 folders.
+    GATHER_EVERY = 16
+
     def __init__(
         self, name: str, folder: Folder, schema: StructType, history: Folder | None = None
     ):
@@ -82,6 +93,18 @@ class AppendOnlyTable(_VersionedTable):
         self.schema = schema
         self.history = history
 
+    @property
+    def version(self) -> int:
+        """Versions have no gaps, so the last is found by bisection rather than by listing all."""
+
+        def is_unused(version: int) -> bool:
+            return not self._folder_of(version).exists()
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=is_unused)
+
     def create(self) -> None:
         """Enter the table in the catalog unless it is there; existing rows are kept."""
         self.folder.make()
@@ -108,9 +131,7 @@ class AppendOnlyTable(_VersionedTable):
         return history.unionByName(self.read_appended(0, version))
 
     def read_receipts(self, schema: StructType) -> DataFrame:
-        receipts = self.folder / f"{_VERSIONS}/_notes/receipts"
-        found = self.folder.last_name(f"{_VERSIONS}/_notes/receipts")
-        return _read(self.spark, schema, [receipts] if found else [])
+        return _read(self.spark, schema, self._receipt_folders(0, self.version))
 
     def append(
         self, rows: DataFrame, receipts: DataFrame | None = None, after: int | None = None
@@ -125,19 +146,49 @@ class AppendOnlyTable(_VersionedTable):
             count = _write_counting(conform(rows, self.schema), with_rows)
             draft = with_rows if count else without_rows
             if receipts is not None:
-                receipts.write.parquet((draft / "_notes/receipts").path)
+                self._write_receipts(receipts, draft, version)
             if count or receipts is not None:
                 self._publish(draft, version)
         self.spark.catalog.refreshTable(f"{self.name}_appended" if self.history else self.name)
         return count
 
+    def _write_receipts(self, receipts: DataFrame, draft: Folder, version: int) -> None:
+        receipts.write.parquet((draft / _RECEIPTS).path)
+        if earlier := list(self._receipt_folders(version - self._reach(version), version - 1)):
+            gathered = _read(self.spark, receipts.schema, [*earlier, draft / _RECEIPTS])
+            gathered.orderBy(receipts.columns[0]).write.parquet((draft / _GATHERED_RECEIPTS).path)
+
+    def _receipt_folders(self, after: int, through: int) -> Iterator[Folder]:
+        while through > after:
+            folder = self._folder_of(through)
+            if (folder / _GATHERED_RECEIPTS).exists():
+                yield folder / _GATHERED_RECEIPTS
+                through -= self._reach(through)
+                continue
+            if (folder / _RECEIPTS).exists():
+                yield folder / _RECEIPTS
+            through -= 1
+
+    def _reach(self, version: int) -> int:
+        """How many versions' receipts this one gathers, its own included."""
+        earlier, rest = divmod(version, self.GATHER_EVERY)
+        return 1 if rest else self.GATHER_EVERY * self._reach(earlier)
+
 
 class SnapshotTable(_VersionedTable):
     """A catalog table that is replaced whole, by pointing it at its newest version."""
 
-    def __init__(self, name: str, folder: Folder):
+    def __init__(
+        self,
+        name: str,
+        folder: Folder,
+        description: str = "",
+        column_descriptions: Mapping[str, str] | None = None,
+    ):
         super().__init__(folder)
         self.name = name
+        self.description = description
+        self.column_descriptions = column_descriptions or {}
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the table's content and return their number."""
@@ -145,9 +196,16 @@ class SnapshotTable(_VersionedTable):
         with self.folder.draft() as draft:
             count = _write_counting(rows, draft)
             self._publish(draft, version)
-        self._point_at(version, rows.schema.toNullable())
+        self._point_at(version, rows.schema)
         return count
 
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store `rows` in place of those with the same keys. They are read more than once."""
+        if not self.attach():
+            self.replace(rows)
+        elif not unseen_rows(rows, having_keys(self.read(), rows, key)).isEmpty():
+            self.replace(lacking_keys(self.read(), rows, key).unionByName(rows))
+
     def attach(self) -> bool:
         """Enter the newest version in a catalog that has not seen it; false if there is none."""
         if schema := stored_schema(self.folder):
@@ -157,15 +215,21 @@ class SnapshotTable(_VersionedTable):
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def _point_at(self, version: int, schema: StructType) -> None:
-        uri = self._folder_of(version).uri
+    def read_version(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self._folder_of(version).path)
+
+    def _point_at(self, version: int, stored: StructType) -> None:
+        uri, schema = self._folder_of(version).uri, StructType()
+        for field in stored:
+            comment = self.column_descriptions.get(field.name)
+            schema.add(field.name, field.dataType, metadata={"comment": comment} if comment else {})
         if self.spark.catalog.tableExists(self.name):
             if self.read().schema == schema:
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(uri)}")
                 return
             # The table is external: dropping it to change its columns leaves the files alone.
             self.spark.sql(f"DROP TABLE {self.name}")
-        _register(self.spark, self.name, schema, uri)
+        _register(self.spark, self.name, schema, uri, self.description)
 
 
 def id_ranges(column: str, span: int = 1_000_000, partitions: int = 4_096) -> str:
@@ -225,6 +289,22 @@ class KeyedTable(_VersionedTable):
         ]
         return _read(self.spark, self.schema, folders)
 
+    def as_sql(self) -> str:
+        """A query for the rows of this version, which a catalog view can hold."""
+        pieces = [
+            f"{_version_name(written_in)}/{partition}"
+            for partition, versions in self._latest["folders"].items()
+            for written_in in versions
+        ]
+        if pieces:
+            return f"SELECT * FROM parquet.`{self.folder.uri}/{{{','.join(pieces)}}}`"
+        return f"SELECT inline(CAST(array() AS array<{self.schema.simpleString()}>))"
+
+    def read_logs(self, after: int, schema: StructType) -> DataFrame:
+        """The `log` rows of all versions after an earlier one, each of which must have them."""
+        later = range(after + 1, self.version + 1)
+        return _read(self.spark, schema, [self._folder_of(version) / _LOG for version in later])
+
     def partitions_of(self, keys: DataFrame) -> list[str]:
         numbers = keys.selectExpr(self.partition).distinct().collect()
         return [f"part={number}" for (number,) in numbers]
@@ -245,21 +325,30 @@ class KeyedTable(_VersionedTable):
         regroup = partitions is None or len({*partitions, *scattered}) > self.FEW_PARTITIONS
         self._write(scattered, together, None, regroup)
 
-    def upsert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, log: DataFrame | None = None
+    ) -> None:
         """Store `rows` in place of those with the same keys. They are read more than once."""
         touched = self.partitions_of(rows)
         kept = lacking_keys(self.read(touched), rows, self.key)
-        self.replace(touched, kept.unionByName(conform(rows, self.schema)), notes)
+        self.replace(touched, kept.unionByName(conform(rows, self.schema)), notes, log)
 
     def replace(
-        self, partitions: Sequence[str], rows: DataFrame, notes: Mapping[str, Any] | None = None
+        self,
+        partitions: Sequence[str],
+        rows: DataFrame,
+        notes: Mapping[str, Any] | None = None,
+        log: DataFrame | None = None,
     ) -> None:
-        """Swap all rows of some partitions for `rows`, which belong in them, in one step."""
+        """Swap all rows of some partitions for `rows`, which belong in them, in one step.
+
+        A `log` of the change is published in the same step.
+        """
         if partitions or notes:
             files = len(self.read(partitions).inputFiles())
             is_scattered = files >= self.MAX_PIECES * len(partitions)
             regroup = is_scattered or len(partitions) > self.FEW_PARTITIONS
-            self._write(partitions, conform(rows, self.schema), notes, regroup)
+            self._write(partitions, conform(rows, self.schema), notes, regroup, log)
 
     def _write(
         self,
@@ -267,6 +356,7 @@ class KeyedTable(_VersionedTable):
         rows: DataFrame,
         notes: Mapping[str, Any] | None,
         regroup: bool,
+        log: DataFrame | None = None,
     ) -> None:
         placed = rows.withColumn("part", F.expr(self.partition))
         if regroup:
@@ -275,6 +365,8 @@ class KeyedTable(_VersionedTable):
         kept = {name: at for name, at in self._latest["folders"].items() if name not in partitions}
         with self.folder.draft() as draft:
             placed.write.partitionBy("part").parquet(draft.path)
+            if log is not None:
+                log.write.parquet((draft / _LOG).path)
             written = {name: [*kept.get(name, []), version] for name in draft.names("part=*")}
             if written or partitions or notes:
                 index = self._new_index(version, kept | written, {**self.notes, **(notes or {})})

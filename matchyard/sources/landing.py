@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -10,38 +12,81 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
 from matchyard.functions.times import plus_microseconds, wall_clock
-from matchyard.operators.conform import conform
-from matchyard.runtime import checkpoint
-from matchyard.schemas import RESPONSES, TEXT, fields
+from matchyard.runtime import checkpoint, small_frame, spool
+from matchyard.schemas import TEXT, fields
+from matchyard.sinks.folders import Folder
 from matchyard.sources.records import OK, read_records
 
-# A file is named after its entity and response, as in `matches-1234.json`.
-_FILE_NAME = r"([^/]*)-(\d+)\.json$"
+# Entity and response id, then status and fetch time: `matches-12-200-20251201T061500.25Z.json`.
+_FILE_NAME = r"(?:^|/)([^/-]*)-(-?\d+)(?:-(\d+)-(\d{8}T\d{6}(?:\.\d{1,6})?)Z)?\.json\z"
+_ENTITY, _ID, _STATUS, _FETCHED = 1, 2, 3, 4
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _TOURNAMENT_OUTLINE = fields(name=TEXT, slug=TEXT, teams=ArrayType(fields(id=TEXT)))
 
 
+def file_name() -> Column:
+    """For a table of responses, the name under which each is to be landed."""
+    entity = F.regexp_replace("entity", "[^A-Za-z0-9]", "~")
+    stamp = F.translate(F.col("fetched_at").cast("string"), " -:", "T")
+    return F.format_string("%s-%d-%d-%sZ.json", entity, "response_id", "http_status", stamp)
+
+
 def landed_responses(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The files `<entity>-<response id>.json` under `folder`, as responses that can be loaded.
+    """Every non-empty file under `folder` as a response, with its `path` within the folder.
 
-    Pass `spark.read`, or a stream reader to follow the folder. A response counts as successful,
-    and as fetched when its file was last changed.
+    Pass `spark.read`, or a stream reader to follow the folder. A file whose name is not one that
+    `file_name` gives has a null `response_id`. A name may stop after the id; the response then
+    counts as successful, and as fetched when its file was last changed, which copying alters. As
+    everywhere in Spark, names that start with `_` or `.` mark files that are not ready.
     """
-    options = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*-[0-9]*.json"}
-    since_epoch = F.unix_micros("_metadata.file_modification_time")
-    entity = F.regexp_extract("_metadata.file_path", _FILE_NAME, 1)
-    responses = reader.text(folder, **options).select(
-        _response_id("_metadata.file_path"),
-        entity.alias("entity"),
-        plus_microseconds(wall_clock(datetime(1970, 1, 1)), since_epoch).alias("fetched_at"),
-        F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
+    files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    since_epoch = F.unix_micros("modificationTime")
+    return _as_responses(
+        files.select(
+            _within(files.sparkSession, folder, "_metadata.file_path"),
+            plus_microseconds(wall_clock(datetime(1970, 1, 1)), since_epoch).alias("changed_at"),
+            F.col("content").cast("string").alias("body"),
+        )
+    )
+
+
+def empty_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `landed_responses` for the empty files, which Spark lists but never scans."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    listed = small_frame(spark, [(uri,) for uri in files.inputFiles()], "uri string")
+    scanned = files.select(_within(spark, folder, "_metadata.file_path"))
+    empty = listed.select(_within(spark, folder, "uri")).join(scanned, "path", "left_anti")
+    unknown_time = "CAST(NULL AS timestamp_ntz) AS changed_at"
+    return spool(_as_responses(empty.selectExpr("path", unknown_time, "'' AS body")))
+
+
+def _within(spark: SparkSession, folder: str, uri: str) -> Column:
+    """A file's path below `folder`, which stays the same if the folder is moved."""
+    depth = len(PurePosixPath(urlsplit(Folder(spark, folder).uri).path).parts) - 1
+    return F.regexp_replace(uri, f"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "").alias("path")
+
+
+def _as_responses(files: DataFrame) -> DataFrame:
+    def part(group: int) -> Column:
+        return F.regexp_extract("path", _FILE_NAME, group)
+
+    is_short = part(_STATUS) == ""
+    in_iso = F.regexp_replace(part(_FETCHED), r"^(....)(..)(..T..)(..)", "$1-$2-$3:$4:")
+    fetched_at, status = in_iso.try_cast("timestamp_ntz"), part(_STATUS).try_cast("int")
+    is_sound = is_short | (fetched_at.isNotNull() & status.isNotNull())
+    return files.select(
+        "path",
+        F.when(is_sound, _response_id("path")).alias("response_id"),
+        part(_ENTITY).alias("entity"),
+        F.coalesce(fetched_at, "changed_at").alias("fetched_at"),
+        F.coalesce(status, F.lit(200)).alias("http_status"),
+        "body",
     )
-    return conform(responses, RESPONSES)
 
 
 def _response_id(path: str) -> Column:
-    return F.regexp_extract(path, _FILE_NAME, 2).try_cast("bigint").alias("response_id")
+    return F.regexp_extract(path, _FILE_NAME, _ID).try_cast("bigint").alias("response_id")
 
 
 def read_landed_files(spark: SparkSession, folder: str, record: StructType) -> DataFrame:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchyard.operators.reshape import stack_tables
+from matchyard.plans.landed_files import load_files
 from matchyard.plans.loading import load_all
 from matchyard.plans.warehouse import Warehouse
 from matchyard.runtime import spool
 from matchyard.schemas import FINISHED, RAW_TABLES, TEXT, TIME, WHOLE, fields
 from matchyard.sinks.tables import KeyedTable, by_year
-from matchyard.streaming.jobs import StreamJob, TotalsJob, follow_raw
+from matchyard.sources.landing import empty_responses, landed_responses
+from matchyard.streaming.jobs import StreamJob, TotalsJob, file_stream, follow_raw
 
 
 class RawLoad(StreamJob):
@@ -25,7 +27,7 @@ class RawLoad(StreamJob):
 
     name = "raw_load"
 
-    def source(self) -> DataFrame:
+    def source(self, max_batch_bytes: int | None = None) -> DataFrame:
         raise ValueError("responses land outside the warehouse, so pass their stream")
 
     def take_in(self, rows: DataFrame) -> None:
@@ -48,6 +50,21 @@ class RawLoad(StreamJob):
         )
 
 
+class FolderLoad(RawLoad):
+    """`RawLoad` for a landing folder of JSON files, each of which is loaded or reported once."""
+
+    def __init__(self, warehouse: Warehouse, landing: str):
+        super().__init__(warehouse)
+        self.landing = landing
+
+    def source(self, max_batch_bytes: int | None = None) -> DataFrame:
+        return landed_responses(file_stream(self.warehouse.spark, max_batch_bytes), self.landing)
+
+    def take_in(self, rows: DataFrame) -> None:
+        empty = empty_responses(self.warehouse.spark, self.landing)
+        load_files(self.warehouse, spool(rows).unionByName(empty))
+
+
 class LeagueWindows(TotalsJob):
     """Counts raw match rows per league in seven-day windows, one starting at every midnight.
 
@@ -66,7 +83,7 @@ class LeagueWindows(TotalsJob):
             last_ingested_at=TIME,
         )
         key = ["window_start", "league_id"]
-        self.totals = KeyedTable(self.folder, schema, key, by_year("window_start"))
+        self.table = KeyedTable(self.folder, schema, key, by_year("window_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         windows = stream.groupBy(F.window("ingested_at", "7 days", "1 day"), "league_id").agg(
@@ -99,6 +116,20 @@ class LoadRuns(TotalsJob):
 
     GAP = "30 minutes"
 
+    view = f"""
+        WITH spans AS (
+            SELECT *, started_at - lag(ended_at) OVER (PARTITION BY table_name ORDER BY span)
+                      > INTERVAL {GAP} AS starts_run
+            FROM {{rows}}
+        ), numbered AS (
+            SELECT *, count_if(starts_run) OVER (PARTITION BY table_name ORDER BY span) AS run
+            FROM spans
+        )
+        SELECT table_name, min(started_at) AS started_at, max(ended_at) AS ended_at,
+               sum(row_count) AS row_count, sum(null_id_rows) AS null_id_rows
+        FROM numbered GROUP BY table_name, run
+    """
+
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         schema = fields(
@@ -109,10 +140,11 @@ class LoadRuns(TotalsJob):
             row_count=WHOLE,
             null_id_rows=WHOLE,
         )
-        self.totals = KeyedTable(self.folder, schema, ["table_name", "span"], by_year("span"))
+        self.table = KeyedTable(self.folder, schema, ["table_name", "span"], by_year("span"))
 
-    def source(self) -> DataFrame:
-        return load_stamps({name: follow_raw(self.warehouse, name) for name in RAW_TABLES})
+    def source(self, max_batch_bytes: int | None = None) -> DataFrame:
+        streams = {name: follow_raw(self.warehouse, name, max_batch_bytes) for name in RAW_TABLES}
+        return load_stamps(streams)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         spans = stream.groupBy("table_name", F.window("ingested_at", self.GAP)).agg(
@@ -122,20 +154,3 @@ class LoadRuns(TotalsJob):
             F.expr("count_if(lacks_id) AS null_id_rows"),
         )
         return spans.selectExpr("window.start AS span", "* EXCEPT (window)")
-
-    def read(self) -> DataFrame:
-        in_order = Window.partitionBy("table_name").orderBy("span")
-        pause = F.col("started_at") - F.lag("ended_at").over(in_order)
-        return (
-            self.totals.read()
-            .withColumn("starts_run", pause > F.expr(f"INTERVAL {self.GAP}"))
-            .withColumn("run", F.count_if("starts_run").over(in_order))
-            .groupBy("table_name", "run")
-            .agg(
-                F.expr("min(started_at) AS started_at"),
-                F.expr("max(ended_at) AS ended_at"),
-                F.expr("sum(row_count) AS row_count"),
-                F.expr("sum(null_id_rows) AS null_id_rows"),
-            )
-            .drop("run")
-        )

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from matchyard.operators.reshape import union_all
 from matchyard.plans.warehouse import Warehouse
-from matchyard.runtime import PARTITIONS_SETTING, checkpoint, scratch_scope, shuffle_partitions
+from matchyard.runtime import scratch_scope, spool
 from matchyard.schemas import MATCHES
 from matchyard.sinks.tables import KeyedTable
 
@@ -60,9 +60,9 @@ class StreamJob(ABC):
         self.folder = warehouse.folder(self.name)
         self.state = warehouse.stream_folder(self.name)
 
-    def source(self) -> DataFrame:
+    def source(self, max_batch_bytes: int | None = None) -> DataFrame:
         """The stream that the job follows unless it is given another."""
-        return follow_raw(self.warehouse, MATCHES.name)
+        return follow_raw(self.warehouse, MATCHES.name, max_batch_bytes)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """What to make of the stream first. An aggregation passes on the groups that change."""
@@ -76,11 +76,19 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """What is stored so far."""
 
-    def start(self, stream: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
-        """Look for new rows at an interval such as '5 minutes', or else stop when none are left."""
+    def start(
+        self,
+        stream: DataFrame | None = None,
+        every: str | None = None,
+        max_batch_bytes: int | None = None,
+    ) -> StreamingQuery:
+        """Look for new rows at an interval such as '5 minutes', or else stop when none are left.
+
+        `max_batch_bytes` cuts a backlog of the job's own source into micro-batches.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(self.source() if stream is None else stream)
+            self.prepare(self.source(max_batch_bytes) if stream is None else stream)
             .writeStream.queryName(f"{self.warehouse.name}_{self.name}")
             .outputMode("update")
             .foreachBatch(self._run_batch)
@@ -98,24 +106,32 @@ class StreamJob(ABC):
         log.info("%s: micro-batch %d is stored", self.name, batch_id)
 
 
-class TotalsJob(StreamJob):
-    """A job that prepares a streaming aggregation and keeps its groups in the table `totals`."""
+class TableJob(StreamJob):
+    """A job that maintains `table`, which SQL readers find under the job's name."""
 
-    totals: KeyedTable
+    table: KeyedTable
 
-    def take_in(self, rows: DataFrame) -> None:
-        self.totals.upsert(checkpoint(rows))
+    view: ClassVar[str] = "SELECT * FROM {rows}"
+    """What readers see of the table's rows."""
 
     def read(self) -> DataFrame:
-        return self.totals.read()
-
-    def start(self, stream: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
-        # Each shuffle partition gets a state store that every micro-batch commits, however little
-        # it holds. A stream copies the session's settings when it starts.
-        spark = self.warehouse.spark
-        usual = shuffle_partitions(spark)
-        spark.conf.set(PARTITIONS_SETTING, min(usual, spark.sparkContext.defaultParallelism))
-        try:
-            return super().start(stream, every)
-        finally:
-            spark.conf.set(PARTITIONS_SETTING, usual)
+        return self.warehouse.spark.sql(self._view_text())
+
+    def publish(self) -> None:
+        """Point the catalog at what is stored now."""
+        name = self.warehouse.qualified(self.name)
+        self.warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._view_text()}")
+
+    def _view_text(self) -> str:
+        return self.view.format(rows=f"({self.table.as_sql()})")
+
+    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        super()._run_batch(rows, batch_id)
+        self.publish()
+
+
+class TotalsJob(TableJob):
+    """A job that prepares a streaming aggregation and keeps its groups in its table."""
+
+    def take_in(self, rows: DataFrame) -> None:
+        self.table.upsert(spool(rows))

@@ -7,17 +7,18 @@ does no harm, and then brings the table for readers in line with that. It can st
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchyard.history.periods import status_changes
 from matchyard.operators.joins import having_keys, lacking_keys
 from matchyard.operators.versions import current_rows, unseen_rows
 from matchyard.plans import marts
-from matchyard.plans.merge import CurrentTable
+from matchyard.plans.merge import CurrentTable, TrackedTable
 from matchyard.plans.warehouse import Warehouse
-from matchyard.runtime import checkpoint, spool
+from matchyard.runtime import spool
 from matchyard.schemas import MATCHES, TEAMS, TEXT, TIME, TOURNAMENTS, WHOLE, fields
 from matchyard.sinks.tables import KeyedTable, id_ranges
-from matchyard.streaming.jobs import StreamJob
+from matchyard.streaming.jobs import TableJob
 
 BY_MATCH = id_ranges("match_id")
 
@@ -25,24 +26,21 @@ BY_MATCH = id_ranges("match_id")
 _FOLLOWS = "matches_version"
 
 
-class LatestMatches(StreamJob):
+class LatestMatches(TableJob):
     """The current row of every match."""
 
     name = "latest_matches"
 
     def __init__(self, warehouse: Warehouse, partition: str = BY_MATCH):
         super().__init__(warehouse)
-        self.current = CurrentTable(self.folder, MATCHES, partition=partition)
+        self.table = CurrentTable(self.folder, MATCHES, partition=partition)
 
     def take_in(self, rows: DataFrame) -> None:
-        self.current.merge(rows)
-
-    def read(self) -> DataFrame:
-        return self.current.read()
+        self.table.merge(rows)
 
 
-class TeamMatchResults(StreamJob):
-    """The team results mart.
+class TeamMatchResults(TableJob):
+    """The team results mart. Only matches that change are unpivoted and joined.
 
     Rows get their acronym and location as they are written, from `teams` or else the current teams.
     """
@@ -54,30 +52,32 @@ class TeamMatchResults(StreamJob):
     ):
         super().__init__(warehouse)
         self.teams = teams
-        self.current = CurrentTable(self.state / "matches", MATCHES, partition=partition)
-        schema = self._results(self.current.read()).schema.toNullable()
-        self.results = KeyedTable(self.folder, schema, MATCHES.key, partition)
+        self.current = TrackedTable(self.state / "matches", MATCHES, partition=partition)
+        schema = self._results(self.current.read([])).schema.toNullable()
+        self.table = KeyedTable(self.folder, schema, MATCHES.key, partition)
 
     def take_in(self, rows: DataFrame) -> None:
         self.current.merge(rows)
-        if changed := self.current.changed_since(self.results.notes.get(_FOLLOWS, 0)):
-            results = self._results(self.current.read(changed))
-            self.results.replace(changed, results, {_FOLLOWS: self.current.version})
-
-    def read(self) -> DataFrame:
-        return self.results.read()
+        followed = self.table.notes.get(_FOLLOWS, 0)
+        if touched := self.current.changed_since(followed):
+            news = self.current.news_since(followed)
+            kept = lacking_keys(self.table.read(touched), news, MATCHES.key)
+            results = kept.unionByName(self._results(news))
+            self.table.replace(touched, results, {_FOLLOWS: self.current.version})
 
     def _results(self, matches: DataFrame) -> DataFrame:
-        teams = self.teams
+        opponents, teams = marts.match_opponents(matches), self.teams
         if teams is None:
-            teams = current_rows(self.warehouse.read(TEAMS.name), TEAMS)
-        return marts.team_match_results(marts.match_opponents(matches), teams)
+            playing = opponents.select(*TEAMS.key).distinct()
+            their_history = having_keys(self.warehouse.read(TEAMS.name), playing, TEAMS.key)
+            teams = current_rows(their_history, TEAMS, marts.TEAM_DETAILS)
+        return marts.team_match_results(opponents, teams)
 
 
-class TournamentCounts(StreamJob):
+class TournamentCounts(TableJob):
     """Total, finished and upcoming matches per tournament.
 
-    Counts move by what each micro-batch changes, so a huge tournament is never counted again.
+    Counts move by what each micro-batch changes, so no unchanged match is counted again.
     """
 
     name = "live_tournament_match_counts"
@@ -85,30 +85,24 @@ class TournamentCounts(StreamJob):
     def __init__(self, warehouse: Warehouse, partition: str = BY_MATCH):
         super().__init__(warehouse)
         columns = marts.COUNTED_MATCH_COLUMNS
-        self.current = CurrentTable(self.state / "matches", MATCHES, columns, partition)
+        self.current = TrackedTable(self.state / "matches", MATCHES, columns, partition)
         schema = fields(tournament_id=WHOLE, **dict.fromkeys(marts.MATCH_COUNTS, WHOLE))
-        self.counts = KeyedTable(self.folder, schema, TOURNAMENTS.key, id_ranges("tournament_id"))
+        self.table = KeyedTable(self.folder, schema, TOURNAMENTS.key, id_ranges("tournament_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("match_id IS NOT NULL").select(*self.current.schema.names)
 
     def take_in(self, rows: DataFrame) -> None:
         self.current.merge(rows)
-        counted = self.counts.notes.get(_FOLLOWS, 0)
-        if changed := self.current.changed_since(counted):
-            before, after = self.current.read(changed, counted), self.current.read(changed)
-            self._move_counts(checkpoint(marts.match_count_changes(before, after)))
-
-    def _move_counts(self, moves: DataFrame) -> None:
-        touched = self.counts.partitions_of(moves)
-        moved = marts.add_counts(self.counts.read(touched), moves).where("total_matches > 0")
-        self.counts.replace(touched, moved, {_FOLLOWS: self.current.version})
+        counted = self.table.notes.get(_FOLLOWS, 0)
+        if counted < self.current.version:
+            moves = spool(marts.match_counts(self.current.changes_since(counted), F.col("weight")))
+            touched = self.table.partitions_of(moves)
+            moved = marts.add_counts(self.table.read(touched), moves).where("total_matches > 0")
+            self.table.replace(touched, moved, {_FOLLOWS: self.current.version})
 
-    def read(self) -> DataFrame:
-        return self.counts.read()
 
-
-class StatusChanges(StreamJob):
+class StatusChanges(TableJob):
     """The log of match status changes.
 
     A late row can fall anywhere in a match's history, so the statuses seen are kept, and the log
@@ -124,7 +118,7 @@ class StatusChanges(StreamJob):
         log = fields(
             match_id=WHOLE, change_no=WHOLE, changed_at=TIME, old_status=TEXT, new_status=TEXT
         )
-        self.log = KeyedTable(self.folder, log, MATCHES.key, partition)
+        self.table = KeyedTable(self.folder, log, MATCHES.key, partition)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropna(subset=["match_id", "ingested_at"]).select(*self.seen.schema.names)
@@ -133,15 +127,12 @@ class StatusChanges(StreamJob):
         ids = _match_ids(rows)
         touched = self.seen.partitions_of(ids)
         self.seen.append(rows, touched)
-        revised = status_changes(having_keys(self.seen.read(touched), ids, MATCHES.key))
-        kept = lacking_keys(self.log.read(touched), ids, MATCHES.key)
-        self.log.replace(touched, kept.unionByName(revised))
-
-    def read(self) -> DataFrame:
-        return self.log.read()
+        revised = status_changes(spool(having_keys(self.seen.read(touched), ids, MATCHES.key)))
+        kept = lacking_keys(self.table.read(touched), ids, MATCHES.key)
+        self.table.replace(touched, kept.unionByName(revised))
 
 
-class DistinctVersions(StreamJob):
+class DistinctVersions(TableJob):
     """Each distinct content of a match once, however often and however late it is fetched again.
 
     The output table is also the memory of what has been passed on. A state store would have to hold
@@ -153,19 +144,16 @@ class DistinctVersions(StreamJob):
     def __init__(self, warehouse: Warehouse, partition: str = BY_MATCH):
         super().__init__(warehouse)
         schema = MATCHES.schema_of(MATCHES.content)
-        self.versions = KeyedTable(self.folder, schema, MATCHES.key, partition)
+        self.table = KeyedTable(self.folder, schema, MATCHES.key, partition)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*MATCHES.content)
 
     def take_in(self, rows: DataFrame) -> None:
         ids = _match_ids(rows)
-        touched = self.versions.partitions_of(ids)
-        passed_on = having_keys(self.versions.read(touched), ids, MATCHES.key)
-        self.versions.append(unseen_rows(rows, passed_on), touched)
-
-    def read(self) -> DataFrame:
-        return self.versions.read()
+        touched = self.table.partitions_of(ids)
+        passed_on = having_keys(self.table.read(touched), ids, MATCHES.key)
+        self.table.append(unseen_rows(rows, passed_on), touched)
 
 
 def _match_ids(rows: DataFrame) -> DataFrame:

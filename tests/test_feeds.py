@@ -234,4 +234,27 @@ def test_landed_files_become_responses_fetched_when_they_were_written(spark, tmp
     file.write_text("[\n]")
     os.utime(file, (day(3).replace(tzinfo=UTC).timestamp(),) * 2)
     found = landing.landed_responses(spark.read, str(tmp_path))
-    assert_rows(found, [(12, "teams", None, None, day(3), 200, "[\n]")])
+    named = ("teams-12.json", 12, "teams", day(3), 200, "[\n]")
+    assert_rows(found.where("response_id IS NOT NULL"), [named])
+    assert_rows(found.where("response_id IS NULL").select("path"), [("notes.txt",)])
+
+
+def test_a_name_carries_status_and_fetch_time_whatever_the_time_of_the_file(spark, tmp_path):
+    stamp = datetime(2025, 3, 9, 2, 30, 0, 250)
+    fetched = responses(spark, {**response(7, "teams", "[]", status=503), "fetched_at": stamp})
+    (name,) = fetched.select(landing.file_name()).first()
+    assert name == "teams-7-503-20250309T023000.00025Z.json"
+    (tmp_path / name).write_text("[]")
+    found = landing.landed_responses(spark.read, str(tmp_path))
+    assert_rows(found, [(name, 7, "teams", stamp, 503, "[]")])
+
+
+def test_a_record_is_spelled_and_judged_the_same_whatever_its_neighbours(spark):
+    neighbours = ["{}", '{"name": "[AB] c"}', '{"opponents": [{}, {}, "unread"]}']
+    record = '{"id": 1, "name": 10.0, "opponents": [{"opponent": {"name": 1e2}}], "status": -0.50}'
+    bodies = landed(spark, "matches", [f"[{record}, {other}]" for other in neighbours])
+    rows = feeds.raw_rows(bodies, feeds.feed_for("raw_matches")).where("match_id = 1")
+    spelled = rows.select("match_name", "opponent_1_name", "match_status")
+    assert_rows(spelled, [("10.0", "100.0", "-0.5")] * 3)
+    inexact = [f'[{{"id": {n}}}, {other}]' for n in ("1.0", "1e2") for other in neighbours]
+    assert set(reasons(spark, "raw_matches", inexact)) == {"record 0: id is not a bigint"}

@@ -26,8 +26,9 @@ WITHOUT_SQL = {
     "team_segments",
     "team_win_graph_rank",
 }
+FREELY_WORDED = {"warehouse_catalog"}
 QUERIES = named_queries()
-WITH_SQL = sorted(QUERIES.keys() - WITHOUT_SQL)
+WITH_SQL = sorted(QUERIES.keys() - WITHOUT_SQL - FREELY_WORDED)
 
 
 def check(spark, data_dir, name):

@@ -95,6 +95,26 @@ def test_shuffled_deliveries_and_a_stop_in_mid_batch(spark, warehouse, inbox, na
 
     new_job(warehouse).catch_up(inbox.stream)
     assert_rows(new_job(warehouse).read(), in_batch(frame(spark, MATCHES, rows)))
+    by_name = spark.sql(f"SELECT * FROM {warehouse.qualified(job.name)}")
+    assert_rows(by_name, new_job(warehouse).read())
+
+
+@pytest.mark.parametrize(
+    "name, step", [("team results", "match_opponents"), ("counts", "match_counts")]
+)
+def test_only_changed_matches_are_worked_on(spark, warehouse, monkeypatch, name, step):
+    job = JOBS_AND_BATCH_RESULTS[name][0](warehouse)
+    stored = [played(1, 2, match_id=n, tournament_id=5, ingested_at=day()) for n in range(50)]
+    job.take_in(frame(spark, MATCHES, stored))
+    worked_on, work = set(), getattr(marts, step)
+
+    def recorded(matches, *more):
+        worked_on.update(row.match_id for row in matches.collect())
+        return work(matches, *more)
+
+    monkeypatch.setattr(marts, step, recorded)
+    job.take_in(frame(spark, MATCHES, [stored[8], {**stored[7], "ingested_at": day(1)}]))
+    assert worked_on == {7}
 
 
 @pytest.mark.parametrize("name", ["team results", "counts"])

@@ -1,24 +1,29 @@
 """Loads, model builds, data tests, the daily run and refreshes, over several runs each."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from matchyard import cli
 from matchyard.plans import loading
-from matchyard.plans.build import attach_stored, build_models, report_build
+from matchyard.plans.build import attach_stored, build_models, data_dictionary, report_build
 from matchyard.plans.daily import RUNS, run_daily
+from matchyard.plans.landed_files import file_account, load_files, read_folder
 from matchyard.plans.merge import CurrentTable
 from matchyard.plans.models import MODELS, select_models
+from matchyard.plans.plain_sql import WAREHOUSE_REBUILD
 from matchyard.plans.players import UNLISTED, backfill_players
-from matchyard.plans.queries import load_rejections
-from matchyard.plans.refresh import ActivityMart
+from matchyard.plans.queries import load_rejections, warehouse_catalog
+from matchyard.plans.refresh import MART, ActivityMart
 from matchyard.plans.warehouse import Warehouse
 from matchyard.quality.data_tests import run_data_tests
 from matchyard.schemas import LEAGUES, MATCHES, ROSTERS, TEAMS, TOURNAMENTS
+from matchyard.sinks.tables import AppendOnlyTable
 from matchyard.sources.plain_sql import LOAD_OUTCOMES
 from matchyard.sources.tables import read_table
+from matchyard.streaming.ingest import FolderLoad
 from tests.support.compare import assert_rows, run_sql
 from tests.support.folders import write_folder
 from tests.support.rows import day, frame, played, response, responses
@@ -54,6 +59,57 @@ def test_rejected_responses_are_kept_once_with_reason_and_body(spark, warehouse)
     )
 
 
+def test_receipts_are_gathered_and_a_late_low_id_still_loads_once(spark, warehouse, monkeypatch):
+    def load(*ids):
+        landed = responses(spark, *(response(n, "teams", [{"id": n}]) for n in ids))
+        return loading.load_responses(warehouse, TEAMS.name, landed).rows
+
+    monkeypatch.setattr(AppendOnlyTable, "GATHER_EVERY", 2)
+    assert [load(n) for n in range(10, 15)] == [1] * 5
+    assert [load(1, 10, 14), load(1)] == [1, 0]
+    receipts = warehouse.raw(TEAMS.name).read_receipts(loading.RECEIPTS)
+    assert_rows(receipts.select("response_id"), [(n,) for n in (1, *range(10, 15))])
+    assert len({Path(file).parent for file in receipts.inputFiles()}) == 2
+
+
+def test_an_unknown_table_is_refused_before_anything_loads(spark, warehouse):
+    landed = responses(spark, response(1, "teams", [{"id": 1}]))
+    with pytest.raises(ValueError, match="raw_referees"):
+        loading.load_all(warehouse, landed, [TEAMS.name, "raw_referees"])
+    assert warehouse.raw(TEAMS.name).version == 0
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_every_landed_file_is_loaded_or_reported_once(spark, warehouse, tmp_path, as_stream):
+    landing = tmp_path / "landing zone"
+
+    def land_and_load(files):
+        for path, body in files.items():
+            (landing / path).parent.mkdir(parents=True, exist_ok=True)
+            (landing / path).write_text(body)
+        if as_stream:
+            FolderLoad(warehouse, str(landing)).catch_up()
+        else:
+            load_files(warehouse, read_folder(spark, str(landing)))
+
+    in_month_13 = "teams-6-200-20251301T000000Z.json"
+    misnamed = ["teams_2.json", "teams-3.JSON", "teams-5a.json", in_month_13]
+    land_and_load({"d2/teams-1.json": "[{}]", "teams-4.json": "", **dict.fromkeys(misnamed, "[]")})
+    land_and_load({"d1/teams-1.json": "[{}, {}]", "teams-7.json": '[{"id": "x"}]', "blank": ""})
+    land_and_load({})
+    assert_rows(
+        file_account(warehouse).select("path", "outcome", "reason", "rows_loaded"),
+        [
+            ("d2/teams-1.json", "loaded", None, 1),
+            ("d1/teams-1.json", "rejected", "reused_id", 0),
+            ("teams-4.json", "rejected", "invalid_json", 0),
+            ("teams-7.json", "rejected", "bad_field", 0),
+            *((path, "rejected", "bad_name", 0) for path in [*misnamed, "blank"]),
+        ],
+    )
+    assert warehouse.read(TEAMS.name).count() == 1
+
+
 def test_the_rejections_of_a_load_are_those_foreseen(spark, odd_dir):
     foreseen = f"SELECT response_id, table_name FROM ({LOAD_OUTCOMES}) WHERE outcome = 'rejected'"
     reasoned = load_rejections(spark, odd_dir).where("reason != ''").drop("reason")
@@ -104,6 +160,30 @@ def test_a_warehouse_is_reopened_from_its_files_alone(spark, odd_dir):
     assert spark.table(f"{reopened.name}_audit.builds").count() == 2
 
 
+def test_descriptions_outlast_a_rebuild_and_a_new_catalog(spark, warehouse):
+    for _ in range(2):
+        built = build_models(warehouse, ["dim_teams"])
+    reopened = Warehouse(spark, warehouse.root.path, f"{warehouse.name}_again")
+    attach_stored(reopened)
+    columns = data_dictionary(warehouse, built).collect()
+    assert all("team_id" in row.model_description and row.column_description for row in columns)
+    assert_rows(data_dictionary(reopened, built), columns)
+    for name in built:
+        described = spark.sql(f"DESCRIBE {warehouse.qualified(name)}").collect()
+        assert all(row.comment for row in described)
+
+
+def test_the_dictionary_lists_every_column_with_its_grain_and_tests(spark, odd_dir):
+    columns = warehouse_catalog(spark, odd_dir).collect()
+    models = {(row.model, row.materialization, row.row_count, row.row_count > 0) for row in columns}
+    assert_rows(models, run_sql(odd_dir, WAREHOUSE_REBUILD).fetchall())
+    assert sum(len(row.tests.split(",")) for row in columns if row.tests) == 23
+    grain = [row for row in columns if row.in_grain]
+    assert len(grain) == 17 and all(row.column_name in row.model_description for row in grain)
+    assert all(row.column_description for row in columns)
+    assert ("dim_teams", "modified_at", 6, "timestamp_ntz") in [row[:4] for row in columns]
+
+
 def test_a_warehouse_refuses_another_history_or_place(spark, warehouse, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="created with history"):
         Warehouse(spark, warehouse.root.path, warehouse.name, odd_dir)
@@ -158,11 +238,38 @@ def test_refreshes_end_up_where_a_rebuild_does(spark, warehouse, odd_dir):
             rows = read_table(spark, odd_dir, table.name).where(f"pmod(hash(*), 3) = {part}")
             warehouse.raw(table.name).append(rows)
         ActivityMart(warehouse).refresh()
-    build_models(warehouse, ["mart_tournament_activity"])
     mart = ActivityMart(warehouse)
-    assert_rows(mart.read(), warehouse.read("mart_tournament_activity"))
     mart.refresh()
     assert mart.stored.version == 3
+    refreshed = spark.sql(f"SELECT * FROM {warehouse.qualified(MART)}").collect()
+    build_models(warehouse, [MART])
+    assert_rows(refreshed, warehouse.read(MART))
+
+
+def test_a_refresh_reads_no_old_raw_file_and_may_stop_halfway(spark, warehouse, monkeypatch):
+    def load(table, *records):
+        warehouse.raw(table.name).append(frame(spark, table, records))
+
+    def power_cut(*_):
+        raise OSError("power cut")
+
+    match = {"match_id": 1, "tournament_id": 5, "match_status": "not_started", "ingested_at": day()}
+    load(MATCHES, match, {**match, "match_id": 2})
+    load(ROSTERS, {"tournament_id": 5, "team_id": 1})
+    ActivityMart(warehouse).refresh()
+    # The old files are deliberately corrupted, so that reading one would fail.
+    for file in Path(warehouse.root.path).glob("raw/*/v*/*.parquet"):
+        file.write_text("unreadable")
+
+    load(TOURNAMENTS, {"tournament_id": 5})
+    load(MATCHES, {**match, "match_status": "finished", "ingested_at": day(1)})
+    load(ROSTERS, *({"tournament_id": 5, "team_id": team} for team in (1, 2)))
+    stopped = ActivityMart(warehouse)
+    monkeypatch.setattr(stopped.counts, "upsert", power_cut)
+    with pytest.raises(OSError, match="power cut"):
+        stopped.refresh()
+    ActivityMart(warehouse).refresh()
+    assert [row[-4:] for row in warehouse.read(MART).collect()] == [(2, 2, 1, 1)]
 
 
 def test_a_backfill_takes_the_latest_lineup_and_keeps_teams_without_one(spark, warehouse):
@@ -172,7 +279,7 @@ def test_a_backfill_takes_the_latest_lineup_and_keeps_teams_without_one(spark, w
 
     warehouse.raw(ROSTERS.name).append(frame(spark, ROSTERS, [*map(listing, (1, 1, 2, None))]))
     feed = [listing(1, 10), listing(1, 11, 1), listing(1, 11, 1), listing(1, 12, 1)]
-    feed += [listing(None, 13), listing(2), listing(3, 30)]
+    feed += [listing(None, 13), listing(2, 20), listing(2, fetched=1), listing(3, 30)]
     players = backfill_players(warehouse, frame(spark, ROSTERS, feed))
     assert_rows(players.select("team_id", "player_id"), [(1, 11), (1, 12), (2, None), (None, None)])
     assert_rows(warehouse.read(UNLISTED).select("team_id", "player_id"), [(3, 30)])
@@ -188,11 +295,12 @@ def test_the_command_line_takes_json_files_to_tested_models(spark, tmp_path, cap
     assert cli.main(["daily", *place, *landed, *models]) == 0
     (landing / "teams-2.json").write_text(json.dumps([{"id": 2}]))
     (landing / "teams-3.json").write_text("{}")
-    assert cli.main(["follow", *place, *landed]) == 0
-    assert cli.main(["load", *place, *landed]) == 0
+    assert cli.main(["follow", *place, *landed, "--batch-bytes", "30"]) == 0
+    assert cli.main(["load", *place, *landed, "--table", "raw_teams"]) == 0
     assert cli.main(["build", *place, *models]) == 0
     assert cli.main(["test", *place]) == cli.TESTS_FAILED
     assert cli.main(["rejected", *place]) == 0
+    assert cli.main(["describe", *place, *models]) == 0
     shown = capsys.readouterr().out
     assert "raw_teams: 0 rows loaded" in shown and "not_a_list" in shown
     assert_rows(spark.table("by_command_raw.raw_teams").select("team_id"), [(1,), (2,)])
