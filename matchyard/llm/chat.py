@@ -151,12 +151,12 @@ def _transcripts(
 
 
 def _expand(conversations: DataFrame, split: bool) -> DataFrame:
-    return conversations.select("*", F.inline("targets")).selectExpr(
+    return conversations.withColumn("target", F.explode("targets")).selectExpr(
         "conv_id",
-        "n_turns",
-        "left(transcript, end) AS text",
-        "start AS loss_start",
-        "stop AS loss_end",
-        "n_turns = last_target AS is_last",
+        "target.n_turns",
+        "left(transcript, target.end) AS text",
+        "target.start AS loss_start",
+        "target.stop AS loss_end",
+        "target.n_turns = last_target AS is_last",
         f"{split} AS split",
     )
