@@ -293,8 +293,10 @@ ROSTER_PLAYER_BACKFILL = f"""
             PARTITION BY tournament_id, team_id, player_id
             ORDER BY player_name DESC NULLS FIRST, player_role DESC NULLS FIRST
         ) = 1
-    )
+    ), teams AS ({FACT_TOURNAMENT_TEAM_PARTICIPATION})
     SELECT tournament_id, tournament_name, team_id, team_name,
            lineups.player_id, lineups.player_name, lineups.player_role, modified_at
-    FROM ({FACT_TOURNAMENT_TEAM_PARTICIPATION}) LEFT JOIN lineups USING (tournament_id, team_id)
+    FROM teams JOIN lineups USING (tournament_id, team_id)
+    UNION ALL
+    SELECT * FROM teams ANTI JOIN lineups USING (tournament_id, team_id)
 """

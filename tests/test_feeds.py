@@ -213,7 +213,10 @@ def test_a_lookup_tells_an_absent_value_from_an_explicit_null(spark):
 def test_a_body_is_parsed_only_once_per_way_of_reading_it(spark, odd_dir):
     stored = spark.read.parquet(f"{odd_dir}/api_responses.parquet")
     plan = plan_of(feeds.raw_rows(stored, feeds.feed_for("raw_tournament_rosters")))
-    assert (plan.count("from_json"), plan.count("parseJson"), plan.count("Exchange")) == (1, 1, 0)
+    whole_body = plan.count("from_json(StructField(_lists")
+    assert (whole_body, plan.count("parseJson"), plan.count("Exchange")) == (1, 1, 0)
+    # A doubtful body is also cut up once per level: list, record, list of teams, team.
+    assert plan.count("from_json") == whole_body + 4
     assert plan_of(inspection.record_shapes(stored)).count("parseJson") == 1
 
 
