@@ -5,15 +5,20 @@ shards of a fixed size, and shingles are counted in slots, of which each countin
 A shard sends each counter one packed list of its slots with their local counts, and gets the totals
 back. A shingle that every document has thus costs one entry per shard.
 
+With millions of shards and counters those lists would shrink to single slots. So nobody asks more
+than `FAN_OUT` counters: each of them merges the lists it gets and asks the next ones in turn, for
+ever narrower ranges, as in a butterfly network. One round serves 32 GB of text and two 128 TB.
+
 Two shingles may share a slot and seem more frequent than they are. That loses nothing: the order
 only has to be the same everywhere, and a total of 1 still proves a shingle unique.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from hashlib import blake2b
-from itertools import pairwise
+from itertools import count, pairwise
 from math import ceil
 
 import numpy as np
@@ -29,12 +34,56 @@ from matchyard.llm.columns import document_key
 from matchyard.runtime import shuffle_partitions
 
 SHARD_BYTES = 8 << 20
+FAN_OUT = 4096
+
+# Further shards queue up within tasks, unless the session asks for more shuffle partitions.
+MAX_TASKS = 1 << 16
 
 # With some six bytes per shingle, about one shingle in fifty shares its slot.
 _SLOTS_PER_BYTE = 8
 _ROW_BYTES = 100
 _WORD_BYTES = bytes(byte not in batches.WHITE_SPACE for byte in range(256))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_QUESTIONS = "asker int, counter int, gaps binary, counts binary"
+_ANSWERS = "asker int, counter int, totals binary"
+
+
+@dataclass(frozen=True)
+class _Round:
+    """A round of questions. Each range of slots has `stride` counters; in the last round, one."""
+
+    fan_out: int
+    stride: int
+    slots_per_counter: int
+
+    @classmethod
+    def first(cls, shards: int, slots: int) -> _Round:
+        rounds = next(number for number in count(1) if FAN_OUT**number >= shards)
+        fan_out = next(number for number in count(1) if number**rounds >= shards)
+        return cls(fan_out, fan_out ** (rounds - 1), ceil(slots / fan_out**rounds))
+
+    @property
+    def slots(self) -> int:
+        """The width of the range that one asker has questions about."""
+        return self.fan_out * self.stride * self.slots_per_counter
+
+    def following(self) -> _Round:
+        return replace(self, stride=self.stride // self.fan_out)
+
+    def questions(self, asker: pa.Scalar, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """For each counter, the `gaps` between the rising `slots` there, and their `counts`."""
+        ranges = slots // (self.stride * self.slots_per_counter)
+        offsets = batches.run_offsets(ranges)
+        spans = [slice(*span) for span in pairwise(offsets)]
+        counters = ranges[offsets[:-1]] * self.stride + asker.as_py() % self.stride
+        gaps = [pack(np.diff(slots[span], prepend=0)) for span in spans]
+        columns = {
+            "asker": pa.repeat(asker, len(spans)),
+            "counter": counters.astype(np.int32),
+            "gaps": pa.array(gaps, pa.binary()),
+            "counts": pa.array([pack(counts[span]) for span in spans], pa.binary()),
+        }
+        return pa.table(columns)
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -66,64 +115,74 @@ def rarest_first(
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
     total_bytes = docs.agg(F.sum(row_bytes)).first()[0] or 1
     shards = max(shuffle_partitions(docs.sparkSession), ceil(total_bytes / shard_bytes))
-    slots_per_counter = ceil(_SLOTS_PER_BYTE * total_bytes / shards)
+    tasks = max(shuffle_partitions(docs.sparkSession), min(shards, MAX_TASKS))
+    first_round = _Round.first(shards, _SLOTS_PER_BYTE * total_bytes)
 
     def sets_and_slots(shard: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
         parts = batches.slices(shard.to_batches())
         sets = [one for rows in parts for one in shingle_sets(rows["text"], shingle_words)]
-        return sets, (np.concatenate(sets) % np.uint64(shards * slots_per_counter)).view(np.int64)
+        return sets, (np.concatenate(sets) % np.uint64(first_round.slots)).view(np.int64)
 
     def ask(shard: pa.Table) -> pa.Table:
-        return _questions(shard["shard"][0], sets_and_slots(shard)[1], slots_per_counter)
+        slots, counts = np.unique(sets_and_slots(shard)[1], return_counts=True)
+        return first_round.questions(shard["shard"][0], slots, counts)
 
     def rank(shard: pa.Table, answers: pa.Table) -> pa.Table:
         sets, slots = sets_and_slots(shard)
-        in_slot_order = answers.sort_by("counter")["totals"].to_pylist()
-        totals = np.concatenate([np.empty(0, np.int64), *map(unpack, in_slot_order)])
-        frequencies = totals[np.unique(slots, return_inverse=True)[1]]
+        frequencies = _in_slot_order(answers)[np.unique(slots, return_inverse=True)[1]]
         return _ranked(sets, frequencies, least_shared).add_column(0, "key", shard["key"])
 
     keyed = docs.select(document_key().alias("key"), "text")
     shard_of_key = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
-    by_shard = keyed.withColumn("shard", shard_of_key).repartitionById(shards, "shard")
-    answers = (
-        by_shard.groupBy("shard")
-        .applyInArrow(ask, "asker int, counter int, gaps binary, counts binary")
-        .repartitionById(shards, "counter")
-        .groupBy("counter")
-        .applyInArrow(_answers, "asker int, counter int, totals binary")
-        .repartitionById(shards, "asker")
-    )
+    by_shard = keyed.withColumn("shard", shard_of_key).repartitionById(tasks, "shard")
+    answers = _answered(by_shard.groupBy("shard").applyInArrow(ask, _QUESTIONS), first_round, tasks)
     described = "size bigint, shingles array<bigint>, digest binary, typicality double"
     schema = StructType([keyed.schema["key"], *StructType.fromDDL(described)])
     return by_shard.groupBy("shard").cogroup(answers.groupBy("asker")).applyInArrow(rank, schema)
 
 
-def _questions(shard: pa.Scalar, slots: np.ndarray, slots_per_counter: int) -> pa.Table:
-    """For each counter, the `gaps` between the shard's slots there, and their local `counts`."""
-    slots, counts = np.unique(slots, return_counts=True)
-    counters = slots // slots_per_counter
-    offsets = batches.run_offsets(counters)
-    spans = [slice(*span) for span in pairwise(offsets)]
-    columns = {
-        "asker": pa.repeat(shard, len(spans)),
-        "counter": counters[offsets[:-1]].astype(np.int32),
-        "gaps": pa.array([pack(np.diff(slots[span], prepend=0)) for span in spans], pa.binary()),
-        "counts": pa.array([pack(counts[span]) for span in spans], pa.binary()),
-    }
-    return pa.table(columns)
+def _answered(questions: DataFrame, this_round: _Round, tasks: int) -> DataFrame:
+    """For each question, the `totals` of its slots over all shards, in its asker's partition."""
+
+    def answer(asked: pa.Table) -> pa.Table:
+        return _answers(asked, None)
 
+    def pass_on(asked: pa.Table) -> pa.Table:
+        slots, counts, _ = _merged(asked)
+        return this_round.following().questions(asked["counter"][0], slots, counts)
 
-def _answers(questions: pa.Table) -> pa.Table:
-    """For each question to one counter, the `totals` of its slots over all shards."""
+    by_counter = questions.repartitionById(tasks, "counter").groupBy("counter")
+    if this_round.stride == 1:
+        answers = by_counter.applyInArrow(answer, _ANSWERS)
+    else:
+        onward = by_counter.applyInArrow(pass_on, _QUESTIONS)
+        replies = _answered(onward, this_round.following(), tasks)
+        answers = by_counter.cogroup(replies.groupBy("asker")).applyInArrow(_answers, _ANSWERS)
+    return answers.repartitionById(tasks, "asker")
+
+
+def _merged(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The slots that one counter is asked about, their counts, and each question's places there."""
     asked = [np.cumsum(unpack(gaps)) for gaps in questions["gaps"].to_pylist()]
     counts = np.concatenate([*map(unpack, questions["counts"].to_pylist())])
-    slots = np.unique(np.concatenate(asked), return_inverse=True)[1]
-    totals = np.bincount(slots, counts)[slots]
-    packed = [pack(totals[start:end]) for start, end in pairwise(offsets_of([*map(len, asked)]))]
+    slots, places = np.unique(np.concatenate(asked), return_inverse=True)
+    by_question = np.split(places, offsets_of([*map(len, asked)])[1:-1])
+    return slots, np.bincount(places, counts), by_question
+
+
+def _answers(questions: pa.Table, replies: pa.Table | None) -> pa.Table:
+    """One counter's answers: from the `replies` to its own questions, or else from its counts."""
+    _, counts, by_question = _merged(questions)
+    totals = counts if replies is None else _in_slot_order(replies)
+    packed = [pack(totals[places]) for places in by_question]
     return questions.select(["asker", "counter"]).append_column("totals", pa.array(packed))
 
 
+def _in_slot_order(answers: pa.Table) -> np.ndarray:
+    packed = answers.sort_by("counter")["totals"].to_pylist()
+    return np.concatenate([np.empty(0, np.int64), *map(unpack, packed)])
+
+
 def _ranked(sets: list[np.ndarray], frequencies: np.ndarray, least_shared: Fraction) -> pa.Table:
     sizes = np.array([len(one) for one in sets], np.int64)
     offsets = offsets_of(sizes)
