@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matchyard.operators.conform import conform_whole_batches, faulty_batches
 from matchyard.operators.reshape import stack_tables, union_all
 from matchyard.plans.warehouse import Warehouse
-from matchyard.runtime import checkpoint, side_by_side, spool, spread
+from matchyard.runtime import checkpoint, side_by_side, small_frame, spool, spread
 from matchyard.schemas import RAW_TABLES, TEXT, WHOLE, fields
 from matchyard.sinks.tables import AppendOnlyTable
 from matchyard.sources import feeds
@@ -30,6 +30,9 @@ QUARANTINE = fields(response_id=WHOLE, entity=TEXT, verdict=TEXT, body=TEXT)
 
 _ID = "response_id"
 
+# The outcome in the receipt for a delivery of flat records, which has its name as body and no id.
+_DELIVERED = "delivered"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -124,7 +127,7 @@ def response_receipts(warehouse: Warehouse) -> DataFrame:
     unrouted = quarantined.selectExpr(
         _ID, f"'{feeds.REJECTED}' AS outcome", "0L AS rows_loaded", "verdict AS reason", "body"
     )
-    return union_all([stack_tables(judged), unrouted])
+    return union_all([stack_tables(judged).where(F.col("outcome") != _DELIVERED), unrouted])
 
 
 def rejected_responses(warehouse: Warehouse) -> DataFrame:
@@ -134,20 +137,33 @@ def rejected_responses(warehouse: Warehouse) -> DataFrame:
 
 
 def load_flat_batches(
-    warehouse: Warehouse, table_name: str, batches: DataFrame, batch: str = "batch_id"
+    warehouse: Warehouse,
+    table_name: str,
+    batches: DataFrame,
+    batch: str = "batch_id",
+    delivery: str | None = None,
 ) -> Load:
     """Append flat text records, each batch whole or not at all.
 
     Rejected batches go to the audit table `rejected_batches` with an offending column and value.
-    Batch ids need not be unique between calls, so no receipts are kept: a call that has returned
-    must not be repeated. One that failed has appended nothing.
+    Batch ids need not be unique between calls, so it takes a name for the `delivery`, such as that
+    of its file, to make a call safe to repeat: a table loads each name once. Without a name, every
+    call that returns appends. One that failed has appended nothing.
     """
     table = warehouse.raw(table_name)
-    version = table.version
+    version, receipt = table.version, None
+    if delivery is not None:
+        earlier = table.read_receipts(RECEIPTS).where(f"{_ID} IS NULL AND outcome = '{_DELIVERED}'")
+        if not earlier.where(F.col("body") == delivery).isEmpty():
+            log.info("%s: %s is already loaded", table_name, delivery)
+            return Load(table)
+        receipt = small_frame(warehouse.spark, [(None, _DELIVERED, None, None, delivery)], RECEIPTS)
+
     faulty = spool(faulty_batches(batches, table.schema, batch))
     report = stack_tables({table_name: faulty.withColumnRenamed(batch, "batch_id")})
     rejected = warehouse.audit("rejected_batches", report.schema.toNullable()).append(report)
-    rows = table.append(conform_whole_batches(batches, table.schema, batch, faulty), after=version)
+    accepted = conform_whole_batches(batches, table.schema, batch, faulty)
+    rows = table.append(accepted, receipt, after=version)
     return _reported(Load(table, rows, rejected, version + 1), "batches")
 
 

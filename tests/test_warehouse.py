@@ -125,6 +125,17 @@ def test_one_bad_value_keeps_its_whole_batch_out(spark, warehouse):
     assert_rows(report, [("raw_teams", 2, "team_id", "")])
 
 
+def test_a_named_delivery_of_flat_batches_loads_once(spark, warehouse):
+    batches = spark.sql("VALUES (1, '7'), (1, '7'), (2, 'n/a') AS t(batch_id, team_id)")
+    loads = [
+        loading.load_flat_batches(warehouse, TEAMS.name, batches, delivery=name)
+        for name in ("monday", "monday", "tuesday")
+    ]
+    assert [(load.rows, load.rejected) for load in loads] == [(2, 1), (0, 0), (2, 1)]
+    assert warehouse.read(TEAMS.name).count() == 4
+    assert loading.response_receipts(warehouse).isEmpty()
+
+
 def test_models_come_after_what_they_read():
     order = [model.name for model in select_models()]
     assert sorted(order) == sorted(MODELS)
