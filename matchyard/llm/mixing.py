@@ -3,6 +3,9 @@
 A source is taken whole as often as its target allows. For the rest of the target, its documents
 are counted by exact length, a bounded knapsack decides how many of each length to take, and a
 seeded order decides which. Only the counts by length ever meet in one task.
+
+The choice comes down to one cutoff in that order per source and length. The documents look theirs
+up, so their texts take no part in the sorting.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from matchyard.runtime import shuffle_partitions, small_frame, spool
 # lengths in proportion, which keeps the table small and the source's lengths representative.
 KNAPSACK_TOKENS = 1 << 16
 
+_LENGTH = ("source", "size")
+_CELL = (*_LENGTH, "stretch")
+
 
 def mix_sources(
     docs: DataFrame,
@@ -49,37 +55,28 @@ def mix_sources(
         pairs = [(source, float(weight)) for source, weight in weights.items()]
         weights = small_frame(spark, pairs, "source string, weight double")
 
-    # A cell is one stretch of the seeded order, so a length that most rows share is split too.
-    stretch = (1 << 62) // shuffle_partitions(spark) + 1
     drawn = docs.select(
         F.struct("*").alias("row"),
+        "source",
+        F.expr("greatest(size, 0L) AS size"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 2).alias("draw"),
-    ).selectExpr(
-        "*",
-        f"""struct(row.source AS source, greatest(row.size, 0L) AS size,
-                   draw div {stretch} AS stretch) AS cell""",
     )
-    cells = spool(drawn.groupBy("cell").count().select("cell.*", "count"))
-    lengths = cells.groupBy("source", "size").agg(F.expr("sum(count) AS documents"))
+    # A cell is one stretch of the seeded order, so a length that most rows share is split too.
+    stretch = (1 << 62) // shuffle_partitions(spark) + 1
+    draws = spool(drawn.selectExpr(*_LENGTH, "draw", f"draw div {stretch} AS stretch"))
+    cells = spool(draws.groupBy(*_CELL).count())
+    lengths = cells.groupBy(*_LENGTH).agg(F.expr("sum(count) AS documents"))
     sources = cells.groupBy("source").agg(F.expr("sum(size * count) AS source_size"))
     weighted = lookup(sources, weights.select("source", "weight"), ["source"], nulls_match=True)
-    quotas = _quotas(lengths, source_targets(weighted, budget, max_epochs), seed)
+    quotas = spool(_quotas(lengths, source_targets(weighted, budget, max_epochs), seed))
+    plan = spool(lookup(quotas, _cutoffs(draws, cells, quotas), _LENGTH, nulls_match=True))
 
-    earlier = "sum(count) OVER (PARTITION BY source, size ORDER BY stretch) - count"
-    cell_quotas = lookup(cells, quotas, ["source", "size"], nulls_match=True).selectExpr(
-        "struct(source, size, stretch) AS cell",
-        "source_size",
-        "target",
-        "epochs",
-        f"extra - ({earlier}) AS extra",
-    )
-    place = F.row_number().over(Window.partitionBy("cell").orderBy("draw"))
     added = {
         "source_size": F.col("source_size"),
         "target": F.col("target"),
-        "copies": F.col("epochs") + (place <= F.col("extra")).cast("bigint"),
+        "copies": F.expr("epochs + IF(chosen, 1, 0)"),
     }
-    return drawn.join(cell_quotas, "cell").select(*unpacked("row", docs.columns, added))
+    return _choose(drawn, plan).select(*unpacked("row", docs.columns, added))
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -173,3 +170,40 @@ def _quotas(lengths: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     described = lookup(lengths, targets, ["source"], nulls_match=True)
     schema = described.selectExpr("*", "size AS epochs", "size AS extra").schema
     return described.groupBy("source").applyInArrow(fit, schema)
+
+
+def _cutoffs(draws: DataFrame, cells: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Per source and size with `extra` copies: the `cutoff`, the last draw that gets one.
+
+    Where repeated rows share that draw and only some of them get one, `tied` says how many.
+    """
+    earlier = "sum(count) OVER (PARTITION BY source, size ORDER BY stretch) - count"
+    last_cells = (
+        lookup(cells, quotas, _LENGTH, nulls_match=True)
+        .selectExpr(*_CELL, "count", f"extra - ({earlier}) AS extra")
+        .where("extra BETWEEN 1 AND count")
+        .drop("count")
+    )
+    earlier = "sum(count) OVER (PARTITION BY source, size ORDER BY draw) - count"
+    return (
+        lookup(draws, last_cells, _CELL, "inner", nulls_match=True)
+        .groupBy(*_CELL, "extra", "draw")
+        .count()
+        .withColumn("extra", F.expr(f"extra - ({earlier})"))
+        .where("extra BETWEEN 1 AND count")
+        .selectExpr(*_LENGTH, "draw AS cutoff", "nullif(extra, count) AS tied")
+    )
+
+
+def _choose(drawn: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each row with its part of the `plan`, and whether it is `chosen` for an extra copy."""
+    kept = ["row", "source_size", "target", "epochs"]
+    clear = (
+        lookup(drawn, plan, _LENGTH, nulls_match=True)
+        .where("tied IS NULL OR draw != cutoff")
+        .selectExpr(*kept, "draw <= cutoff AS chosen")
+    )
+    ties = plan.where("tied IS NOT NULL").withColumnRenamed("cutoff", "draw")
+    place = F.row_number().over(Window.partitionBy(*_LENGTH).orderBy("draw"))
+    tied = lookup(drawn, spool(ties), [*_LENGTH, "draw"], "inner", nulls_match=True)
+    return clear.unionByName(tied.select(*kept, (place <= F.col("tied")).alias("chosen")))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from matchyard.llm import queries
-from matchyard.llm.mixing import fit_budget, mix_sources, repeat_copies
+from matchyard.llm.mixing import cycling_weights, fit_budget, mix_sources, repeat_copies
 from matchyard.runtime import PARTITIONS_SETTING, small_frame
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -97,6 +97,24 @@ def test_nulls_repeats_unweighted_sources_and_clashing_columns(spark):
     assert Counter((row.source, row.size) for row in mix) == {(None, 5): 4, (None, None): 1}
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10MB", "-1"])
+def test_a_cutoff_among_repeated_rows_takes_just_enough_of_them(spark, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    docs = small_frame(spark, list(product([1, 2, None], ["a", None], [3])) * 10, SIZED)
+    mixed = mix_sources(docs, {"a": 14, None: 57}, budget=3 * 71).collect()
+    expected = {("a", 0): 16, ("a", 1): 14, (None, 1): 3, (None, 2): 27}
+    assert Counter((row.source, row.copies) for row in mixed) == expected
+
+
+def test_the_documents_themselves_are_not_shuffled(spark, sample_dir, capsys):
+    docs = queries.read(spark, sample_dir).withColumnRenamed("n_chars", "size")
+    mixed = mix_sources(docs, cycling_weights(docs, [1, 2]))
+    mixed.collect()
+    mixed.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in final_plan and "hashpartitioning" not in final_plan
+
+
 def test_a_budget_beyond_every_ceiling_takes_each_document_the_most_times(spark):
     docs = small_frame(spark, [(1, "a", 5), (2, "b", 70)], SIZED)
     mixed = mix_sources(docs, {"a": 0.3, "b": 0.7}, budget=10_000, max_epochs=2)
