@@ -83,6 +83,12 @@ def test_odd_texts_null_ids_and_clashing_columns(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
 
 
+def test_rows_that_differ_only_in_other_columns_each_keep_theirs(spark):
+    docs = documents(spark, ["menu\nfirst", "menu"]).selectExpr("*", "explode(array(7, 8)) AS tag")
+    cleaned = drop_recurring_lines(docs, min_documents=2).select("doc_id", "text", "tag")
+    assert_rows(cleaned, [(0, "first", 7), (0, "first", 8), (1, "", 7), (1, "", 8)])
+
+
 def test_the_sample_documents(spark, sample_dir):
     expected = list(cleaned_by_hand({doc["doc_id"]: doc["text"] for doc in read_rows(sample_dir)}))
     assert_rows(queries.line_template_dedup(spark, sample_dir), expected)
