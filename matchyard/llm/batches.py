@@ -8,19 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchyard.llm.columns import column
+from matchyard.runtime import shuffle_partitions
 
 # Working arrays are some tens of times the size of their texts, which are taken in such slices.
 SLICE_BYTES = 1 << 20
 
+# Further shards queue up within tasks, unless the session asks for more shuffle partitions.
+MAX_TASKS = 1 << 16
+
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -51,6 +56,13 @@ def map_texts(
     return docs.select(F.make_valid_utf8("text").alias("text"), *carried).mapInArrow(extend, schema)
 
 
+def shards_and_tasks(spark: SparkSession, total_bytes: int, shard_bytes: int) -> tuple[int, int]:
+    """How many shards of at most `shard_bytes` on average hold the data, and how many tasks."""
+    partitions = shuffle_partitions(spark)
+    shards = max(partitions, ceil(total_bytes / shard_bytes))
+    return shards, max(partitions, min(shards, MAX_TASKS))
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices with about `size` bytes of `text`. A text is never cut."""
     for batch in filter(len, batches):
@@ -112,6 +124,17 @@ def token_hashes(
     return _hash_spans(data, starts, cuts[tokens + 1] - starts), np.searchsorted(starts, offsets)
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole string."""
+    data, offsets = flat_bytes(strings)
+    return _hash_spans(data, offsets[:-1], np.diff(offsets))
+
+
+def pair_hashes(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of `hashes` together with its number."""
+    return _scramble(_scramble(hashes) + numbers.astype(np.uint64))
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Integers in little more space than their magnitudes need, to go through a shuffle."""
     numbers = numbers.astype("<i8").ravel()

@@ -1,84 +1,45 @@
-"""Line deduplication by a log-template tree, after Drain (He, Zhu, Zheng and Lyu, 2017).
+"""Line deduplication: lines whose template recurs across documents are dropped.
 
-Tokens that are plainly variable (numbers, addresses) are masked. A tree of fixed depth then routes
-each line to a leaf, by its token count and its leading tokens. In a leaf, a line keeps the tokens
-that most other lines have in the same place, and the rest become wildcards. Lines with one template
-therefore agree on the leading tokens and on a set share of the others.
+Drain grows its tree line by line and depends on their order. Here every line is first routed to its
+leaf as a hash. The distinct lines of the leaves that are full enough to recur are then dealt into
+shards of a fixed size, where they are generalised. The result is the same in any order.
 
-Drain reads lines one by one and depends on their order. Here a leaf is only a grouping key, so
-the result is the same in any order and no leaf has to fit in a task.
+A leaf is cut into as many blocks as its size needs, so none has to fit in a task. Shards count
+their own tokens, and exchange those counts only for the leaves that they share.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchyard.llm.columns import bind, document_key, unpacked, words
+from matchyard.llm.batches import map_texts, shards_and_tasks
+from matchyard.llm.columns import WORD, bind, document_key, unpacked
+from matchyard.llm.template_tree import TemplateTree
 from matchyard.operators.joins import having_keys, lookup
 from matchyard.runtime import spool
 
-WILDCARD = "<*>"
+SHARD_BYTES = 4 << 20
 
-
-@dataclass(frozen=True)
-class TemplateTree:
-    leading_tokens: int = 2
-    similarity: float = 0.5
-    """The least share of the tokens after the leading ones that a template keeps."""
-    variable: str = r"[0-9@]|://"
-    """A token in which this pattern occurs is masked, unless that would mask its whole line."""
-
-    def __post_init__(self) -> None:
-        if self.leading_tokens < 0 or not 0 < self.similarity <= 1:
-            raise ValueError(f"need a similarity in (0, 1] and no negative depth, not {self}")
-
-    def masked(self, tokens: Column, count: Column | int) -> Column:
-        """The first `count` tokens of a line, with wildcards for the plainly variable ones."""
-        chosen = F.slice(tokens, 1, count)
-        masked = F.transform(
-            chosen, lambda token: F.when(token.rlike(self.variable), WILDCARD).otherwise(token)
-        )
-        only_data = F.forall(tokens, lambda token: token.rlike(self.variable))
-        return F.when(only_data, chosen).otherwise(masked)
-
-    def leaf(self, tokens: Column) -> Column:
-        """A hash of a line's path through the tree; null for a blank line."""
-        path = F.xxhash64(F.size(tokens), self.masked(tokens, self.leading_tokens))
-        return F.when(F.size(tokens) > 0, path)
-
-    def template(self, tokens: Column, agreed: Column) -> Column:
-        """The template of a line, given the `support` of each `place` where other lines agree.
-
-        If they agree in too few places, the line is its own template.
-        """
-        rest = F.size(tokens) - self.leading_tokens
-        needed = self.leading_tokens + F.ceil(rest * self.similarity).cast("int")
-        cutoff = F.get(F.sort_array(agreed["support"], asc=False), needed - 1)
-        best = bind(cutoff, lambda least: F.filter(agreed, lambda one: one["support"] >= least))
-
-        def field(place: Column, token: Column) -> Column:
-            return F.struct(place.alias("place"), token.alias("token"))
-
-        def generalised(constant: Column) -> Column:
-            variable = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), constant)
-            fields = F.concat(
-                F.transform(constant, lambda place: field(place, F.get(tokens, place))),
-                F.transform(variable, lambda place: field(place, F.lit(WILDCARD))),
-            )
-            return F.sort_array(fields)["token"]
-
-        chosen = F.when(cutoff.isNull(), tokens).otherwise(bind(best["place"], generalised))
-        return F.array_join(chosen, " ")
+# Blocks are dealt by hash, and several to a shard even out the shards' sizes.
+_BLOCKS_PER_SHARD = 8
+_ROW_BYTES = 32
+_LINE = ["leaf", "line_hash"]
 
 
 def recurring_templates(
-    docs: DataFrame, min_documents: int = 5, tree: TemplateTree = TemplateTree()
+    docs: DataFrame,
+    min_documents: int = 5,
+    tree: TemplateTree = TemplateTree(),
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Each `template` that at least `min_documents` documents have, with how many `documents`."""
-    lines = _templated_lines(_keyed(docs), min_documents, tree)
+    keyed = _keyed(docs.select("doc_id", "text"))
+    lines = _templated_lines(keyed, min_documents, tree, shard_bytes)
     counted = lines.groupBy("template").agg(F.count_distinct("key").alias("documents"))
     return counted.where(F.col("documents") >= min_documents)
 
@@ -88,6 +49,7 @@ def drop_recurring_lines(
     min_documents: int = 5,
     keep_first: bool = False,
     tree: TemplateTree = TemplateTree(),
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Remove from `text` the lines whose template is in at least `min_documents` documents.
 
@@ -100,7 +62,7 @@ def drop_recurring_lines(
     first. An empty table stays empty.
     """
     keyed = _keyed(docs)
-    lines = _templated_lines(keyed, min_documents, tree).select("key", "number", "template_id")
+    lines = _templated_lines(keyed, min_documents, tree, shard_bytes).drop("template")
     recurring = (
         lines.select("template_id", "key")
         .distinct()
@@ -113,78 +75,107 @@ def drop_recurring_lines(
         doomed = doomed.where("key != first_key")
 
     def without_doomed(all_lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "numbers")
-        return F.array_join(_pick(all_lines, staying), "\n")
+        staying = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "marks")
+        return F.array_join(F.transform(staying, lambda number: all_lines[number]), "\n")
 
-    untouched = F.col("numbers").isNull()
+    untouched = F.col("marks").isNull()
     added = {
-        "text": F.when(untouched, F.col("text")).otherwise(bind(_lines(), without_doomed)),
+        "text": F.when(untouched, F.col("row.text")).otherwise(bind(_lines(), without_doomed)),
         "n_lines": F.coalesce(F.array_size(_lines()), F.lit(0)).cast("bigint"),
-        "n_dropped": F.coalesce(F.array_size("numbers"), F.lit(0)).cast("bigint"),
-        "doc_id": F.col("key.doc_id"),
+        "n_dropped": F.coalesce(F.array_size("marks"), F.lit(0)).cast("bigint"),
     }
-    marked = keyed.join(_numbers_by_document(doomed), "key", "left")
-    return marked.select(*unpacked("rest", docs.columns, added))
+    marked = _marked(keyed, doomed, F.col("number"), "left")
+    return marked.select(*unpacked("row", docs.columns, added))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    rest = F.struct("*").dropFields("text")
-    return docs.select(document_key().alias("key"), "text", rest.alias("rest"))
+    return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
 def _lines() -> Column:
-    return F.split("text", "\n")
-
-
-def _pick(lines: Column, numbers: Column | str) -> Column:
-    return F.transform(numbers, lambda number: lines[number])
+    return F.split("row.text", "\n")
 
 
-def _numbers_by_document(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("key").agg(F.collect_list("number").alias("numbers"))
+def _marked(keyed: DataFrame, lines: DataFrame, mark: Column, how: str) -> DataFrame:
+    """Documents with the `marks` of those of their lines that are in `lines`.
 
+    Binding the row keeps Spark from pruning it, so all such joins share one shuffle of the texts.
+    """
+    marks = lines.groupBy("key").agg(F.collect_list(mark).alias("marks"))
+    return keyed.join(marks, "key", how).withColumn("row", bind(F.col("row"), lambda row: row))
 
-def _templated_lines(keyed: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
-    """The `template` of each line, by `key` and `number`, whose leaf is full enough to recur.
 
-    Lines are routed as hashes. Only those in such leaves are looked up again and taken apart.
-    """
-    routed = spool(
-        keyed.select("key", F.posexplode(_lines()).alias("number", "line")).select(
-            "key",
-            "number",
-            bind(words("line"), tree.leaf).alias("leaf"),
-            F.xxhash64("line").alias("line_hash"),
-        )
-    ).where("leaf IS NOT NULL")
+def _templated_lines(
+    keyed: DataFrame, min_documents: int, tree: TemplateTree, shard_bytes: int
+) -> DataFrame:
+    """The `template` of each line, by `key` and `number`, whose leaf is full enough to recur."""
+    routed = spool(_routed(keyed, tree))
     full_leaves = routed.groupBy("leaf").count().where(F.col("count") >= min_documents)
     candidates = spool(having_keys(routed, full_leaves, ["leaf"]))
+    specimens = spool(candidates.dropDuplicates(_LINE))
 
-    their_texts = F.explode(bind(_lines(), lambda lines: _pick(lines, "numbers")))
-    wanted = keyed.join(_numbers_by_document(candidates), "key").select(their_texts.alias("line"))
-    return lookup(candidates, _templates(wanted, tree), ["leaf", "line_hash"], "inner")
+    total_bytes = specimens.agg(F.sum("bytes")).first()[0] or 0
+    shards, tasks = shards_and_tasks(keyed.sparkSession, total_bytes, shard_bytes)
+    dealt = _dealt(keyed, specimens, shards, ceil(shard_bytes / _BLOCKS_PER_SHARD))
+    return lookup(candidates, _templates(dealt, tree, tasks), _LINE, "inner")
 
 
-def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Generalise distinct lines. A token's `support` is how many lines of its leaf agree on it."""
-    tokens = F.col("tokens")
-    parsed = (
-        lines.withColumn("line_hash", F.xxhash64("line"))
-        .dropDuplicates(["line_hash"])
-        .select("line_hash", words("line").alias("tokens"))
-        .withColumns({"leaf": tree.leaf(tokens), "tokens": tree.masked(tokens, F.size(tokens))})
+def _routed(keyed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `leaf` and `line_hash` of each line that is not blank, and its `bytes` in a shard."""
+    lines = (
+        keyed.select("key", F.posexplode(_lines()).alias("number", "text"))
+        .where(F.col("text").rlike(WORD))
+        .withColumn("line_hash", F.xxhash64("text"))
+        .withColumn("bytes", F.octet_length("text") + _ROW_BYTES)
     )
-    fields = parsed.select("*", F.posexplode_outer(tokens).alias("place", "token")).select(
-        "line_hash", "place", F.xxhash64("leaf", "place", "token").alias("field")
+    kept = lines.drop("text").columns
+    return map_texts(lines, lambda texts: [tree.parse(texts).leaves], "leaf bigint", kept)
+
+
+def _dealt(keyed: DataFrame, specimens: DataFrame, shards: int, block_bytes: int) -> DataFrame:
+    """The `text` and `shard` of each distinct line, and whether its leaf is `shared` by several."""
+    leaves = specimens.groupBy("leaf").agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
+    placed = lookup(specimens, leaves, ["leaf"], "inner").selectExpr(
+        "*",
+        f"int(pmod(xxhash64(leaf, pmod(line_hash, blocks)), {shards})) AS shard",
+        "blocks > 1 AS shared",
     )
-    supports = fields.groupBy("field").agg(F.count("*").alias("support")).where("support > 1")
-    agreements = (
-        lookup(fields, supports, ["field"], "inner")
-        .groupBy("line_hash")
-        .agg(F.collect_list(F.struct("place", "support")).alias("agreed"))
+
+    def with_texts(all_lines: Column) -> Column:
+        return F.transform(
+            "marks", lambda mark: mark.withField("text", F.make_valid_utf8(all_lines[mark.number]))
+        )
+
+    marked = _marked(keyed, placed, F.struct("number", "line_hash", "shard", "shared"), "inner")
+    return marked.select(F.inline(bind(_lines(), with_texts))).drop("number")
+
+
+def _templates(dealt: DataFrame, tree: TemplateTree, tasks: int) -> DataFrame:
+    """Generalise distinct lines. A field's `support` is how many lines of its leaf agree on it."""
+
+    def count_shared(shard: pa.Table) -> pa.Table:
+        parsed = tree.parse(shard["text"].filter(shard["shared"]).combine_chunks())
+        fields, counts = np.unique(parsed.fields, return_counts=True)
+        holder = pa.repeat(shard["shard"][0], len(fields))
+        return pa.table({"holder": holder, "field": fields, "count": counts})
+
+    def generalise(shard: pa.Table, totals: pa.Table) -> pa.Table:
+        parsed = tree.parse(shard["text"].combine_chunks())
+        fields, inverse, support = np.unique(parsed.fields, return_inverse=True, return_counts=True)
+        support[np.searchsorted(fields, totals["field"].to_numpy())] = totals["support"].to_numpy()
+        templates = tree.templates(parsed, support[inverse])
+        return pa.table([parsed.leaves, shard["line_hash"], templates], [*_LINE, "template"])
+
+    by_shard = dealt.repartitionById(tasks, "shard").groupBy("shard")
+    totals = (
+        by_shard.applyInArrow(count_shared, "holder int, field bigint, count bigint")
+        .withColumn("support", F.expr("sum(count) OVER (PARTITION BY field)"))
+        .where("support > count")
+        .drop("count")
+        .repartitionById(tasks, "holder")
     )
     return (
-        parsed.join(agreements, "line_hash", "left")
-        .select("leaf", "line_hash", tree.template(tokens, F.col("agreed")).alias("template"))
+        by_shard.cogroup(totals.groupBy("holder"))
+        .applyInArrow(generalise, "leaf bigint, line_hash bigint, template string")
         .withColumn("template_id", F.struct("leaf", F.xxhash64("template")))
     )

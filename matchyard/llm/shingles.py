@@ -31,14 +31,10 @@ from pyspark.sql.types import StructType
 from matchyard.llm import batches
 from matchyard.llm.batches import offsets_of, pack, unpack
 from matchyard.llm.columns import document_key
-from matchyard.runtime import shuffle_partitions
 
 SHARD_BYTES = 8 << 20
 FAN_OUT = 4096
 
-# Further shards queue up within tasks, unless the session asks for more shuffle partitions.
-MAX_TASKS = 1 << 16
-
 # With some six bytes per shingle, about one shingle in fifty shares its slot.
 _SLOTS_PER_BYTE = 8
 _ROW_BYTES = 100
@@ -114,8 +110,7 @@ def rarest_first(
     """
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
     total_bytes = docs.agg(F.sum(row_bytes)).first()[0] or 1
-    shards = max(shuffle_partitions(docs.sparkSession), ceil(total_bytes / shard_bytes))
-    tasks = max(shuffle_partitions(docs.sparkSession), min(shards, MAX_TASKS))
+    shards, tasks = batches.shards_and_tasks(docs.sparkSession, total_bytes, shard_bytes)
     first_round = _Round.first(shards, _SLOTS_PER_BYTE * total_bytes)
 
     def sets_and_slots(shard: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:

@@ -1,11 +1,15 @@
 """Line templates, against hand-made cases and a plain Python version. The log lines are made up."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from math import ceil
 
+import pytest
+
 from matchyard.llm import queries
 from matchyard.llm.lines import drop_recurring_lines, recurring_templates
+from matchyard.llm.template_tree import TemplateTree
 from tests.llm.corpus import (
     ODD_TEXTS,
     clashes_survive,
@@ -14,6 +18,7 @@ from tests.llm.corpus import (
     read_rows,
     split_words,
     with_clashes,
+    write_documents,
 )
 from tests.support.compare import assert_rows
 
@@ -89,6 +94,35 @@ def test_rows_that_differ_only_in_other_columns_each_keep_theirs(spark):
     assert_rows(cleaned, [(0, "first", 7), (0, "first", 8), (1, "", 7), (1, "", 8)])
 
 
+@pytest.mark.parametrize("shard_bytes", [400, 1 << 20], ids=["shared leaves", "whole leaves"])
+def test_the_result_does_not_depend_on_how_leaves_are_cut(spark, shard_bytes):
+    chance, tokens = random.Random(3), ["up", "down", "é", "node7", "<*>", "idle"]
+
+    def line():
+        rest = chance.choices(tokens, [9, 5, 3, 2, 1, 1], k=chance.randrange(8))
+        return " ".join([chance.choice(["link is", "link is", " disk\t42", "link"]), *rest])
+
+    texts = ["\n".join(line() for _ in range(3)) for _ in range(200)]
+    expected = list(cleaned_by_hand(dict(enumerate(texts))))
+    assert {n_dropped for *_, n_dropped in expected} == {0, 1, 2, 3}
+    assert_rows(drop_recurring_lines(documents(spark, texts), shard_bytes=shard_bytes), expected)
+
+
+def test_the_depth_similarity_and_mask_of_the_tree_can_be_set(spark):
+    docs = documents(spark, [f"{name} left room 4 #{name}" for name in ("ann", "bob", "cy")])
+    flat = TemplateTree(leading_tokens=0, similarity=0.8, variable="^#")
+    assert_rows(recurring_templates(docs, 3, flat), [("<*> left room 4 <*>", 3)])
+
+
+def test_the_texts_are_shuffled_once_whatever_columns_go_along(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folder = write_documents(tmp_path, [(n, f"menu\n{prose(n, 9)}", "web") for n in range(6)])
+    cleaned = drop_recurring_lines(queries.read(spark, folder)).drop("n_chars")
+    assert [row.n_dropped for row in cleaned.collect()] == [1] * 6
+    final_plan = cleaned._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id", final_plan)) == 1
+
+
 def test_the_sample_documents(spark, sample_dir):
     expected = list(cleaned_by_hand({doc["doc_id"]: doc["text"] for doc in read_rows(sample_dir)}))
     assert_rows(queries.line_template_dedup(spark, sample_dir), expected)

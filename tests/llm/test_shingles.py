@@ -5,7 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from matchyard.llm import shingles
+from matchyard.llm import batches, shingles
 from matchyard.llm.jaccard import similar_groups
 from matchyard.runtime import PARTITIONS_SETTING
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -24,7 +24,7 @@ def test_three_rounds_give_the_same_order_as_one(spark, configure, monkeypatch):
 
 def test_no_link_is_lost_with_more_shards_than_tasks(spark, monkeypatch):
     monkeypatch.setattr(shingles, "FAN_OUT", 5)
-    monkeypatch.setattr(shingles, "MAX_TASKS", 3)
+    monkeypatch.setattr(batches, "MAX_TASKS", 3)
     texts = edited_copies(4, 200) + ODD_TEXTS
     found = similar_groups(documents(spark, texts), shard_bytes=17_000)
     assert_rows(found, groups_by_hand(dict(enumerate(texts))))
