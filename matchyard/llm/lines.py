@@ -2,7 +2,7 @@
 
 Drain grows its tree line by line and depends on their order. Here every line is first routed to its
 leaf as a hash. The distinct lines of the leaves that are full enough to recur are then dealt into
-shards of a fixed size, where they are generalised. The result is the same in any order.
+shards of bounded size, where they are generalised. The result is the same in any order.
 
 A leaf is cut into as many blocks as its size needs, so none has to fit in a task. Shards count
 their own tokens, and exchange those counts only for the leaves that they share.
@@ -114,9 +114,9 @@ def _templated_lines(
     candidates = spool(having_keys(routed, full_leaves, ["leaf"]))
     specimens = spool(candidates.dropDuplicates(_LINE))
 
-    total_bytes = specimens.agg(F.sum("bytes")).first()[0] or 0
+    total_bytes = specimens.agg(F.sum("bytes")).first()[0] or 1
     shards, tasks = shards_and_tasks(keyed.sparkSession, total_bytes, shard_bytes)
-    dealt = _dealt(keyed, specimens, shards, ceil(shard_bytes / _BLOCKS_PER_SHARD))
+    dealt = _dealt(keyed, specimens, shards, ceil(total_bytes / shards / _BLOCKS_PER_SHARD))
     return lookup(candidates, _templates(dealt, tree, tasks), _LINE, "inner")
 
 

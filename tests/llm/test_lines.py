@@ -94,7 +94,7 @@ def test_rows_that_differ_only_in_other_columns_each_keep_theirs(spark):
     assert_rows(cleaned, [(0, "first", 7), (0, "first", 8), (1, "", 7), (1, "", 8)])
 
 
-@pytest.mark.parametrize("shard_bytes", [400, 1 << 20], ids=["shared leaves", "whole leaves"])
+@pytest.mark.parametrize("shard_bytes", [400, 1 << 20], ids=["many shards", "few shards"])
 def test_the_result_does_not_depend_on_how_leaves_are_cut(spark, shard_bytes):
     chance, tokens = random.Random(3), ["up", "down", "é", "node7", "<*>", "idle"]
 
