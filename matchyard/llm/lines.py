@@ -6,6 +6,9 @@ shards of bounded size, where they are generalised. The result is the same in an
 
 A leaf is cut into as many blocks as its size needs, so none has to fit in a task. Shards count
 their own tokens, and exchange those counts only for the leaves that they share.
+
+A line with many variants varies in most places, so that they get many different templates. A second
+pass, in `variants`, therefore moves lines whose template does not recur to one that they resemble.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from matchyard.llm.batches import map_texts, shards_and_tasks
 from matchyard.llm.columns import WORD, bind, document_key, unpacked
 from matchyard.llm.template_tree import TemplateTree
+from matchyard.llm.variants import LINE, TEMPLATE, adopted_templates
 from matchyard.operators.joins import having_keys, lookup
 from matchyard.runtime import spool
 
@@ -28,7 +32,6 @@ SHARD_BYTES = 4 << 20
 # Blocks are dealt by hash, and several to a shard even out the shards' sizes.
 _BLOCKS_PER_SHARD = 8
 _ROW_BYTES = 32
-_LINE = ["leaf", "line_hash"]
 
 
 def recurring_templates(
@@ -39,7 +42,7 @@ def recurring_templates(
 ) -> DataFrame:
     """Each `template` that at least `min_documents` documents have, with how many `documents`."""
     keyed = _keyed(docs.select("doc_id", "text"))
-    lines = _templated_lines(keyed, min_documents, tree, shard_bytes)
+    lines = _templated_lines(keyed, min_documents, tree, shard_bytes, F.col("template"))
     counted = lines.groupBy("template").agg(F.count_distinct("key").alias("documents"))
     return counted.where(F.col("documents") >= min_documents)
 
@@ -62,15 +65,9 @@ def drop_recurring_lines(
     first. An empty table stays empty.
     """
     keyed = _keyed(docs)
-    lines = _templated_lines(keyed, min_documents, tree, shard_bytes).drop("template")
-    recurring = (
-        lines.select("template_id", "key")
-        .distinct()
-        .groupBy("template_id")
-        .agg(F.count("*").alias("documents"), F.min("key").alias("first_key"))
-        .where(F.col("documents") >= min_documents)
-    )
-    doomed = lookup(lines, recurring, ["template_id"], "inner")
+    lines = _templated_lines(keyed, min_documents, tree, shard_bytes, F.xxhash64("template"))
+    recurring = _holders(lines).where(F.col("documents") >= min_documents)
+    doomed = lookup(lines, recurring, TEMPLATE, "inner")
     if keep_first:
         doomed = doomed.where("key != first_key")
 
@@ -97,27 +94,43 @@ def _lines() -> Column:
 
 
 def _marked(keyed: DataFrame, lines: DataFrame, mark: Column, how: str) -> DataFrame:
-    """Documents with the `marks` of those of their lines that are in `lines`.
-
-    Binding the row keeps Spark from pruning it, so all such joins share one shuffle of the texts.
-    """
+    """Documents with the `marks` of those of their lines that are in `lines`."""
     marks = lines.groupBy("key").agg(F.collect_list(mark).alias("marks"))
-    return keyed.join(marks, "key", how).withColumn("row", bind(F.col("row"), lambda row: row))
+    return keyed.join(marks, "key", how)
+
+
+def _holders(lines: DataFrame) -> DataFrame:
+    """How many `documents` have each template, and the `first_key` among them."""
+    held = lines.select(*TEMPLATE, "key").distinct().groupBy(*TEMPLATE)
+    return held.agg(F.count("*").alias("documents"), F.min("key").alias("first_key"))
 
 
 def _templated_lines(
-    keyed: DataFrame, min_documents: int, tree: TemplateTree, shard_bytes: int
+    keyed: DataFrame, min_documents: int, tree: TemplateTree, shard_bytes: int, label: Column
 ) -> DataFrame:
-    """The `template` of each line, by `key` and `number`, whose leaf is full enough to recur."""
+    """The `template` of each line, by `key` and `number`, whose leaf is full enough to recur.
+
+    A template is stored and returned as its `label`, for which a hash will often do.
+    """
     routed = spool(_routed(keyed, tree))
     full_leaves = routed.groupBy("leaf").count().where(F.col("count") >= min_documents)
     candidates = spool(having_keys(routed, full_leaves, ["leaf"]))
-    specimens = spool(candidates.dropDuplicates(_LINE))
+    specimens = spool(candidates.dropDuplicates(LINE))
 
     total_bytes = specimens.agg(F.sum("bytes")).first()[0] or 1
     shards, tasks = shards_and_tasks(keyed.sparkSession, total_bytes, shard_bytes)
     dealt = _dealt(keyed, specimens, shards, ceil(total_bytes / shards / _BLOCKS_PER_SHARD))
-    return lookup(candidates, _templates(dealt, tree, tasks), _LINE, "inner")
+    generalised = spool(_templates(dealt, tree, tasks).withColumn("template", label))
+
+    def occurrences(distinct: DataFrame) -> DataFrame:
+        return lookup(candidates, distinct.select(*LINE, "template"), LINE, "inner")
+
+    # A line without probes resembles no other, and so shares its template with none.
+    comparable = generalised.where("masked IS NOT NULL")
+    counts = _holders(occurrences(comparable)).drop("first_key")
+    adopted = adopted_templates(spool(lookup(comparable, counts, TEMPLATE)), min_documents)
+    settled = lookup(generalised, adopted, LINE)
+    return occurrences(settled.withColumn("template", F.coalesce("adopted", "template")))
 
 
 def _routed(keyed: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -164,7 +177,8 @@ def _templates(dealt: DataFrame, tree: TemplateTree, tasks: int) -> DataFrame:
         fields, inverse, support = np.unique(parsed.fields, return_inverse=True, return_counts=True)
         support[np.searchsorted(fields, totals["field"].to_numpy())] = totals["support"].to_numpy()
         templates = tree.templates(parsed, support[inverse])
-        return pa.table([parsed.leaves, shard["line_hash"], templates], [*_LINE, "template"])
+        lines = {"leaf": parsed.leaves, "line_hash": shard["line_hash"], "template": templates}
+        return pa.table(lines | tree.profiles(parsed, support[inverse])._asdict())
 
     by_shard = dealt.repartitionById(tasks, "shard").groupBy("shard")
     totals = (
@@ -174,8 +188,8 @@ def _templates(dealt: DataFrame, tree: TemplateTree, tasks: int) -> DataFrame:
         .drop("count")
         .repartitionById(tasks, "holder")
     )
-    return (
-        by_shard.cogroup(totals.groupBy("holder"))
-        .applyInArrow(generalise, "leaf bigint, line_hash bigint, template string")
-        .withColumn("template_id", F.struct("leaf", F.xxhash64("template")))
+    return by_shard.cogroup(totals.groupBy("holder")).applyInArrow(
+        generalise,
+        "leaf bigint, line_hash bigint, template string, "
+        "masked string, leeway bigint, support bigint, probes array<bigint>",
     )

@@ -31,11 +31,25 @@ class ParsedLines(NamedTuple):
     """By token, a hash of its leaf, its place and itself."""
 
 
+class Profiles(NamedTuple):
+    """By line, what it takes to find and compare the lines of its leaf that resemble it."""
+
+    masked: pa.Array
+    """Its masked tokens with a space between them; null if it has no probes."""
+    leeway: np.ndarray
+    """In how many places a line that resembles it may differ."""
+    support: np.ndarray
+    """The support of all its fields together."""
+    probes: pa.Array
+    """Of its `leeway + 1` rarest fields, those that another line has. Similar lines share one."""
+
+
 @dataclass(frozen=True)
 class TemplateTree:
     leading_tokens: int = 2
     similarity: float = 0.5
-    """The least share of the tokens after the leading ones that a template keeps."""
+    """The least share of the tokens after the leading ones that a template keeps, and on which
+    lines that resemble each other agree."""
     variable: str = r"[0-9@]|://"
     """A token in which this RE2 pattern occurs is masked, unless that would mask its whole line."""
 
@@ -68,10 +82,34 @@ class TemplateTree:
         too few places is its own template.
         """
         lengths, offsets = parsed.lengths, offsets_of(parsed.lengths)
-        rest = np.maximum(lengths - self.leading_tokens, 0)
-        dispensable = rest - np.ceil(rest * self.similarity).astype(np.int64)
-        # Each line has a range of numbers to itself, so one sort orders the tokens of all lines.
-        merit = np.repeat(np.arange(len(lengths)) * (support.max() + 1), lengths) + support
-        weakest_kept = np.sort(merit)[offsets[:-1] + dispensable]
+        merit = _merit(lengths, support)
+        weakest_kept = np.sort(merit)[offsets[:-1] + self._dispensable(lengths)]
         tokens = pc.if_else(merit < np.repeat(weakest_kept, lengths), WILDCARD, parsed.tokens)
-        return pc.binary_join(lists(tokens, offsets), pa.scalar(" ", tokens.type))
+        return _joined(tokens, offsets)
+
+    def profiles(self, parsed: ParsedLines, support: np.ndarray) -> Profiles:
+        """Each line's profile. Fields of equal support are ordered by place, alike in all lines."""
+        lengths, offsets = parsed.lengths, offsets_of(parsed.lengths)
+        leeway, (line, place) = self._dispensable(lengths), places(lengths)
+        rarest = np.argsort(_merit(lengths, support), kind="stable")[place <= leeway[line]]
+        probes = rarest[support[rarest] > 1]
+        counts = np.bincount(line[probes], minlength=len(lengths))
+        return Profiles(
+            pc.if_else(counts > 0, _joined(parsed.tokens, offsets), None),
+            leeway,
+            np.add.reduceat(support, offsets[:-1]),
+            lists(parsed.fields[probes], offsets_of(counts)),
+        )
+
+    def _dispensable(self, lengths: np.ndarray) -> np.ndarray:
+        rest = np.maximum(lengths - self.leading_tokens, 0)
+        return rest - np.ceil(rest * self.similarity).astype(np.int64)
+
+
+def _merit(lengths: np.ndarray, support: np.ndarray) -> np.ndarray:
+    """Each line has a range of numbers to itself, so one sort orders the tokens of all lines."""
+    return np.repeat(np.arange(len(lengths)) * (support.max() + 1), lengths) + support
+
+
+def _joined(tokens: pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pc.binary_join(lists(tokens, offsets), pa.scalar(" ", tokens.type))

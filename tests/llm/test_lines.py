@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from math import ceil
+from zlib import crc32
 
 import pytest
 
@@ -23,15 +24,17 @@ from tests.llm.corpus import (
 from tests.support.compare import assert_rows
 
 
-def templates_by_hand(lines):
+def fields_by_hand(lines):
     fields = {}
     for line in filter(split_words, set(lines)):
         plain = split_words(line)
         variable = [re.search("[0-9@]|://", token) for token in plain]
         tokens = plain if all(variable) else ["<*>" if v else t for t, v in zip(plain, variable)]
         fields[line] = [(len(tokens), *tokens[:2], place, t) for place, t in enumerate(tokens)]
-    support = Counter(field for own in fields.values() for field in own)
+    return fields, Counter(field for own in fields.values() for field in own)
 
+
+def templates_by_hand(fields, support):
     def template(own):
         ranked = sorted((support[field] for field in own[2:]), reverse=True)
         least = ranked[ceil(len(ranked) / 2) - 1] if ranked else 0
@@ -40,13 +43,45 @@ def templates_by_hand(lines):
     return {line: template(own) for line, own in fields.items()}
 
 
-def cleaned_by_hand(texts):
-    lines = {doc_id: text.split("\n") for doc_id, text in texts.items()}
-    templates = templates_by_hand(line for own in lines.values() for line in own)
+def adopted_by_hand(fields, support, templates, holders):
+    def rank(line):
+        draw = crc32(" ".join(field[-1] for field in fields[line]).encode())
+        return -len(holders[templates[line]]), -sum(map(support.get, fields[line])), draw
+
+    def leeway(line):
+        return len(fields[line][2:]) // 2
+
+    def rarest(line):
+        return set(sorted(fields[line], key=support.get)[: leeway(line) + 1])
+
+    models = defaultdict(dict)
+    for line in sorted(fields, key=rank):
+        models[fields[line][0]].setdefault(templates[line], line)
+    for line in (line for line in fields if len(holders[templates[line]]) < 5):
+        in_leaf = models[fields[line][0]].values()
+        tried = [model for model in in_leaf if len(holders[templates[model]]) >= 5]
+        tried += [model for model in in_leaf if rarest(line) & rarest(model)][:1]
+        for model in tried:
+            if len(set(fields[line]) - set(fields[model])) <= leeway(line):
+                yield line, templates[model]
+                break
+
+
+def holders_by_hand(lines, templates):
     holders = defaultdict(set)
     for doc_id, own in lines.items():
         for line in own & templates.keys():
             holders[templates[line]].add(doc_id)
+    return holders
+
+
+def cleaned_by_hand(texts):
+    lines = {doc_id: text.split("\n") for doc_id, text in texts.items()}
+    fields, support = fields_by_hand(line for own in lines.values() for line in own)
+    templates = templates_by_hand(fields, support)
+    adopted = dict(adopted_by_hand(fields, support, templates, holders_by_hand(lines, templates)))
+    templates |= adopted
+    holders = holders_by_hand(lines, templates)
     for doc_id, own in lines.items():
         staying = [line for line in own if len(holders[templates.get(line)]) < 5]
         yield doc_id, "\n".join(staying), len(own), len(own) - len(staying)
@@ -65,6 +100,32 @@ def test_variable_fields_are_generalised_and_prose_is_left_alone(spark):
     assert_rows(drop_recurring_lines(docs), [(n, body, 5, 2) for n, body in enumerate(bodies)])
 
 
+def edited(line, places, seed):
+    changes = dict(zip(places, prose(seed, len(places)).upper().split()))
+    return " ".join(changes.get(place, word) for place, word in enumerate(line.split()))
+
+
+@pytest.mark.parametrize("copies", [50, 200, 1000])
+def test_every_variant_goes_from_a_large_group_of_near_copies(spark, copies):
+    chance, line = random.Random(copies), f"It was {prose(-1, 47)}"
+    variants = [edited(line, [chance.randrange(2, 49)], n) for n in range(copies)]
+    unrelated = [f"It was {prose(n + 2, 47)}" for n in range(copies)]
+    docs = documents(spark, map("\n".join, zip(variants, unrelated)))
+    assert_rows(drop_recurring_lines(docs), [(n, own, 2, 1) for n, own in enumerate(unrelated)])
+
+
+def test_variants_of_which_no_two_share_a_template_stay_in_the_first_document_only(spark):
+    variants = [edited(prose(1, 60), [2 + n], n) for n in range(50)]
+    cleaned = drop_recurring_lines(documents(spark, variants), keep_first=True, shard_bytes=2000)
+    assert_rows(cleaned.select("doc_id", "text"), list(enumerate([variants[0], *[""] * 49])))
+
+
+def test_a_line_joins_any_recurring_template_with_which_half_its_tokens_agree(spark):
+    texts = ["It was a b c d"] * 9 + ["It was e f g h"] * 5 + ["It was a f g x", "It was y b z h"]
+    cleaned = drop_recurring_lines(documents(spark, [*texts, "It was q r c s"]))
+    assert_rows(cleaned.where("n_dropped = 0").select("doc_id"), [(15,), (16,)])
+
+
 def test_documents_are_counted_and_not_lines(spark):
     rows = [(0, "chorus\n" * 9), *[(1, "repeated row")] * 5, *((n, "thrice") for n in range(2, 5))]
     rows += [(n, f"{n} {n}.5") for n in range(5, 12)]
@@ -114,7 +175,7 @@ def test_the_depth_similarity_and_mask_of_the_tree_can_be_set(spark):
     assert_rows(recurring_templates(docs, 3, flat), [("<*> left room 4 <*>", 3)])
 
 
-def test_the_texts_are_shuffled_once_whatever_columns_go_along(spark, configure, tmp_path):
+def test_the_last_job_reads_the_texts_once_whatever_columns_go_along(spark, configure, tmp_path):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     folder = write_documents(tmp_path, [(n, f"menu\n{prose(n, 9)}", "web") for n in range(6)])
     cleaned = drop_recurring_lines(queries.read(spark, folder)).drop("n_chars")
