@@ -44,10 +44,13 @@ def resolve_clubs(
 
     * a name that each has had at some time, in the team table or a roster, however spelled,
       together with a slug, an acronym or a location that each has had;
-    * current names that differ only in filler words, one location, and a common opponent.
+    * current names that differ only in filler words, one location, and a common opponent;
+    * the same current name, slug, acronym and location, however many ids have them.
 
-    A name that more than `max_holders` ids have had is a placeholder or a commonplace and proves
-    nothing. Nor does a clue that two opponents share, since a club does not play itself.
+    The first two prove nothing when they are commonplace: when more than `max_holders` ids have had
+    the name with that slug or acronym, or have such a name in that location. A location alone backs
+    only a name that is itself so rare, since unrelated namesakes often share one. Nor does a clue
+    count that two opponents share, since a club does not play itself.
 
     Links chain, which follows a club across rebrands. Where a chain joins two opponents, those two
     ids stand alone and the others keep their links.
@@ -55,14 +58,15 @@ def resolve_clubs(
     known = raw_teams.where("team_id IS NOT NULL")
     meetings = sides(matches).where("team_id != opponent_id").select("team_id", "opponent_id")
     inputs = {
-        "teams": current_rows(known, TEAMS, ["team_name", "team_location"]),
+        "teams": current_rows(known, TEAMS, ["team_name", *_SECOND_SIGNALS]),
         "meetings": meetings.distinct(),
     }
     jobs = {name: partial(spool, rows) for name, rows in inputs.items()}
     teams, meetings = side_by_side(raw_teams.sparkSession, jobs).values()
 
     by_name = _name_clues(known, rosters, max_holders)
-    all_clues = union_all([by_name, _history_clues(teams, meetings, max_holders)])
+    by_history = _history_clues(teams, meetings, max_holders)
+    all_clues = union_all([by_name, by_history, _registration_clues(teams)])
     clues = spool(_sharing(spool(all_clues), "clue"))
     rivals = spool(_among(meetings, clues))
     telling = spool(lacking_keys(clues, _shared_by_rivals(clues, rivals), ["clue"]))
@@ -85,28 +89,37 @@ def _clubs(clues: DataFrame) -> DataFrame:
     return spool(clubs.toDF("team_id", "club_id", "club_size"))
 
 
+def _signal(column: str) -> Column:
+    return F.concat(F.lit(f" {column} "), F.nullif(spelling_key(F.col(column)), F.lit("")))
+
+
 def _name_clues(raw_teams: DataFrame, rosters: DataFrame, max_holders: int) -> DataFrame:
     names = union_all(rows.select("team_id", "team_name") for rows in (raw_teams, rosters))
     spelled = names.distinct().select("team_id", spelling_key(F.col("team_name")).alias("name"))
     held = spool(spelled.where("team_id IS NOT NULL AND name != ''").distinct())
-    namesakes = _sharing(held, "name").where(F.col("group_size") <= max_holders)
-
-    def signal(column: str) -> Column:
-        return F.concat(F.lit(f" {column} "), F.nullif(spelling_key(F.col(column)), F.lit("")))
+    namesakes = _sharing(held, "name")
 
-    each = F.explode(F.array_compact(F.array(*map(signal, _SECOND_SIGNALS)))).alias("signal")
+    each = F.explode(F.array_compact(F.array(*map(_signal, _SECOND_SIGNALS)))).alias("signal")
     signals = raw_teams.select("team_id", *_SECOND_SIGNALS).distinct().select("team_id", each)
     backed = namesakes.join(signals.distinct(), "team_id")
-    return backed.selectExpr("team_id", "name || signal AS clue")
+    rare = F.col("group_size") <= max_holders
+    telling = backed.where(rare | ~F.col("signal").startswith(" team_location "))
+    clues = spool(telling.selectExpr("team_id", "name || signal AS clue"))
+    return _sharing(clues, "clue").where(rare).select("team_id", "clue")
+
+
+def _registration_clues(teams: DataFrame) -> DataFrame:
+    whole = F.concat(*map(_signal, ("team_name", *_SECOND_SIGNALS)))
+    return teams.select("team_id", whole.alias("clue")).where("clue IS NOT NULL")
 
 
 def _history_clues(teams: DataFrame, meetings: DataFrame, max_holders: int) -> DataFrame:
-    stem = F.nullif(stem_key(F.col("team_name")), F.lit("")).alias("stem")
-    home = F.nullif(F.upper(F.trim("team_location")), F.lit("")).alias("home")
-    lookalikes = _sharing(teams.select("team_id", stem, home), "stem")
-    telling = lookalikes.where(f"group_size <= {max_holders} AND home IS NOT NULL")
+    stem = F.nullif(stem_key(F.col("team_name")), F.lit(""))
+    home = F.nullif(F.upper(F.trim("team_location")), F.lit(""))
+    located = teams.select("team_id", F.concat(stem, F.lit(" "), home).alias("local_name"))
+    telling = _sharing(located.dropna(), "local_name").where(F.col("group_size") <= max_holders)
     return lookup(meetings, telling, ["team_id"], "inner").selectExpr(
-        "team_id", "concat_ws(' ', stem, home, opponent_id) AS clue"
+        "team_id", "concat_ws(' ', local_name, opponent_id) AS clue"
     )
 
 

@@ -91,6 +91,23 @@ def test_one_bad_link_does_not_dissolve_the_rest_of_a_club(club_of):
     assert [club_of[team] for team in (34, 35, 36, 37)] == [(34, 1), (35, 2), (36, 1), (35, 2)]
 
 
+def test_a_common_name_does_not_hide_what_else_ids_share(spark):
+    registrations = {
+        **dict.fromkeys(range(7), ("Hydra", "hydra", "HYD", "DE")),
+        **dict.fromkeys([10, 11], ("Phoenix", "phoenix-rio", None, None)),
+        **dict.fromkeys([12, 13], ("Phoenix", None, "PHX", None)),
+        **{n: ("Phoenix", f"phoenix-{n}", f"P{n}", f"L{n // 2}") for n in range(14, 20)},
+        20: ("Team Phoenix", None, None, "SE"),
+        21: ("Phoenix Esports", None, None, "SE"),
+    }
+    columns = ("team_id", "team_name", "team_slug", "team_acronym", "team_location")
+    teams = [dict(zip(columns, (team, *entry))) for team, entry in registrations.items()]
+    meetings = matches(spark, [played(20, 99), played(99, 21)])
+    clubs = resolve_clubs(frame(spark, TEAMS, teams), meetings, frame(spark, ROSTERS, []))
+    linked = clubs.where("team_id != club_id").select("team_id", "club_id")
+    assert dict(linked.collect()) == {**dict.fromkeys(range(1, 7), 0), 11: 10, 13: 12, 21: 20}
+
+
 def test_planted_duplicates_are_found_among_unrelated_namesakes(spark):
     chance = random.Random(11)
 
