@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +49,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans of all secrets in each document, with counts and a digest of the base kinds."""
-    found = secrets.find_secrets(spread(read(spark, data_dir), "doc_id"), keep=["doc_id"])
-    base_kinds = [rule.kind for rule in secrets.BASE_RULES]
+    """The spans of all secrets in each document, with counts and a digest of the base kinds.
+
+    A span of a base kind is the whole match, so that of an assignment starts at its name.
+    """
+    base_rules = [replace(rule, whole_match=True) for rule in secrets.BASE_RULES]
+    docs = spread(read(spark, data_dir), "doc_id")
+    found = secrets.find_secrets(docs, [*base_rules, *secrets.FORMAT_RULES], keep=["doc_id"])
+    base_kinds = [rule.kind for rule in base_rules]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

@@ -24,13 +24,15 @@ class Rule:
     """A `secret`, which is what gets reported, straight after a `context`. Both are greedy.
 
     Matches of one rule are leftmost and do not overlap. One whose secret has fewer than
-    `min_length` characters is dropped, but still uses up its text.
+    `min_length` characters is dropped, but still uses up its text. With `whole_match`, the context
+    is reported along with the secret, though it does not count towards that length.
     """
 
     kind: str
     secret: str
     min_length: int = 1
     context: str = ""
+    whole_match: bool = False
 
 
 # Values assigned to a telling name, cloud access key ids, and long runs of hexadecimal digits.
@@ -110,24 +112,26 @@ class Scanner:
         data, offsets = flat_bytes(texts)
         data = np.insert(data, offsets[1:], SEPARATOR)
         offsets = offsets + np.arange(len(offsets))
-        starts, rules, ends = np.array(sorted(self._matches(data)), np.int64).reshape(-1, 3).T
+        matches = np.array(sorted(self._matches(data)), np.int64).reshape(-1, 4)
+        starts, rules, secret_starts, ends = matches.T
         owners = np.searchsorted(offsets, starts, "right") - 1
 
         continuations = np.flatnonzero(data & 0xC0 == 0x80)
-        origins, starts, ends = (
+        origins, starts, secret_starts, ends = (
             place - np.searchsorted(continuations, place)
-            for place in (offsets[owners], starts, ends)
+            for place in (offsets[owners], starts, secret_starts, ends)
         )
         kinds = pa.array([rule.kind for rule in self.rules]).take(rules)
         found = pa.StructArray.from_arrays(
             [kinds, starts - origins, ends - origins], ["kind", "start", "end"]
         )
-        long_enough = ends - starts >= np.array([rule.min_length for rule in self.rules])[rules]
+        min_lengths = np.array([rule.min_length for rule in self.rules])
+        long_enough = ends - secret_starts >= min_lengths[rules]
         per_text = np.searchsorted(owners[long_enough], np.arange(len(offsets)))
         return lists(found.filter(long_enough), per_text)
 
-    def _matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The first byte, rule and end of every secret."""
+    def _matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Of every match: the first byte to report, the rule, and its secret's start and end."""
         states = self.combined.states(data[::-1])[::-1]
         marked = np.flatnonzero(self.combined.accepts.any(axis=1).take(states))
         content = data.tobytes()
@@ -136,7 +140,7 @@ class Scanner:
             for place in marked[starts_here].tolist():
                 if place >= end:
                     start, end = self._extent(rule, content, place)
-                    yield start, rule, end
+                    yield place if self.rules[rule].whole_match else start, rule, start, end
 
     def _extent(self, rule: int, content: bytes, place: int) -> tuple[int, int]:
         starts = reversed(self.contexts[rule].match_ends(content, place))

@@ -35,9 +35,9 @@ def scanner():
     return Scanner(RULES)
 
 
-def by_regex(text):
+def by_regex(text, whole=()):
     found = [
-        (match.start("secret"), number, match.end("secret"))
+        (match.start(0 if rule.kind in whole else "secret"), number, match.end("secret"))
         for number, rule in enumerate(RULES)
         for match in re.finditer(f"{rule.context}(?P<secret>{rule.secret})", text or "", re.ASCII)
         if len(match["secret"]) >= rule.min_length
@@ -92,12 +92,21 @@ def test_overlapping_secrets_are_masked_once_and_other_columns_stay(spark):
     assert find_secrets(documents(spark, [])).collect() == []
 
 
+def test_the_scan_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f"é🧿 Token = '{EXAMPLES['hex']}'", "password=short", EXAMPLES["bearer"], None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_scan(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == ["assign:3:36,hex:12:36", "", "bearer:22:42", ""]
+    assert rows[0][1:5] == (1, 0, 1, sha256(b"assign:3:36,hex:12:36").hexdigest())
+
+
 def test_the_sample_documents(spark, sample_dir):
     def listed(secrets):
         return ",".join("{kind}:{start}:{end}".format(**secret) for secret in secrets)
 
     def expected(doc):
-        found, kinds = by_regex(doc["text"]), ("assign", "access", "hex")
+        kinds = ("assign", "access", "hex")
+        found = by_regex(doc["text"], whole=kinds)
         counts = [sum(secret["kind"] == kind for secret in found) for kind in kinds]
         base = listed(secret for secret in found if secret["kind"] in kinds)
         return doc["doc_id"], *counts, sha256(base.encode()).hexdigest(), listed(found)
