@@ -20,7 +20,7 @@ from matchyard.runtime import spool
 from matchyard.schemas import RAW_TABLES, TEXT, WHOLE, fields
 from matchyard.sinks.tables import AppendOnlyTable
 from matchyard.sources.feeds import REJECTED
-from matchyard.sources.landing import empty_responses, landed_responses
+from matchyard.sources.landing import all_responses
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ REGISTER = fields(path=TEXT, response_id=WHOLE, refusal=TEXT)
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All files of a landing folder, empty and misnamed ones too."""
-    return landed_responses(spark.read, folder).unionByName(empty_responses(spark, folder))
+    return all_responses(spark, folder)
 
 
 def admit_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from matchyard.functions.times import plus_microseconds, wall_clock
 from matchyard.runtime import checkpoint, small_frame, spool
 from matchyard.schemas import TEXT, fields
 from matchyard.sinks.folders import Folder
+from matchyard.sources.files import content, list_files, open_folder
 from matchyard.sources.records import OK, read_records
 
 # Entity and response id, then status and fetch time: `matches-12-200-20251201T061500.25Z.json`.
@@ -41,11 +42,10 @@ def landed_responses(reader: DataFrameReader | DataStreamReader, folder: str) ->
     everywhere in Spark, names that start with `_` or `.` mark files that are not ready.
     """
     files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
-    since_epoch = F.unix_micros("modificationTime")
     return _as_responses(
         files.select(
             _within(files.sparkSession, folder, "_metadata.file_path"),
-            plus_microseconds(wall_clock(datetime(1970, 1, 1)), since_epoch).alias("changed_at"),
+            _changed_at(F.unix_micros("modificationTime")),
             F.col("content").cast("string").alias("body"),
         )
     )
@@ -61,13 +61,31 @@ def empty_responses(spark: SparkSession, folder: str) -> DataFrame:
     return spool(_as_responses(empty.selectExpr("path", unknown_time, "'' AS body")))
 
 
+def all_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """`landed_responses` and `empty_responses` together, for a folder of any number of files.
+
+    The folder is listed once. Only a job that uses `body` opens files, and only those that pass its
+    filters. A store that Arrow cannot reach is left to Spark's reader, which lists on the driver.
+    """
+    store = open_folder(Folder(spark, folder))
+    if store is None:
+        return landed_responses(spark.read, folder).unionByName(empty_responses(spark, folder))
+    listed = list_files(spark, store).select("path", _changed_at(F.col("changed_micros")), "name")
+    named = spool(_as_responses(listed, keep="name"))
+    return named.withColumn("body", content(store, "name").cast("string")).drop("name")
+
+
+def _changed_at(since_epoch: Column) -> Column:
+    return plus_microseconds(wall_clock(datetime(1970, 1, 1)), since_epoch).alias("changed_at")
+
+
 def _within(spark: SparkSession, folder: str, uri: str) -> Column:
     """A file's path below `folder`, which stays the same if the folder is moved."""
     depth = len(PurePosixPath(urlsplit(Folder(spark, folder).uri).path).parts) - 1
     return F.regexp_replace(uri, f"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "").alias("path")
 
 
-def _as_responses(files: DataFrame) -> DataFrame:
+def _as_responses(files: DataFrame, keep: str = "body") -> DataFrame:
     def part(group: int) -> Column:
         return F.regexp_extract("path", _FILE_NAME, group)
 
@@ -81,7 +99,7 @@ def _as_responses(files: DataFrame) -> DataFrame:
         part(_ENTITY).alias("entity"),
         F.coalesce(fetched_at, "changed_at").alias("fetched_at"),
         F.coalesce(status, F.lit(200)).alias("http_status"),
-        "body",
+        keep,
     )
 
 
