@@ -15,6 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchyard.runtime import spool
+
+# A block marks 4,096 rows in at most 1 KB. More blocks than this are joined by a shuffle.
+MAX_BROADCAST_BLOCKS = 1 << 16
+
 
 def _join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_other_{key}" for key in on}
@@ -42,3 +47,28 @@ def having_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
 def lacking_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `keys`, which should be distinct. Null equals null."""
     return _join(rows, keys.select(*on), on, "left_anti")
+
+
+def split_by_keys(
+    scan: DataFrame, keys: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """`having_keys` and `lacking_keys` for a scan of Parquet files, without moving its rows.
+
+    Only keys and row numbers are joined. The rows found come back to the scan as one bit each,
+    which can be broadcast long after the keys themselves are too many.
+    """
+    word, block, bit = F.expr("_row div 64"), F.expr("_row div 4096"), "int(_row % 64)"
+    place = {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    placed = scan.withColumns(place)
+    blocks = spool(
+        having_keys(placed, keys, on)
+        .groupBy("_file", block.alias("_block"), word.alias("word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits"))
+        .groupBy("_file", "_block")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS _words"))
+    )
+    if blocks.count() <= MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    marked = placed.withColumn("_block", block).join(blocks, ["_file", "_block"], "left")
+    is_found = F.getbit(F.try_element_at("_words", word), F.expr(bit)).eqNullSafe(1)
+    return marked.where(is_found).select(scan.columns), marked.where(~is_found).select(scan.columns)

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from matchyard.operators.joins import having_keys
 from matchyard.operators.versions import latest_per_key
 from matchyard.runtime import spool
 from matchyard.schemas import RawTable
@@ -35,23 +34,23 @@ class CurrentTable(KeyedTable):
     def merge(self, delivery: DataFrame) -> None:
         """Merge `delivery` in one step. Only partitions to which it brings news are rewritten."""
         delivery = delivery.select(*self.schema.names)
-        touched = self.partitions_of(delivery)
         if self.version:
-            self._apply(self._contest(delivery, self.read(touched)))
+            self._apply(spool(self._news(delivery)))
         else:
-            self.append(latest_per_key(delivery, self.key, self.order), touched)
+            self.append(latest_per_key(delivery, self.key, self.order))
 
-    def _contest(self, delivery: DataFrame, stored: DataFrame) -> DataFrame:
-        """The delivered rows, and marked as `_stored` the rows that they may replace."""
-        rivals = having_keys(stored, delivery.select(*self.key).distinct(), self.key)
-        return rivals.selectExpr("*", "true AS _stored").unionByName(
+    def _news(self, delivery: DataFrame) -> DataFrame:
+        """The delivered rows that become current. On a tie the stored row stays."""
+        keys = delivery.select(*self.key).distinct()
+        rivals, _ = self.split(self.partitions_of(delivery), keys)
+        contest = rivals.selectExpr("*", "true AS _stored").unionByName(
             delivery.selectExpr("*", "false AS _stored")
         )
-
-    def _apply(self, contest: DataFrame) -> None:
-        """On a tie the stored row stays."""
         winners = latest_per_key(contest, self.key, [*self.order, "_stored"])
-        self.upsert(spool(winners.where("NOT _stored")))
+        return winners.where("NOT _stored").drop("_stored")
+
+    def _apply(self, news: DataFrame) -> None:
+        self.upsert(news)
 
 
 class TrackedTable(CurrentTable):
@@ -68,10 +67,8 @@ class TrackedTable(CurrentTable):
         several_merges = 0 < version < self.version - 1
         return latest_per_key(entered, self.key, self.order) if several_merges else entered
 
-    def _apply(self, contest: DataFrame) -> None:
-        finalists = spool(latest_per_key(contest, [*self.key, "_stored"], self.order))
-        winners = latest_per_key(finalists, self.key, [*self.order, "_stored"])
-        news = spool(winners.where("NOT _stored"))
-        replaced = having_keys(finalists.where("_stored"), news, self.key)
-        log = news.union(replaced).selectExpr(*self.schema.names, "IF(_stored, -1, 1) AS weight")
-        self.upsert(news, log=log)
+    def _apply(self, news: DataFrame) -> None:
+        touched = self.partitions_of(news)
+        replaced, staying = self.split(touched, news)
+        log = news.selectExpr("*", "1 AS weight").union(replaced.selectExpr("*", "-1 AS weight"))
+        self.replace(touched, news, log=log, staying=staying)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchyard.operators.conform import conform
-from matchyard.operators.joins import having_keys, lacking_keys
+from matchyard.operators.joins import having_keys, lacking_keys, split_by_keys
 from matchyard.operators.versions import unseen_rows
 from matchyard.runtime import small_frame
 from matchyard.sinks.folders import Folder
@@ -253,9 +253,6 @@ class KeyedTable(_VersionedTable):
     notes which folders make up each partition, along with any `notes` of the writer.
     """
 
-    # Beyond this many partitions, rows are regrouped so that not every task writes to all of them.
-    FEW_PARTITIONS = 8
-
     # A partition that has come to be in this many folders or files is gathered when next written.
     MAX_PIECES = 32
 
@@ -314,24 +311,27 @@ class KeyedTable(_VersionedTable):
         then, now = self._index(version)["folders"], self._latest["folders"]
         return [name for name in then | now if then.get(name) != now.get(name)]
 
-    def append(self, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
-        """Add `rows`, which fall into `partitions` if that is known.
+    def split(self, partitions: Sequence[str], keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of some partitions whose key occurs in `keys`, and their other rows."""
+        stored = self.read(partitions)
+        if self._latest["folders"].keys().isdisjoint(partitions):
+            return stored, stored
+        return split_by_keys(stored, keys, self.key)
 
-        A partition that many appends have scattered is gathered in the same step.
-        """
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows`. A partition that many appends have scattered is gathered in the same step."""
         made_of = self._latest["folders"]
         scattered = [name for name in made_of if len(made_of[name]) >= self.MAX_PIECES]
         together = self.read(scattered).unionByName(conform(rows, self.schema))
-        regroup = partitions is None or len({*partitions, *scattered}) > self.FEW_PARTITIONS
-        self._write(scattered, together, None, regroup)
+        self._write(scattered, self._regrouped(together), None)
 
     def upsert(
         self, rows: DataFrame, notes: Mapping[str, Any] | None = None, log: DataFrame | None = None
     ) -> None:
         """Store `rows` in place of those with the same keys. They are read more than once."""
         touched = self.partitions_of(rows)
-        kept = lacking_keys(self.read(touched), rows, self.key)
-        self.replace(touched, kept.unionByName(conform(rows, self.schema)), notes, log)
+        _, staying = self.split(touched, rows)
+        self.replace(touched, rows, notes, log, staying)
 
     def replace(
         self,
@@ -339,34 +339,46 @@ class KeyedTable(_VersionedTable):
         rows: DataFrame,
         notes: Mapping[str, Any] | None = None,
         log: DataFrame | None = None,
+        staying: DataFrame | None = None,
     ) -> None:
         """Swap all rows of some partitions for `rows`, which belong in them, in one step.
 
+        Their stored rows that are `staying` lie grouped already, and are copied without a shuffle.
         A `log` of the change is published in the same step.
         """
-        if partitions or notes:
-            files = len(self.read(partitions).inputFiles())
-            is_scattered = files >= self.MAX_PIECES * len(partitions)
-            regroup = is_scattered or len(partitions) > self.FEW_PARTITIONS
-            self._write(partitions, conform(rows, self.schema), notes, regroup, log)
+        if not partitions and not notes:
+            return
+        rows = conform(rows, self.schema)
+        if staying is None:
+            placed = self._regrouped(rows)
+        elif len(self.read(partitions).inputFiles()) >= self.MAX_PIECES * len(partitions):
+            placed = self._regrouped(staying.unionByName(rows))
+        else:
+            placed = self._placed(staying).unionByName(self._regrouped(rows))
+        self._write(partitions, placed, notes, log)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.expr(self.partition))
+
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        """Brought together by partition, so that not every task writes a file to each."""
+        return self._placed(rows).hint("rebalance", "part")
 
     def _write(
         self,
         partitions: Sequence[str],
-        rows: DataFrame,
+        placed: DataFrame,
         notes: Mapping[str, Any] | None,
-        regroup: bool,
         log: DataFrame | None = None,
     ) -> None:
-        placed = rows.withColumn("part", F.expr(self.partition))
-        if regroup:
-            placed = placed.hint("rebalance", "part")
         version = self.version + 1
         kept = {name: at for name, at in self._latest["folders"].items() if name not in partitions}
+        # The writer sorts by partition in any case, and neighbouring keys compress well together.
+        in_order = placed.sortWithinPartitions("part", *self.key)
         with self.folder.draft() as draft:
-            placed.write.partitionBy("part").parquet(draft.path)
+            in_order.write.parquet(draft.path, partitionBy="part", compression="zstd")
             if log is not None:
-                log.write.parquet((draft / _LOG).path)
+                log.write.parquet((draft / _LOG).path, compression="zstd")
             written = {name: [*kept.get(name, []), version] for name in draft.names("part=*")}
             if written or partitions or notes:
                 index = self._new_index(version, kept | written, {**self.notes, **(notes or {})})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchyard.history.periods import status_changes
-from matchyard.operators.joins import having_keys, lacking_keys
+from matchyard.operators.joins import having_keys
 from matchyard.operators.versions import current_rows, unseen_rows
 from matchyard.plans import marts
 from matchyard.plans.merge import CurrentTable, TrackedTable
@@ -61,9 +61,9 @@ class TeamMatchResults(TableJob):
         followed = self.table.notes.get(_FOLLOWS, 0)
         if touched := self.current.changed_since(followed):
             news = self.current.news_since(followed)
-            kept = lacking_keys(self.table.read(touched), news, MATCHES.key)
-            results = kept.unionByName(self._results(news))
-            self.table.replace(touched, results, {_FOLLOWS: self.current.version})
+            _, staying = self.table.split(touched, news)
+            notes = {_FOLLOWS: self.current.version}
+            self.table.replace(touched, self._results(news), notes, staying=staying)
 
     def _results(self, matches: DataFrame) -> DataFrame:
         opponents, teams = marts.match_opponents(matches), self.teams
@@ -126,10 +126,10 @@ class StatusChanges(TableJob):
     def take_in(self, rows: DataFrame) -> None:
         ids = _match_ids(rows)
         touched = self.seen.partitions_of(ids)
-        self.seen.append(rows, touched)
+        self.seen.append(rows)
         revised = status_changes(spool(having_keys(self.seen.read(touched), ids, MATCHES.key)))
-        kept = lacking_keys(self.table.read(touched), ids, MATCHES.key)
-        self.table.replace(touched, kept.unionByName(revised))
+        _, staying = self.table.split(touched, ids)
+        self.table.replace(touched, revised, staying=staying)
 
 
 class DistinctVersions(TableJob):
@@ -153,7 +153,7 @@ class DistinctVersions(TableJob):
         ids = _match_ids(rows)
         touched = self.table.partitions_of(ids)
         passed_on = having_keys(self.table.read(touched), ids, MATCHES.key)
-        self.table.append(unseen_rows(rows, passed_on), touched)
+        self.table.append(unseen_rows(rows, passed_on))
 
 
 def _match_ids(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from matchyard.plans.loading import load_responses, rejected_responses
 from matchyard.plans.warehouse import Warehouse
 from matchyard.schemas import LEAGUES, MATCHES, RESPONSES, TEAMS
 from matchyard.sinks.folders import Folder
-from matchyard.sinks.tables import id_ranges
+from matchyard.sinks.tables import KeyedTable, id_ranges
 from matchyard.streaming import ingest
 from matchyard.streaming import matches as live
 from matchyard.streaming.jobs import read_arrivals
@@ -117,6 +117,35 @@ def test_only_changed_matches_are_worked_on(spark, warehouse, monkeypatch, name,
     assert worked_on == {7}
 
 
+def shuffled_files(plan, below_shuffle=False):
+    if below_shuffle and plan.nodeName().startswith("Scan parquet"):
+        yield from plan.relation().inputFiles()
+    for place in range(plan.children().size()):
+        child = plan.children().apply(place)
+        yield from shuffled_files(child, below_shuffle or plan.nodeName() == "Exchange")
+
+
+def test_stored_rows_that_stay_are_not_shuffled(spark, warehouse, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    new_job, in_batch = JOBS_AND_BATCH_RESULTS["team results"]
+    job = new_job(warehouse)
+    earlier = [played(1, 2, match_id=n, ingested_at=day()) for n in range(0, 2000, 50)]
+    later = [played(3, 1, match_id=n, ingested_at=day(1)) for n in range(0, 2000, 125)]
+    job.take_in(frame(spark, MATCHES, earlier))
+    stored = {*job.current.read().inputFiles(), *job.table.read().inputFiles()}
+    shuffled, write = set(), KeyedTable._write
+
+    def recorded(table, partitions, rows, *more):
+        shuffled.update(shuffled_files(rows._jdf.queryExecution().executedPlan()))
+        write(table, partitions, rows, *more)
+
+    monkeypatch.setattr(KeyedTable, "_write", recorded)
+    job.take_in(frame(spark, MATCHES, later))
+    assert shuffled and not shuffled & stored
+    assert_rows(job.read(), in_batch(frame(spark, MATCHES, earlier + later)))
+
+
 @pytest.mark.parametrize("name", ["team results", "counts"])
 def test_a_newer_version_withdraws_rows_also_if_its_batch_comes_twice(spark, warehouse, name):
     job = JOBS_AND_BATCH_RESULTS[name][0](warehouse)

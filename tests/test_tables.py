@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from matchyard.operators import joins
 from matchyard.schemas import TEXT, WHOLE, fields
 from matchyard.sinks.tables import KeyedTable, id_ranges
 from tests.support.compare import assert_rows
@@ -81,6 +82,18 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert before.count() == 5
 
 
+@pytest.mark.parametrize("broadcast_blocks", [0, 100])
+def test_a_split_by_keys_agrees_with_the_joins(spark, tmp_path, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BLOCKS", broadcast_blocks)
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("*", "nullif(id % 997, 5) AS key", "id % 3 AS p")
+    rows.write.option("parquet.block.size", 20_000).parquet(f"{tmp_path}/rows", partitionBy="p")
+    scan = spark.read.parquet(f"{tmp_path}/rows")
+    keys = spark.range(0, 2000, 5).selectExpr("nullif(id, 5) AS key")
+    having, lacking = joins.split_by_keys(scan, keys, ["key"])
+    assert_rows(having, joins.having_keys(scan, keys, ["key"]))
+    assert_rows(lacking, joins.lacking_keys(scan, keys, ["key"]))
+
+
 @pytest.mark.parametrize("write", [KeyedTable.append, KeyedTable.upsert])
 def test_many_writes_do_not_scatter_a_partition(spark, warehouse, write):
     table = keyed(warehouse)
