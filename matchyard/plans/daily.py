daily_run_restart: rank each raw table once per daily run

Symptom: A daily run read, sorted and shuffled all five raw tables twice, once to build the dimensions and facts and again to test the staging views.
Evidence: On 0.11 GB of input, the data tests of one run read 3.85 million rows and shuffled 145 MB, more than the build before them.
Fix: A staging view is tested on the table that the same run has just copied it into, in one pass with that table's own tests. All 23 tests still run, and tests started on their own still read the views.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1261 -> 1020 s, shuffle 6.19 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 5.24 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4584 -> 3113 s, shuffle 37.39 -> 18.88 GB, spill 0.00 -> 0.00 GB, read 43.78 -> 31.06 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1266 -> 1055 s, shuffle 6.23 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 5.23 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -43,8 +43,8 @@ def run_daily(
     names = [model.name for model in select_models(models)]
     try:
         loads = load_all(warehouse, responses)
-        build_models(warehouse, names)
-        verdict = run_data_tests(warehouse, names)
+        built = build_models(warehouse, names)
+        verdict = run_data_tests(warehouse, names, just_built=built)
     except Exception as error:
         causes = error.exceptions if isinstance(error, ExceptionGroup) else []
         description = "; ".join(map(str, [error, *causes]))

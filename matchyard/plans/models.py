@@ -67,11 +67,16 @@ class View(Model):
 
 @dataclass(frozen=True, kw_only=True)
 class Table(Model):
-    """A table that each build replaces whole."""
+    """A table that each build replaces whole.
+
+    One that is a `copy_of` a view stores its rows one for one, with all the columns that the view
+    is tested on and the same `unique` column.
+    """
 
     materialization: ClassVar[str] = "table"
 
     transform: Callable[..., DataFrame]
+    copy_of: str | None = None
 
     def build(self, warehouse: Warehouse) -> int:
         rows = self.transform(*map(warehouse.read, self.reads))
@@ -119,6 +124,7 @@ def _published(name: str, table: RawTable) -> Table:
         reads=(staging_name(table),),
         row=f"{_RECORDS[table.name]}, as known at the last build",
         transform=lambda staged: staged.select(*table.content),
+        copy_of=staging_name(table),
         **_key_tests(table),
     )
 

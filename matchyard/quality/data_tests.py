@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from matchyard.operators.assertions import key_health, null_rows
 from matchyard.operators.reshape import union_all
-from matchyard.plans.models import MODELS, staging_name
+from matchyard.plans.models import MODELS, Model, Table, staging_name
 from matchyard.plans.warehouse import Warehouse
 from matchyard.runtime import small_frame
 from matchyard.schemas import RAW_TABLES, TEXT, WHOLE, fields
@@ -43,20 +43,39 @@ class Verdict:
         return not self.failed_tests
 
 
-def run_data_tests(warehouse: Warehouse, names: Iterable[str] = tuple(MODELS)) -> Verdict:
-    """Run all declared tests of the named models, one pass per model, and record the results.
+def _health(
+    warehouse: Warehouse, models: Sequence[Model], just_built: Iterable[str]
+) -> dict[str, Row]:
+    """The `key_health` of each model. A view shares the pass over its copy, if that is new."""
+    tables = [MODELS[name] for name in just_built if isinstance(MODELS[name], Table)]
+    copies = {table.copy_of: table.name for table in tables if table.copy_of}
+    read_from = {model.name: copies.get(model.name, model.name) for model in models}
+    not_null = defaultdict(set)
+    for model in models:
+        not_null[read_from[model.name]].update(model.not_null)
+
+    summaries = []
+    for name, columns in not_null.items():
+        unique = MODELS[name].unique
+        summary = key_health(warehouse.read(name), [unique] if unique else [], sorted(columns))
+        summaries.append(summary.withColumn("source", F.lit(name)))
+    found = {row.source: row for row in union_all(summaries).collect()}
+    return {name: found[source] for name, source in read_from.items()}
+
+
+def run_data_tests(
+    warehouse: Warehouse, names: Iterable[str] = tuple(MODELS), just_built: Iterable[str] = ()
+) -> Verdict:
+    """Run all declared tests of the named models, in at most one pass each, and record the results.
+
+    `just_built` names models built since the last load. A staging view is tested on the rows that
+    one of these has stored for it, which spares ranking its whole raw table again.
 
     A failing test stops nothing. Every result in the audit table `test_results` carries the
     verdict of its run, which is failed if any test is.
     """
     models = [MODELS[name] for name in names]
-    summaries = union_all(
-        key_health(
-            warehouse.read(model.name), [model.unique] if model.unique else [], model.not_null
-        ).withColumn("model", F.lit(model.name))
-        for model in models
-    )
-    health = {row.model: row for row in summaries.collect()}
+    health = _health(warehouse, models, just_built)
     results = []
     for model in models:
         found = health[model.name]

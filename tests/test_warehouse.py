@@ -12,12 +12,13 @@ from matchyard.plans.build import attach_stored, build_models, data_dictionary,
 from matchyard.plans.daily import RUNS, run_daily
 from matchyard.plans.landed_files import file_account, load_files, read_folder
 from matchyard.plans.merge import CurrentTable
-from matchyard.plans.models import MODELS, select_models
+from matchyard.plans.models import CORE_MODELS, MODELS, select_models
 from matchyard.plans.plain_sql import WAREHOUSE_REBUILD
 from matchyard.plans.players import UNLISTED, backfill_players
 from matchyard.plans.queries import load_rejections, warehouse_catalog
 from matchyard.plans.refresh import MART, ActivityMart
 from matchyard.plans.warehouse import Warehouse
+from matchyard.quality import data_tests
 from matchyard.quality.data_tests import run_data_tests
 from matchyard.schemas import LEAGUES, MATCHES, ROSTERS, TEAMS, TOURNAMENTS
 from matchyard.sinks.tables import AppendOnlyTable
@@ -210,6 +211,39 @@ def test_data_tests_find_repeats_and_nulls_in_what_is_stored(spark, warehouse):
     assert_rows(verdict.report.select("test_name", "failures"), [("unique", 1), ("not_null", 2)])
 
 
+def test_a_daily_run_tests_its_models_without_ranking_raw_rows_again(spark, odd_dir, monkeypatch):
+    scanned, key_health = [], data_tests.key_health
+
+    def recorded(rows, *more):
+        scanned.extend(rows.inputFiles())
+        return key_health(rows, *more)
+
+    monkeypatch.setattr(data_tests, "key_health", recorded)
+    run_daily(Warehouse.scratch(spark, odd_dir), responses(spark), CORE_MODELS)
+    assert scanned and all("/analytics/" in file for file in scanned)
+    assert len(scanned) == len(set(scanned))
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_a_view_gets_the_same_verdict_from_its_new_copy(spark, request, tables):
+    warehouse = Warehouse.scratch(spark, request.getfixturevalue(tables))
+    from_copies = run_data_tests(warehouse, just_built=build_models(warehouse))
+    from_views = run_data_tests(warehouse)
+    assert_rows(from_copies.report, from_views.report)
+    assert from_copies.row_counts == from_views.row_counts
+
+
+def test_a_view_is_tested_itself_unless_its_copy_was_just_built(spark, warehouse):
+    names = build_models(warehouse, ["dim_teams"])
+    nameless, without_id = {"team_id": 1}, {"team_name": "Nobody"}
+    warehouse.raw(TEAMS.name).append(frame(spark, TEAMS, [nameless, without_id] * 2))
+    stale = run_data_tests(warehouse, names, just_built=build_models(warehouse, ["stg_teams"]))
+    assert stale.failed_tests == {"stg_teams": 2}
+    assert stale.row_counts == {"stg_teams": 2, "dim_teams": 0}
+    rebuilt = run_data_tests(warehouse, names, just_built=build_models(warehouse, names))
+    assert rebuilt.failed_tests == {"stg_teams": 2, "dim_teams": 1}
+
+
 def test_a_stopped_run_builds_nothing_and_its_restart_loads_only_the_rest(spark, warehouse):
     record = {"id": 1, "name": "One"}
     landed = responses(spark, response(1, "teams", [record]), response(2, "leagues", [record]))
