@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchyard.runtime import spool
+from matchyard.runtime import spool_observing
 
 # A block marks 4,096 rows in at most 1 KB. More blocks than this are joined by a shuffle.
 MAX_BROADCAST_BLOCKS = 1 << 16
@@ -60,14 +60,15 @@ def split_by_keys(
     word, block, bit = F.expr("_row div 64"), F.expr("_row div 4096"), "int(_row % 64)"
     place = {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     placed = scan.withColumns(place)
-    blocks = spool(
+    found = (
         having_keys(placed, keys, on)
         .groupBy("_file", block.alias("_block"), word.alias("word"))
         .agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits"))
         .groupBy("_file", "_block")
         .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS _words"))
     )
-    if blocks.count() <= MAX_BROADCAST_BLOCKS:
+    blocks, block_count = spool_observing(found, F.count("*"))
+    if block_count <= MAX_BROADCAST_BLOCKS:
         blocks = F.broadcast(blocks)
     marked = placed.withColumn("_block", block).join(blocks, ["_file", "_block"], "left")
     is_found = F.getbit(F.try_element_at("_words", word), F.expr(bit)).eqNullSafe(1)

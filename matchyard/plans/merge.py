@@ -12,6 +12,8 @@ from matchyard.schemas import RawTable
 from matchyard.sinks.folders import Folder
 from matchyard.sinks.tables import KeyedTable, id_ranges
 
+_IS_NEWS = "NOT _stored"
+
 
 class CurrentTable(KeyedTable):
     """One row per record of a raw table: the greatest seen so far in version order.
@@ -35,22 +37,21 @@ class CurrentTable(KeyedTable):
         """Merge `delivery` in one step. Only partitions to which it brings news are rewritten."""
         delivery = delivery.select(*self.schema.names)
         if self.version:
-            self._apply(spool(self._news(delivery)))
+            keys, offered = self.keys_of(delivery)
+            rivals, others = self.split(offered, keys, labelled=True)
+            self._apply(self._winners(rivals.drop("_partition"), delivery), others)
         else:
             self.append(latest_per_key(delivery, self.key, self.order))
 
-    def _news(self, delivery: DataFrame) -> DataFrame:
-        """The delivered rows that become current. On a tie the stored row stays."""
-        keys = delivery.select(*self.key).distinct()
-        rivals, _ = self.split(self.partitions_of(delivery), keys)
+    def _winners(self, rivals: DataFrame, delivery: DataFrame) -> DataFrame:
+        """The current row of each delivered key, `_stored` or not. On a tie the stored row wins."""
         contest = rivals.selectExpr("*", "true AS _stored").unionByName(
             delivery.selectExpr("*", "false AS _stored")
         )
-        winners = latest_per_key(contest, self.key, [*self.order, "_stored"])
-        return winners.where("NOT _stored").drop("_stored")
+        return latest_per_key(contest, self.key, [*self.order, "_stored"])
 
-    def _apply(self, news: DataFrame) -> None:
-        self.upsert(news)
+    def _apply(self, winners: DataFrame, others: DataFrame) -> None:
+        self.upsert(spool(winners), changed=_IS_NEWS, others=others)
 
 
 class TrackedTable(CurrentTable):
@@ -67,7 +68,8 @@ class TrackedTable(CurrentTable):
         several_merges = 0 < version < self.version - 1
         return latest_per_key(entered, self.key, self.order) if several_merges else entered
 
-    def _apply(self, news: DataFrame) -> None:
+    def _apply(self, winners: DataFrame, others: DataFrame) -> None:
+        news = spool(winners.where(_IS_NEWS).drop("_stored"))
         touched = self.partitions_of(news)
         replaced, staying = self.split(touched, news)
         log = news.selectExpr("*", "1 AS weight").union(replaced.selectExpr("*", "-1 AS weight"))

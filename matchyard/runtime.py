@@ -13,7 +13,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from matchyard.sinks.folders import Folder
@@ -101,6 +101,12 @@ def spool(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def spool_observing(rows: DataFrame, summary: Column) -> tuple[DataFrame, Any]:
+    """`spool`, and the value of a small aggregate that is taken while the rows are written."""
+    written = Observation()
+    return spool(rows.observe(written, summary.alias("summary"))), written.get["summary"]
+
+
 def iterate(
     state: DataFrame,
     step: Callable[[DataFrame, T], DataFrame],

@@ -19,13 +19,14 @@ from pyspark.sql.types import StructType
 from matchyard.operators.conform import conform
 from matchyard.operators.joins import having_keys, lacking_keys, split_by_keys
 from matchyard.operators.versions import unseen_rows
-from matchyard.runtime import small_frame
+from matchyard.runtime import small_frame, spool_observing
 from matchyard.sinks.folders import Folder
 
 _VERSIONS = "v[0-9]*"
 _INDEX = "_index.json"
 _LOG = "_notes/log"
 _RECEIPTS, _GATHERED_RECEIPTS = "_notes/receipts", "_notes/gathered_receipts"
+_FOLDER_OF_FILE = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
 
 
 def sql_string(text: str) -> str:
@@ -306,17 +307,29 @@ class KeyedTable(_VersionedTable):
         numbers = keys.selectExpr(self.partition).distinct().collect()
         return [f"part={number}" for (number,) in numbers]
 
+    def keys_of(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The distinct keys of `rows`, spooled, and their partitions, from one pass over them."""
+        distinct = rows.select(*self.key).distinct()
+        keys, numbers = spool_observing(distinct, F.collect_set(F.expr(self.partition)))
+        return keys, [f"part={number}" for number in numbers]
+
     def changed_since(self, version: int) -> list[str]:
         """The partitions that have been written since an earlier version."""
         then, now = self._index(version)["folders"], self._latest["folders"]
         return [name for name in then | now if then.get(name) != now.get(name)]
 
-    def split(self, partitions: Sequence[str], keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of some partitions whose key occurs in `keys`, and their other rows."""
+    def split(
+        self, partitions: Sequence[str], keys: DataFrame, labelled: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows of some partitions whose key occurs in `keys`, and their other rows.
+
+        If `labelled`, they also name their `_partition`. A filter on that skips whole files.
+        """
         stored = self.read(partitions)
-        if self._latest["folders"].keys().isdisjoint(partitions):
-            return stored, stored
-        return split_by_keys(stored, keys, self.key)
+        is_empty = self._latest["folders"].keys().isdisjoint(partitions)
+        if labelled:
+            stored = stored.withColumn("_partition", F.expr("''" if is_empty else _FOLDER_OF_FILE))
+        return (stored, stored) if is_empty else split_by_keys(stored, keys, self.key)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`. A partition that many appends have scattered is gathered in the same step."""
@@ -326,12 +339,26 @@ class KeyedTable(_VersionedTable):
         self._write(scattered, self._regrouped(together), None)
 
     def upsert(
-        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, log: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        notes: Mapping[str, Any] | None = None,
+        log: DataFrame | None = None,
+        changed: str = "true",
+        others: DataFrame | None = None,
     ) -> None:
-        """Store `rows` in place of those with the same keys. They are read more than once."""
-        touched = self.partitions_of(rows)
-        _, staying = self.split(touched, rows)
-        self.replace(touched, rows, notes, log, staying)
+        """Store `rows` in place of those with the same keys. They are read more than once.
+
+        `changed` is SQL for whether a row differs from the stored one; a partition without such a
+        row is left alone. A caller that has already `split` the table by these keys passes the
+        `others` that it got, labelled, so that they are not looked up again.
+        """
+        touched = self.partitions_of(rows.where(changed))
+        if others is None:
+            _, staying = self.split(touched, rows)
+        else:
+            staying = others.where(F.col("_partition").isin(touched)).drop("_partition")
+        belongs = F.expr(f"concat('part=', {self.partition})").isin(touched)
+        self.replace(touched, rows.where(belongs), notes, log, staying)
 
     def replace(
         self,

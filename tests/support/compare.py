@@ -42,3 +42,13 @@ def assert_same_as_sql(result, data_dir, sql):
 def plan_of(result):
     """The physical plan as text; once the result has been collected, the plan that ran."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(result, column):
+    """How many rows are read, to compute `result`, by the scans that have `column`."""
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().executedPlan().plan()
+    leaves = plan.collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    having = [scan for scan in scans if column in scan.schema().fieldNames()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in having)

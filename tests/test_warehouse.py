@@ -1,12 +1,15 @@
 """Loads, model builds, data tests, the daily run and refreshes, over several runs each."""
 
 import json
+import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from matchyard import cli
+from matchyard.operators.versions import current_rows
 from matchyard.plans import loading
 from matchyard.plans.build import attach_stored, build_models, data_dictionary, report_build
 from matchyard.plans.daily import RUNS, run_daily
@@ -21,12 +24,12 @@ from matchyard.plans.warehouse import Warehouse
 from matchyard.quality import data_tests
 from matchyard.quality.data_tests import run_data_tests
 from matchyard.schemas import LEAGUES, MATCHES, ROSTERS, TEAMS, TOURNAMENTS
-from matchyard.sinks.tables import AppendOnlyTable
+from matchyard.sinks.tables import AppendOnlyTable, id_ranges
 from matchyard.sources.plain_sql import LOAD_OUTCOMES
 from matchyard.sources.tables import read_table
 from matchyard.streaming.ingest import FolderLoad
-from tests.support.compare import assert_rows, run_sql
-from tests.support.folders import write_folder
+from tests.support.compare import assert_rows, rows_scanned, run_sql
+from tests.support.folders import odd_history, write_folder
 from tests.support.rows import day, frame, played, response, responses
 
 
@@ -277,6 +280,48 @@ def test_a_late_or_replayed_delivery_never_undoes_newer_data(spark, warehouse):
     assert table.version == 2
 
 
+def test_a_merge_looks_up_its_keys_once_and_reads_the_delivery_twice(spark, warehouse):
+    table = CurrentTable(warehouse.folder("current"), TEAMS)
+    table.merge(frame(spark, TEAMS, [{"team_id": n, "ingested_at": day()} for n in (1, 2)]))
+    table.split = Mock(wraps=table.split)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    delivery = frame(spark, TEAMS, [{"team_id": 1, "ingested_at": day(1)}])
+    table.merge(delivery.rdd.map(counted).toDF(TEAMS.schema))
+    assert (table.split.call_count, reads.value) == (1, 2)
+    assert_rows(table.read().select("team_id", "ingested_at"), [(1, day(1)), (2, day())])
+
+
+def test_a_partition_that_gets_only_late_rows_is_not_copied(spark, warehouse):
+    def teams(stamps):
+        return frame(spark, TEAMS, [{"team_id": n, "ingested_at": day(stamps[n])} for n in stamps])
+
+    table = CurrentTable(warehouse.folder("100% new"), TEAMS, partition=id_ranges("team_id", 10))
+    stored = dict.fromkeys([1, 2, 3, 11, 12, None], 1)
+    table.merge(teams(stored))
+    table.replace = Mock(wraps=table.replace)
+    table.merge(teams({1: 2, 2: 0, 11: 0, None: 1, 21: 0}))
+    assert sorted(table.changed_since(1)) == ["part=0", "part=2"]
+    *_, staying = table.replace.call_args.args
+    assert rows_scanned(staying, "team_id") == 3
+    table.merge(teams({31: 0}))
+    assert_rows(table.read(), teams({**stored, 1: 2, 21: 0, 31: 0}))
+
+
+@pytest.mark.parametrize("raw", [MATCHES, ROSTERS], ids=lambda raw: raw.name)
+def test_merges_of_nulls_ties_and_repeats_end_with_the_current_rows(spark, warehouse, raw):
+    table = CurrentTable(warehouse.folder("current"), raw, partition=id_ranges(raw.key[0], 5, 8))
+    rows = odd_history(random.Random(7), raw.schema, 300)
+    for delivery in ([], rows[::3], rows[1::3] * 2, [], rows[2::3] + rows[:20], rows):
+        table.merge(frame(spark, raw, delivery))
+    assert_rows(table.read(), current_rows(frame(spark, raw, rows), raw))
+    assert table.version == 3
+
+
 def test_refreshes_end_up_where_a_rebuild_does(spark, warehouse, odd_dir):
     for part in range(3):
         for table in (TOURNAMENTS, MATCHES, ROSTERS):
