@@ -15,6 +15,11 @@ from matchyard.sinks.tables import KeyedTable, id_ranges
 _IS_NEWS = "NOT _stored"
 
 
+def _news(winners: DataFrame) -> DataFrame:
+    """The delivered rows that become current."""
+    return winners.where(_IS_NEWS).drop("_stored")
+
+
 class CurrentTable(KeyedTable):
     """One row per record of a raw table: the greatest seen so far in version order.
 
@@ -55,7 +60,22 @@ class CurrentTable(KeyedTable):
 
 
 class TrackedTable(CurrentTable):
-    """A `CurrentTable` that logs what each merge changes, so that other tables can follow it."""
+    """A `CurrentTable` that logs what each merge changes, so that other tables can follow it.
+
+    Finding the rows that a merge replaces takes two more scans of its partitions. Turn off
+    `log_replaced` if followers need only `news_since`; no change then has the weight -1.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        table: RawTable,
+        columns: Sequence[str] | None = None,
+        partition: str | None = None,
+        log_replaced: bool = True,
+    ):
+        super().__init__(folder, table, columns, partition)
+        self.log_replaced = log_replaced
 
     def changes_since(self, version: int) -> DataFrame:
         """The rows that became current since, with `weight` 1, and those they replaced, with -1."""
@@ -69,7 +89,12 @@ class TrackedTable(CurrentTable):
         return latest_per_key(entered, self.key, self.order) if several_merges else entered
 
     def _apply(self, winners: DataFrame, others: DataFrame) -> None:
-        news = spool(winners.where(_IS_NEWS).drop("_stored"))
+        if not self.log_replaced:
+            winners = spool(winners)
+            log = _news(winners).selectExpr("*", "1 AS weight")
+            self.upsert(winners, log=log, changed=_IS_NEWS, others=others)
+            return
+        news = spool(_news(winners))
         touched = self.partitions_of(news)
         replaced, staying = self.split(touched, news)
         log = news.selectExpr("*", "1 AS weight").union(replaced.selectExpr("*", "-1 AS weight"))

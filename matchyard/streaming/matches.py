@@ -52,7 +52,9 @@ class TeamMatchResults(TableJob):
     ):
         super().__init__(warehouse)
         self.teams = teams
-        self.current = TrackedTable(self.state / "matches", MATCHES, partition=partition)
+        self.current = TrackedTable(
+            self.state / "matches", MATCHES, partition=partition, log_replaced=False
+        )
         schema = self._results(self.current.read([])).schema.toNullable()
         self.table = KeyedTable(self.folder, schema, MATCHES.key, partition)
 

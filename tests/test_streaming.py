@@ -3,6 +3,7 @@
 import random
 import uuid
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -117,6 +118,31 @@ def test_only_changed_matches_are_worked_on(spark, warehouse, monkeypatch, name,
     assert worked_on == {7}
 
 
+def test_team_results_do_not_search_the_stored_matches_for_their_log(spark, warehouse):
+    new_job, in_batch = JOBS_AND_BATCH_RESULTS["team results"]
+    job = new_job(warehouse)
+    earlier = [played(1, 2, match_id=n, ingested_at=day(1)) for n in (1, 2, 3)]
+    later = [played(3, 1, match_id=n, ingested_at=day(at)) for n, at in [(1, 2), (2, 0), (4, 0)]]
+    job.take_in(frame(spark, MATCHES, earlier))
+    job.current.split = Mock(wraps=job.current.split)
+    job.take_in(frame(spark, MATCHES, later))
+    assert job.current.split.call_count == 1
+    assert_rows(job.current.changes_since(1).select("match_id", "weight"), [(1, 1), (4, 1)])
+    assert_rows(job.read(), in_batch(frame(spark, MATCHES, earlier + later)))
+
+
+def test_team_results_catch_up_on_merges_logged_with_or_without_replaced_rows(spark, warehouse):
+    new_job, in_batch = JOBS_AND_BATCH_RESULTS["team results"]
+    rows = odd_history(random.Random(9), MATCHES.schema, 300)
+    job = new_job(warehouse)
+    job.take_in(frame(spark, MATCHES, rows[::3]))
+    for log_replaced, delivery in ((True, rows[1::3]), (False, rows[2::3] * 2 + rows[:20])):
+        job.current.log_replaced = log_replaced
+        job.current.merge(frame(spark, MATCHES, delivery))
+    new_job(warehouse).take_in(frame(spark, MATCHES, []))
+    assert_rows(new_job(warehouse).read(), in_batch(frame(spark, MATCHES, rows)))
+
+
 def shuffled_files(plan, below_shuffle=False):
     if below_shuffle and plan.nodeName().startswith("Scan parquet"):
         yield from plan.relation().inputFiles()
